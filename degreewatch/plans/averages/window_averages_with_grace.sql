@@ -1,0 +1 @@
+SELECT * FROM live_windows
