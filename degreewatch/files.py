@@ -13,9 +13,13 @@ class Folder:
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether the path leads to a folder."""
+        return self._fs.isDirectory(self._root)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
-        if not self._fs.exists(self._root):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 

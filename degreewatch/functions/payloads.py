@@ -23,7 +23,8 @@ BAD_VALUE = "bad value"
 
 def _any_spelling(name: str) -> str:
     """A pattern for a JSON name in which each letter may also be written as a Unicode escape."""
-    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    escaped = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    return f"(?:{name}|{escaped})"
 
 
 # Possessive repetition matches in a loop, so a very long payload cannot overflow the stack.
@@ -33,29 +34,30 @@ _VALUE = rf'null|{_NUMBER}|"(?:[-+.eE\d]|\\u00\p{{XDigit}}{{2}})++"'
 _MEMBER = "|".join(rf'"{_any_spelling(name)}"{_SPACE}:{_SPACE}({_VALUE})' for name in FIELDS)
 _OBJECT = rf'^{_SPACE}\{{{_SPACE}(?:(?:{_MEMBER}){_SPACE}(?:,{_SPACE}(?=")|(?!")))*+\}}'
 
-# The layout that nearly all sensors send. Nine digits always fit, so it needs no range check.
-_SHORT_INTEGER = r"-?+(?:0|[1-9]\d{0,8}+)"
-_FRACTION = r"(?:\.\d++)?+"
-_USUAL_HUMIDITY = rf'"humidity": ?+(?:{_SHORT_INTEGER}{_FRACTION}|"{_SHORT_INTEGER}")'
-_USUAL_TEMPERATURE = rf'"temperature": ?+("?+)({_SHORT_INTEGER}){_FRACTION}\1'
+# What nearly all sensors send: one temperature, and values of two digits at most. Such a payload
+# is valid as it stands, and one short pattern both checks it and finds the whole degrees.
 _USUAL_OBJECT = (
-    rf"^\{{(?:{_USUAL_HUMIDITY}, ?+)?+{_USUAL_TEMPERATURE}(?:, ?+{_USUAL_HUMIDITY})?+\}}"
+    r'^\{"(?:humidity": *[1-9]?\d, *")?temperature": *("?)(-?[1-9]?\d)(?:\.\d+)?\1'
+    r'(?:, *"humidity": *\1[1-9]?\d\1)?\}'
 )
 
+# Each digit of a number after its fifteenth significant one, up to the exponent.
+_EXCESS_DIGIT = r"(^-?[0.]*+(?:\d\.?){15}|\G(?!^)\.?)\d"
+
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'malformed')"""
 
 
 def usual_temperature(payload: str) -> Column:
-    """The whole degrees, as text, of a valid payload in the usual layout; else the empty string."""
-    return F.expr(f"regexp_extract(coalesce({payload}, ''), r'{_USUAL_OBJECT}', 2)")
+    """The temperature of a payload in the usual layout, and null for any other payload."""
+    return F.expr(f"CAST(nullif(regexp_extract({payload}, r'{_USUAL_OBJECT}', 2), '') AS INT)")
 
 
 def usual_humidity(payload: str) -> Column:
     """The humidity of a payload that is known to have the usual layout; 0 if it has none."""
-    last_humidity = r'^[^}]*"humidity": ?"?(-?\d+)'
-    with_default = f"""concat('"humidity":0,', {payload})"""
-    return F.expr(f"CAST(regexp_extract({with_default}, r'{last_humidity}', 1) AS INT)")
+    members = f"""concat('"humidity":0,', substring_index({payload}, '}}', 1))"""
+    value = f"""substring_index(substring_index({members}, '"humidity":', -1), ',', 1)"""
+    return F.expr(f"""CAST(replace({value}, '"') AS INT)""")
 
 
 def is_well_formed(payload: str) -> Column:
@@ -63,50 +65,40 @@ def is_well_formed(payload: str) -> Column:
     return F.expr(f"{payload} RLIKE r'{_OBJECT}'")
 
 
-def value_token(payload: str, field: str) -> Column:
-    """The JSON text of a field's last value in a well-formed payload; empty if it is missing."""
-    return F.expr(f"regexp_extract({payload}, r'{_OBJECT}', {FIELDS.index(field) + 1})")
-
-
-def is_absent(token: str) -> Column:
-    """Whether a value token stands for a missing or null field."""
-    return F.expr(f"coalesce({token} IN ('', 'null'), false)")
+def is_absent(payload: str, field: str) -> Column:
+    """Whether a field of a well-formed payload is missing or null."""
+    return F.expr(f"{_last_value(payload, field)} IN ('', 'null')")
 
 
-def number_text(token: str) -> Column:
-    """A value token without its quotes and escapes; ``0`` for a missing or null field."""
-    return F.expr(
-        f"""CASE WHEN {token} IN ('', 'null') THEN '0'
-                 WHEN startswith({token}, '"') THEN CAST(parse_json({token}) AS STRING)
-                 ELSE {token} END"""
-    )
-
+def measurement(payload: str, field: str) -> Column:
+    """A field of a well-formed payload as an integer: 0 if absent, null if unusable.
 
-def whole_number(text: str) -> Column:
-    """A JSON number truncated toward zero; null if it is no number or does not fit 32 bits.
-
-    The digits are cut as text, because a cast would turn 23.99999999999999999 into 24.
+    Digits that a double cannot hold are set to zero first, or 23.99999999999999999 would be 24.
     """
-    digits = rf"regexp_replace({text}, r'^-?[0.]*|\.|[eE].*', '')"
-    decimals = rf"length(regexp_extract({text}, r'\.(\d+)', 1))"
-    exponent = rf"CAST(regexp_extract({text} || 'e0', r'[eE]([-+]?\d+)', 1) AS DOUBLE)"
-    whole_places = f"CAST(least(greatest(length({digits}) - {decimals} + {exponent}, 0), 11) AS INT)"
-    truncated = f"IF(startswith({text}, '-'), '-0', '0') || rpad({digits}, {whole_places}, '0')"
-    return F.expr(
-        rf"IF({text} RLIKE r'^{_NUMBER}\z', try_cast(CAST({truncated} AS BIGINT) AS INT), NULL)"
-    )
+    written = f"""replace(regexp_replace({_last_value(payload, field)}, '^(null)?$', '0'), '"')"""
+    unescaped = f"""CAST(parse_json(concat('"', {written}, '"')) AS STRING)"""
+    number = rf"regexp_extract({unescaped}, r'^{_NUMBER}\z', 0)"
+    shortened = rf"regexp_replace({number}, r'{_EXCESS_DIGIT}', r'$1\0')"
+    return F.expr(f"try_cast(try_cast({shortened} AS DOUBLE) AS INT)")
 
 
 def reject_reason(payload: str) -> Column:
     """What is wrong with a payload that is known to be invalid."""
     known_names = ", ".join(f"'{name}'" for name in FIELDS)
+    # The parser refuses numbers of over 1000 digits. Shorter runs of digits have the same syntax.
+    json = rf"regexp_replace({payload}, r'(\d{{100}})\d+', '$1')"
     return F.expr(
         rf"""CASE
             WHEN coalesce({payload}, '') RLIKE r'^{_SPACE}\z' THEN '{EMPTY_PAYLOAD}'
             WHEN {payload} NOT RLIKE r'^{_SPACE}\{{'
-              OR from_json({payload}, 'humidity STRING, malformed STRING', {_STRICT_JSON}).malformed
+              OR from_json({json}, 'humidity STRING, malformed STRING', {_STRICT_JSON}).malformed
                  IS NOT NULL THEN '{NOT_AN_OBJECT}'
-            WHEN size(array_except(json_object_keys({payload}), array({known_names}))) > 0
+            WHEN size(array_except(json_object_keys({json}), array({known_names}))) > 0
                  THEN '{UNKNOWN_FIELD}'
             ELSE '{BAD_VALUE}' END"""
     )
+
+
+def _last_value(payload: str, field: str) -> str:
+    """SQL for the JSON text of a field's last value; empty if the field is missing."""
+    return f"regexp_extract({payload}, r'{_OBJECT}', {FIELDS.index(field) + 1})"

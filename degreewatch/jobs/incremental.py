@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from degreewatch.operators.balance import lookup_join
-from degreewatch.operators.decoding import decode, keyed_readings, rejects
+from degreewatch.operators.decoding import POSITION, decode, readings_of, rejects
 from degreewatch.operators.windows import (
     TOTALS,
     WINDOW,
@@ -14,9 +14,9 @@ from degreewatch.operators.windows import (
     window_totals,
 )
 from degreewatch.rules import DEFAULT_RULES, Rules
-from degreewatch.session import new_work_folder
+from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks import schemas
-from degreewatch.sinks.fan_out import cached
+from degreewatch.sinks.fan_out import run_together
 from degreewatch.sinks.tables import BatchLog, VersionedTable
 from degreewatch.sources.replay import slice_by_offset
 from degreewatch.sources.tables import read_table
@@ -71,13 +71,16 @@ class IncrementalTotals:
             lookup_join(recent, ranges, ["partition_id"])
             .where("record_offset BETWEEN first_offset AND last_offset")
             .select(*records.columns)
-            .distinct()
         )
-        with cached(decode(new)) as decoded:
-            self.quarantine.append(rejects(decoded), load_id)
-            totals = window_totals(assign_windows(keyed_readings(decoded), self.rules))
-            merged = add_stored_totals(totals, self.totals.read())
-            self.totals.upsert(finalize(merged, self.rules), load_id)
+        readings = assign_windows(readings_of(new), self.rules)
+        distinct = readings.select(*POSITION, *WINDOW, "temperature").distinct()
+        totals, _ = run_together(
+            records.sparkSession,
+            lambda: materialize(window_totals(distinct)),
+            lambda: self.quarantine.append(rejects(decode(new)).distinct(), load_id),
+        )
+        merged = add_stored_totals(totals, self.totals.read())
+        self.totals.upsert(finalize(merged, self.rules), load_id)
 
 
 def window_totals_incremental_load(

@@ -38,8 +38,9 @@ def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    # Unlike the default solver, this one copes with fewer distinct profiles than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_id")
+    return kmeans.fit(points).transform(points).drop("features")
 
 
 def daily_profile_clusters(

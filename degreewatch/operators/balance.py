@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+from degreewatch.session import materialize
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def use_all_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
@@ -18,13 +19,15 @@ def use_all_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a lookup that is expected to be small, such as one row per topic partition.
+    """Left-join a flat lookup that is expected to be small, such as one row per topic partition.
 
-    A lookup of at most ``MAX_BROADCAST_ROWS`` rows is computed once and broadcast, so ``rows``
-    stay where they are however many share a key. A larger one goes through a shuffle join, whose
-    hot keys adaptive execution splits.
+    The lookup is computed at once, and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, so
+    ``rows`` stay where they are however many share a key. A larger one goes through a shuffle
+    join, whose hot keys adaptive execution splits.
     """
-    fetched = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if fetched.num_rows <= MAX_BROADCAST_ROWS:
-        lookup = F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
-    return rows.join(lookup, list(on), "left")
+    lookup = materialize(lookup)
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string")
+    row_bytes = " + ".join([str(8 * len(lookup.columns)), *texts])
+    size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
+    return rows.join(lookup.hint(strategy), list(on), "left")

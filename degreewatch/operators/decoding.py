@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from degreewatch.functions import payloads
-from degreewatch.functions.payloads import FIELDS
 
 POSITION = ("partition_id", "record_offset")
 
@@ -17,36 +16,37 @@ def decode(records: DataFrame) -> DataFrame:
 
     The new columns are ``is_valid``, ``temperature`` and ``humidity`` (null unless valid),
     ``is_blank`` (the temperature was missing or null, and so reads as 0) and ``reason`` (null if
-    valid). Spark computes the humidity and the reason only for queries that use them.
+    valid).
     """
-    unusual = F.expr("usual = ''") & payloads.is_well_formed("payload")
-    parsed = (
-        records.withColumn("usual", payloads.usual_temperature("payload"))
-        .withColumn("unusual", unusual)
-        .withColumns(
-            {
-                f"{field}_token": F.when(F.expr("unusual"), payloads.value_token("payload", field))
-                for field in FIELDS
-            }
-        )
-        .withColumns({f"{field}_text": payloads.number_text(f"{field}_token") for field in FIELDS})
-        .withColumns({f"{field}_value": payloads.whole_number(f"{field}_text") for field in FIELDS})
-    )
+    return add_details(validate(records))
+
+
+def validate(records: DataFrame) -> DataFrame:
+    """The costly half of :func:`decode`, and so the one to cache: adds the ``temperature``."""
+    usable = payloads.is_well_formed("payload") & payloads.measurement("payload", "humidity").isNotNull()
+    temperature = F.coalesce("usual", F.when(usable, payloads.measurement("payload", "temperature")))
     # Spark moves filters below a projection by copying its expressions into them, which would
     # parse each payload several times. It never moves them below a generator.
-    temperature = """CASE WHEN usual <> '' THEN CAST(usual AS INT)
-                          WHEN humidity_value IS NOT NULL THEN temperature_value END"""
-    decoded = parsed.selectExpr("*", f"explode(array({temperature})) AS temperature")
-    is_valid = F.expr("temperature IS NOT NULL")
-    humidity = F.coalesce("humidity_value", payloads.usual_humidity("payload"))
-    return decoded.select(
+    return records.withColumn("usual", payloads.usual_temperature("payload")).select(
         *records.columns,
-        is_valid.alias("is_valid"),
-        "temperature",
-        F.when(is_valid, humidity).alias("humidity"),
-        payloads.is_absent("temperature_token").alias("is_blank"),
-        F.when(~is_valid, payloads.reject_reason("payload")).alias("reason"),
+        F.isnotnull("usual").alias("is_usual"),
+        F.explode(F.array(temperature)).alias("temperature"),
+    )
+
+
+def add_details(validated: DataFrame) -> DataFrame:
+    """The other half of :func:`decode`. Spark computes these columns only where they are used."""
+    is_valid, is_usual = F.isnotnull("temperature"), F.col("is_usual")
+    humidity = F.when(is_usual, payloads.usual_humidity("payload")).when(
+        is_valid, payloads.measurement("payload", "humidity")
     )
+    details = {
+        "is_valid": is_valid,
+        "humidity": humidity,
+        "is_blank": is_valid & ~is_usual & payloads.is_absent("payload", "temperature"),
+        "reason": F.when(~is_valid, payloads.reject_reason("payload")),
+    }
+    return validated.withColumns(details).drop("is_usual")
 
 
 def keyed_readings(decoded: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ Each topic partition has its own clock: the greatest event time among the readin
 delivered. A window closes when that clock reaches the window's end plus the grace period, and
 readings that arrive for it afterwards are late.
 
-No readings need sorting to tell. A window closes at one offset, the lowest among the readings
-that are recent enough to close it. These closing offsets come from a small aggregate, about one
-row per partition and window, and a reading is late if its own offset is greater.
+No readings need to be sorted or shuffled to tell. A window closes at one offset, the lowest among
+the readings that are recent enough to close it. These closing offsets come from a small aggregate,
+one row per partition and window, and a reading is late if its own offset is greater.
 """
 
 from collections.abc import Mapping
@@ -15,15 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from degreewatch.functions.times import add_seconds
+from degreewatch.operators.balance import lookup_join
 from degreewatch.operators.windows import assign_windows
 from degreewatch.rules import Rules
 
 BEFORE_ALL_OFFSETS = -(2**63)
 
-# The join also matches on runs of 2**22 offsets, which splits the windows of a very busy partition.
-_STRETCH_BITS = 22
-_JOIN_KEY = ["partition_id", "window_start", "stretch"]
-
 
 def with_closing_offsets(
     readings: DataFrame, window_seconds: int, graces: Mapping[str, int]
@@ -33,14 +30,14 @@ def with_closing_offsets(
     ``graces`` maps the name of each new column to its grace period in seconds, so that several
     periods can be compared in one pass.
     """
-    rows = readings.withColumn("stretch", F.shiftright("record_offset", _STRETCH_BITS))
+    window = ("partition_id", "window_start")
     remainders = sorted({0} | {grace % window_seconds for grace in graces.values()})
-    first_offsets = rows.groupBy(*_JOIN_KEY).agg(*map(_first_offset_from, remainders))
+    first_offsets = readings.groupBy(*window).agg(*map(_first_offset_from, remainders))
     closings = first_offsets.select(
-        *_JOIN_KEY,
+        *window,
         *(_closing_offset(window_seconds, grace).alias(name) for name, grace in graces.items()),
     )
-    return rows.join(closings, _JOIN_KEY, "left").drop("stretch")
+    return lookup_join(readings, closings, window)
 
 
 def arrived_after(closing_offset: str) -> Column:

@@ -27,22 +27,26 @@ def has_redelivery_flood(records: DataFrame) -> bool:
 
 def with_stream_time(readings: DataFrame, flooded: bool = False) -> DataFrame:
     """Add ``stream_time``: the greatest ``ts`` at lower offsets of the partition, null at first."""
-    rows = _with_block(_fold_copies(readings) if flooded else readings)
+    block = ("partition_id", "block")
+    rows = _with_block(_fold_copies(readings) if flooded else readings).repartition(*block)
+
+    # A branch that names every column is not pruned, so it reads the same shuffle as the other
+    # one instead of computing the readings again.
+    names_every_column = F.expr(f"count({', '.join(rows.columns)}) >= 0")
     earlier_blocks = _rows_before(Window.partitionBy("partition_id").orderBy("block"))
     inherited = (
-        rows.groupBy("partition_id", "block")
-        .agg(F.max("ts").alias("ts"))
-        .withColumns({"ts": F.max("ts").over(earlier_blocks), "position": F.lit(-1)})
-    )
-    lower_offsets = (
-        Window.partitionBy("partition_id", "block")
-        .orderBy("position")
-        .rangeBetween(Window.unboundedPreceding, -1)
+        rows.groupBy(*block)
+        .agg(F.when(names_every_column, F.max("ts")).alias("ts"))
+        .withColumn("ts", F.max("ts").over(earlier_blocks))
+        .repartition(*block)
     )
+
+    position = F.expr(f"coalesce(pmod(record_offset, {1 << BLOCK_BITS}), -1)")
+    lower_offsets = Window.partitionBy(*block).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
     timed = (
         rows.unionByName(inherited, allowMissingColumns=True)
         .withColumn("stream_time", F.max("ts").over(lower_offsets))
-        .where("position >= 0")
+        .where("record_offset IS NOT NULL")
     )
     return (_unfold_copies(timed) if flooded else timed).select(*readings.columns, "stream_time")
 
@@ -54,34 +58,32 @@ def running_totals(
 
     ``opening`` holds totals that windows had before these readings.
     """
+    window = ("window_start", "record_key", "partition_id")
     rows = readings.select(*PARTITION_WINDOW, "record_offset", "temperature")
     columns = [*rows.columns, *TOTALS]
-    rows = _fold_copies(rows) if flooded else rows.selectExpr("*", "1L AS copies")
-    rows = _with_block(rows).selectExpr(
-        "*", "temperature * copies AS temperature_sum", "copies AS reading_count"
-    )
+    rows = _with_block(_fold_copies(rows) if flooded else rows).repartition(*window, "block")
+    copies = "copies" if flooded else "1L"
+    rows = rows.selectExpr("*", f"temperature * {copies} AS temperature_sum", f"{copies} AS reading_count")
 
-    blocks = rows.groupBy(*PARTITION_WINDOW, "block").agg(*summed_totals())
+    blocks = rows.groupBy(*window, "block").agg(*summed_totals(), F.expr("min(record_offset) AS start"))
     if opening is not None:
-        blocks = blocks.unionByName(opening.select(*PARTITION_WINDOW, *TOTALS), True)
-    earlier_blocks = _rows_before(
-        Window.partitionBy(*PARTITION_WINDOW).orderBy(F.asc_nulls_first("block"))
-    )
+        blocks = blocks.unionByName(opening.select(*window, *TOTALS), allowMissingColumns=True)
+    earlier_blocks = _rows_before(Window.partitionBy(*window).orderBy(F.asc_nulls_first("start")))
     inherited = (
-        blocks.withColumns({name: F.sum(name).over(earlier_blocks) for name in TOTALS})
+        blocks.select(*window, "block", *(F.sum(name).over(earlier_blocks).alias(name) for name in TOTALS))
         .where("reading_count IS NOT NULL")
-        .withColumn("position", F.lit(-1))
+        .repartition(*window, "block")
     )
 
     so_far = (
-        Window.partitionBy(*PARTITION_WINDOW, "block")
-        .orderBy("position")
+        Window.partitionBy(*window, "block")
+        .orderBy(F.asc_nulls_first("record_offset"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = (
         rows.unionByName(inherited, allowMissingColumns=True)
         .withColumns({name: F.sum(name).over(so_far) for name in TOTALS})
-        .where("position >= 0")
+        .where("record_offset IS NOT NULL")
     )
     if flooded:
         running = _unfold_copies(running).withColumns(
@@ -94,11 +96,7 @@ def running_totals(
 
 
 def _with_block(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "*",
-        f"shiftright(record_offset, {BLOCK_BITS}) AS block",
-        f"pmod(record_offset, {1 << BLOCK_BITS}) AS position",
-    )
+    return rows.withColumn("block", F.shiftright("record_offset", BLOCK_BITS))
 
 
 def _rows_before(ordered: WindowSpec) -> WindowSpec:

@@ -14,7 +14,7 @@ from degreewatch.sources.tables import read_table
 
 def late_readings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The readings that the grace period drops, with the window and their partition's clock."""
-    late = _timed_readings(spark, data_dir, rules).where("is_late")
+    late = _timed_readings(spark, data_dir, rules, "record_key", "temperature").where("is_late")
     return late.select(
         *POSITION, "record_key", "ts", "temperature", "window_start", "window_end", "stream_time"
     )
@@ -30,7 +30,7 @@ def clock_jumps(
     """
     is_jump = F.col("ahead") > jump_seconds * MICROS_PER_SECOND
     involved = (
-        _timed_readings(spark, data_dir, rules)
+        _timed_readings(spark, data_dir, rules, "record_key")
         .withColumn("ahead", micros_between("stream_time", "ts"))
         .where(is_jump | F.col("is_late"))
         .select(*POSITION, "record_key", "is_late", "ahead", F.greatest("ts", "stream_time").alias("ts"))
@@ -84,10 +84,10 @@ def lateness_percentiles_approx(
     )
 
 
-def _timed_readings(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """Readings with their window, the ``stream_time`` that they met, and ``is_late``."""
+def _timed_readings(spark: SparkSession, data_dir: str, rules: Rules, *columns: str) -> DataFrame:
+    """Readings with these columns, their window, the ``stream_time`` that they met, and ``is_late``."""
     records = read_table(spark, data_dir, "sensor_records")
-    readings = windowed_readings(records, rules).select(*POSITION, "record_key", "ts", "temperature")
+    readings = windowed_readings(records, rules).select(*POSITION, "ts", *columns)
     timed = with_stream_time(readings, has_redelivery_flood(records))
     deadline = add_seconds("window_end", rules.grace_seconds)
     return (

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
-    """Run independent writes as concurrent Spark jobs, wait for all, and raise the first error.
+def run_together(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
+    """Run independent writes as concurrent Spark jobs; return their results or the first error.
 
     The jobs join the caller's job group, so stopping a stream cancels them too.
     """
     with ThreadPoolExecutor(len(writes)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()
+    return [write.result() for write in running]

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from degreewatch.files import Folder
+from degreewatch.functions.times import MINUTE, period_start
 from degreewatch.operators.balance import lookup_join, use_all_cores
-from degreewatch.operators.decoding import POSITION
 from degreewatch.session import new_work_folder
 from degreewatch.sources.tables import stream_files
 
@@ -40,7 +40,8 @@ class Replay:
     def __init__(self, sliced: DataFrame) -> None:
         spark = sliced.sparkSession
         self._folder = Folder(spark, new_work_folder(spark, "replay"))
-        sliced.write.partitionBy("slice").parquet(self._folder.path)
+        spread = use_all_cores(sliced, period_start("ts", MINUTE))
+        spread.write.partitionBy("slice").parquet(self._folder.path)
         names = (name for name in self._folder.names() if name.startswith("slice="))
         self._waiting = deque(sorted(int(name.removeprefix("slice=")) for name in names))
         self._folder.make("delivered")
@@ -53,7 +54,7 @@ class Replay:
     ) -> "Replay":
         """A replay in which each slice continues every partition where the last one ended."""
         slices = _slice_count(records, min_slices)
-        return cls(slice_by_offset(use_all_cores(records, *POSITION), slices, log))
+        return cls(slice_by_offset(records, slices, log))
 
     @classmethod
     def in_time_order(cls, records: DataFrame, min_slices: int = 2) -> "Replay":
@@ -62,7 +63,7 @@ class Replay:
         shares = [number / slices for number in range(1, slices + 1)]
         cuts = records.agg(F.percentile_approx(F.unix_micros("ts"), shares, 10 * slices)).first()[0]
         passed = "".join(f" + CAST(unix_micros(ts) > {cut} AS INT)" for cut in cuts or ())
-        return cls(use_all_cores(records, *POSITION).selectExpr("*", f"0{passed} AS slice"))
+        return cls(records.selectExpr("*", f"0{passed} AS slice"))
 
     def play(self, query: StreamingQuery, slices: int | None = None) -> None:
         """Feed a running query all waiting slices, or only the next few, and then stop it."""

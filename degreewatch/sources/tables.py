@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from degreewatch.files import Folder
+
 RECORD_SCHEMA = (
     "record_key STRING, payload STRING, ts TIMESTAMP, partition_id BIGINT, record_offset BIGINT"
 )
@@ -47,9 +49,13 @@ def stream_files(
     spark: SparkSession, path: str, schema: str | StructType, **options: int | str
 ) -> DataFrame:
     """A Parquet file, or all those that are or will be below a folder, as a stream."""
-    # The file source takes only folders and patterns; a pattern of one name also matches a file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    if Folder(spark, path).exists():
+        return reader.parquet(path)
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    if not Folder(spark, f"{parent}{slash}.").holds(name):
+        raise FileNotFoundError(path)
+    # The file source takes only folders and patterns, so a file is named by a pattern.
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

@@ -11,14 +11,15 @@ from degreewatch.files import Folder
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.sinks.tables import VersionedTable
 
-# State lives on disk rather than on the heap, and a busy key's sessions are merged before the
-# shuffle. A value that the session sets itself wins.
+# State lives on disk rather than on the heap, a busy key's sessions are merged before the shuffle,
+# and a micro-batch is cached too briefly to be worth compressing. The session's own values win.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from degreewatch.functions.messages import alert_message, alert_trace, average_line
-from degreewatch.operators.decoding import decode, keyed_readings, rejects
+from degreewatch.operators.decoding import add_details, keyed_readings, rejects, validate
 from degreewatch.operators.windows import PARTITION_WINDOW, TOTALS, WINDOW, assign_windows, finalize
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
@@ -69,7 +69,7 @@ class TemperatureMonitor(StreamJob):
         self.open_windows = OpenWindows(spark, folder, rules)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return decode(records).writeStream.foreachBatch(self._write_batch)
+        return validate(records).writeStream.foreachBatch(self._write_batch)
 
     def result(self) -> DataFrame:
         """Every window's current totals, average and alert flag, all partitions together."""
@@ -81,7 +81,8 @@ class TemperatureMonitor(StreamJob):
         )
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as decoded:
+        with cached(batch) as validated:
+            decoded = add_details(validated)
             rejected = rejects(decoded)
             if invalid := rejected.count():
                 problem = f"batch {batch_id} has {invalid} invalid payloads"
