@@ -55,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("degreewatch").setLevel(logging.DEBUG if args.verbose else logging.INFO)
     try:
-        return args.run(get_session(f"degreewatch {args.command}"), args)
+        return args.run(get_session(f"degreewatch {args.command}", dict(args.conf)), args)
     except Exception:
         logger.exception("%s failed", args.command)
         return FAILURE
@@ -67,7 +67,7 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> int:
         spark,
         _application_folder(args, "temperature-monitor"),
         _rules(args),
-        trace=args.trace,
+        trace=not args.no_trace,
         fail_on_invalid=args.fail_on_invalid,
         echo_lines=args.echo_lines,
     )
@@ -76,14 +76,17 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run another streaming job on a live feed."""
-    job = STREAM_JOBS[args.job](spark, _application_folder(args, args.job), _rules(args))
+    kind = STREAM_JOBS[args.job]
+    options = _options_for(kind, forget_after_seconds=args.forget_after_seconds)
+    job = kind(spark, _application_folder(args, args.job), _rules(args), **options)
     return _run_stream(job, args)
 
 
 def sites(spark: SparkSession, args: argparse.Namespace) -> int:
     """Average a live feed per site of the device register."""
     sensors = read_files(spark, args.sensors, SCHEMAS["sensors"])
-    job = averages.SiteAverages(spark, _application_folder(args, "sites"), sensors, _rules(args))
+    folder = _application_folder(args, "sites")
+    job = averages.SiteAverages(spark, folder, sensors, _rules(args), args.forget_after_seconds)
     return _run_stream(job, args)
 
 
@@ -134,18 +137,19 @@ def takeover(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named query on the tables of a data folder."""
-    rules = _rules(args)
-    given = {"rules": rules != DEFAULT_RULES and rules, "output": args.output, "cutoff": args.cutoff}
-    options = {name: value for name, value in given.items() if value}
-    if unknown := options.keys() - inspect.signature(QUERIES[args.name]).parameters.keys():
-        raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
-    return _present(QUERIES[args.name](spark, args.data, **options), args)
+    function = QUERIES[args.name]
+    rules = None if _rules(args) == DEFAULT_RULES else _rules(args)
+    options = _options_for(function, rules=rules, output=args.output, cutoff=args.cutoff)
+    return _present(function(spark, args.data, **options), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="degreewatch", description=__doc__)
     parser.add_argument("--verbose", action="store_true", help="also log debugging lines")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(run: Command, *option_sets: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -159,14 +163,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    live, batch, result = _stream_options(), _batch_options(), _result_options()
+    live, retention = _stream_options(), _retention_options()
+    batch, result = _batch_options(), _result_options()
 
-    command = add(monitor, live)
-    command.add_argument("--no-trace", dest="trace", action="store_false", help="skip the per-record logs")
-    command.add_argument("--fail-on-invalid", action="store_true", help="fail instead of quarantining")
-    command.add_argument("--echo-lines", type=int, default=20, help="averages and alerts shown per flush")
-    add(stream, live).add_argument("job", choices=STREAM_JOBS)
-    add(sites, live).add_argument("--sensors", required=True, help="the device register")
+    add(monitor, live, _monitor_options())
+    add(stream, live, retention).add_argument("job", choices=STREAM_JOBS)
+    add(sites, live, retention).add_argument("--sensors", required=True, help="the device register")
 
     for run in (backfill, strict, load, reconcile):
         add(run, batch, result)
@@ -187,13 +189,22 @@ def build_parser() -> argparse.ArgumentParser:
 def _rule_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     rules = options.add_argument_group("rules")
-    for name in ("window_seconds", "grace_seconds", "threshold"):
-        default = getattr(DEFAULT_RULES, name)
-        rules.add_argument(f"--{name.replace('_', '-')}", type=int, default=default, help=f"default {default}")
+    whole_number = {"type": int, "metavar": "N", "help": "default %(default)s"}
+    rules.add_argument("--window-seconds", default=DEFAULT_RULES.window_seconds, **whole_number)
+    rules.add_argument("--grace-seconds", default=DEFAULT_RULES.grace_seconds, **whole_number)
+    rules.add_argument("--threshold", default=DEFAULT_RULES.threshold, **whole_number)
     rules.add_argument("--exact-mean", action="store_true", help="do not truncate averages")
     return options
 
 
+def _monitor_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--no-trace", action="store_true", help="skip the per-record logs")
+    options.add_argument("--fail-on-invalid", action="store_true", help="fail at a bad payload")
+    options.add_argument("--echo-lines", type=int, default=20, help="lines to show per flush")
+    return options
+
+
 def _stream_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--output", required=True, help="folder with a subfolder per application")
@@ -210,9 +221,17 @@ def _stream_options() -> argparse.ArgumentParser:
     feed.add_argument(
         "--truststore",
         default=os.environ.get("TRUSTSTORE_LOCATION"),
-        help="turns TLS on; default $TRUSTSTORE_LOCATION, with the password in $TRUSTSTORE_PASSWORD",
+        help="turns TLS on; default $TRUSTSTORE_LOCATION, password from $TRUSTSTORE_PASSWORD",
+    )
+    feed.add_argument("--client-config", type=Path, help="file of NAME=VALUE client settings")
+    return options
+
+
+def _retention_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument(
+        "--forget-after-seconds", type=int, help="close moving or site windows this long after"
     )
-    feed.add_argument("--client-config", type=Path, help="file of further NAME=VALUE client settings")
     return options
 
 
@@ -225,10 +244,15 @@ def _batch_options() -> argparse.ArgumentParser:
 
 def _result_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--export", help="write the result to this new folder instead of previewing it")
+    options.add_argument("--export", help="new folder for the result, which is else previewed")
     return options
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name.strip(), value.strip()
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -238,6 +262,14 @@ def _rules(args: argparse.Namespace) -> Rules:
     return Rules(args.window_seconds, args.grace_seconds, args.threshold, args.exact_mean)
 
 
+def _options_for(target: Callable, **options: object) -> dict[str, object]:
+    """The options that were given. One that the target would ignore is an error."""
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(target).parameters.keys():
+        raise ValueError(f"{target.__name__} takes no {' or '.join(sorted(unknown))}")
+    return given
+
+
 def _application_folder(args: argparse.Namespace, default_id: str) -> str:
     return f"{args.output.rstrip('/')}/{args.application_id or default_id}"
 
@@ -257,23 +289,28 @@ def _present(result: DataFrame, args: argparse.Namespace) -> int:
 def subscription_from(args: argparse.Namespace) -> Subscription:
     """The broker settings of a streaming command. Secrets come from the environment or a file."""
     lines = args.client_config.read_text("utf-8").splitlines() if args.client_config else []
-    settings = (line.split("=", 1) for line in map(str.strip, lines) if line and line[0] != "#")
+    settings = (_setting(line) for line in map(str.strip, lines) if line and line[0] != "#")
     return Subscription(
         brokers=args.brokers,
         topic=args.topic,
         truststore=args.truststore,
         truststore_password=os.environ.get("TRUSTSTORE_PASSWORD"),
-        client_settings={name.strip(): value.strip() for name, value in settings},
+        client_settings=dict(settings),
     )
 
 
-def _run_stream(job: StreamJob, args: argparse.Namespace) -> int:
+def _live_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.source:
-        records = stream_files(job.spark, args.source, RECORD_SCHEMA)
-    else:
-        captured = stream_files(job.spark, args.wire_source, WIRE_SCHEMA) if args.wire_source else None
-        records = subscribe(job.spark, subscription_from(args), stand_in=captured)
-    trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.flush_seconds} seconds"}
+        return stream_files(spark, args.source, RECORD_SCHEMA)
+    captured = stream_files(spark, args.wire_source, WIRE_SCHEMA) if args.wire_source else None
+    return subscribe(spark, subscription_from(args), stand_in=captured)
+
+
+def _run_stream(job: StreamJob, args: argparse.Namespace) -> int:
+    """Run a job until its feed ends, it fails, or the process is asked to stop."""
+    records = _live_records(job.spark, args)
+    interval = f"{args.flush_seconds} seconds"
+    trigger = {"availableNow": True} if args.once else {"processingTime": interval}
 
     stop_requested = threading.Event()
     handlers = {

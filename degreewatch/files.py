@@ -23,6 +23,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The sorted numbers of the entries that are named by this prefix and a number."""
+        return sorted(int(name[len(prefix) :]) for name in self.names() if name.startswith(prefix))
+
     def holds(self, name: str) -> bool:
         """Whether there is an entry of this name."""
         return self._fs.exists(self._entry(name))

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions and take the names of their input columns."""
+"""Column expressions, made of built-in Spark functions. They take their inputs by name."""

@@ -12,7 +12,7 @@ def mean(total: str = "temperature_sum", count: str = "reading_count") -> Column
 
 
 def average(rules: Rules, total: str = "temperature_sum", count: str = "reading_count") -> Column:
-    """The average that the rules ask for, by default truncated toward zero; null without readings."""
+    """The average under the rules, by default truncated toward zero; null without readings."""
     if rules.exact_mean:
         return mean(total, count)
     return F.expr(f"IF({count} = 0, NULL, CAST({total} DIV {count} AS DOUBLE))")

@@ -28,15 +28,15 @@ class Backfill:
 
     def run(self, records: DataFrame) -> None:
         """Write all three tables."""
+        readings = windowed_readings(records, self.rules)
         run_together(
             records.sparkSession,
-            lambda: self.store_windows(records),
+            lambda: self.store_windows(drop_late(readings, self.rules)),
             lambda: self.quarantine.replace(rejects(decode(records))),
         )
 
-    def store_windows(self, records: DataFrame) -> None:
-        """Write the averages and alerts that the live monitor would have ended with."""
-        counted = drop_late(windowed_readings(records, self.rules), self.rules)
+    def store_windows(self, counted: DataFrame) -> None:
+        """Write the averages and alerts of the windowed readings that came in time."""
         windows = finalize(window_totals(counted), self.rules)
         self.averages.replace(windows.selectExpr("*", "0L AS late_sum", "0L AS late_count"))
         self.alerts.replace(self.averages.read().where("is_alert"))

@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from degreewatch.operators.balance import lookup_join
-from degreewatch.operators.decoding import POSITION, decode, readings_of, rejects
-from degreewatch.operators.windows import (
-    TOTALS,
-    WINDOW,
-    add_stored_totals,
-    assign_windows,
-    finalize,
-    window_totals,
-)
+from degreewatch.operators.decoding import POSITION, decode, rejects
+from degreewatch.operators.windows import TOTALS, WINDOW, add_stored_totals, finalize, window_totals
+from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks import schemas
@@ -47,18 +41,15 @@ class IncrementalTotals:
         self._finish_load(records)
 
     def _new_ranges(self, records: DataFrame) -> DataFrame:
-        loaded = self.ranges.read().select("partition_id", "last_offset")
-        unread = lookup_join(records, loaded, ["partition_id"]).where(
-            "last_offset IS NULL OR record_offset > last_offset"
+        loaded = self.ranges.read().selectExpr("partition_id", "last_offset AS loaded")
+        available = records.groupBy("partition_id").agg(
+            F.min("record_offset").alias("lowest"), F.max("record_offset").alias("highest")
         )
-        return (
-            unread.select("partition_id", "record_offset")
-            .unionByName(loaded, allowMissingColumns=True)
-            .groupBy("partition_id")
-            .agg(
-                F.min("record_offset").alias("first_offset"),
-                F.max(F.coalesce("record_offset", "last_offset")).alias("last_offset"),
-            )
+        return available.join(loaded, "partition_id", "full").selectExpr(
+            "partition_id",
+            """CASE WHEN loaded IS NULL THEN lowest
+                    WHEN highest > loaded THEN loaded + 1 END AS first_offset""",
+            "greatest(highest, loaded) AS last_offset",
         )
 
     def _finish_load(self, records: DataFrame) -> None:
@@ -72,7 +63,7 @@ class IncrementalTotals:
             .where("record_offset BETWEEN first_offset AND last_offset")
             .select(*records.columns)
         )
-        readings = assign_windows(readings_of(new), self.rules)
+        readings = windowed_readings(new, self.rules)
         distinct = readings.select(*POSITION, *WINDOW, "temperature").distinct()
         totals, _ = run_together(
             records.sparkSession,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from degreewatch.functions.averages import average, is_alert
 from degreewatch.jobs.backfill import Backfill
 from degreewatch.operators.lateness import mark_late
-from degreewatch.operators.windows import WINDOW, finalize
+from degreewatch.operators.windows import WINDOW, finalize, window_totals
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
@@ -34,10 +34,10 @@ class Reconciliation:
         A folder without averages first gets those of the live monitor.
         """
         spark = records.sparkSession
-        late = mark_late(windowed_readings(records, self.rules), self.rules).where("is_late")
-        writes = [lambda: self.late_readings.replace(late)]
+        marked = mark_late(windowed_readings(records, self.rules), self.rules)
+        writes = [lambda: self.late_readings.replace(marked.where("is_late"))]
         if self.stored.averages.next_version() == 0:
-            writes.append(lambda: self.stored.store_windows(records))
+            writes.append(lambda: self.stored.store_windows(marked.where("NOT is_late")))
         run_together(spark, *writes)
 
         corrected = materialize(self._corrected_windows())
@@ -51,17 +51,18 @@ class Reconciliation:
             .when(F.col("is_alert"), "missed_alert")
             .otherwise("false_alert")
         )
-        return corrected.withColumn("outcome", outcome).selectExpr(
-            *WINDOW, "live_count", "late_count", "live_avg", "avg_temperature AS full_avg", "outcome"
+        full_avg = F.col("avg_temperature").alias("full_avg")
+        return corrected.select(
+            *WINDOW, "live_count", "late_count", "live_avg", full_avg, outcome.alias("outcome")
         )
 
     def _corrected_windows(self) -> DataFrame:
         """Live plus late totals. Taking out what an earlier run merged makes a rerun harmless."""
-        late = self.late_readings.read().groupBy(*WINDOW).agg(
-            F.sum("temperature").alias("late_sum"), F.count("*").alias("late_count")
-        )
+        late = window_totals(self.late_readings.read()).toDF(*WINDOW, "late_sum", "late_count")
         live = self.stored.averages.read().selectExpr(
-            *WINDOW, "temperature_sum - late_sum AS live_sum", "reading_count - late_count AS live_count"
+            *WINDOW,
+            "temperature_sum - late_sum AS live_sum",
+            "reading_count - late_count AS live_count",
         )
         totals = (
             late.join(live, list(WINDOW), "left")

@@ -15,7 +15,7 @@ from degreewatch.sources.tables import read_table
 
 
 class PayloadRepair:
-    """Keeps ``totals``, over all readings however late, and ``quarantine`` in step with the fixes."""
+    """Keeps ``totals``, late readings included, and ``quarantine`` in step with the fixes."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.rules = rules
@@ -67,7 +67,10 @@ class PayloadRepair:
         )
         readings = readings_of(neighbours).unionByName(keyed_readings(fixed))
         stored = self.totals.read().selectExpr(
-            *WINDOW, "temperature_sum AS old_sum", "reading_count AS old_count", "avg_temperature AS old_avg"
+            *WINDOW,
+            "temperature_sum AS old_sum",
+            "reading_count AS old_count",
+            "avg_temperature AS old_avg",
         )
         changed = (
             affected.join(window_totals(assign_windows(readings, self.rules)), list(WINDOW), "left")
@@ -81,7 +84,7 @@ class PayloadRepair:
 def replay_fixed_payloads(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
 ) -> DataFrame:
-    """Apply ``payload_fixes`` to the averages of ``sensor_records`` and list the changed windows."""
+    """Apply ``payload_fixes`` to the averages of ``sensor_records`` and list what changed."""
     job = PayloadRepair(spark, output or new_work_folder(spark, "repair"), rules)
     records = read_table(spark, data_dir, "sensor_records")
     return job.run(records, read_table(spark, data_dir, "payload_fixes"))

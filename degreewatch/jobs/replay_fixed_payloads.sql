@@ -12,7 +12,8 @@ fixed_windows AS (
     FROM fixed JOIN payloads USING (payload)
     WHERE reason IS NULL AND record_key IS NOT NULL GROUP BY ALL
 )
-SELECT record_key, window_start, coalesce(reading_count, 0) AS old_count, coalesce(n, 0) AS new_count,
+SELECT record_key, window_start,
+       coalesce(reading_count, 0) AS old_count, coalesce(n, 0) AS new_count,
        avg_temperature AS old_avg, (total // n)::DOUBLE AS new_avg,
        coalesce(new_avg > 23, false) AS is_alert
 FROM all_windows FULL JOIN fixed_windows USING (record_key, window_start)

@@ -33,7 +33,7 @@ class Takeover:
         They are added to the saved part of each window, which the table keeps apart, so a rerun
         adds nothing twice.
         """
-        saved = self.totals.read().where("origin <> 'new'").select(*WINDOW, "saved_sum", "saved_count")
+        saved = self.totals.read().select(*WINDOW, "saved_sum", "saved_count").dropna()
         merged = (
             window_totals(windowed_readings(records, self.rules))
             .join(saved, list(WINDOW), "left")

@@ -16,7 +16,7 @@ MEAN_PROFILES = "cluster_id INT, sensor_count BIGINT, mean_profile ARRAY<DOUBLE>
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
-    """The ``profile`` of each key that has readings at all hours: its hourly medians less their mean.
+    """The ``profile`` of each key with readings at all hours: its hourly medians less their mean.
 
     Taking out the mean leaves the shape of the day, so a steady freezer resembles a steady office.
     """

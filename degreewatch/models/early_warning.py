@@ -33,7 +33,7 @@ EVALUATION = "model_path STRING, area_under_roc DOUBLE"
 
 
 def cool_window_examples(readings: DataFrame, rules: Rules) -> DataFrame:
-    """Each window that does not alert, with its ``signals`` and whether the key soon ``alerted``."""
+    """Each cool window, with its ``signals`` and whether its key soon ``alerted``."""
 
     def margin(temperature: str) -> str:
         lowest, highest = MARGIN_RANGE
@@ -80,7 +80,7 @@ def score(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFra
 
 
 def area_under_roc(risks: DataFrame) -> float | None:
-    """How well ``risk`` ranks the windows that ``alerted``; undefined unless both outcomes occur."""
+    """How well ``risk`` ranks the windows that ``alerted``, if both outcomes occur."""
     if not _has_both_outcomes(risks):
         return None
     labelled = risks.selectExpr("risk", "CAST(alerted AS DOUBLE) AS label")
@@ -120,8 +120,9 @@ def alert_early_warning(
     risks.replace(score(examples.where(seconds_to_cutoff <= 0), model))
     area = area_under_roc(risks.read())
     logger.info("area under the ROC curve on the held-out windows: %s", area)
-    evaluation = spark.sql(
-        "SELECT CAST(? AS STRING) AS model_path, CAST(? AS DOUBLE) AS area_under_roc", [model_path, area]
+    evaluation = spark.range(1).select(
+        F.lit(model_path).cast("string").alias("model_path"),
+        F.lit(area).cast("double").alias("area_under_roc"),
     )
     VersionedTable(spark, f"{folder}/evaluation", EVALUATION).replace(evaluation)
     return risks.read()

@@ -23,7 +23,9 @@ DEFAULT_CUTOFF = datetime(2025, 6, 29, tzinfo=UTC)
 MIN_READINGS = 24
 RECENT_HOURS = 72
 
-FORECASTS = "record_key STRING, hour_start TIMESTAMP, forecast DOUBLE, actual DOUBLE, baseline DOUBLE"
+FORECASTS = (
+    "record_key STRING, hour_start TIMESTAMP, forecast DOUBLE, actual DOUBLE, baseline DOUBLE"
+)
 ERRORS = "scored_hours BIGINT, model_error DOUBLE, baseline_error DOUBLE"
 
 
@@ -48,13 +50,14 @@ def forecast_day(readings: DataFrame, cutoff: datetime) -> DataFrame:
         .selectExpr("record_key", "timestamp_seconds(epoch) AS hour_start", "median AS baseline")
         .withColumn("hour_of_day", utc_hour("hour_start"))
     )
-    return grid.join(_daily_course(readings, start), ["record_key", "hour_of_day"], "left").selectExpr(
+    course = _daily_course(readings, start)
+    return grid.join(course, ["record_key", "hour_of_day"], "left").selectExpr(
         "record_key", "hour_start", "coalesce(expected, baseline) AS forecast", "actual", "baseline"
     )
 
 
 def held_out_errors(forecasts: DataFrame) -> DataFrame:
-    """The mean absolute error of the forecast and of the baseline, over the hours with an actual."""
+    """The mean absolute errors of forecast and baseline, over the hours with an actual."""
     return forecasts.selectExpr(
         "count(actual) AS scored_hours",
         "avg(abs(forecast - actual)) AS model_error",
@@ -79,7 +82,7 @@ def next_day_forecast(
 
 
 def _daily_course(readings: DataFrame, start: int) -> DataFrame:
-    """Per key and hour of day, the ``expected`` temperature and the ``actual`` one after ``start``."""
+    """Per key and hour of day, the ``expected`` and ``actual`` temperature after ``start``."""
     by_hour = readings.withColumn("hour_start", period_start("ts", HOUR))
     hourly = (
         medians(by_hour, ["record_key", "hour_start"], "temperature")

@@ -9,13 +9,15 @@ from degreewatch.session import materialize
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def use_all_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
-    """Spread a table that has fewer file splits than the cluster has cores.
+def use_all_cores(scan: DataFrame, *by: Column | str, like: DataFrame | None = None) -> DataFrame:
+    """Spread a table that has at most half as many file splits as the cluster has cores.
 
-    Decoding costs more than moving so little data. Larger tables are returned as they are.
+    Decoding costs more than moving so little data. Larger tables are returned as they are. A
+    stream has no splits to count, so it is judged by the table that it is ``like``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
+    splits = (scan if like is None else like).rdd.getNumPartitions()
+    return scan.repartition(cores, *by) if 2 * splits <= cores else scan
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -26,8 +28,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     join, whose hot keys adaptive execution splits.
     """
     lookup = materialize(lookup)
-    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string")
-    row_bytes = " + ".join([str(8 * len(lookup.columns)), *texts])
-    size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
+    strategy = "broadcast" if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES else "merge"
     return rows.join(lookup.hint(strategy), list(on), "left")
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Eight bytes per field, plus the length of each text."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    parts = [str(8 * len(rows.columns)), *(f"coalesce(octet_length({name}), 0)" for name in texts)]
+    return rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]

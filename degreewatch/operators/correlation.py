@@ -52,15 +52,14 @@ def correlation_links(
         .where(F.size("points") >= min_shared)
         .join(banded, "node")
         .selectExpr("*", "explode(sequence(0, bands - 1)) AS other")
-        .selectExpr(
-            "group_id", "node", "points", "band", "least(band, other) AS low", "greatest(band, other) AS high"
-        )
+        .selectExpr("*", "least(band, other) AS low", "greatest(band, other) AS high")
+        .groupBy("group_id", "low", "high")
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, min_shared, min_correlation)
 
-    return tiles.groupBy("group_id", "low", "high").applyInArrow(link_tile, "node STRING, peer STRING")
+    return tiles.applyInArrow(link_tile, "node STRING, peer STRING")
 
 
 def _spanning_links(tile: pa.Table, min_shared: int, min_correlation: float) -> pa.Table:
@@ -68,13 +67,15 @@ def _spanning_links(tile: pa.Table, min_shared: int, min_correlation: float) ->
     band = tile["band"].to_numpy()
     left = np.flatnonzero(band == tile["low"].to_numpy())
     right = np.flatnonzero(band == tile["high"].to_numpy())
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = _shared_moments(tile["points"].combine_chunks(), left, right)
+    points = tile["points"].combine_chunks()
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = _shared_moments(points, left, right)
 
     spread_x, spread_y = n * sum_xx - sum_x**2, n * sum_yy - sum_y**2
     both_vary = (spread_x > _TOLERANCE * n * sum_xx) & (spread_y > _TOLERANCE * n * sum_yy)
     limit = (min_correlation + _TOLERANCE) * np.sqrt(np.abs(spread_x * spread_y))
+    correlated = n * sum_xy - sum_x * sum_y > limit
     linked = np.zeros((len(tile), len(tile)), dtype=bool)
-    linked[np.ix_(left, right)] = (n >= min_shared) & both_vary & (n * sum_xy - sum_x * sum_y > limit)
+    linked[np.ix_(left, right)] = (n >= min_shared) & both_vary & correlated
 
     nodes = tile["node"].to_numpy()
     roots = _roots(linked | linked.T, np.argsort(nodes))
@@ -83,7 +84,7 @@ def _spanning_links(tile: pa.Table, min_shared: int, min_correlation: float) ->
 
 
 def _shared_moments(points: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each left and right series: n, Σx, Σy, Σx², Σy² and Σxy over the slots that they share."""
+    """For each left and right series: n, Σx, Σy, Σx², Σy² and Σxy over their shared slots."""
     owner = points.value_parent_indices().to_numpy()
     slots, column = np.unique(points.flatten().field("slot").to_numpy(), return_inverse=True)
     values = points.flatten().field("value").to_numpy()

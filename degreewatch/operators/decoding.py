@@ -23,14 +23,14 @@ def decode(records: DataFrame) -> DataFrame:
 
 def validate(records: DataFrame) -> DataFrame:
     """The costly half of :func:`decode`, and so the one to cache: adds the ``temperature``."""
-    usable = payloads.is_well_formed("payload") & payloads.measurement("payload", "humidity").isNotNull()
-    temperature = F.coalesce("usual", F.when(usable, payloads.measurement("payload", "temperature")))
+    temperature, humidity = (payloads.measurement("payload", field) for field in payloads.FIELDS)
+    unusual = F.when(payloads.is_well_formed("payload") & humidity.isNotNull(), temperature)
     # Spark moves filters below a projection by copying its expressions into them, which would
     # parse each payload several times. It never moves them below a generator.
     return records.withColumn("usual", payloads.usual_temperature("payload")).select(
         *records.columns,
         F.isnotnull("usual").alias("is_usual"),
-        F.explode(F.array(temperature)).alias("temperature"),
+        F.explode(F.array(F.coalesce("usual", unusual))).alias("temperature"),
     )
 
 

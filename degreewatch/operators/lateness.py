@@ -60,8 +60,9 @@ def drop_late(readings: DataFrame, rules: Rules, clocks: DataFrame | None = None
     """
     rows = readings.withColumn("is_reading", F.lit(True))
     if clocks is not None:
-        earlier = clocks.select("partition_id", "ts", F.lit(BEFORE_ALL_OFFSETS).alias("record_offset"))
-        rows = rows.unionByName(assign_windows(earlier, rules), allowMissingColumns=True)
+        offset = F.lit(BEFORE_ALL_OFFSETS).alias("record_offset")
+        earlier = assign_windows(clocks.select("partition_id", "ts", offset), rules)
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
     return mark_late(rows, rules).where("is_reading AND NOT is_late").select(*readings.columns)
 
 

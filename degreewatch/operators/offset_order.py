@@ -18,6 +18,9 @@ BLOCK_BITS = 17
 MAX_BLOCK_ROWS = 2 << BLOCK_BITS
 COPIES_PER_CHUNK = 65_536
 
+# The time comes first because a sort compares it faster than a key.
+_WINDOW = ("window_start", "record_key", "partition_id")
+
 
 def has_redelivery_flood(records: DataFrame) -> bool:
     """Whether repeated deliveries overfill some block. This reads only partitions and offsets."""
@@ -42,7 +45,9 @@ def with_stream_time(readings: DataFrame, flooded: bool = False) -> DataFrame:
     )
 
     position = F.expr(f"coalesce(pmod(record_offset, {1 << BLOCK_BITS}), -1)")
-    lower_offsets = Window.partitionBy(*block).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+    lower_offsets = (
+        Window.partitionBy(*block).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+    )
     timed = (
         rows.unionByName(inherited, allowMissingColumns=True)
         .withColumn("stream_time", F.max("ts").over(lower_offsets))
@@ -58,25 +63,19 @@ def running_totals(
 
     ``opening`` holds totals that windows had before these readings.
     """
-    window = ("window_start", "record_key", "partition_id")
+    block = (*_WINDOW, "block")
     rows = readings.select(*PARTITION_WINDOW, "record_offset", "temperature")
     columns = [*rows.columns, *TOTALS]
-    rows = _with_block(_fold_copies(rows) if flooded else rows).repartition(*window, "block")
     copies = "copies" if flooded else "1L"
-    rows = rows.selectExpr("*", f"temperature * {copies} AS temperature_sum", f"{copies} AS reading_count")
-
-    blocks = rows.groupBy(*window, "block").agg(*summed_totals(), F.expr("min(record_offset) AS start"))
-    if opening is not None:
-        blocks = blocks.unionByName(opening.select(*window, *TOTALS), allowMissingColumns=True)
-    earlier_blocks = _rows_before(Window.partitionBy(*window).orderBy(F.asc_nulls_first("start")))
-    inherited = (
-        blocks.select(*window, "block", *(F.sum(name).over(earlier_blocks).alias(name) for name in TOTALS))
-        .where("reading_count IS NOT NULL")
-        .repartition(*window, "block")
+    rows = (
+        _with_block(_fold_copies(rows) if flooded else rows)
+        .repartition(*block)
+        .selectExpr("*", f"temperature * {copies} AS temperature_sum", f"{copies} AS reading_count")
     )
+    inherited = _totals_before_each_block(rows, opening).repartition(*block)
 
     so_far = (
-        Window.partitionBy(*window, "block")
+        Window.partitionBy(*block)
         .orderBy(F.asc_nulls_first("record_offset"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -95,6 +94,17 @@ def running_totals(
     return running.select(*columns)
 
 
+def _totals_before_each_block(rows: DataFrame, opening: DataFrame | None) -> DataFrame:
+    """A row for each block that does not begin its window."""
+    start = F.min("record_offset").alias("start")
+    blocks = rows.groupBy(*_WINDOW, "block").agg(*summed_totals(), start)
+    if opening is not None:
+        blocks = blocks.unionByName(opening.select(*_WINDOW, *TOTALS), allowMissingColumns=True)
+    earlier_blocks = _rows_before(Window.partitionBy(*_WINDOW).orderBy(F.asc_nulls_first("start")))
+    before = (F.sum(name).over(earlier_blocks).alias(name) for name in TOTALS)
+    return blocks.select(*_WINDOW, "block", *before).where("reading_count IS NOT NULL")
+
+
 def _with_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn("block", F.shiftright("record_offset", BLOCK_BITS))
 
@@ -109,11 +119,16 @@ def _fold_copies(rows: DataFrame) -> DataFrame:
 
 
 def _unfold_copies(folded: DataFrame) -> DataFrame:
-    """One row per copy again, numbered by ``later_copies``. Many tasks share a large group."""
+    """One row per copy again, numbered by ``later_copies``.
+
+    Chunks of copies are dealt to a fixed number of tasks. Left to choose, Spark would go by their
+    size in bytes, which says nothing about how many rows they stand for.
+    """
+    tasks = int(folded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = f"explode(sequence(0L, copies - 1, {COPIES_PER_CHUNK}L)) AS chunk_start"
     chunk = f"sequence(chunk_start, least(chunk_start + {COPIES_PER_CHUNK}, copies) - 1)"
     return (
         folded.selectExpr("*", starts)
-        .repartition("partition_id", "record_offset", "chunk_start")
+        .repartition(tasks)
         .selectExpr("*", f"explode({chunk}) AS later_copies")
     )

@@ -106,7 +106,8 @@ last_saves AS (
     SELECT record_key, make_timestamp(epoch_us(window_start)) AS window_start,
            temperature_sum::BIGINT AS temperature_sum, reading_count::BIGINT AS reading_count
     FROM (SELECT * FROM saved_totals
-          QUALIFY row_number() OVER (PARTITION BY record_key, window_start ORDER BY save_id DESC) = 1)
+          QUALIFY row_number() OVER (PARTITION BY record_key, window_start
+                                     ORDER BY save_id DESC) = 1)
     WHERE temperature_sum IS NOT NULL AND reading_count IS NOT NULL
 ),
 history AS (

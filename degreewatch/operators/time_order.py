@@ -33,9 +33,8 @@ def with_time_blocks(rows: DataFrame, traffic: DataFrame, period_seconds: int) -
         .selectExpr("record_key", "period", f"ceil({period_micros} * {block_share}) AS length")
     )
     into_block = f"(unix_micros(ts) - unix_micros(period)) % coalesce(length, {period_micros})"
-    return lookup_join(rows.withColumn("period", period), busy, ("record_key", "period")).selectExpr(
-        *rows.columns, f"unix_micros(ts) - {into_block} AS block"
-    )
+    sized = lookup_join(rows.withColumn("period", period), busy, ("record_key", "period"))
+    return sized.selectExpr(*rows.columns, f"unix_micros(ts) - {into_block} AS block")
 
 
 def with_neighbours(blocked: DataFrame, value: str, keep: Column) -> DataFrame:
@@ -47,8 +46,9 @@ def with_neighbours(blocked: DataFrame, value: str, keep: Column) -> DataFrame:
     before, after = f"previous_{value}", f"next_{value}"
     in_block = Window.partitionBy("record_key", "block").orderBy("ts", value)
     at_border = F.col(before).isNull() | F.col(after).isNull()
+    neighbours = {before: F.lag(value).over(in_block), after: F.lead(value).over(in_block)}
     candidates = (
-        blocked.withColumns({before: F.lag(value).over(in_block), after: F.lead(value).over(in_block)})
+        blocked.withColumns(neighbours)
         .where(at_border | keep)
         .withColumn("settled_in", F.when(~at_border, F.col("block")))
     )
@@ -73,11 +73,10 @@ def constant_runs(blocked: DataFrame, values: Sequence[str], keep: Column) -> Da
     """
     state = F.struct(*values)
     in_block = Window.partitionBy("record_key", "block").orderBy("ts", *values)
-    previous, following = F.lag(state).over(in_block), F.lead("ts").over(in_block)
+    previous = F.lag(state).over(in_block)
+    at_border = previous.isNull() | F.lead("ts").over(in_block).isNull()
     pieces = (
-        blocked.withColumns(
-            {"changed": ~state.eqNullSafe(previous), "at_border": previous.isNull() | following.isNull()}
-        )
+        blocked.withColumns({"changed": ~state.eqNullSafe(previous), "at_border": at_border})
         .withColumn("piece", F.count_if("changed").over(in_block))
         .groupBy("record_key", "block", "piece", *values)
         .agg(

@@ -46,14 +46,15 @@ def in_hours_of(stored: DataFrame, new: DataFrame) -> DataFrame:
     if len(starts) > _MAX_FILTERED_HOURS:
         return stored
     ranges = (
-        f"window_start >= timestamp_seconds({start}) AND window_start < timestamp_seconds({start + HOUR})"
+        f"window_start >= timestamp_seconds({start})"
+        f" AND window_start < timestamp_seconds({start + HOUR})"
         for start in starts
     )
     return stored.where(" OR ".join(ranges) or "false")
 
 
 def add_stored_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The windows of ``new``, which should be cached, plus what ``stored`` holds for them."""
+    """The windows of ``new``, which is read twice, plus what ``stored`` holds for them."""
     renamed = (f"{name} AS earlier_{name}" for name in TOTALS)
     earlier = in_hours_of(stored, new).selectExpr(*WINDOW, *renamed)
     sums = (f"{name} + coalesce(earlier_{name}, 0) AS {name}" for name in TOTALS)

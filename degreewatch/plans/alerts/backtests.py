@@ -68,7 +68,8 @@ def grace_sweep(
     live_totals = []
     for closing, grace in closings.items():
         counted = F.when(~arrived_after(closing), F.col("temperature"))
-        live_totals += [F.sum(counted).alias(f"sum_{grace}"), F.count(counted).alias(f"count_{grace}")]
+        live_totals.append(F.sum(counted).alias(f"sum_{grace}"))
+        live_totals.append(F.count(counted).alias(f"count_{grace}"))
     windows = finalize(readings.groupBy(*WINDOW).agg(*reading_totals(), *live_totals), rules)
 
     def outcome(grace: int) -> Column:

@@ -52,7 +52,7 @@ def alerts_hidden_by_missing_temperature(
 def sum_overflow_windows(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Windows whose sum would wrap in a monitor with 32-bit totals, and what that one would show."""
+    """Windows whose sum would wrap in a monitor with 32-bit totals, and what it would show."""
     wrapped_sum = F.expr(f"CAST(pmod(temperature_sum + {2**31}, {2**32}) - {2**31} AS INT)")
     return (
         stored_windows(spark, data_dir, rules)

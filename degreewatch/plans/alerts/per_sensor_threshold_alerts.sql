@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT w.record_key, window_start, avg_temperature, coalesce(c.threshold, 23) AS threshold, change_id
+    SELECT w.record_key, window_start, avg_temperature,
+           coalesce(c.threshold, 23) AS threshold, change_id
     FROM all_windows AS w
     LEFT JOIN threshold_changes AS c
            ON c.record_key = w.record_key AND epoch_us(valid_from) <= epoch_us(window_start)

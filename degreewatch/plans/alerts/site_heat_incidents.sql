@@ -1,5 +1,6 @@
 WITH site_minutes AS (
-    SELECT site_id, window_start, window_end, list(record_key) AS keys, max(avg_temperature) AS peak,
+    SELECT site_id, window_start, window_end,
+           list(record_key) AS keys, max(avg_temperature) AS peak,
            window_start IS DISTINCT FROM
            lag(window_end) OVER (PARTITION BY site_id ORDER BY window_start) AS begins
     FROM all_windows JOIN sensors USING (record_key)

@@ -13,7 +13,9 @@ from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.sources.tables import read_table
 
 
-def average_changelog(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def average_changelog(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every revision of every window's average, with its log line."""
     return _stored_revisions(spark, data_dir, rules).select(
         *PARTITION_WINDOW,
@@ -55,4 +57,5 @@ def transient_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 
 def _stored_revisions(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     records = read_table(spark, data_dir, "sensor_records")
-    return revisions(windowed_readings(records, rules), rules, flooded=has_redelivery_flood(records))
+    readings = windowed_readings(records, rules)
+    return revisions(readings, rules, flooded=has_redelivery_flood(records))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from degreewatch.functions.times import DAY, HOUR, MINUTE, period_start
 from degreewatch.operators.balance import use_all_cores
-from degreewatch.operators.decoding import decode
+from degreewatch.operators.decoding import POSITION, decode
 from degreewatch.operators.lateness import mark_late
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
@@ -15,7 +15,7 @@ GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 
 def partition_ledger(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per partition, how many rows were rejected, keyless, late or counted, and how many repeated."""
+    """Each partition's rejected, keyless, late, counted and repeated rows, and its offsets."""
     records = read_table(spark, data_dir, "sensor_records")
     keyless = (
         decode(records.where("record_key IS NULL"))
@@ -25,7 +25,10 @@ def partition_ledger(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     keyed = (
         mark_late(windowed_readings(records, rules), rules)
         .groupBy("partition_id")
-        .agg(F.expr("count_if(is_late) AS late_rows"), F.expr("count_if(NOT is_late) AS counted_rows"))
+        .agg(
+            F.count_if("is_late").alias("late_rows"),
+            F.count_if(~F.col("is_late")).alias("counted_rows"),
+        )
     )
     return (
         _deliveries(records)
@@ -53,7 +56,7 @@ def reject_rates_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = read_table(spark, data_dir, "sensor_records")
     return (
-        decode(use_all_cores(records, "partition_id", "record_offset"))
+        decode(use_all_cores(records, *POSITION))
         .groupBy("record_key", "reason")
         .agg(F.count("*").alias("records"))
         .join(read_table(spark, data_dir, "sensors"), "record_key", "left")
@@ -77,7 +80,7 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
         records.where("record_key IS NOT NULL")
         .distinct()
         .groupBy("ts", "record_key", "payload")
-        .agg(F.expr("min(struct(partition_id, record_offset)) AS first"), F.expr("count(*) AS copies"))
+        .agg(F.min(F.struct(*POSITION)).alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
         .selectExpr(
             "first.partition_id AS first_partition_id",
@@ -96,7 +99,8 @@ def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     a registered one only in case and outer spaces has that one as ``likely_key``.
     """
     spelling = F.lower(F.trim("record_key"))
-    registered = read_table(spark, data_dir, "sensors").selectExpr("record_key", "true AS registered")
+    sensors = read_table(spark, data_dir, "sensors")
+    registered = sensors.selectExpr("record_key", "true AS registered")
     by_spelling = registered.groupBy(spelling.alias("spelling")).agg(
         F.min("record_key").alias("similar_key")
     )

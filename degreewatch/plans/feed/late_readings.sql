@@ -1,2 +1,3 @@
-SELECT partition_id, record_offset, record_key, ts, temperature, window_start, window_end, stream_time
+SELECT partition_id, record_offset, record_key, ts, temperature,
+       window_start, window_end, stream_time
 FROM timed WHERE is_late

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from degreewatch.functions.times import MICROS_PER_SECOND, add_seconds, micros_between
 from degreewatch.operators.decoding import POSITION
 from degreewatch.operators.offset_order import has_redelivery_flood, with_stream_time
+from degreewatch.operators.quantiles import accumulate, count_values, median
 from degreewatch.operators.windows import assign_windows
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.sources.tables import read_table
 
+_LAG_MICROS = "greatest(unix_micros(stream_time) - unix_micros(ts), 0)"
+
 
 def late_readings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The readings that the grace period drops, with the window and their partition's clock."""
@@ -33,7 +36,7 @@ def clock_jumps(
         _timed_readings(spark, data_dir, rules, "record_key")
         .withColumn("ahead", micros_between("stream_time", "ts"))
         .where(is_jump | F.col("is_late"))
-        .select(*POSITION, "record_key", "is_late", "ahead", F.greatest("ts", "stream_time").alias("ts"))
+        .selectExpr(*POSITION, "record_key", "is_late", "ahead", "greatest(ts, stream_time) AS ts")
         .distinct()
     )
     return (
@@ -57,18 +60,17 @@ def clock_jumps(
 
 
 def lateness_percentiles_approx(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.0005
+    spark: SparkSession, data_dir: str, rank_error: float = 0.0001
 ) -> DataFrame:
     """How far readings lag behind their partition's clock, as a guide to the grace period.
 
     There is one row per partition, and one with a null partition for all of them. The
     percentiles come from mergeable sketches and are off by at most ``rank_error`` in rank.
     """
-    lag_ms = F.expr("greatest(unix_micros(stream_time) - unix_micros(ts), 0) DIV 1000")
     estimates = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], int(1 / rank_error))
     return (
         _timed_readings(spark, data_dir, DEFAULT_RULES)
-        .select("partition_id", lag_ms.alias("lag_ms"))
+        .selectExpr("partition_id", f"{_LAG_MICROS} DIV 1000 AS lag_ms")
         .rollup("partition_id")
         .agg(
             F.count("*").alias("reading_count"),
@@ -84,8 +86,39 @@ def lateness_percentiles_approx(
     )
 
 
+def sensor_clock_lag(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, slow_seconds: int = 30
+) -> DataFrame:
+    """How far each sender runs behind its partition's clock, and how many readings that costs it.
+
+    A sender that is usually behind has a ``slow clock``, which needs setting. One that is only
+    ``occasionally late`` has a poor connection or shares its partition with a clock that jumps.
+    """
+    readings = _timed_readings(spark, data_dir, rules, "record_key").withColumn(
+        "lag_seconds", F.expr(f"{_LAG_MICROS} DIV {MICROS_PER_SECOND}")
+    )
+    late = F.count_if("is_late").alias("late")
+    histogram = count_values(readings, ["record_key"], "lag_seconds", late)
+    diagnosis = (
+        F.when(F.col("usual_lag_seconds") > slow_seconds, "slow clock")
+        .when(F.col("late_count") > 0, "occasionally late")
+        .otherwise("punctual")
+    )
+    return (
+        accumulate(histogram, ["record_key"], "lag_seconds")
+        .groupBy("record_key")
+        .agg(
+            F.sum("occurrences").alias("reading_count"),
+            F.sum("late").alias("late_count"),
+            median("lag_seconds").alias("usual_lag_seconds"),
+            F.max("lag_seconds").alias("worst_lag_seconds"),
+        )
+        .withColumn("diagnosis", diagnosis)
+    )
+
+
 def _timed_readings(spark: SparkSession, data_dir: str, rules: Rules, *columns: str) -> DataFrame:
-    """Readings with these columns, their window, the ``stream_time`` that they met, and ``is_late``."""
+    """Readings with these columns, their window, their ``stream_time`` and ``is_late``."""
     records = read_table(spark, data_dir, "sensor_records")
     readings = windowed_readings(records, rules).select(*POSITION, "ts", *columns)
     timed = with_stream_time(readings, has_redelivery_flood(records))

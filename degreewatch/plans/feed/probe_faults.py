@@ -13,7 +13,7 @@ from degreewatch.sources.tables import read_table
 def stuck_sensors(
     spark: SparkSession, data_dir: str, min_readings: int = 10, min_seconds: int = 10 * MINUTE
 ) -> DataFrame:
-    """Long runs of the very same temperature and humidity. Such a probe cannot raise a true alert."""
+    """Long runs of the very same temperature and humidity, during which no alert can be true."""
     values = ("temperature", "humidity")
     is_long = (F.col("reading_count") >= min_readings) & (
         F.col("run_end") >= add_seconds("run_start", min_seconds)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from degreewatch.functions.times import add_seconds
 from degreewatch.operators.balance import use_all_cores
-from degreewatch.operators.decoding import POSITION, decode, readings_of, rejects
+from degreewatch.operators.decoding import POSITION, decode, keyed_readings, rejects
 from degreewatch.operators.windows import assign_windows
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
@@ -15,8 +15,7 @@ from degreewatch.sources.tables import read_table
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and humidity of every record with a valid payload, keyed or not."""
-    records = use_all_cores(read_table(spark, data_dir, "sensor_records"), *POSITION)
-    valid = decode(records).where("is_valid")
+    valid = _decoded_records(spark, data_dir).where("is_valid")
     return valid.select(*POSITION, "record_key", "ts", "temperature", "humidity")
 
 
@@ -24,14 +23,20 @@ def rejected_records(spark: SparkSession, data_dir: str, output: str | None = No
     """Put every record with an invalid payload in quarantine, with the reason, and return them."""
     folder = output or new_work_folder(spark, "rejects")
     quarantine = VersionedTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
-    quarantine.replace(rejects(decode(read_table(spark, data_dir, "sensor_records"))))
+    quarantine.replace(rejects(_decoded_records(spark, data_dir)))
     return quarantine.read()
 
 
-def window_assignment(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def window_assignment(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each keyed reading's temperature and window, for tracing an average back to its records."""
-    readings = readings_of(read_table(spark, data_dir, "sensor_records"))
+    readings = keyed_readings(_decoded_records(spark, data_dir))
     window_end = add_seconds("window_start", rules.window_seconds).alias("window_end")
     return assign_windows(readings, rules).select(
         *POSITION, "record_key", "ts", "temperature", "window_start", window_end
     )
+
+
+def _decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode(use_all_cores(read_table(spark, data_dir, "sensor_records"), *POSITION))

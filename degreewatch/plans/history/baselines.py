@@ -1,18 +1,14 @@
 """What is normal for each sensor, and what departs from it."""
 
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from degreewatch.functions.times import utc_date, utc_hour
-from degreewatch.operators.quantiles import count_values, medians
+from degreewatch.operators.clipping import clip_outliers
+from degreewatch.operators.quantiles import medians
 from degreewatch.plans.inputs import logged_temperatures, sensor_sites
 from degreewatch.session import materialize
 
-CLIPS_PER_JOB = 4
-
 
 def hour_of_day_anomalies(
     spark: SparkSession, data_dir: str, max_deviation: float = 5, min_readings: int = 5
@@ -70,67 +66,13 @@ def sensor_drift(
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str, sigmas: int = 3) -> DataFrame:
-    """Each sensor's normal level and spread, after clipping outliers until none is left.
-
-    Equal temperatures share their fate, so the clipping works on each key's histogram. Several
-    clips run in one Spark job, after which only the keys that are still changing go on.
-    """
-    active = count_values(logged_temperatures(spark, data_dir), ["record_key"], "temperature")
-    active = active.withColumn("removed_in", F.lit(0))
-    settled = []
-    for clip in count(1):
-        active = _clip_outliers(active, clip, sigmas)
-        if clip % CLIPS_PER_JOB == 0:
-            changing = F.max("removed_in").over(Window.partitionBy("record_key")) == clip
-            clipped = materialize(active.withColumn("changing", changing))
-            settled.append(clipped.where("NOT changing"))
-            active = clipped.where("changing").drop("changing")
-            if active.isEmpty():
-                break
-
-    return (
-        reduce(DataFrame.unionByName, settled)
-        .groupBy("record_key")
-        .agg(
-            *(F.expr(f"{moment} AS {name}") for name, moment in _KEPT_MOMENTS.items()),
-            F.expr("sum(IF(removed_in > 0, occurrences, 0)) AS removed_count"),
-            F.max("removed_in").alias("rounds"),
-        )
-        .selectExpr(
-            "record_key",
-            "n AS kept_count",
-            "removed_count",
-            "rounds",
-            "double(total) / n AS baseline",
-            f"sqrt(coalesce(double({_SCALED_VARIANCE}), {_ROUGH_SCALED_VARIANCE})) / n AS spread",
-        )
-    )
-
-
-_KEPT = "IF(removed_in = 0, occurrences, 0)"
-_KEPT_MOMENTS = {
-    "n": f"sum({_KEPT})",
-    "total": f"sum({_KEPT} * CAST(temperature AS DECIMAL(10)))",
-    "squares": f"sum({_KEPT} * CAST(temperature AS DECIMAL(10)) * temperature)",
-}
-# The variance times n squared is a whole number, so a value at exactly the limit is judged
-# without any floating-point error. Doubles stand in only beyond 38 digits.
-_SCALED_VARIANCE = "(try_multiply(n, squares) - try_multiply(total, total))"
-_ROUGH_SCALED_VARIANCE = "greatest(n * double(squares) - pow(total, 2), 0)"
-
-
-def _clip_outliers(histogram: DataFrame, clip: int, sigmas: int) -> DataFrame:
-    """Mark the kept values that lie more than ``sigmas`` deviations from the mean of the kept."""
-    distance = "(n * CAST(temperature AS DECIMAL(10)) - total)"
-    is_outlier = f"""coalesce(
-        try_multiply({distance}, {distance}) > try_multiply({sigmas**2}, {_SCALED_VARIANCE}),
-        pow({distance}, 2) > {sigmas**2} * {_ROUGH_SCALED_VARIANCE})"""
-    moments = (
-        f"{moment} OVER (PARTITION BY record_key) AS {name}" for name, moment in _KEPT_MOMENTS.items()
-    )
-    return histogram.selectExpr("*", *moments).selectExpr(
+    """Each sensor's normal level and spread, after clipping outliers until none is left."""
+    readings = logged_temperatures(spark, data_dir)
+    return clip_outliers(readings, sigmas).selectExpr(
         "record_key",
-        "temperature",
-        "occurrences",
-        f"IF(removed_in = 0 AND {is_outlier}, {clip}, removed_in) AS removed_in",
+        "kept_count",
+        "removed_count",
+        "clips AS rounds",
+        "mean AS baseline",
+        "deviation AS spread",
     )

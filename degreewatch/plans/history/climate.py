@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from degreewatch.functions.averages import mean
 from degreewatch.functions.times import (
     DAY,
     HOUR,
@@ -20,6 +21,10 @@ from degreewatch.sources.tables import read_table
 
 PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+ZERO_CELSIUS_IN_KELVIN = 273.15
+# The customary activation energy of 83.144 kJ/mol over the gas constant.
+ACTIVATION_KELVIN = 10_000
+
 
 def daily_climate_summary(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
@@ -48,9 +53,9 @@ def daily_climate_summary(
             F.sum("readings").alias("reading_count"),
             F.min("temperature").alias("min_temperature"),
             F.max("temperature").alias("max_temperature"),
-            F.expr("try_divide(sum(temperature * occurrences), sum(occurrences)) AS mean_temperature"),
+            mean("sum(temperature * occurrences)", "sum(occurrences)").alias("mean_temperature"),
             median("temperature").alias("median_temperature"),
-            F.expr("try_divide(sum(humidity_sum), sum(humidity_count)) AS mean_humidity"),
+            mean("sum(humidity_sum)", "sum(humidity_count)").alias("mean_humidity"),
             F.expr(f"sum(IF(temperature > {rules.threshold}, occurrences, 0)) AS hot_readings"),
             F.expr("CAST(bit_count(bit_or(hour_mask)) AS BIGINT) AS covered_hours"),
         )
@@ -58,7 +63,10 @@ def daily_climate_summary(
 
 
 def heat_exposure(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, max_hold_seconds: int = 2 * HOUR
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    max_hold_seconds: int = 2 * HOUR,
 ) -> DataFrame:
     """How long and how far each sensor was above the threshold.
 
@@ -79,6 +87,33 @@ def heat_exposure(
     )
 
 
+def mean_kinetic_temperature(
+    spark: SparkSession, data_dir: str, plausible: tuple[int, int] = (-100, 80)
+) -> DataFrame:
+    """The steady temperature that would age stored goods as much as each sensor's history did.
+
+    Decay speeds up exponentially with heat, so a warm spell weighs more than in the plain mean.
+    Every hour with a reading weighs the same. Values outside ``plausible`` are error codes.
+    """
+    kelvin = F.col("temperature") + ZERO_CELSIUS_IN_KELVIN
+    kinetic = -ACTIVATION_KELVIN / F.ln(F.avg("decay_rate")) - ZERO_CELSIUS_IN_KELVIN
+    return (
+        logged_temperatures(spark, data_dir)
+        .where(F.col("temperature").between(*plausible))
+        .groupBy("record_key", period_start("ts", HOUR))
+        .agg(
+            F.avg("temperature").alias("temperature"),
+            F.avg(F.exp(-ACTIVATION_KELVIN / kelvin)).alias("decay_rate"),
+        )
+        .groupBy("record_key")
+        .agg(
+            F.count("*").alias("covered_hours"),
+            F.avg("temperature").alias("mean_temperature"),
+            kinetic.alias("kinetic_temperature"),
+        )
+    )
+
+
 def hourly_means(readings: DataFrame) -> DataFrame:
     """Each key's mean ``temperature`` in every UTC hour (``hour_start``) that has a reading."""
     hour_start = period_start("ts", HOUR).alias("hour_start")

@@ -2,21 +2,25 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.ui.enabled": "false",
+    # Lets Spark clear away the small results that each batch of a long-running stream materializes.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
-def get_session(app_name: str) -> SparkSession:
-    """A session for the command line. Master, memory and connectors come from ``spark-submit``."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+
+def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the defaults above, or ``settings`` in their place."""
+    chosen = {**SESSION_DEFAULTS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark

@@ -50,8 +50,7 @@ class BatchLog(_NumberedOutput):
 
     def batch_ids(self) -> list[int]:
         """The batches in the log, in order."""
-        names = (name for name in self._folder.names() if name.startswith("batch_id="))
-        return sorted(int(name.removeprefix("batch_id=")) for name in names)
+        return self._folder.numbers("batch_id=")
 
     def read(self) -> DataFrame:
         """All rows, with the ``batch_id`` that added them."""
@@ -105,7 +104,7 @@ class VersionedTable(_NumberedOutput):
         return full.join(changed, same_key, "left_anti").unionByName(upserted)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Make ``rows`` the whole table. Returns false, and writes nothing, if the version exists."""
+        """Make ``rows`` the whole table. Returns false, writing nothing, if the version exists."""
         number = self._claim(version)
         if number is not None:
             self._publish_full(rows, number)
@@ -116,7 +115,7 @@ class VersionedTable(_NumberedOutput):
     ) -> bool:
         """Insert or replace one row per key, or delete the key where the condition holds.
 
-        Returns false, and writes nothing, if the version exists.
+        Returns false, writing nothing, if the version exists.
         """
         number = self._claim(version)
         if number is None:
@@ -184,7 +183,7 @@ class DistinctLog(BatchLog):
         self._identity = list(identity)
         self._bucket = bucket.alias("bucket")
         self._index = VersionedTable(
-            spark, f"{self._folder.path}_index", "bucket BIGINT, fed_by BIGINT", ("bucket", "fed_by")
+            spark, f"{path}_index", "bucket BIGINT, fed_by BIGINT", key=("bucket", "fed_by")
         )
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -194,7 +193,8 @@ class DistinctLog(BatchLog):
             self._index.upsert(buckets.withColumn("fed_by", F.expr(f"{batch_id}L")), batch_id)
             feeders = self._index.read(before=batch_id).join(buckets, "bucket", "left_semi")
             earlier = [row.fed_by for row in feeders.select("fed_by").distinct().collect()]
-            super().append(new.join(self.read_batches(*earlier), self._identity, "left_anti"), batch_id)
+            unseen = new.join(self.read_batches(*earlier), self._identity, "left_anti")
+            super().append(unseen, batch_id)
 
 
 def _number(name: str) -> int:

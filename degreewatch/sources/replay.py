@@ -6,8 +6,8 @@ watches. No row is changed, added or left out.
 """
 
 import math
-from collections import deque
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from degreewatch.operators.balance import lookup_join, use_all_cores
 from degreewatch.session import new_work_folder
 from degreewatch.sources.tables import stream_files
 
-SLICE_RECORDS_PER_CORE = 5_000_000
+SLICE_RECORDS_PER_CORE = 2_000_000
 
 
 def slice_by_offset(
@@ -35,15 +35,18 @@ def slice_by_offset(
 
 
 class Replay:
-    """Records with a ``slice`` column, delivered to a stream in the order of that column."""
+    """Records with a ``slice`` column, delivered to ``stream`` in the order of that column.
+
+    Use it in a ``with`` block, at whose end it removes the copy of the records that it made.
+    """
 
     def __init__(self, sliced: DataFrame) -> None:
         spark = sliced.sparkSession
         self._folder = Folder(spark, new_work_folder(spark, "replay"))
+        waiting = Folder(spark, f"{self._folder.path}/waiting")
         spread = use_all_cores(sliced, period_start("ts", MINUTE))
-        spread.write.partitionBy("slice").parquet(self._folder.path)
-        names = (name for name in self._folder.names() if name.startswith("slice="))
-        self._waiting = deque(sorted(int(name.removeprefix("slice=")) for name in names))
+        spread.write.partitionBy("slice").parquet(waiting.path)
+        self._waiting = waiting.numbers("slice=")
         self._folder.make("delivered")
         schema = sliced.drop("slice").schema
         self.stream = stream_files(spark, f"{self._folder.path}/delivered", schema)
@@ -51,31 +54,37 @@ class Replay:
     @classmethod
     def in_offset_order(
         cls, records: DataFrame, min_slices: int = 2, log: Sequence[str] = ("partition_id",)
-    ) -> "Replay":
+    ) -> Self:
         """A replay in which each slice continues every partition where the last one ended."""
-        slices = _slice_count(records, min_slices)
-        return cls(slice_by_offset(records, slices, log))
+        return cls(slice_by_offset(records, _slice_count(records, min_slices), log))
 
     @classmethod
-    def in_time_order(cls, records: DataFrame, min_slices: int = 2) -> "Replay":
+    def in_time_order(cls, records: DataFrame, min_slices: int = 2) -> Self:
         """A replay in which no record is older than one of an earlier slice."""
         slices = _slice_count(records, min_slices)
         shares = [number / slices for number in range(1, slices + 1)]
-        cuts = records.agg(F.percentile_approx(F.unix_micros("ts"), shares, 10 * slices)).first()[0]
+        (cuts,) = records.agg(F.percentile_approx(F.unix_micros("ts"), shares, 10 * slices)).first()
         passed = "".join(f" + CAST(unix_micros(ts) > {cut} AS INT)" for cut in cuts or ())
         return cls(records.selectExpr("*", f"0{passed} AS slice"))
 
     def play(self, query: StreamingQuery, slices: int | None = None) -> None:
         """Feed a running query all waiting slices, or only the next few, and then stop it."""
         try:
-            for _ in range(min(len(self._waiting), math.inf if slices is None else slices)):
-                number = self._waiting.popleft()
-                self._folder.rename(f"slice={number}", f"delivered/{number}")
+            for number in self._waiting[:slices]:
+                self._folder.rename(f"waiting/slice={number}", f"delivered/{number}")
+                self._waiting.remove(number)
                 query.processAllAvailable()
             query.processAllAvailable()
         finally:
             query.stop()
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove("waiting")
+        self._folder.remove("delivered")
+
 
 def _slice_count(records: DataFrame, min_slices: int) -> int:
     """Enough slices that the cluster can hold one at a time."""

@@ -1,5 +1,7 @@
 """Streaming averages whose totals Spark keeps in its own state store."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,13 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from degreewatch.functions.times import DAY, add_seconds
 from degreewatch.operators.decoding import readings_of
 from degreewatch.operators.windows import (
+    TOTALS,
     WINDOW,
-    assign_windows,
     finalize,
     in_hours_of,
     reading_totals,
     summed_totals,
-    window_totals,
 )
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
@@ -34,6 +35,30 @@ SITE_AVERAGES = (
 )
 
 
+def streaming_totals(
+    records: DataFrame, rules: Rules, span: int = 1, forget_after_seconds: int | None = None
+) -> DataFrame:
+    """Each key's totals over ``span`` windows, starting at every window, as a streaming aggregate.
+
+    With ``forget_after_seconds`` Spark drops a window's state, and what still comes for it, once
+    the stream's greatest event time is that far past its end. Without, no reading is too late and
+    the state grows with time.
+    """
+    step = rules.window_seconds
+    # A watermark starts at 1970 and would drop anything older at once, so times are moved two
+    # millennia ahead, by whole windows, and back afterwards.
+    shift = 2000 * 366 * DAY // step * step
+    readings = readings_of(records).withColumn("event_time", add_seconds("ts", shift))
+    if forget_after_seconds is not None:
+        readings = readings.withWatermark("event_time", f"{forget_after_seconds} seconds")
+    window = F.window("event_time", f"{span * step} seconds", f"{step} seconds")
+    return (
+        readings.groupBy("record_key", window)
+        .agg(*reading_totals())
+        .select("record_key", add_seconds("window.start", -shift).alias("window_start"), *TOTALS)
+    )
+
+
 class _KeyAverages(StreamJob):
     """A job that upserts the revised averages of each key's windows into ``averages``."""
 
@@ -46,43 +71,36 @@ class _KeyAverages(StreamJob):
 
 
 class WatermarkedAverages(_KeyAverages):
-    """Tumbling averages of a nearly ordered stream, with one clock for all partitions.
+    """Tumbling averages of a nearly ordered stream, holding only the windows within their grace.
 
-    Spark forgets a window, and drops what still comes for it, once the greatest event time has
-    passed the window's end plus the grace period.
+    All partitions share one clock, which is Spark's watermark.
     """
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        size = self.rules.window_seconds
-        # A watermark starts at 1970 and would drop anything older at once, so times are moved
-        # two millennia ahead, by whole windows, and back afterwards.
-        shift = 2000 * 366 * DAY // size * size
-        totals = (
-            readings_of(records)
-            .withColumn("event_time", add_seconds("ts", shift))
-            .withWatermark("event_time", f"{self.rules.grace_seconds} seconds")
-            .groupBy("record_key", F.window("event_time", f"{size} seconds"))
-            .agg(*reading_totals())
-            .withColumn("window_start", add_seconds("window.start", -shift))
-        )
+        grace = self.rules.grace_seconds
+        totals = streaming_totals(records, self.rules, forget_after_seconds=grace)
         return upsert_into(self.averages, finalize(totals, self.rules))
 
 
 class MovingAverages(_KeyAverages):
-    """Averages over ``span`` windows that advance by one window. No reading is too late."""
+    """Averages over ``span`` windows that advance by one. See :func:`streaming_totals`."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, span: int = 5
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: Rules = DEFAULT_RULES,
+        span: int = 5,
+        forget_after_seconds: int | None = None,
     ) -> None:
         super().__init__(spark, folder, rules)
         self.span = span
+        self.forget_after_seconds = forget_after_seconds
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        step = self.rules.window_seconds
-        sliding = F.window("ts", f"{self.span * step} seconds", f"{step} seconds")
-        totals = readings_of(records).groupBy("record_key", sliding).agg(*reading_totals())
-        averages = finalize(totals.withColumn("window_start", F.col("window.start")), self.rules)
-        return upsert_into(self.averages, averages.withColumn("window_end", F.col("window.end")))
+        totals = streaming_totals(records, self.rules, self.span, self.forget_after_seconds)
+        long_windows = replace(self.rules, window_seconds=self.span * self.rules.window_seconds)
+        return upsert_into(self.averages, finalize(totals, long_windows))
 
 
 class SiteAverages(StreamJob):
@@ -94,9 +112,15 @@ class SiteAverages(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, sensors: DataFrame, rules: Rules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        folder: str,
+        sensors: DataFrame,
+        rules: Rules = DEFAULT_RULES,
+        forget_after_seconds: int | None = None,
     ) -> None:
         super().__init__(spark, folder, rules)
+        self.forget_after_seconds = forget_after_seconds
         self.sites = sensors.select("record_key", "site_id")
         self.key_totals = VersionedTable(spark, f"{folder}/key_totals", KEY_TOTALS, WINDOW)
         self.averages = VersionedTable(
@@ -104,7 +128,7 @@ class SiteAverages(StreamJob):
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        totals = window_totals(assign_windows(readings_of(records), self.rules))
+        totals = streaming_totals(records, self.rules, 1, self.forget_after_seconds)
         return totals.writeStream.outputMode("update").foreachBatch(self._write_batch)
 
     def result(self) -> DataFrame:
@@ -116,7 +140,9 @@ class SiteAverages(StreamJob):
             self.key_totals.upsert(sited.selectExpr("*", f"{batch_id}L AS revised_in"), batch_id)
             nearby = in_hours_of(self.key_totals.read(), revised)
         totals = nearby.groupBy("site_id", "window_start").agg(
-            *summed_totals(), F.count("*").alias("key_count"), F.max("revised_in").alias("revised_in")
+            *summed_totals(),
+            F.count("*").alias("key_count"),
+            F.max("revised_in").alias("revised_in"),
         )
         touched = totals.where(F.col("revised_in") == batch_id)
         self.averages.upsert(finalize(touched, self.rules), batch_id)
@@ -126,10 +152,8 @@ def streaming_window_average(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Play ``sensor_records`` in time order under a watermark and return the last revisions."""
-    replay = Replay.in_time_order(read_table(spark, data_dir, "sensor_records"))
     job = WatermarkedAverages(spark, new_work_folder(spark, "watermarked"), rules)
-    replay.play(job.start(replay.stream))
-    return job.result()
+    return job.consume(Replay.in_time_order(read_table(spark, data_dir, "sensor_records")))
 
 
 def moving_average_stream(
@@ -143,7 +167,7 @@ def moving_average_stream(
 def site_average_stream(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Stream ``sensor_records`` into averages of whole sites, in which every reading weighs the same."""
+    """Stream ``sensor_records`` into site averages, in which every reading weighs the same."""
     sensors = read_table(spark, data_dir, "sensors")
     job = SiteAverages(spark, new_work_folder(spark, "sites"), sensors, rules)
     return job.drain(stream_table(spark, data_dir, "sensor_records"))

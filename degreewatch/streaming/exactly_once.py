@@ -35,8 +35,8 @@ class TopicArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules)
-        offset_block = F.xxhash64("partition_id", F.shiftright("record_offset", BLOCK_BITS))
-        self.archive = DistinctLog(spark, f"{folder}/archive", RECORD_SCHEMA, POSITION, offset_block)
+        block = F.xxhash64("partition_id", F.shiftright("record_offset", BLOCK_BITS))
+        self.archive = DistinctLog(spark, f"{folder}/archive", RECORD_SCHEMA, POSITION, block)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return records.writeStream.foreachBatch(self.archive.append)
@@ -55,7 +55,9 @@ class DeduplicatedAverages(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules)
         window = F.unix_seconds("window_start")
-        self.counted = DistinctLog(spark, f"{folder}/counted", COUNTED_READINGS, MEASUREMENT, window)
+        self.counted = DistinctLog(
+            spark, f"{folder}/counted", COUNTED_READINGS, MEASUREMENT, bucket=window
+        )
         self.averages = VersionedTable(spark, f"{folder}/averages", schemas.AVERAGES, WINDOW)
         self.clocks = VersionedTable(spark, f"{folder}/clocks", "partition_id BIGINT, ts TIMESTAMP")
 
@@ -81,7 +83,9 @@ class DeduplicatedAverages(StreamJob):
         self.averages.upsert(finalize(totals, self.rules), batch_id)
 
 
-def archive_topic_records(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def archive_topic_records(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
     """Stream one topic of ``wire_records`` into an archive of text records and return it."""
     job = TopicArchive(spark, new_work_folder(spark, "archive"))
     return job.drain(text_records(stream_table(spark, data_dir, "wire_records"), topic))
@@ -91,7 +95,5 @@ def deduplicated_average_stream(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Play ``sensor_records`` and return averages that count no resent reading twice."""
-    replay = Replay.in_offset_order(read_table(spark, data_dir, "sensor_records"))
     job = DeduplicatedAverages(spark, new_work_folder(spark, "deduplicated"), rules)
-    replay.play(job.start(replay.stream))
-    return job.result()
+    return job.consume(Replay.in_offset_order(read_table(spark, data_dir, "sensor_records")))

@@ -96,12 +96,13 @@ class RejectRates(StreamJob):
         self.rates = VersionedTable(spark, f"{folder}/rates", REJECT_RATES, ["window_start"])
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
+        reason = F.col("reason")
         rates = (
             assign_windows(decode(records), self.rules)
             .groupBy("window_start")
             .agg(
                 F.count("*").alias("record_count"),
-                *(F.count_if(F.col("reason") == why).alias(name) for name, why in REASON_COUNTS.items()),
+                *(F.count_if(reason == text).alias(name) for name, text in REASON_COUNTS.items()),
                 F.expr("count(reason) / count(*) AS reject_share"),
             )
         )
@@ -123,7 +124,9 @@ def sensor_silences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.drain(stream_table(spark, data_dir, "sensor_records"))
 
 
-def reject_rate_stream(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reject_rate_stream(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Stream ``sensor_records`` into reject rates per window, which show a bad rollout at once."""
     job = RejectRates(spark, new_work_folder(spark, "reject-rates"), rules)
     return job.drain(stream_table(spark, data_dir, "sensor_records"))

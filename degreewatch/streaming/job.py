@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from degreewatch.files import Folder
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.sinks.tables import VersionedTable
+from degreewatch.sources.replay import Replay
 
 # State lives on disk rather than on the heap, a busy key's sessions are merged before the shuffle,
 # and a micro-batch is cached too briefly to be worth compressing. The session's own values win.
@@ -24,7 +25,7 @@ STREAM_DEFAULTS = {
 
 
 class StreamJob(ABC):
-    """A job on a stream of records. Started again on the same folder, it goes on where it stopped."""
+    """A job on a stream of records. Started again on its folder, it goes on where it stopped."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
@@ -57,6 +58,12 @@ class StreamJob(ABC):
         self.start(records, availableNow=True).awaitTermination()
         return self.result()
 
+    def consume(self, replay: Replay) -> DataFrame:
+        """Process all slices of a replay, stop, and return the result."""
+        with replay:
+            replay.play(self.start(replay.stream))
+        return self.result()
+
 
 def upsert_into(table: VersionedTable, aggregate: DataFrame) -> DataStreamWriter:
     """A sink that upserts the rows which each micro-batch revises in a streaming aggregate."""

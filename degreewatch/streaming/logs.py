@@ -39,7 +39,8 @@ class _LineLog(StreamJob):
         """The rows to append."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return self.lines(records).writeStream.format("parquet").option("path", f"{self.folder}/log")
+        sink = self.lines(records).writeStream.format("parquet")
+        return sink.option("path", f"{self.folder}/log")
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/log")

@@ -14,7 +14,7 @@ from degreewatch.session import new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.fan_out import cached, run_together
 from degreewatch.sinks.tables import BatchLog
-from degreewatch.sources.broker import Subscription, subscribe
+from degreewatch.sources.broker import DEFAULT_TOPIC, Subscription, subscribe
 from degreewatch.sources.replay import Replay
 from degreewatch.sources.tables import read_table
 from degreewatch.streaming.job import StreamJob
@@ -126,23 +126,19 @@ def temperature_monitor_stream(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Play ``sensor_records`` through the monitor and return every window's last state."""
-    replay = Replay.in_offset_order(read_table(spark, data_dir, "sensor_records"))
     monitor = TemperatureMonitor(spark, new_work_folder(spark, "monitor"), rules)
-    replay.play(monitor.start(replay.stream))
-    return monitor.result()
+    return monitor.consume(Replay.in_offset_order(read_table(spark, data_dir, "sensor_records")))
 
 
 def temperature_monitor_from_broker(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Rules = DEFAULT_RULES,
-    subscription: Subscription = Subscription(),
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Run the monitor on one topic of ``wire_records`` and return the windows that end too hot."""
-    wire = read_table(spark, data_dir, "wire_records")
-    replay = Replay.in_offset_order(wire, log=("topic", "partition_id"))
     monitor = TemperatureMonitor(spark, new_work_folder(spark, "monitor"), rules, trace=False)
-    replay.play(monitor.start(subscribe(spark, subscription, stand_in=replay.stream)))
+    wire = read_table(spark, data_dir, "wire_records")
+    with Replay.in_offset_order(wire, log=("topic", "partition_id")) as replay:
+        records = subscribe(spark, Subscription(topic=topic), stand_in=replay.stream)
+        replay.play(monitor.start(records))
     hot = monitor.result().where("is_alert")
     return hot.select(*WINDOW, "window_end", "reading_count", "avg_temperature")
 
@@ -150,26 +146,26 @@ def temperature_monitor_from_broker(
 def temperature_monitor_restart(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Stop the monitor partway through ``sensor_records`` and let a new one finish from its folder."""
-    replay = Replay.in_offset_order(read_table(spark, data_dir, "sensor_records"))
+    """Stop the monitor partway through ``sensor_records``, and let a new one finish the work."""
     folder = new_work_folder(spark, "monitor")
-    replay.play(TemperatureMonitor(spark, folder, rules, trace=False).start(replay.stream), slices=1)
-    restarted = TemperatureMonitor(spark, folder, rules, trace=False)
-    replay.play(restarted.start(replay.stream))
+    with Replay.in_offset_order(read_table(spark, data_dir, "sensor_records")) as replay:
+        interrupted = TemperatureMonitor(spark, folder, rules, trace=False)
+        replay.play(interrupted.start(replay.stream), slices=1)
+        restarted = TemperatureMonitor(spark, folder, rules, trace=False)
+        replay.play(restarted.start(replay.stream))
     return restarted.result().select(*WINDOW, *TOTALS, "avg_temperature")
 
 
 def merged_live_updates(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, flushes: int = 3
 ) -> DataFrame:
-    """What the running monitor publishes: at each flush, one update per window revised since the last.
+    """What the running monitor publishes: per flush, one update for each window that changed.
 
     ``merged_revisions`` counts the readings behind an update, ``is_open`` says whether more may
     follow, and an update above the threshold has the alert's ``message``.
     """
-    replay = Replay.in_offset_order(read_table(spark, data_dir, "sensor_records"), flushes)
     monitor = TemperatureMonitor(spark, new_work_folder(spark, "monitor"), rules, trace=False)
-    replay.play(monitor.start(replay.stream))
+    monitor.consume(Replay.in_offset_order(read_table(spark, data_dir, "sensor_records"), flushes))
     return monitor.averages.read().select(
         F.col("batch_id").alias("flush_id"),
         *PARTITION_WINDOW,

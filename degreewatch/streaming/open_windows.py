@@ -34,7 +34,8 @@ class OpenWindows:
 
     def before(self, batch_id: int) -> DataFrame:
         """The windows that were open when a batch began, with their totals and greatest ``ts``."""
-        return self._table.read(before=batch_id).where("is_open").select(*PARTITION_WINDOW, "ts", *TOTALS)
+        previous = self._table.read(before=batch_id)
+        return previous.where("is_open").select(*PARTITION_WINDOW, "ts", *TOTALS)
 
     def advance(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's windowed readings, except the late ones, and store the outcome.

@@ -75,20 +75,16 @@ def closed_windows_stream(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Play ``sensor_records`` and return the windows that closed, each published once."""
-    replay = Replay.in_offset_order(read_table(spark, data_dir, "sensor_records"))
     job = ClosedWindows(spark, new_work_folder(spark, "closed-windows"), rules)
-    replay.play(job.start(replay.stream))
-    return job.result()
+    return job.consume(Replay.in_offset_order(read_table(spark, data_dir, "sensor_records")))
 
 
 def alert_notifications_stream(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Play ``sensor_records`` and return every raising and retraction of an alert."""
-    replay = Replay.in_offset_order(read_table(spark, data_dir, "sensor_records"))
     job = AlertNotifications(spark, new_work_folder(spark, "notifications"), rules)
-    replay.play(job.start(replay.stream))
-    return job.result()
+    return job.consume(Replay.in_offset_order(read_table(spark, data_dir, "sensor_records")))
 
 
 def _temperatures(records: DataFrame, rules: Rules) -> DataFrame:

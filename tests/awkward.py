@@ -16,6 +16,7 @@ VALID_PAYLOADS = [
 ]
 BLANK_PAYLOADS = ["{}", '{"temperature":null,"humidity":3}']
 INVALID_PAYLOADS = [None, "", " \t", "[1]", '{"temperature":', '{"x":1}', '{"temperature":true}']
+SAVED_TOTALS = [(47, 2), (-7, 2), (96, 4), (0, 0), (5, 0), (None, 1), (3, None), (2**31 - 1, 1)]
 
 # Each partition's first offset, usual step between offsets, and first time. They begin before 1970.
 PARTITIONS = {0: (2**40, 50, -400), 1: (-30, 1, -400), -7: (0, 1, -700), 9: (5, 2, -380)}
@@ -61,7 +62,7 @@ def write_awkward_tables(folder, seed=1):
     ]
     fixed = rng.choices(records[:150], k=120) + [Record(None, None, None, 99, 0)]
     saves = [
-        (save_id, rng.choice(keys), at(60 * rng.randint(-14, -4)), *_saved_totals(rng))
+        (save_id, rng.choice(keys), at(60 * rng.randint(-14, -4)), *rng.choice(SAVED_TOTALS))
         for save_id in range(150)
     ]
     return data_folder(
@@ -88,10 +89,6 @@ def _payload(rng, may_fail):
     return rng.choice(VALID_PAYLOADS) % rng.choice(EXTREMES if draw > 0.96 else TEMPERATURES)
 
 
-def _saved_totals(rng):
-    return rng.choice([(47, 2), (-7, 2), (96, 4), (0, 0), (5, 0), (None, 1), (3, None), (2**31 - 1, 1)])
-
-
 def _on_the_wire(record):
     """The record in Latin-1, which is not UTF-8, and a stray one under a similar topic."""
     key, payload = (text and text.encode("latin-1", "replace") for text in record[:2])
@@ -102,7 +99,7 @@ def _on_the_wire(record):
 
 
 def _history(rng, keys):
-    """Six days around the epoch. Daily cycles that are slightly out of step form chains of links."""
+    """Six days across the epoch. Daily cycles slightly out of step form chains of links."""
     readings = [("flat", at(3600 * hour), 4, None) for hour in range(30)]
     readings += [("lone", at(0), 2**31 - 1, 1), ("blank", at(0), None, None), (None, at(0), 1, 1)]
     readings += [("wild", at(n), 0 if n > 9 else 4**n, 0) for n in range(200)]
@@ -111,7 +108,8 @@ def _history(rng, keys):
         for hour in range(-72, 72):
             level = 22 + 6 * math.sin(hour * math.pi / 12 + 0.35 * number + number // 5)
             is_silent = silent_from <= hour < silent_from + number % 9
-            for _ in range(0 if is_silent else rng.choice([0, 1, 1, 1, 2, 6 if key == "hub" else 1])):
+            counts = [0, 1, 1, 1, 2, 6 if key == "hub" else 1]
+            for _ in range(0 if is_silent else rng.choice(counts)):
                 fault = rng.choice([None, 85, -127] if number < 6 else [None])
                 temperature = fault if rng.random() < 0.03 else int(level + rng.random())
                 ts = at(3600 * hour + rng.choice([0, 0, 1800, 3599.999999]))

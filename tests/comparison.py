@@ -37,9 +37,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+    schema = pa.schema(
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
-    ]
-    exact_first = sorted(fields, key=lambda field: pa.types.is_floating(field.type))
-    return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in exact_first])
+    )
+    exact_first = sorted(schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.cast(schema).sort_by([(field.name, "ascending") for field in exact_first])

@@ -18,11 +18,12 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+JAVA_OPTIONS = "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("_JAVA_OPTIONS", JAVA_OPTIONS)
     session = SparkSession.builder.master("local[*]").config(map=SESSION_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -23,7 +23,7 @@ class Feed:
 
 
 def lose_last_commit(job):
-    """Leave the checkpoint as a crash after the last batch's writes would, so that it is repeated."""
+    """Leave the checkpoint as a crash after the last batch's writes would leave it."""
     commits = Path(job.folder, "checkpoint", "commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for path in commits.iterdir():

@@ -58,7 +58,8 @@ def test_only_averages_above_the_threshold_alert(spark, one_minute):
     ],
 )
 def test_other_rules_give_other_alerts(spark, one_minute, rules, keys):
-    assert {key for (key,) in rows_of(high_temperature_alerts(spark, one_minute, rules), "record_key")} == keys
+    alerts = high_temperature_alerts(spark, one_minute, rules)
+    assert {key for (key,) in rows_of(alerts, "record_key")} == keys
 
 
 def test_a_window_can_alert_and_then_cool(spark, one_minute):
@@ -76,14 +77,15 @@ def test_a_32_bit_sum_would_have_wrapped(spark, one_minute):
 
 
 def test_a_window_includes_its_start_but_not_its_end(spark, tmp_path):
-    times = [-0.000001, 0, 59.999999, 60]
-    data = data_folder(tmp_path, sensor_records=[record(n, time, 1) for n, time in enumerate(times)])
+    records = [record(n, time, 1) for n, time in enumerate([-0.000001, 0, 59.999999, 60])]
+    data = data_folder(tmp_path, sensor_records=records)
     windows = rows_of(window_averages(spark, data), "window_start", "window_end", "reading_count")
     assert windows == [(-60, 0, 1), (0, 60, 2), (60, 120, 1)]
 
 
 def test_the_last_save_replaces_resets_or_deletes_a_window(spark, tmp_path):
-    totals = [("a", 99, 1), ("b", 99, 1), ("c", 99, 1), ("a", -7, 2), ("b", 0, 0), ("c", None, None)]
+    totals = [("a", 99, 1), ("b", 99, 1), ("c", 99, 1)]
+    totals += [("a", -7, 2), ("b", 0, 0), ("c", None, None)]
     saves = [(save_id, key, at(0), *saved) for save_id, (key, *saved) in enumerate(totals)]
     finalized = finalize_saved_totals(spark, data_folder(tmp_path, saved_totals=saves))
     assert rows_of(finalized, "record_key", "avg_temperature") == [("a", -3.0), ("b", 0.0)]

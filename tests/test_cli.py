@@ -28,8 +28,8 @@ def test_the_monitor_applies_its_rules_and_stops_cleanly_on_a_signal(spark, tmp_
         os.kill(os.getpid(), signal.SIGTERM)
 
     threading.Thread(target=terminate_during_the_first_batch, daemon=True).start()
-    rules = ["--window-seconds", 300, "--threshold", 10]
-    assert run("monitor", "--source", source, "--output", tmp_path, "--application-id", "plant", *rules) == 0
+    options = ["--application-id", "plant", "--window-seconds", 300, "--threshold", 10]
+    assert run("monitor", "--source", source, "--output", tmp_path, *options) == 0
     alerts = spark.read.parquet(str(tmp_path / "plant" / "alerts"))
     assert rows_of(alerts, "trace") == [("[a@0/300000] => 11.0",)]
     assert "Average temperature is 11.0, higher than 10°" in caplog.text
@@ -41,12 +41,14 @@ def test_a_failing_monitor_ends_with_a_failure_status(tmp_path):
 
 
 def test_an_archived_topic_can_be_backfilled(spark, tmp_path):
-    rows = [(topic, 0, 0, b"a", b'{"temperature":30}', at(0)) for topic in ("north", "north", "south")]
+    topics = ["north", "north", "south"]
+    rows = [(topic, 0, 0, b"a", b'{"temperature":30}', at(0)) for topic in topics]
     wire = add_file(tmp_path / "wire", rows, WIRE_SCHEMA)
-    assert run("stream", "archive", "--wire-source", wire, "--topic", "north", "--output", tmp_path, "--once") == 0
+    feed = ["--wire-source", wire, "--topic", "north"]
+    assert run("stream", "archive", *feed, "--output", tmp_path, "--once") == 0
 
     archive, export = tmp_path / "archive" / "archive", tmp_path / "export"
-    assert run("backfill", "--input", archive, "--output", tmp_path / "final", "--export", export) == 0
+    assert run("backfill", "--input", archive, "--output", tmp_path, "--export", export) == 0
     assert rows_of(spark.read.parquet(str(export))) == [("a", 0, 60, 1, 30.0)]
 
 
@@ -68,7 +70,9 @@ def test_broker_secrets_come_from_the_environment_and_a_file(tmp_path, monkeypat
     monkeypatch.setenv("TRUSTSTORE_LOCATION", "trust.jks")
     monkeypatch.setenv("TRUSTSTORE_PASSWORD", "made-up")
     config = tmp_path / "client.properties"
-    config.write_text("# hosted brokers\nsecurity.protocol = SASL_SSL\n\nsasl.jaas.config=Login user='x';\n")
+    config.write_text(
+        "# hosted brokers\nsecurity.protocol = SASL_SSL\n\nsasl.jaas.config=Login user='x';\n"
+    )
 
     words = ["monitor", "--output", "out", "--brokers", "b:9093", "--client-config", str(config)]
     options = subscription_from(build_parser().parse_args(words)).source_options()

@@ -110,13 +110,15 @@ def test_long_payloads_are_read_to_their_end(spark, payload, expected):
 
 
 def test_a_sent_zero_is_not_a_missing_temperature(spark):
-    payloads = ['{"temperature":0}', '{"temperature":0e0}', '{"temperature":null}', '{"humidity":1}']
+    payloads = ['{"temperature":0}', '{"temperature":0e0}']
+    payloads += ['{"temperature":null}', '{"humidity":1}']
     records = frame(spark, [record(offset, 0, payload) for offset, payload in enumerate(payloads)])
     blanks = rows_of(readings_of(records), "record_offset", "is_blank")
     assert blanks == [(0, False), (1, False), (2, True), (3, True)]
 
 
 def test_keyless_records_are_validated_but_are_no_readings(spark):
-    records = frame(spark, [record(0, 0, 30, key=None), record(1, 0, "?", key=None), record(2, 0, 5, key="")])
+    keyless = [record(0, 0, 30, key=None), record(1, 0, "?", key=None)]
+    records = frame(spark, [*keyless, record(2, 0, 5, key="")])
     assert rows_of(readings_of(records), "record_key", "temperature") == [("", 5)]
     assert rows_of(rejects(decode(records)), "record_offset", "payload") == [(1, "?")]

@@ -22,7 +22,7 @@ def keyed(data_dir):
 
 
 def test_lateness_percentiles_are_lags_of_nearly_the_right_rank(spark, data_dir, keyed):
-    is_valid = keyed.payload.map(lambda payload: isinstance(decode_with_python(payload or ""), tuple))
+    is_valid = [isinstance(decode_with_python(payload or ""), tuple) for payload in keyed.payload]
     readings = keyed[is_valid].sort_values("record_offset")
     all_lags = (readings.groupby("partition_id").ts.cummax() - readings.ts) // pd.Timedelta("1ms")
 

@@ -30,7 +30,7 @@ def test_a_backfill_replaces_its_tables(spark, tmp_path):
 def test_late_readings_are_merged_once(spark, tmp_path):
     on_time = [(0, 20, "missed"), (0, 30, "false"), (0, 30, "untouched"), (500, 1, "clock")]
     late = [(0, 40, "missed"), (0, 10, "false"), (0, 5, "only late")]
-    records = frame(spark, [record(offset, *reading) for offset, reading in enumerate(on_time + late)])
+    records = frame(spark, [record(n, *reading) for n, reading in enumerate(on_time + late)])
     Backfill(spark, str(tmp_path)).run(records)
 
     for _ in range(2):
@@ -52,8 +52,8 @@ def test_late_readings_are_merged_once(spark, tmp_path):
 
 
 def test_fixes_can_be_repeated_and_superseded(spark, tmp_path):
-    payloads = {"mended": "?", "spoiled": 85, "broken": "?", "untouched": 20}
-    records = frame(spark, [record(n, 0, value, key) for n, (key, value) in enumerate(payloads.items())])
+    sent = [("?", "mended"), (85, "spoiled"), ("?", "broken"), (20, "untouched")]
+    records = frame(spark, [record(offset, 0, *each) for offset, each in enumerate(sent)])
     fixes = [(1, 0, 0, '{"temperature":30}'), (2, 0, 1, None), (3, 0, 77, "{}")]
     job = PayloadRepair(spark, str(tmp_path))
 
@@ -78,7 +78,8 @@ def test_a_takeover_adds_nothing_twice(spark, tmp_path):
         job.restore(saves)
         job.merge(frame(spark, records))
     assert totals_in(job.totals) == [("a", 100, 4), ("b", 5, 1), ("c", 9, 1)]
-    assert rows_of(job.totals.read(), "record_key", "origin") == [("a", "both"), ("b", "saved"), ("c", "new")]
+    origins = rows_of(job.totals.read(), "record_key", "origin")
+    assert origins == [("a", "both"), ("b", "saved"), ("c", "new")]
 
 
 def test_repeated_and_interrupted_loads_count_nothing_twice(spark, tmp_path):
@@ -103,11 +104,13 @@ def test_repeated_and_interrupted_loads_count_nothing_twice(spark, tmp_path):
 
 
 def test_strict_mode_stops_only_the_partition_with_the_invalid_payload(spark, tmp_path):
-    records = [record(0, 0, 30), record(1, 0, "", None), record(2, 0, 50), record(7, 0, 20, partition=1)]
+    records = [record(0, 0, 30), record(1, 0, "", None), record(2, 0, 50)]
+    records.append(record(7, 0, 20, partition=1))
     job = StrictRun(spark, str(tmp_path))
     job.run(frame(spark, records))
 
-    assert rows_of(job.report.read()) == [(0, 1, "empty payload", 1, 2, 1), (1, None, None, 1, 0, 0)]
+    report = rows_of(job.report.read())
+    assert report == [(0, 1, "empty payload", 1, 2, 1), (1, None, None, 1, 0, 0)]
     assert rows_of(job.averages.read(), "record_offset") == [(0,), (7,)]
     assert rows_of(job.alerts.read(), "record_offset") == [(0,)]
     assert job.stopped_partitions() == 1

@@ -33,7 +33,7 @@ def test_only_readings_of_the_same_partition_move_its_clock(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("window", "grace"), [(60, 0), (60, 25), (45, 100), (300, 60), (7, 21)])
-def test_revisions_match_a_sequential_run_under_any_rules(spark, awkward_dir, monkeypatch, window, grace):
+def test_any_rules_match_a_sequential_run(spark, awkward_dir, monkeypatch, window, grace):
     monkeypatch.setattr("degreewatch.operators.offset_order.BLOCK_BITS", 2)
     rules = Rules(window, grace)
     revisions = rows_of(average_changelog(spark, awkward_dir, rules), *Revision._fields)

@@ -27,7 +27,8 @@ def stored(spark, folder, schema):
 
 
 def test_clusters_are_tight_and_each_sensor_is_in_its_nearest(spark, sample_dir, history, tmp_path):
-    medians = history.groupby(["record_key", history.ts.dt.hour]).temperature.median().unstack().dropna()
+    by_hour = history.groupby(["record_key", history.ts.dt.hour]).temperature
+    medians = by_hour.median().unstack().dropna()
     profiles = medians.sub(medians.mean(axis=1), axis=0)
 
     result = daily_profiles.daily_profile_clusters(spark, sample_dir, str(tmp_path)).toPandas()
@@ -36,7 +37,7 @@ def test_clusters_are_tight_and_each_sensor_is_in_its_nearest(spark, sample_dir,
     assert set(result.cluster_id) <= {0, 1, 2, 3}
 
     means = profiles.groupby(result.cluster_id).mean()
-    distances = pd.DataFrame({group: ((profiles - mean) ** 2).sum(axis=1) for group, mean in means.iterrows()})
+    distances = means.apply(lambda mean: ((profiles - mean) ** 2).sum(axis=1), axis=1).T
     own = [distances.at[key, group] for key, group in result.cluster_id.items()]
     assert list(result.squared_distance) == pytest.approx(own)
     assert (distances.idxmin(axis=1) == result.cluster_id).mean() >= 0.98
@@ -60,7 +61,8 @@ def test_the_forecast_beats_each_sensors_median(spark, sample_dir, history, tmp_
     assert len(result) == len(grid)
 
     result = result.set_index(["record_key", "hour_start"]).reindex(grid)
-    actual = history.groupby(["record_key", history.ts.dt.floor("h")]).temperature.median().reindex(grid)
+    by_hour = history.groupby(["record_key", history.ts.dt.floor("h")]).temperature
+    actual = by_hour.median().reindex(grid)
     np.testing.assert_array_equal(result.actual, actual)
     assert np.isfinite(result.forecast).all()
 
@@ -74,12 +76,13 @@ def test_the_forecast_beats_each_sensors_median(spark, sample_dir, history, tmp_
 def test_later_readings_never_change_a_forecast(spark, awkward_dir):
     readings, cutoff = logged_temperatures(spark, awkward_dir), at(30 * 3600)
     with_future = forecast.forecast_day(readings, cutoff).drop("actual")
-    without = forecast.forecast_day(readings.where(F.col("ts") < cutoff), cutoff).drop("actual").toArrow()
+    past = readings.where(F.col("ts") < cutoff)
+    without = forecast.forecast_day(past, cutoff).drop("actual").toArrow()
     assert without.num_rows > 0
     assert_same_rows(with_future, without)
 
 
-def test_early_warnings_rank_coming_alerts_high_and_the_saved_model_agrees(spark, sample_dir, tmp_path):
+def test_coming_alerts_rank_high_and_the_saved_model_agrees(spark, sample_dir, tmp_path):
     risks = early_warning.alert_early_warning(spark, sample_dir, output=str(tmp_path))
     rows = rows_of(risks)
 

@@ -1,9 +1,12 @@
 """The live monitor, batch by batch."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from degreewatch import Rules
+from degreewatch.operators.windows import PARTITION_WINDOW
 from degreewatch.streaming.monitor import TemperatureMonitor, merged_live_updates
 from tests.awkward import awkward_records
 from tests.builders import add_file, record, rows_of
@@ -21,7 +24,7 @@ def feed(spark, tmp_path):
 @pytest.fixture
 def new_monitor(spark, tmp_path):
     """Makes monitors that share a folder, as successive processes would."""
-    return lambda *rules, **options: TemperatureMonitor(spark, str(tmp_path / "app"), *rules, **options)
+    return partial(TemperatureMonitor, spark, str(tmp_path / "app"))
 
 
 def test_every_log_across_a_stop_with_open_windows(feed, new_monitor):
@@ -34,7 +37,8 @@ def test_every_log_across_a_stop_with_open_windows(feed, new_monitor):
         running.processAllAvailable()
     running.stop()
 
-    assert rows_of(monitor.averages.read(), "batch_id", "window_start", "avg_temperature", "is_open") == [
+    averages = monitor.averages.read()
+    assert rows_of(averages, "batch_id", "window_start", "avg_temperature", "is_open") == [
         (0, 0, 30.0, True),
         (0, 60, 20.0, True),
         (1, 0, 20.0, False),
@@ -44,13 +48,13 @@ def test_every_log_across_a_stop_with_open_windows(feed, new_monitor):
         (0, "[a@0/60000] => 30.0"),
         (1, "[a@120000/180000] => 25.0"),
     ]
-    assert rows_of(monitor.quarantine.read(), "record_offset", "reason") == [(2, "not a JSON object")]
+    assert rows_of(monitor.quarantine.read()) == [(0, 2, None, 500, "{", "not a JSON object", 0)]
     assert rows_of(monitor.raw_log.read(), "record_offset", "line")[2] == (2, "null => {")
     assert rows_of(monitor.reading_log.read(), "line")[-1] == ("Temperature = 99 - Humidity = 40",)
 
-    after_idle_restart = feed.run(new_monitor())
+    after_idle_restart = rows_of(feed.run(new_monitor()), *TOTALS)
     assert monitor.averages.batch_ids() == [0, 1, 2]
-    assert rows_of(after_idle_restart, *TOTALS) == [("a", 0, 40, 2), ("a", 60, 20, 1), ("a", 120, 25, 1)]
+    assert after_idle_restart == [("a", 0, 40, 2), ("a", 60, 20, 1), ("a", 120, 25, 1)]
 
 
 def test_a_batch_that_failed_halfway_is_completed_and_not_doubled(feed, new_monitor):
@@ -93,15 +97,12 @@ def test_an_unsafe_restart_is_refused(feed, new_monitor, tmp_path):
 
 
 def test_live_updates_merge_revisions_without_losing_any(spark, awkward_dir):
-    window = ("partition_id", "record_key", "window_start")
-    updates = rows_of(
-        merged_live_updates(spark, awkward_dir),
-        *window, "reading_count", "temperature_sum", "flush_id", "merged_revisions", "is_alert", "message",
-    )
+    updates = merged_live_updates(spark, awkward_dir)
     revisions = revisions_one_by_one(awkward_records(), Rules())
 
-    assert {update[:5] for update in updates} < {(*each[:4], each.temperature_sum) for each in revisions}
-    assert len({(*update[:3], update[5]) for update in updates}) == len(updates)
-    assert len({update[:3] for update in updates}) < len(updates)
-    assert sum(update[6] for update in updates) == len(revisions)
-    assert all(is_alert == (message is not None) for *_, is_alert, message in updates)
+    published = rows_of(updates, *PARTITION_WINDOW, "reading_count", "temperature_sum")
+    assert set(published) < {(*each[:4], each.temperature_sum) for each in revisions}
+    assert len(set(rows_of(updates, *PARTITION_WINDOW, "flush_id"))) == len(published)
+    assert len(set(rows_of(updates, *PARTITION_WINDOW))) < len(published)
+    assert sum(merged for (merged,) in rows_of(updates, "merged_revisions")) == len(revisions)
+    assert updates.where("is_alert <> (message IS NOT NULL)").isEmpty()

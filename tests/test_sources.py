@@ -10,7 +10,9 @@ from degreewatch.sources.tables import RECORD_SCHEMA, stream_files
 from tests.awkward import awkward_records
 from tests.builders import at, frame, rows_of
 
-KAFKA_SCHEMA = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+KAFKA_SCHEMA = (
+    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+)
 
 
 def test_a_plain_subscription_starts_at_the_earliest_record():
@@ -33,7 +35,8 @@ def test_a_truststore_turns_tls_on_and_its_password_is_never_shown():
 
 
 def test_broker_rows_of_exactly_one_topic_become_text_records(spark):
-    rows = [(b"", None, topic, 3, 7, at(1)) for topic in ("temperatures", "Temperatures", "temperatures-2")]
+    topics = ["temperatures", "Temperatures", "temperatures-2"]
+    rows = [(b"", None, topic, 3, 7, at(1)) for topic in topics]
     records = text_records(as_wire_records(frame(spark, rows, KAFKA_SCHEMA)), "temperatures")
     assert records.dtypes == frame(spark, []).dtypes
     assert rows_of(records) == [("", None, 1, 3, 7)]
@@ -57,8 +60,11 @@ def test_a_missing_source_is_an_error_rather_than_an_idle_stream(spark, tmp_path
 
 def played_batches(replay, tmp_path, *columns):
     batches = []
-    writer = replay.stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch, *columns)))
-    replay.play(writer.option("checkpointLocation", str(tmp_path)).start())
+    writer = replay.stream.writeStream.foreachBatch(
+        lambda batch, _: batches.append(rows_of(batch, *columns))
+    )
+    with replay:
+        replay.play(writer.option("checkpointLocation", str(tmp_path)).start())
     return batches
 
 

@@ -22,12 +22,14 @@ TINY_LIMITS = {
 
 def run_selected(spark, data_dir, request):
     """Run the queries of the selected tests, several at a time since each is mostly planning."""
+
+    def run(name):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
     tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
     with ThreadPoolExecutor(6) as pool:
-        return {
-            name: pool.submit(lambda query: query(spark.newSession(), data_dir).toArrow(), QUERIES[name])
-            for name in (test.callspec.params["name"] for test in tests)
-        }
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture(scope="module")

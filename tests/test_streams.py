@@ -22,20 +22,31 @@ def run_with_restarts(spark, tmp_path, new_job, cut):
 
 
 @pytest.mark.parametrize(
-    ("new_job", "query", "cut"),
+    ("new_job", "query"),
     [
-        (window_events.ClosedWindows, window_events.closed_windows_stream, in_offset_order),
-        (window_events.AlertNotifications, window_events.alert_notifications_stream, in_offset_order),
-        (exactly_once.DeduplicatedAverages, exactly_once.deduplicated_average_stream, in_offset_order),
-        (logs.ReadingLog, logs.reading_log, in_any_order),
-        (averages.MovingAverages, averages.moving_average_stream, in_any_order),
-        (health.LatestReadings, health.latest_reading_stream, in_any_order),
-        (health.SensorSilences, health.sensor_silences_stream, in_any_order),
-        (health.RejectRates, health.reject_rate_stream, in_any_order),
+        (window_events.ClosedWindows, window_events.closed_windows_stream),
+        (window_events.AlertNotifications, window_events.alert_notifications_stream),
+        (exactly_once.DeduplicatedAverages, exactly_once.deduplicated_average_stream),
     ],
 )
-def test_restarts_and_a_crash_change_nothing(spark, tmp_path, awkward_dir, new_job, query, cut):
-    assert_same_rows(run_with_restarts(spark, tmp_path, new_job, cut), sql_result(query, awkward_dir))
+def test_jobs_that_follow_the_offsets(spark, tmp_path, awkward_dir, new_job, query):
+    result = run_with_restarts(spark, tmp_path, new_job, in_offset_order)
+    assert_same_rows(result, sql_result(query, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("new_job", "query"),
+    [
+        (logs.ReadingLog, logs.reading_log),
+        (averages.MovingAverages, averages.moving_average_stream),
+        (health.LatestReadings, health.latest_reading_stream),
+        (health.SensorSilences, health.sensor_silences_stream),
+        (health.RejectRates, health.reject_rate_stream),
+    ],
+)
+def test_jobs_that_take_any_order(spark, tmp_path, awkward_dir, new_job, query):
+    result = run_with_restarts(spark, tmp_path, new_job, in_any_order)
+    assert_same_rows(result, sql_result(query, awkward_dir))
 
 
 def test_site_averages_count_a_key_once_across_batches(spark, tmp_path, awkward_dir):
@@ -66,5 +77,6 @@ def test_the_watermark_forgets_closed_windows(spark, tmp_path):
     state = running.lastProgress["stateOperators"][0]
     running.stop()
 
-    assert rows_of(job.result(), "window_start", "avg_temperature") == [(0, 20), (60, 20), (120, 25)]
+    windows = rows_of(job.result(), "window_start", "avg_temperature")
+    assert windows == [(0, 20), (60, 20), (120, 25)]
     assert (state["numRowsTotal"], state["numRowsDroppedByWatermark"]) == (2, 1)

@@ -20,12 +20,13 @@ def test_a_log_takes_each_batch_once(spark, tmp_path, rows):
     log.append(rows(("a", 1)), 0)
     log.append(rows(("a", 1)), 0)
     log.append(rows(("b", 2)), 1)
-    assert rows_of(log.read()) == rows_of(spark.read.parquet(str(tmp_path))) == [("a", 1, 0), ("b", 2, 1)]
+    assert rows_of(log.read()) == [("a", 1, 0), ("b", 2, 1)]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(log.read())
 
 
 def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path, rows):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
-    failing = spark.range(0, 4, 1, 4).selectExpr("'a' AS name", "CAST(6 DIV (3 - id) AS INT) AS value")
+    failing = spark.range(0, 4, 1, 4).selectExpr("'a' AS name", "int(6 DIV (3 - id)) AS value")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         log.append(failing, 0)
     log.append(rows(("a", 1)), 0)
@@ -38,7 +39,8 @@ def test_upserts_insert_replace_and_delete(spark, tmp_path, rows, max_changes):
     table.upsert(rows(("kept", 1), ("changed", 1), ("deleted", 1), ("revived", 1), (None, 1)))
     table.upsert(rows(("changed", 2), ("deleted", 0), ("revived", 0)), delete_where="value = 0")
     table.upsert(rows(("changed", None), ("revived", 3), ("new", 3), (None, 3)))
-    assert rows_of(table.read()) == [(None, 3), ("changed", None), ("kept", 1), ("new", 3), ("revived", 3)]
+    current = rows_of(table.read())
+    assert current == [(None, 3), ("changed", None), ("kept", 1), ("new", 3), ("revived", 3)]
 
 
 def test_a_version_is_written_once_and_its_predecessor_stays_readable(spark, tmp_path, rows):
@@ -62,7 +64,8 @@ def test_a_table_removes_only_versions_that_it_wrote_itself(spark, tmp_path, row
 
 def test_a_distinct_log_recognizes_rows_from_any_earlier_batch(spark, tmp_path, rows):
     batches = [[("a", 1), ("a", 1)], [("bb", 2)], [], [("a", 1), ("c", 3)]]
+    bucket = F.length("name").cast("bigint")
     for batch_id, batch in enumerate(batches):
-        log = DistinctLog(spark, str(tmp_path / "log"), SCHEMA, ["name"], F.length("name").cast("bigint"))
+        log = DistinctLog(spark, str(tmp_path / "log"), SCHEMA, ["name"], bucket)
         log.append(rows(*batch), batch_id)
     assert rows_of(log.read()) == [("a", 1, 0), ("bb", 2, 1), ("c", 3, 3)]

@@ -39,4 +39,5 @@ def test_long_shuffled_chains_find_their_least_nodes(spark):
     chains = [nodes[:100], nodes[100:118], nodes[118:]]
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [("self", "self")]
     roots = component_roots(frame(spark, links, "node STRING, peer STRING"))
-    assert rows_of(roots) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
+    expected = [(node, min(chain)) for chain in chains for node in sorted(chain)[1:]]
+    assert rows_of(roots) == sorted(expected)
