@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from degreewatch.operators.decoding import POSITION, decode, keyed_readings, readings_of, rejects
-from degreewatch.operators.windows import TOTALS, WINDOW, assign_windows, finalize, window_totals
+from degreewatch.operators.decoding import POSITION, decode, rejects
+from degreewatch.operators.windows import WINDOW, assign_windows, finalize, window_totals
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
@@ -13,21 +13,30 @@ from degreewatch.sinks.fan_out import run_together
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
+ORIGINAL_TOTALS = (
+    "record_key STRING, window_start TIMESTAMP, original_sum BIGINT, original_count BIGINT"
+)
+
 
 class PayloadRepair:
-    """Keeps ``totals``, late readings included, and ``quarantine`` in step with the fixes."""
+    """Keeps ``totals``, late readings included, and ``quarantine`` in step with the fixes.
+
+    Before a window is first changed, its totals are noted in ``originals``. What the fixes add is
+    always added to those, so a fix can be applied twice, or be superseded, and only the fixed
+    records need decoding.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.rules = rules
         self.totals = VersionedTable(spark, f"{folder}/totals", schemas.AVERAGES, WINDOW)
+        self.originals = VersionedTable(spark, f"{folder}/originals", ORIGINAL_TOTALS, WINDOW)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
 
     def run(self, records: DataFrame, fixes: DataFrame) -> DataFrame:
         """Apply each record's last fix, and report the windows that this run changed.
 
-        ``fixes`` is the whole log of fixes. Only windows with a fixed record are totalled again,
-        and from their records, so applying a fix twice changes nothing. Tables that do not exist
-        yet are first built from the records as they came.
+        ``fixes`` is the whole log of fixes. The first run builds the tables from ``records`` as
+        they came, and later runs must be given the same records.
         """
         spark = records.sparkSession
         run_together(
@@ -36,15 +45,15 @@ class PayloadRepair:
             lambda: self.quarantine.replace(rejects(decode(records)), version=0),
         )
 
-        last_fixes = fixes.groupBy(*POSITION).agg(F.max_by("payload", "fix_id").alias("payload"))
-        fixed = materialize(decode(records.drop("payload").join(last_fixes, list(POSITION))))
-        changed = materialize(self._changed_windows(records, fixed))
+        fixed = materialize(_fixed_records(records, fixes))
+        changed = materialize(self._changed_windows(fixed))
         unfixed = self.quarantine.read().join(fixed, list(POSITION), "left_anti")
         run_together(
             spark,
-            lambda: self.totals.upsert(changed, delete_where="reading_count = 0"),
+            lambda: self.originals.upsert(changed),
             lambda: self.quarantine.replace(unfixed.unionByName(rejects(fixed))),
         )
+        self.totals.upsert(changed, delete_where="reading_count = 0")
         return changed.selectExpr(
             *WINDOW,
             "old_count",
@@ -57,28 +66,35 @@ class PayloadRepair:
     def _windows_as_received(self, records: DataFrame) -> DataFrame:
         return finalize(window_totals(windowed_readings(records, self.rules)), self.rules)
 
-    def _changed_windows(self, records: DataFrame, fixed: DataFrame) -> DataFrame:
+    def _changed_windows(self, fixed: DataFrame) -> DataFrame:
         """The windows whose totals after the fixes differ from the stored ones."""
-        affected = assign_windows(fixed, self.rules).select(*WINDOW).distinct()
-        neighbours = (
-            assign_windows(records, self.rules)
-            .join(affected, list(WINDOW), "left_semi")
-            .join(fixed, list(POSITION), "left_anti")
-        )
-        readings = readings_of(neighbours).unionByName(keyed_readings(fixed))
-        stored = self.totals.read().selectExpr(
-            *WINDOW,
-            "temperature_sum AS old_sum",
-            "reading_count AS old_count",
-            "avg_temperature AS old_avg",
+        effects = (
+            assign_windows(fixed.where("record_key IS NOT NULL"), self.rules)
+            .groupBy(*WINDOW)
+            .agg(
+                F.expr("coalesce(sum(temperature), 0) - coalesce(sum(received), 0) AS added_sum"),
+                F.expr("count(temperature) - count(received) AS added_count"),
+            )
         )
-        changed = (
-            affected.join(window_totals(assign_windows(readings, self.rules)), list(WINDOW), "left")
-            .join(stored, list(WINDOW), "left")
-            .fillna(0, [*TOTALS, "old_sum", "old_count"])
+        windows = (
+            effects.join(self.totals.read(), list(WINDOW), "left")
+            .join(self.originals.read(), list(WINDOW), "left")
+            .selectExpr(
+                *effects.columns,
+                "coalesce(temperature_sum, 0) AS old_sum",
+                "coalesce(reading_count, 0) AS old_count",
+                "avg_temperature AS old_avg",
+                "coalesce(original_sum, temperature_sum, 0) AS original_sum",
+                "coalesce(original_count, reading_count, 0) AS original_count",
+            )
+            .selectExpr(
+                "*",
+                "original_sum + added_sum AS temperature_sum",
+                "original_count + added_count AS reading_count",
+            )
             .where("temperature_sum <> old_sum OR reading_count <> old_count")
         )
-        return finalize(changed, self.rules)
+        return finalize(windows, self.rules)
 
 
 def replay_fixed_payloads(
@@ -88,3 +104,12 @@ def replay_fixed_payloads(
     job = PayloadRepair(spark, output or new_work_folder(spark, "repair"), rules)
     records = read_table(spark, data_dir, "sensor_records")
     return job.run(records, read_table(spark, data_dir, "payload_fixes"))
+
+
+def _fixed_records(records: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The records that have a fix, decoded with their last, and the temperature as ``received``."""
+    last_fixes = fixes.groupBy(*POSITION).agg(F.max_by("payload", "fix_id").alias("replacement"))
+    replaced = decode(records.join(last_fixes, list(POSITION))).selectExpr(
+        *POSITION, "record_key", "ts", "temperature AS received", "replacement AS payload"
+    )
+    return decode(replaced)

@@ -7,7 +7,7 @@ from degreewatch.functions.messages import alert_message, average_line
 from degreewatch.operators.balance import lookup_join
 from degreewatch.operators.changelog import revisions
 from degreewatch.operators.decoding import decode, readings_of, rejects
-from degreewatch.operators.offset_order import has_redelivery_flood
+from degreewatch.operators.offset_order import measure_crowding
 from degreewatch.operators.windows import assign_windows
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
@@ -46,7 +46,7 @@ class StrictRun:
         )
         processed = marked.where("is_processed").select(*records.columns)
         readings = assign_windows(readings_of(processed), self.rules)
-        revised = revisions(readings, self.rules, flooded=has_redelivery_flood(processed))
+        revised = revisions(readings, self.rules, measure_crowding(processed, self.rules))
         self.averages.replace(revised.withColumn("line", average_line()))
         alerts = self.averages.read().where("is_alert")
         self.alerts.replace(alerts.withColumn("message", alert_message(self.rules)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from degreewatch.functions.times import DAY, HOUR, period_start, utc_hour
-from degreewatch.operators.quantiles import medians
+from degreewatch.operators.quantiles import count_values, histogram_medians
 from degreewatch.plans.inputs import logged_temperatures
 from degreewatch.session import new_work_folder
 from degreewatch.sinks.tables import VersionedTable
@@ -23,6 +23,7 @@ DEFAULT_CUTOFF = datetime(2025, 6, 29, tzinfo=UTC)
 MIN_READINGS = 24
 RECENT_HOURS = 72
 
+KEY_HOUR = ("record_key", "hour_start")
 FORECASTS = (
     "record_key STRING, hour_start TIMESTAMP, forecast DOUBLE, actual DOUBLE, baseline DOUBLE"
 )
@@ -38,19 +39,22 @@ def forecast_day(readings: DataFrame, cutoff: datetime) -> DataFrame:
     start = int(cutoff.timestamp())
     if cutoff.tzinfo is None or cutoff.timestamp() % HOUR:
         raise ValueError(f"cutoff must be a whole UTC hour with a time zone, got {cutoff}")
-    readings = readings.where(f"ts < timestamp_seconds({start + DAY})")
-
-    past = readings.selectExpr(
-        "record_key", f"IF(ts < timestamp_seconds({start}), temperature, NULL) AS temperature"
+    by_hour = readings.where(f"ts < timestamp_seconds({start + DAY})").withColumn(
+        "hour_start", period_start("ts", HOUR)
     )
+    # A key's hourly histograms are small however busy it is, and all the rest is done per key.
+    histogram = count_values(by_hour, KEY_HOUR, "temperature").repartition("record_key")
+
+    in_past = F.expr(f"sum(IF(hour_start < timestamp_seconds({start}), occurrences, 0))")
+    past = histogram.groupBy("record_key", "temperature").agg(in_past.alias("occurrences"))
     grid = (
-        medians(past, ["record_key"], "temperature")
+        histogram_medians(past.where("occurrences > 0"), ["record_key"], "temperature")
         .where(F.col("value_count") >= MIN_READINGS)
         .selectExpr("*", f"explode(sequence({start}L, {start + DAY - HOUR}L, {HOUR}L)) AS epoch")
         .selectExpr("record_key", "timestamp_seconds(epoch) AS hour_start", "median AS baseline")
         .withColumn("hour_of_day", utc_hour("hour_start"))
     )
-    course = _daily_course(readings, start)
+    course = _daily_course(histogram, start)
     return grid.join(course, ["record_key", "hour_of_day"], "left").selectExpr(
         "record_key", "hour_start", "coalesce(expected, baseline) AS forecast", "actual", "baseline"
     )
@@ -81,11 +85,10 @@ def next_day_forecast(
     return forecasts.read().drop("baseline")
 
 
-def _daily_course(readings: DataFrame, start: int) -> DataFrame:
+def _daily_course(histogram: DataFrame, start: int) -> DataFrame:
     """Per key and hour of day, the ``expected`` and ``actual`` temperature after ``start``."""
-    by_hour = readings.withColumn("hour_start", period_start("ts", HOUR))
     hourly = (
-        medians(by_hour, ["record_key", "hour_start"], "temperature")
+        histogram_medians(histogram, KEY_HOUR, "temperature")
         .withColumn("hour_of_day", utc_hour("hour_start"))
         .selectExpr("*", f"IF(hour_start < timestamp_seconds({start}), median, NULL) AS past")
     )
@@ -94,8 +97,7 @@ def _daily_course(readings: DataFrame, start: int) -> DataFrame:
     usual = F.median("past").over(Window.partitionBy("record_key", "hour_of_day"))
     drift = F.median(F.expr(f"IF(age <= {RECENT_HOURS}, past - usual, NULL)")).over(key)
     return (
-        hourly.repartition("record_key")
-        .withColumns({"age": age, "usual": usual})
+        hourly.withColumns({"age": age, "usual": usual})
         .withColumn("drift", drift)
         .groupBy("record_key", "hour_of_day")
         .agg(

@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from degreewatch.functions.averages import average, is_alert
 from degreewatch.operators.lateness import drop_late
-from degreewatch.operators.offset_order import running_totals
+from degreewatch.operators.offset_order import Crowding, running_totals
 from degreewatch.operators.windows import finalize
 from degreewatch.rules import Rules
 
 
 def revisions(
-    readings: DataFrame, rules: Rules, open_windows: DataFrame | None = None, flooded: bool = False
+    readings: DataFrame, rules: Rules, crowding: Crowding, open_windows: DataFrame | None = None
 ) -> DataFrame:
     """Each windowed reading that is not late, with its window's finalized totals so far.
 
     Offsets order readings only within a partition, so windows are kept per partition.
     ``open_windows`` continues an earlier run: it has the totals and the greatest ``ts`` of each
-    window that was still open. ``flooded`` is the finding of ``has_redelivery_flood``.
+    window that was still open.
     """
     counted = drop_late(readings, rules, clocks=open_windows)
-    return finalize(running_totals(counted, open_windows, flooded), rules)
+    return finalize(running_totals(counted, crowding, open_windows), rules)
 
 
 def alert_flips(revised: DataFrame, rules: Rules) -> DataFrame:

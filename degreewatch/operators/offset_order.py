@@ -5,33 +5,52 @@ before it, and that enters the block as one extra first row. Each block is then
 so a partition or key with a large share of the traffic is spread over many tasks.
 
 A block has a bounded number of offsets, so it can only grow large if a record is delivered over
-and over. :func:`has_redelivery_flood` looks for that, and the operators then fold the copies of
-each record into one row before they sort.
+and over. The copies of each record are then folded into one row before the sort.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from enum import Enum, auto
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from degreewatch.functions.times import period_start
 from degreewatch.operators.windows import PARTITION_WINDOW, TOTALS, summed_totals
+from degreewatch.rules import Rules
 
 BLOCK_BITS = 17
-MAX_BLOCK_ROWS = 2 << BLOCK_BITS
+MAX_SORTED_ROWS = 2 << BLOCK_BITS
 COPIES_PER_CHUNK = 65_536
 
 # The time comes first because a sort compares it faster than a key.
 _WINDOW = ("window_start", "record_key", "partition_id")
 
 
-def has_redelivery_flood(records: DataFrame) -> bool:
-    """Whether repeated deliveries overfill some block. This reads only partitions and offsets."""
-    sizes = _with_block(records).groupBy("partition_id", "block").count()
-    return not sizes.where(F.col("count") > MAX_BLOCK_ROWS).isEmpty()
+class Crowding(Enum):
+    """Which precautions some records call for. They change the cost, never the result."""
+
+    NONE = auto()
+    BUSY_WINDOW = auto()
+    FLOOD_OF_COPIES = auto()
+
+
+def measure_crowding(records: DataFrame, rules: Rules) -> Crowding:
+    """Look for a window, and then a block, that is too large to sort. No payload is read."""
 
+    def overfills(group: Column) -> bool:
+        sizes = records.groupBy("partition_id", group).count()
+        return not sizes.where(F.col("count") > MAX_SORTED_ROWS).isEmpty()
 
-def with_stream_time(readings: DataFrame, flooded: bool = False) -> DataFrame:
+    if not overfills(period_start("ts", rules.window_seconds)):
+        return Crowding.NONE
+    return Crowding.FLOOD_OF_COPIES if overfills(_block()) else Crowding.BUSY_WINDOW
+
+
+def with_stream_time(readings: DataFrame, crowding: Crowding) -> DataFrame:
     """Add ``stream_time``: the greatest ``ts`` at lower offsets of the partition, null at first."""
+    flooded = crowding is Crowding.FLOOD_OF_COPIES
     block = ("partition_id", "block")
-    rows = _with_block(_fold_copies(readings) if flooded else readings).repartition(*block)
+    rows = _fold_copies(readings) if flooded else readings
+    rows = rows.withColumn("block", _block()).repartition(*block)
 
     # A branch that names every column is not pruned, so it reads the same shuffle as the other
     # one instead of computing the readings again.
@@ -57,33 +76,35 @@ def with_stream_time(readings: DataFrame, flooded: bool = False) -> DataFrame:
 
 
 def running_totals(
-    readings: DataFrame, opening: DataFrame | None = None, flooded: bool = False
+    readings: DataFrame, crowding: Crowding, opening: DataFrame | None = None
 ) -> DataFrame:
     """Each windowed reading with its window's totals so far, kept per partition, in offset order.
 
     ``opening`` holds totals that windows had before these readings.
     """
-    block = (*_WINDOW, "block")
+    flooded = crowding is Crowding.FLOOD_OF_COPIES
     rows = readings.select(*PARTITION_WINDOW, "record_offset", "temperature")
     columns = [*rows.columns, *TOTALS]
-    copies = "copies" if flooded else "1L"
-    rows = (
-        _with_block(_fold_copies(rows) if flooded else rows)
-        .repartition(*block)
-        .selectExpr("*", f"temperature * {copies} AS temperature_sum", f"{copies} AS reading_count")
-    )
-    inherited = _totals_before_each_block(rows, opening).repartition(*block)
+    group = _WINDOW
+    inherited = None if opening is None else opening.select(*_WINDOW, *TOTALS)
+
+    if crowding is Crowding.NONE:
+        rows = _with_own_totals(rows, "1L")
+    else:
+        group = (*_WINDOW, "block")
+        rows = (_fold_copies(rows) if flooded else rows).withColumn("block", _block())
+        rows = _with_own_totals(rows.repartition(*group), "copies" if flooded else "1L")
+        inherited = _totals_before_each_block(rows, inherited).repartition(*group)
+    if inherited is not None:
+        rows = rows.unionByName(inherited, allowMissingColumns=True)
 
     so_far = (
-        Window.partitionBy(*block)
+        Window.partitionBy(*group)
         .orderBy(F.asc_nulls_first("record_offset"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = (
-        rows.unionByName(inherited, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) for name in TOTALS})
-        .where("record_offset IS NOT NULL")
-    )
+    running = rows.withColumns({name: F.sum(name).over(so_far) for name in TOTALS})
+    running = running.where("record_offset IS NOT NULL")
     if flooded:
         running = _unfold_copies(running).withColumns(
             {
@@ -94,19 +115,25 @@ def running_totals(
     return running.select(*columns)
 
 
+def _with_own_totals(rows: DataFrame, copies: str) -> DataFrame:
+    return rows.selectExpr(
+        "*", f"temperature * {copies} AS temperature_sum", f"{copies} AS reading_count"
+    )
+
+
 def _totals_before_each_block(rows: DataFrame, opening: DataFrame | None) -> DataFrame:
     """A row for each block that does not begin its window."""
     start = F.min("record_offset").alias("start")
     blocks = rows.groupBy(*_WINDOW, "block").agg(*summed_totals(), start)
     if opening is not None:
-        blocks = blocks.unionByName(opening.select(*_WINDOW, *TOTALS), allowMissingColumns=True)
+        blocks = blocks.unionByName(opening, allowMissingColumns=True)
     earlier_blocks = _rows_before(Window.partitionBy(*_WINDOW).orderBy(F.asc_nulls_first("start")))
     before = (F.sum(name).over(earlier_blocks).alias(name) for name in TOTALS)
     return blocks.select(*_WINDOW, "block", *before).where("reading_count IS NOT NULL")
 
 
-def _with_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("block", F.shiftright("record_offset", BLOCK_BITS))
+def _block() -> Column:
+    return F.shiftright("record_offset", BLOCK_BITS)
 
 
 def _rows_before(ordered: WindowSpec) -> WindowSpec:

@@ -38,7 +38,13 @@ def quantile(value: str, share: float) -> Column:
 
 def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group with its ``median`` and the ``value_count`` that it rests on."""
-    histogram = accumulate(count_values(rows, by, value), by, value)
-    return histogram.groupBy(*by).agg(
-        median(value).alias("median"), F.sum("occurrences").alias("value_count")
+    return histogram_medians(count_values(rows, by, value), by, value)
+
+
+def histogram_medians(histogram: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """:func:`medians` of rows that have already been counted per group and value."""
+    return (
+        accumulate(histogram, by, value)
+        .groupBy(*by)
+        .agg(median(value).alias("median"), F.sum("occurrences").alias("value_count"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from degreewatch.functions.averages import is_alert
 from degreewatch.functions.messages import alert_message, average_line
 from degreewatch.operators.changelog import revisions
-from degreewatch.operators.offset_order import has_redelivery_flood
+from degreewatch.operators.offset_order import measure_crowding
 from degreewatch.operators.windows import PARTITION_WINDOW
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
@@ -58,4 +58,4 @@ def transient_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 def _stored_revisions(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     records = read_table(spark, data_dir, "sensor_records")
     readings = windowed_readings(records, rules)
-    return revisions(readings, rules, flooded=has_redelivery_flood(records))
+    return revisions(readings, rules, measure_crowding(records, rules))

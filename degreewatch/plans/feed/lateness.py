@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from degreewatch.functions.times import MICROS_PER_SECOND, add_seconds, micros_between
 from degreewatch.operators.decoding import POSITION
-from degreewatch.operators.offset_order import has_redelivery_flood, with_stream_time
+from degreewatch.operators.offset_order import measure_crowding, with_stream_time
 from degreewatch.operators.quantiles import accumulate, count_values, median
 from degreewatch.operators.windows import assign_windows
 from degreewatch.plans.inputs import windowed_readings
@@ -121,7 +121,7 @@ def _timed_readings(spark: SparkSession, data_dir: str, rules: Rules, *columns:
     """Readings with these columns, their window, their ``stream_time`` and ``is_late``."""
     records = read_table(spark, data_dir, "sensor_records")
     readings = windowed_readings(records, rules).select(*POSITION, "ts", *columns)
-    timed = with_stream_time(readings, has_redelivery_flood(records))
+    timed = with_stream_time(readings, measure_crowding(records, rules))
     deadline = add_seconds("window_end", rules.grace_seconds)
     return (
         assign_windows(timed, rules)

@@ -1,13 +1,15 @@
 """What is normal for each sensor, and what departs from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from degreewatch.functions.times import utc_date, utc_hour
+from degreewatch.operators.balance import lookup_join
 from degreewatch.operators.clipping import clip_outliers
-from degreewatch.operators.quantiles import medians
+from degreewatch.operators.quantiles import accumulate, count_values, median, medians
 from degreewatch.plans.inputs import logged_temperatures, sensor_sites
 from degreewatch.session import materialize
+from degreewatch.sources.tables import read_table
 
 
 def hour_of_day_anomalies(
@@ -16,22 +18,25 @@ def hour_of_day_anomalies(
     """Readings far from their sensor's median at that hour of day.
 
     This finds what a fixed threshold cannot, such as a freezer that thaws but never gets warm.
+    The few unusual temperatures are picked from a histogram, and only they are joined back.
     """
     slot = ["record_key", "hour_of_day"]
-    readings = logged_temperatures(spark, data_dir).withColumn("hour_of_day", utc_hour("ts"))
-    usual = medians(readings, slot, "temperature").where(F.col("value_count") >= min_readings)
-    return (
-        readings.join(usual, slot)
-        .selectExpr(
-            "reading_id",
-            "record_key",
-            "ts",
-            "temperature",
-            "median AS usual_temperature",
-            "temperature - median AS deviation",
-        )
+    hour_of_day = utc_hour("ts")
+    readings = logged_temperatures(spark, data_dir).withColumn("hour_of_day", hour_of_day)
+    unusual = (
+        accumulate(count_values(readings, slot, "temperature"), slot, "temperature")
+        .where(F.col("group_total") >= min_readings)
+        .withColumn("usual_temperature", median("temperature").over(Window.partitionBy(*slot)))
+        .withColumn("deviation", F.expr("temperature - usual_temperature"))
         .where(F.abs("deviation") > max_deviation)
     )
+    logged = read_table(spark, data_dir, "reading_history").withColumn("hour_of_day", hour_of_day)
+    return (
+        lookup_join(logged, unusual, [*slot, "temperature"])
+        .where("deviation IS NOT NULL")
+        .select("reading_id", "record_key", "ts", "temperature", "usual_temperature", "deviation")
+        .distinct()
+    )
 
 
 def sensor_drift(

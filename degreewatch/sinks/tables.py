@@ -192,9 +192,9 @@ class DistinctLog(BatchLog):
             buckets = new.select(self._bucket).distinct()
             self._index.upsert(buckets.withColumn("fed_by", F.expr(f"{batch_id}L")), batch_id)
             feeders = self._index.read(before=batch_id).join(buckets, "bucket", "left_semi")
-            earlier = [row.fed_by for row in feeders.select("fed_by").distinct().collect()]
-            unseen = new.join(self.read_batches(*earlier), self._identity, "left_anti")
-            super().append(unseen, batch_id)
+            earlier = self.read_batches(*feeders.agg(F.collect_set("fed_by")).first()[0])
+            nearby = earlier.select("*", self._bucket).join(buckets, "bucket", "left_semi")
+            super().append(new.join(nearby, self._identity, "left_anti"), batch_id)
 
 
 def _number(name: str) -> int:

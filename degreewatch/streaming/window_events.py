@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from degreewatch.operators.changelog import alert_flips, revisions
 from degreewatch.operators.decoding import readings_of
-from degreewatch.operators.offset_order import has_redelivery_flood
+from degreewatch.operators.offset_order import measure_crowding
 from degreewatch.operators.windows import assign_windows, finalize
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
@@ -62,8 +62,8 @@ class AlertNotifications(StreamJob):
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as readings:
-            open_before = self.open_windows.before(batch_id)
-            revised = revisions(readings, self.rules, open_before, has_redelivery_flood(readings))
+            crowding = measure_crowding(readings, self.rules)
+            revised = revisions(readings, self.rules, crowding, self.open_windows.before(batch_id))
             run_together(
                 self.spark,
                 lambda: self.notifications.append(alert_flips(revised, self.rules), batch_id),

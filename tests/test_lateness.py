@@ -3,11 +3,15 @@
 import pytest
 
 from degreewatch import Rules
-from degreewatch.operators.offset_order import has_redelivery_flood
+from degreewatch.operators.changelog import revisions
+from degreewatch.operators.offset_order import Crowding, measure_crowding
 from degreewatch.plans.averages.changelogs import average_changelog
 from degreewatch.plans.feed.lateness import clock_jumps, late_readings
+from degreewatch.plans.inputs import windowed_readings
+from degreewatch.streaming.open_windows import OpenWindows
 from tests.awkward import awkward_records
 from tests.builders import data_folder, frame, record, rows_of
+from tests.feeding import in_offset_order
 from tests.sequential import Revision, revisions_one_by_one
 
 
@@ -33,14 +37,34 @@ def test_only_readings_of_the_same_partition_move_its_clock(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("window", "grace"), [(60, 0), (60, 25), (45, 100), (300, 60), (7, 21)])
-def test_any_rules_match_a_sequential_run(spark, awkward_dir, monkeypatch, window, grace):
-    monkeypatch.setattr("degreewatch.operators.offset_order.BLOCK_BITS", 2)
+def test_any_rules_match_a_sequential_run(spark, awkward_dir, window, grace):
     rules = Rules(window, grace)
-    revisions = rows_of(average_changelog(spark, awkward_dir, rules), *Revision._fields)
-    assert revisions == revisions_one_by_one(awkward_records(), rules)
+    changelog = rows_of(average_changelog(spark, awkward_dir, rules), *Revision._fields)
+    assert changelog == revisions_one_by_one(awkward_records(), rules)
+
+
+@pytest.mark.parametrize("crowding", Crowding)
+def test_precautions_against_crowding_change_no_result(spark, tmp_path, monkeypatch, crowding):
+    monkeypatch.setattr("degreewatch.operators.offset_order.BLOCK_BITS", 2)
+    rules, records = Rules(), awkward_records()
+    earlier, later = in_offset_order(records, 2)
+    state = OpenWindows(spark, str(tmp_path), rules)
+    state.advance(windowed_readings(frame(spark, earlier), rules), batch_id=0)
+
+    readings = windowed_readings(frame(spark, later), rules)
+    continued = rows_of(revisions(readings, rules, crowding, state.before(1)), *Revision._fields)
+    changelog = sorted(revisions_one_by_one(earlier, rules) + continued)
+    assert changelog == revisions_one_by_one(records, rules)
 
 
-def test_a_flood_of_redeliveries_is_noticed(spark, monkeypatch):
-    monkeypatch.setattr("degreewatch.operators.offset_order.MAX_BLOCK_ROWS", 16)
-    assert not has_redelivery_flood(frame(spark, [record(0, 0, 1)] * 16))
-    assert has_redelivery_flood(frame(spark, [record(0, 0, 1)] * 17))
+@pytest.mark.parametrize(
+    ("records", "expected"),
+    [
+        ([record(0, 0, 1)] * 16 + [record(1, 60, 1)], Crowding.NONE),
+        ([record(n * 10**6, 0, 1) for n in range(17)], Crowding.BUSY_WINDOW),
+        ([record(0, 0, 1)] * 17, Crowding.FLOOD_OF_COPIES),
+    ],
+)
+def test_crowding_is_measured(spark, monkeypatch, records, expected):
+    monkeypatch.setattr("degreewatch.operators.offset_order.MAX_SORTED_ROWS", 16)
+    assert measure_crowding(frame(spark, records), Rules()) is expected

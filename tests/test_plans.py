@@ -11,7 +11,12 @@ from degreewatch.operators.balance import lookup_join, use_all_cores
 from degreewatch.operators.changelog import revisions
 from degreewatch.operators.decoding import POSITION, readings_of
 from degreewatch.operators.lateness import drop_late
-from degreewatch.operators.offset_order import running_totals, with_stream_time
+from degreewatch.operators.offset_order import (
+    Crowding,
+    measure_crowding,
+    running_totals,
+    with_stream_time,
+)
 from degreewatch.operators.time_order import with_time_blocks
 from degreewatch.operators.windows import assign_windows, window_totals
 from degreewatch.sources.tables import read_table
@@ -68,8 +73,8 @@ def test_late_readings_are_dropped_without_a_shuffle_or_a_sort(readings):
 
 
 def test_running_values_scan_the_records_once(readings):
-    timed = with_stream_time(readings.select(*POSITION, "ts", "record_key"))
-    for rows in (timed, revisions(readings, DEFAULT_RULES)):
+    timed = with_stream_time(readings.select(*POSITION, "ts", "record_key"), Crowding.BUSY_WINDOW)
+    for rows in (timed, revisions(readings, DEFAULT_RULES, Crowding.BUSY_WINDOW)):
         assert plan_of(rows).count("FileScan") == 1
 
 
@@ -91,7 +96,8 @@ def test_a_busy_window_or_a_flood_of_copies_is_shared_out(one_busy_window, opera
     rows = one_busy_window
     if flooded:
         rows = rows.withColumns({"record_offset": F.expr("7L"), "ts": F.col("window_start")})
-    assert largest_share(operator(rows, flooded=flooded), F.spark_partition_id()) < 0.35
+    crowding = measure_crowding(rows, DEFAULT_RULES)
+    assert largest_share(operator(rows, crowding), F.spark_partition_id()) < 0.35
 
 
 def test_a_busy_key_gets_short_time_blocks(one_busy_window):

@@ -13,7 +13,7 @@ STATED = [name for name, query in QUERIES.items() if sql_statement(query)]
 TINY_LIMITS = {
     "degreewatch.operators.balance.MAX_BROADCAST_BYTES": 0,
     "degreewatch.operators.offset_order.BLOCK_BITS": 3,
-    "degreewatch.operators.offset_order.MAX_BLOCK_ROWS": 16,
+    "degreewatch.operators.offset_order.MAX_SORTED_ROWS": 16,
     "degreewatch.operators.offset_order.COPIES_PER_CHUNK": 7,
     "degreewatch.operators.time_order.BLOCK_ROWS": 2,
     "degreewatch.operators.correlation.BAND_SIZE": 3,
