@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,10 +56,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("degreewatch").setLevel(logging.DEBUG if args.verbose else logging.INFO)
     try:
+        args.rules = Rules(args.window_seconds, args.grace_seconds, args.threshold, args.exact_mean)
         return args.run(get_session(f"degreewatch {args.command}", dict(args.conf)), args)
+    except (ValueError, FileNotFoundError, AnalysisException) as mistake:
+        logger.error("%s", mistake, exc_info=args.verbose)
     except Exception:
         logger.exception("%s failed", args.command)
-        return FAILURE
+    return FAILURE
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -66,7 +70,7 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> int:
     job = TemperatureMonitor(
         spark,
         _application_folder(args, "temperature-monitor"),
-        _rules(args),
+        args.rules,
         trace=not args.no_trace,
         fail_on_invalid=args.fail_on_invalid,
         echo_lines=args.echo_lines,
@@ -78,7 +82,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run another streaming job on a live feed."""
     kind = STREAM_JOBS[args.job]
     options = _options_for(kind, forget_after_seconds=args.forget_after_seconds)
-    job = kind(spark, _application_folder(args, args.job), _rules(args), **options)
+    job = kind(spark, _application_folder(args, args.job), args.rules, **options)
     return _run_stream(job, args)
 
 
@@ -86,20 +90,20 @@ def sites(spark: SparkSession, args: argparse.Namespace) -> int:
     """Average a live feed per site of the device register."""
     sensors = read_files(spark, args.sensors, SCHEMAS["sensors"])
     folder = _application_folder(args, "sites")
-    job = averages.SiteAverages(spark, folder, sensors, _rules(args), args.forget_after_seconds)
+    job = averages.SiteAverages(spark, folder, sensors, args.rules, args.forget_after_seconds)
     return _run_stream(job, args)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the final averages and alerts from stored records."""
-    job = Backfill(spark, args.output, _rules(args))
+    job = Backfill(spark, args.output, args.rules)
     job.run(_stored_records(spark, args))
     return _present(job.alerts.read(), args)
 
 
 def strict(spark: SparkSession, args: argparse.Namespace) -> int:
     """Process each partition up to its first invalid payload; fail if there is one."""
-    job = StrictRun(spark, args.output, _rules(args))
+    job = StrictRun(spark, args.output, args.rules)
     job.run(_stored_records(spark, args))
     _present(job.report.read(), args)
     if stopped := job.stopped_partitions():
@@ -109,27 +113,27 @@ def strict(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge the records that are new since the last load into the stored totals."""
-    job = IncrementalTotals(spark, args.output, _rules(args))
+    job = IncrementalTotals(spark, args.output, args.rules)
     job.load(_stored_records(spark, args))
     return _present(job.totals.read(), args)
 
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge late readings into a backfill's averages and alerts."""
-    job = Reconciliation(spark, args.output, _rules(args))
+    job = Reconciliation(spark, args.output, args.rules)
     return _present(job.run(_stored_records(spark, args)), args)
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> int:
     """Apply repaired payloads to the stored totals and the quarantine."""
-    job = PayloadRepair(spark, args.output, _rules(args))
+    job = PayloadRepair(spark, args.output, args.rules)
     fixes = read_files(spark, args.fixes, SCHEMAS["payload_fixes"])
     return _present(job.run(_stored_records(spark, args), fixes), args)
 
 
 def takeover(spark: SparkSession, args: argparse.Namespace) -> int:
     """Continue from the totals that an earlier monitor saved."""
-    job = Takeover(spark, args.output, _rules(args))
+    job = Takeover(spark, args.output, args.rules)
     job.restore(read_files(spark, args.saves, SCHEMAS["saved_totals"]))
     job.merge(_stored_records(spark, args))
     return _present(job.totals.read(), args)
@@ -138,7 +142,7 @@ def takeover(spark: SparkSession, args: argparse.Namespace) -> int:
 def query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named query on the tables of a data folder."""
     function = QUERIES[args.name]
-    rules = None if _rules(args) == DEFAULT_RULES else _rules(args)
+    rules = None if args.rules == DEFAULT_RULES else args.rules
     options = _options_for(function, rules=rules, output=args.output, cutoff=args.cutoff)
     return _present(function(spark, args.data, **options), args)
 
@@ -258,10 +262,6 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _rules(args: argparse.Namespace) -> Rules:
-    return Rules(args.window_seconds, args.grace_seconds, args.threshold, args.exact_mean)
-
-
 def _options_for(target: Callable, **options: object) -> dict[str, object]:
     """The options that were given. One that the target would ignore is an error."""
     given = {name: value for name, value in options.items() if value is not None}

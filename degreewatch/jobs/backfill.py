@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from degreewatch.files import Folder
 from degreewatch.operators.decoding import decode, rejects
 from degreewatch.operators.lateness import drop_late
 from degreewatch.operators.windows import WINDOW, finalize, window_totals
@@ -10,6 +11,7 @@ from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.fan_out import run_together
+from degreewatch.sinks.pinned_rules import pin_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
@@ -21,6 +23,7 @@ class Backfill:
     """Keeps ``averages``, ``alerts`` and ``quarantine`` in a folder. Each run replaces them."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+        self._folder = Folder(spark, folder)
         self.rules = rules
         self.averages = VersionedTable(spark, f"{folder}/averages", FINAL_AVERAGES, WINDOW)
         self.alerts = VersionedTable(spark, f"{folder}/alerts", schemas.ALERTS, WINDOW)
@@ -39,6 +42,7 @@ class Backfill:
         """Write the averages and alerts of the windowed readings that came in time."""
         windows = finalize(window_totals(counted), self.rules)
         self.averages.replace(windows.selectExpr("*", "0L AS late_sum", "0L AS late_count"))
+        pin_rules(self._folder, self.rules, replace=True)
         self.alerts.replace(self.averages.read().where("is_alert"))
 
 

@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from degreewatch.files import Folder
 from degreewatch.operators.balance import lookup_join
 from degreewatch.operators.decoding import POSITION, decode, rejects
-from degreewatch.operators.windows import TOTALS, WINDOW, add_stored_totals, finalize, window_totals
+from degreewatch.operators.windows import (
+    TOTALS,
+    WINDOW,
+    add_stored_totals,
+    finalize,
+    in_hours_of,
+    window_totals,
+)
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.fan_out import run_together
+from degreewatch.sinks.pinned_rules import pin_rules
 from degreewatch.sinks.tables import BatchLog, VersionedTable
 from degreewatch.sources.replay import slice_by_offset
 from degreewatch.sources.tables import read_table
@@ -28,6 +37,7 @@ class IncrementalTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+        pin_rules(Folder(spark, folder), rules)
         self.rules = rules
         self.totals = VersionedTable(spark, f"{folder}/totals", schemas.AVERAGES, WINDOW)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", schemas.QUARANTINE)
@@ -70,7 +80,7 @@ class IncrementalTotals:
             lambda: materialize(window_totals(distinct)),
             lambda: self.quarantine.append(rejects(decode(new)).distinct(), load_id),
         )
-        merged = add_stored_totals(totals, self.totals.read())
+        merged = add_stored_totals(totals, self.totals.read(keys_where=in_hours_of(totals)))
         self.totals.upsert(finalize(merged, self.rules), load_id)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from degreewatch.files import Folder
 from degreewatch.functions.averages import average, is_alert
 from degreewatch.jobs.backfill import Backfill
 from degreewatch.operators.lateness import mark_late
@@ -11,6 +12,7 @@ from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks.fan_out import run_together
+from degreewatch.sinks.pinned_rules import check_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
@@ -24,6 +26,7 @@ class Reconciliation:
     """Adds ``late_readings`` to a backfill's folder and corrects its averages and alerts."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+        check_rules(Folder(spark, folder), rules)
         self.rules = rules
         self.stored = Backfill(spark, folder, rules)
         self.late_readings = VersionedTable(spark, f"{folder}/late_readings", LATE_READINGS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from degreewatch.files import Folder
 from degreewatch.operators.decoding import POSITION, decode, rejects
 from degreewatch.operators.windows import WINDOW, assign_windows, finalize, window_totals
 from degreewatch.plans.inputs import windowed_readings
@@ -10,6 +11,7 @@ from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.fan_out import run_together
+from degreewatch.sinks.pinned_rules import pin_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
@@ -27,6 +29,7 @@ class PayloadRepair:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+        pin_rules(Folder(spark, folder), rules)
         self.rules = rules
         self.totals = VersionedTable(spark, f"{folder}/totals", schemas.AVERAGES, WINDOW)
         self.originals = VersionedTable(spark, f"{folder}/originals", ORIGINAL_TOTALS, WINDOW)

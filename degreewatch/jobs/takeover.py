@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from degreewatch.files import Folder
 from degreewatch.operators.windows import TOTALS, WINDOW, current_saves, finalize, window_totals
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
 from degreewatch.sinks import schemas
+from degreewatch.sinks.pinned_rules import pin_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
@@ -17,6 +19,7 @@ class Takeover:
     """Keeps ``totals``: the earlier monitor's saves plus the records that came after them."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+        pin_rules(Folder(spark, folder), rules)
         self.rules = rules
         self.totals = VersionedTable(spark, f"{folder}/totals", TAKEN_OVER_TOTALS, WINDOW)
 

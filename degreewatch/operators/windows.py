@@ -36,27 +36,27 @@ def window_totals(readings: DataFrame, by: Sequence[str] = WINDOW) -> DataFrame:
     return readings.groupBy(*by).agg(*reading_totals())
 
 
-def in_hours_of(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Narrow stored windows to the hours that ``new`` touches, so that Parquet skips the others.
+def in_hours_of(windows: DataFrame) -> str:
+    """A condition on ``window_start`` for the hours that these windows touch.
 
-    If these hours are too many for one filter, all stored windows are returned.
+    With it Parquet skips the stored windows of other hours. If the hours are too many for one
+    condition, it is simply true.
     """
-    hours = new.select(F.unix_seconds(period_start("window_start", HOUR))).distinct()
+    hours = windows.select(F.unix_seconds(period_start("window_start", HOUR))).distinct()
     starts = [start for (start,) in hours.take(_MAX_FILTERED_HOURS + 1)]
     if len(starts) > _MAX_FILTERED_HOURS:
-        return stored
+        return "true"
     ranges = (
         f"window_start >= timestamp_seconds({start})"
         f" AND window_start < timestamp_seconds({start + HOUR})"
         for start in starts
     )
-    return stored.where(" OR ".join(ranges) or "false")
+    return " OR ".join(ranges) or "false"
 
 
 def add_stored_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The windows of ``new``, which is read twice, plus what ``stored`` holds for them."""
-    renamed = (f"{name} AS earlier_{name}" for name in TOTALS)
-    earlier = in_hours_of(stored, new).selectExpr(*WINDOW, *renamed)
+    """The windows of ``new``, plus what ``stored`` holds for them."""
+    earlier = stored.selectExpr(*WINDOW, *(f"{name} AS earlier_{name}" for name in TOTALS))
     sums = (f"{name} + coalesce(earlier_{name}, 0) AS {name}" for name in TOTALS)
     return new.join(earlier, list(WINDOW), "left").selectExpr(*WINDOW, *sums)
 

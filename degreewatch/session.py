@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark's own choice for timestamps has no statistics, so a time filter could skip nothing.
+WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SESSION_DEFAULTS = {
+    **WRITE_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.log.level": "WARN",
     "spark.ui.enabled": "false",
     # Lets Spark clear away the small results that each batch of a long-running stream materializes.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -26,6 +31,19 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     return spark
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of these settings that the session has not set."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 

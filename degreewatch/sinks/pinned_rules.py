@@ -1,0 +1,39 @@
+"""Keep a job from adding to stored windows under another window size or grace period.
+
+The two are noted in the name of an empty subfolder. The threshold may change between runs.
+"""
+
+from degreewatch.files import Folder
+from degreewatch.rules import Rules
+
+_PREFIX = "_rules-"
+
+
+def has_pinned_rules(folder: Folder) -> bool:
+    """Whether a job has run in this folder before."""
+    return bool(_markers(folder))
+
+
+def check_rules(folder: Folder, rules: Rules) -> None:
+    """Refuse rules under which the folder's windows would not have come out the same."""
+    markers = _markers(folder)
+    if markers and not markers[-1].endswith(_describe(rules)):
+        pinned = " ".join(markers[-1].split("-")[2:])
+        raise ValueError(f"{folder.path} was written with {pinned}; other rules need a new folder")
+
+
+def pin_rules(folder: Folder, rules: Rules, replace: bool = False) -> None:
+    """Note the rules in the folder. Only a job that replaces all windows may change them."""
+    if not replace:
+        check_rules(folder, rules)
+    markers = _markers(folder)
+    if not markers or not markers[-1].endswith(_describe(rules)):
+        folder.make(f"{_PREFIX}{len(markers):06d}-{_describe(rules)}")
+
+
+def _markers(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if name.startswith(_PREFIX)]
+
+
+def _describe(rules: Rules) -> str:
+    return f"window-{rules.window_seconds}s-grace-{rules.grace_seconds}s"

@@ -10,10 +10,12 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from degreewatch.files import Folder
+from degreewatch.session import WRITE_DEFAULTS, defaults
 from degreewatch.sinks.fan_out import cached
 
 
@@ -25,11 +27,12 @@ class _NumberedOutput:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._written_here: set[str] = set()
-        self.columns = [column.split()[0] for column in schema.split(",")]
+        self.columns = StructType.fromDDL(schema).names
 
     def _publish(self, rows: DataFrame, name: str) -> None:
         hidden = f"_writing-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder.path}/{hidden}")
+        with defaults(rows.sparkSession, WRITE_DEFAULTS):
+            rows.write.parquet(f"{self._folder.path}/{hidden}")
         self._folder.rename(hidden, name)
         self._written_here.add(name)
 
@@ -91,13 +94,16 @@ class VersionedTable(_NumberedOutput):
         names = self._current_names()
         return _number(names[-1]) + 1 if names else 0
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
+    def read(self, before: int | None = None, keys_where: str = "true") -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        ``keys_where`` is a condition on the key, which reaches the scan of every version.
+        """
         names = self._current_names(before)
-        full = self._read(names[:1], self._schema)
+        full = self._read(names[:1], self._schema).where(keys_where)
         if len(names) <= 1:
             return full
-        changes = self._net_changes(names[1:])
+        changes = self._net_changes(names[1:]).where(keys_where)
         changed = changes.selectExpr(*(f"{name} AS changed_{name}" for name in self._key))
         same_key = F.expr(" AND ".join(f"{name} <=> changed_{name}" for name in self._key))
         upserted = changes.where("NOT is_deleted").select(*self.columns)
@@ -171,30 +177,51 @@ class VersionedTable(_NumberedOutput):
 class DistinctLog(BatchLog):
     """A log that holds each row once, however often and however much later it is offered again.
 
-    ``bucket`` puts rows that arrive close together, and always equal rows, in one numbered
-    bucket. An index notes which batches fed which buckets, so a new batch is compared with the
-    few earlier batches that could hold its rows, and not with the whole log.
+    Each row has a ``position`` in a ``series``, such as an offset in a partition; both are SQL for
+    whole numbers. An index notes the range of positions that each batch covered, so a new batch is
+    compared only with the earlier ones that it overlaps, and not with the whole log.
     """
 
+    _INDEX = "series BIGINT, fed_by BIGINT, lowest BIGINT, highest BIGINT"
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, identity: Sequence[str], bucket: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        identity: Sequence[str],
+        series: str,
+        position: str,
     ) -> None:
         super().__init__(spark, path, schema)
         self._identity = list(identity)
-        self._bucket = bucket.alias("bucket")
-        self._index = VersionedTable(
-            spark, f"{path}_index", "bucket BIGINT, fed_by BIGINT", key=("bucket", "fed_by")
-        )
+        self._series = F.expr(f"CAST({series} AS BIGINT) AS series")
+        self._position = F.expr(f"CAST({position} AS BIGINT)")
+        self._index = VersionedTable(spark, f"{path}_index", self._INDEX, ("series", "fed_by"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add those of a batch's rows that are new, unless that batch is already in the log."""
         with cached(rows.select(*self.columns).distinct()) as new:
-            buckets = new.select(self._bucket).distinct()
-            self._index.upsert(buckets.withColumn("fed_by", F.expr(f"{batch_id}L")), batch_id)
-            feeders = self._index.read(before=batch_id).join(buckets, "bucket", "left_semi")
-            earlier = self.read_batches(*feeders.agg(F.collect_set("fed_by")).first()[0])
-            nearby = earlier.select("*", self._bucket).join(buckets, "bucket", "left_semi")
-            super().append(new.join(nearby, self._identity, "left_anti"), batch_id)
+            ranges = new.groupBy(self._series).agg(
+                F.min(self._position).alias("lowest"), F.max(self._position).alias("highest")
+            )
+            self._index.upsert(ranges.selectExpr("*", f"{batch_id}L AS fed_by"), batch_id)
+            unseen = new.join(self._possible_repeats(batch_id), self._identity, "left_anti")
+            super().append(unseen, batch_id)
+
+    def _possible_repeats(self, batch_id: int) -> DataFrame:
+        """The rows of earlier batches that lie within this batch's ranges."""
+        ranges = self._index.read(keys_where=f"fed_by = {batch_id}").selectExpr(
+            "series", "lowest AS start", "highest AS end"
+        )
+        overlaps = self._index.read(before=batch_id).join(ranges, "series")
+        feeders = overlaps.where("lowest <= end AND highest >= start").agg(F.collect_set("fed_by"))
+        return (
+            self.read_batches(*feeders.first()[0])
+            .select("*", self._series)
+            .join(ranges, "series")
+            .where(self._position.between(F.col("start"), F.col("end")))
+        )
 
 
 def _number(name: str) -> int:

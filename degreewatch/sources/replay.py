@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from degreewatch.files import Folder
 from degreewatch.functions.times import MINUTE, period_start
 from degreewatch.operators.balance import lookup_join, use_all_cores
-from degreewatch.session import new_work_folder
+from degreewatch.session import WRITE_DEFAULTS, defaults, new_work_folder
 from degreewatch.sources.tables import stream_files
 
 SLICE_RECORDS_PER_CORE = 2_000_000
@@ -45,7 +45,8 @@ class Replay:
         self._folder = Folder(spark, new_work_folder(spark, "replay"))
         waiting = Folder(spark, f"{self._folder.path}/waiting")
         spread = use_all_cores(sliced, period_start("ts", MINUTE))
-        spread.write.partitionBy("slice").parquet(waiting.path)
+        with defaults(spark, WRITE_DEFAULTS):
+            spread.write.partitionBy("slice").parquet(waiting.path)
         self._waiting = waiting.numbers("slice=")
         self._folder.make("delivered")
         schema = sliced.drop("slice").schema

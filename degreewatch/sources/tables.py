@@ -56,7 +56,7 @@ def stream_files(
         return reader.parquet(path)
     parent, slash, name = path.rstrip("/").rpartition("/")
     if not Folder(spark, f"{parent}{slash}.").holds(name):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"there is no file or folder {path}")
     # The file source takes only folders and patterns, so a file is named by a pattern.
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 

@@ -138,7 +138,7 @@ class SiteAverages(StreamJob):
         with cached(batch) as revised:
             sited = revised.join(self.sites, "record_key", "left")
             self.key_totals.upsert(sited.selectExpr("*", f"{batch_id}L AS revised_in"), batch_id)
-            nearby = in_hours_of(self.key_totals.read(), revised)
+            nearby = self.key_totals.read(keys_where=in_hours_of(revised))
         totals = nearby.groupBy("site_id", "window_start").agg(
             *summed_totals(),
             F.count("*").alias("key_count"),

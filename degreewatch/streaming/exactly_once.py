@@ -6,12 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from degreewatch.operators.decoding import POSITION, readings_of
 from degreewatch.operators.lateness import drop_late
-from degreewatch.operators.offset_order import BLOCK_BITS
 from degreewatch.operators.windows import (
     WINDOW,
     add_stored_totals,
     assign_windows,
     finalize,
+    in_hours_of,
     window_totals,
 )
 from degreewatch.rules import DEFAULT_RULES, Rules
@@ -35,8 +35,14 @@ class TopicArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules)
-        block = F.xxhash64("partition_id", F.shiftright("record_offset", BLOCK_BITS))
-        self.archive = DistinctLog(spark, f"{folder}/archive", RECORD_SCHEMA, POSITION, block)
+        self.archive = DistinctLog(
+            spark,
+            f"{folder}/archive",
+            RECORD_SCHEMA,
+            identity=POSITION,
+            series="partition_id",
+            position="record_offset",
+        )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return records.writeStream.foreachBatch(self.archive.append)
@@ -54,9 +60,13 @@ class DeduplicatedAverages(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules)
-        window = F.unix_seconds("window_start")
         self.counted = DistinctLog(
-            spark, f"{folder}/counted", COUNTED_READINGS, MEASUREMENT, bucket=window
+            spark,
+            f"{folder}/counted",
+            COUNTED_READINGS,
+            identity=MEASUREMENT,
+            series="unix_seconds(window_start)",
+            position="unix_micros(ts)",
         )
         self.averages = VersionedTable(spark, f"{folder}/averages", schemas.AVERAGES, WINDOW)
         self.clocks = VersionedTable(spark, f"{folder}/clocks", "partition_id BIGINT, ts TIMESTAMP")
@@ -78,8 +88,9 @@ class DeduplicatedAverages(StreamJob):
                 lambda: self.counted.append(drop_late(readings, self.rules, clocks), batch_id),
                 lambda: self.clocks.replace(advanced, batch_id),
             )
-        new = window_totals(self.counted.read_batches(batch_id))
-        totals = add_stored_totals(new, self.averages.read(before=batch_id))
+        new = self.counted.read_batches(batch_id)
+        stored = self.averages.read(before=batch_id, keys_where=in_hours_of(new))
+        totals = add_stored_totals(window_totals(new), stored)
         self.averages.upsert(finalize(totals, self.rules), batch_id)
 
 

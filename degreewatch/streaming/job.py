@@ -1,20 +1,21 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from degreewatch.files import Folder
 from degreewatch.rules import DEFAULT_RULES, Rules
+from degreewatch.session import WRITE_DEFAULTS, defaults
+from degreewatch.sinks.pinned_rules import check_rules, has_pinned_rules, pin_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.replay import Replay
 
 # State lives on disk rather than on the heap, a busy key's sessions are merged before the shuffle,
 # and a micro-batch is cached too briefly to be worth compressing. The session's own values win.
 STREAM_DEFAULTS = {
+    **WRITE_DEFAULTS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -43,14 +44,17 @@ class StreamJob(ABC):
     def start(self, records: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         folder = Folder(self.spark, self.folder)
-        marker = f"_started-window-{self.rules.window_seconds}s-grace-{self.rules.grace_seconds}s"
-        _check_resumable(folder, marker)
+        check_rules(folder, self.rules)
+        if has_pinned_rules(folder) and not folder.holds("checkpoint"):
+            # Batch numbers would start again, and the outputs would skip those they already have.
+            raise ValueError(f"{self.folder} has lost its checkpoint; start again in a new folder")
+
         writer = self.writer(records).queryName(self.folder.rpartition("/")[2])
         if trigger:
             writer = writer.trigger(**trigger)
-        with _session_defaults(records.sparkSession, STREAM_DEFAULTS):
+        with defaults(records.sparkSession, STREAM_DEFAULTS):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-        folder.make(marker)
+        pin_rules(folder, self.rules)
         return query
 
     def drain(self, records: DataFrame) -> DataFrame:
@@ -74,25 +78,3 @@ def upsert_into(table: VersionedTable, aggregate: DataFrame) -> DataStreamWriter
             revised.write.format("noop").mode("append").save()
 
     return aggregate.writeStream.outputMode("update").foreachBatch(write)
-
-
-def _check_resumable(folder: Folder, marker: str) -> None:
-    """Refuse a restart that would mix unlike windows, or reuse batch numbers and so lose output."""
-    earlier = [name for name in folder.names() if name.startswith("_started-")]
-    if earlier and earlier != [marker]:
-        raise ValueError(f"{folder.path} has {earlier[0]}; other rules need a new folder")
-    if earlier and not folder.holds("checkpoint"):
-        raise ValueError(f"{folder.path} has lost its checkpoint; start again in a new folder")
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream keeps those that it was started with."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from degreewatch import Rules
 from degreewatch.jobs.backfill import Backfill
 from degreewatch.jobs.incremental import IncrementalTotals
 from degreewatch.jobs.reconcile import Reconciliation
@@ -27,6 +28,22 @@ def test_a_backfill_replaces_its_tables(spark, tmp_path):
     assert rows_of(job.quarantine.read(), "payload") == [("?",)]
 
 
+@pytest.mark.parametrize("job", [IncrementalTotals, PayloadRepair, Takeover])
+def test_stored_windows_are_not_continued_with_another_size(spark, tmp_path, job):
+    job(spark, str(tmp_path))
+    job(spark, str(tmp_path), Rules(threshold=30))
+    with pytest.raises(ValueError, match="window 60s grace 60s"):
+        job(spark, str(tmp_path), Rules(window_seconds=160))
+
+
+def test_a_reconciliation_needs_the_rules_of_the_last_backfill(spark, tmp_path):
+    for rules in (Rules(), Rules(grace_seconds=5)):
+        Backfill(spark, str(tmp_path), rules).run(frame(spark, [record(0, 0, 20)]))
+    Reconciliation(spark, str(tmp_path), Rules(grace_seconds=5))
+    with pytest.raises(ValueError, match="grace 5s"):
+        Reconciliation(spark, str(tmp_path))
+
+
 def test_late_readings_are_merged_once(spark, tmp_path):
     on_time = [(0, 20, "missed"), (0, 30, "false"), (0, 30, "untouched"), (500, 1, "clock")]
     late = [(0, 40, "missed"), (0, 10, "false"), (0, 5, "only late")]

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,8 +19,10 @@ from degreewatch.operators.offset_order import (
     with_stream_time,
 )
 from degreewatch.operators.time_order import with_time_blocks
-from degreewatch.operators.windows import assign_windows, window_totals
+from degreewatch.operators.windows import WINDOW, assign_windows, in_hours_of, window_totals
+from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
+from tests.builders import at, frame, rows_of
 
 BUSY_ROWS = 1_000_000
 
@@ -85,6 +88,20 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, monkeypatch, limit, j
     assert join in plan_of(lookup_join(spark.range(100), lookup, ["id"]))
 
 
+def test_stored_windows_of_other_hours_are_skipped_by_the_scan(spark, tmp_path):
+    schema = "record_key STRING, window_start TIMESTAMP"
+    table = VersionedTable(spark, str(tmp_path), schema, WINDOW)
+    for hour in range(3):
+        table.upsert(frame(spark, [("a", at(hour * HOUR))], schema))
+
+    nearby = table.read(keys_where=in_hours_of(frame(spark, [("b", at(HOUR + 60))], schema)))
+    plan = plan_of(nearby)
+    assert rows_of(nearby) == [("a", HOUR)]
+    assert plan.count("GreaterThanOrEqual(window_start") == plan.count("FileScan")
+    for file in tmp_path.glob("*/*.parquet"):
+        assert pq.read_metadata(file).row_group(0).column(1).statistics.has_min_max
+
+
 def test_a_table_with_enough_splits_is_not_shuffled(spark):
     table = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
     assert use_all_cores(table, "id") is table

@@ -1,7 +1,6 @@
 """Stored outputs stay whole and undoubled, whatever is repeated or interrupted."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from degreewatch.sinks.tables import BatchLog, DistinctLog, VersionedTable
 from tests.builders import frame, rows_of
@@ -64,8 +63,17 @@ def test_a_table_removes_only_versions_that_it_wrote_itself(spark, tmp_path, row
 
 def test_a_distinct_log_recognizes_rows_from_any_earlier_batch(spark, tmp_path, rows):
     batches = [[("a", 1), ("a", 1)], [("bb", 2)], [], [("a", 1), ("c", 3)]]
-    bucket = F.length("name").cast("bigint")
     for batch_id, batch in enumerate(batches):
-        log = DistinctLog(spark, str(tmp_path / "log"), SCHEMA, ["name"], bucket)
+        log = DistinctLog(spark, str(tmp_path / "log"), SCHEMA, ["name"], "length(name)", "value")
         log.append(rows(*batch), batch_id)
     assert rows_of(log.read()) == [("a", 1, 0), ("bb", 2, 1), ("c", 3, 3)]
+
+
+def test_a_distinct_log_reads_no_batch_that_the_new_one_does_not_overlap(spark, tmp_path, rows):
+    log = DistinctLog(spark, str(tmp_path / "log"), SCHEMA, ["value"], "0", "value")
+    log.append(rows(("a", 1), ("a", 2)), 0)
+    log.append(rows(("a", 3), ("a", 4)), 1)
+    for file in (tmp_path / "log" / "batch_id=0").glob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    log.append(rows(("a", 4), ("a", 5)), 2)
+    assert rows_of(log.read_batches(2)) == [("a", 5)]
