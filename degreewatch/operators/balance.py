@@ -7,17 +7,18 @@ from pyspark.sql import Column, DataFrame
 from degreewatch.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_SPREAD_TASKS = 16
 
 
 def use_all_cores(scan: DataFrame, *by: Column | str, like: DataFrame | None = None) -> DataFrame:
-    """Spread a table that has at most half as many file splits as the cluster has cores.
+    """Spread a table of only a few file splits, if they would leave most cores idle.
 
     Decoding costs more than moving so little data. Larger tables are returned as they are. A
     stream has no splits to count, so it is judged by the table that it is ``like``.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD_TASKS)
     splits = (scan if like is None else like).rdd.getNumPartitions()
-    return scan.repartition(cores, *by) if 2 * splits <= cores else scan
+    return scan.repartition(tasks, *by) if 2 * splits <= tasks else scan
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:

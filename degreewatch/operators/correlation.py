@@ -1,9 +1,13 @@
-"""Link the series of a group that are strongly correlated, without listing their pairs.
+"""Find the series of a group that chains of strong correlation connect, without listing pairs.
 
-Two series are correlated over the slots that both have, which rules out any exact shortcut such
-as an index or a hash. So a group is dealt into bands of about ``BAND_SIZE`` series, and one task
-compares two bands with a few matrix products. It returns only a spanning forest, at most one link
-per series. Memory per task is therefore bounded, however large a group is.
+A group is dealt into bands of about ``BAND_SIZE`` series. One task compares two bands with a few
+matrix products and returns only a spanning forest, at most one link per series, so its memory is
+bounded however large the group is.
+
+In a group of many bands, a first pass compares each only with itself and with the first. That takes
+linear time and gathers most of the group into one component. A second pass then compares just the
+series outside that component with all others, which makes the result exact. No index could do so,
+because each pair is correlated over its own shared slots.
 """
 
 import sys
@@ -15,8 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from degreewatch.operators.balance import lookup_join
+from degreewatch.operators.components import component_roots
+from degreewatch.session import materialize
 
 BAND_SIZE = 1024
+MAX_BANDS_IN_ONE_PASS = 12
 
 _SLOTS_PER_PRODUCT = 2048
 _TOLERANCE = 1e-12
@@ -25,10 +32,10 @@ _TOLERANCE = 1e-12
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def correlation_links(
+def correlated_components(
     series: DataFrame, groups: DataFrame, min_shared: int, min_correlation: float
 ) -> DataFrame:
-    """Links (``node``, ``peer``) that connect exactly what chains of correlated pairs connect.
+    """Map each ``node`` to ``root``, the least that it is connected to. Roots have no row.
 
     Args:
         series: One row per ``node`` and ``slot`` with its ``value``.
@@ -36,30 +43,68 @@ def correlation_links(
         min_shared: The fewest slots that a pair must share.
         min_correlation: What their Pearson correlation over these slots must exceed.
     """
-    large_groups = (
-        groups.groupBy("group_id")
-        .agg(F.expr(f"ceil(count(*) / {BAND_SIZE}) AS bands"))
-        .where("bands > 1")
-    )
-    banded = (
-        lookup_join(groups, large_groups, ["group_id"])
-        .fillna({"bands": 1})
-        .withColumn("band", F.expr("pmod(xxhash64(node), bands)"))
-    )
-    tiles = (
+    points = (
         series.groupBy("node")
         .agg(F.collect_list(F.struct("slot", "value")).alias("points"))
         .where(F.size("points") >= min_shared)
-        .join(banded, "node")
-        .selectExpr("*", "explode(sequence(0, bands - 1)) AS other")
-        .selectExpr("*", "least(band, other) AS low", "greatest(band, other) AS high")
-        .groupBy("group_id", "low", "high")
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, min_shared, min_correlation)
 
-    return tiles.applyInArrow(link_tile, "node STRING, peer STRING")
+    def links(points: DataFrame, banded: DataFrame) -> DataFrame:
+        return (
+            points.join(banded, "node")
+            .selectExpr("group_id", "node", "points", "band", "explode(partners) AS partner")
+            .selectExpr("*", "least(band, partner) AS low", "greatest(band, partner) AS high")
+            .groupBy("group_id", "low", "high")
+            .applyInArrow(link_tile, "node STRING, peer STRING")
+        )
+
+    sizes = groups.groupBy("group_id").agg(F.expr(f"ceil(count(*) / {BAND_SIZE}) AS bands"))
+    members = lookup_join(groups, sizes.where("bands > 1"), ["group_id"]).fillna({"bands": 1})
+    large = members.where(F.col("bands") > MAX_BANDS_IN_ONE_PASS)
+    if large.isEmpty():
+        return component_roots(links(points, _first_pass(members)))
+
+    points = materialize(points)
+    roots = component_roots(links(points, _first_pass(members)))
+    further_links = links(points, _second_pass(large, roots))
+    return component_roots(further_links.unionByName(roots.withColumnRenamed("root", "peer")))
+
+
+def _first_pass(members: DataFrame) -> DataFrame:
+    """Add each node's ``band``, and the ``partners`` with which that band is compared."""
+    meets_all = f"band = 0 OR bands <= {MAX_BANDS_IN_ONE_PASS}"
+    return members.withColumn("band", F.expr("pmod(xxhash64(node), bands)")).withColumn(
+        "partners", F.expr(f"IF({meets_all}, sequence(0, bands - 1), array(0, band))")
+    )
+
+
+def _second_pass(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Band each group anew, so that its largest component is not compared with itself."""
+    labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    cores = (
+        labelled.groupBy("group_id", "root")
+        .count()
+        .groupBy("group_id")
+        .agg(
+            F.expr("max_by(root, count) AS core"),
+            F.expr(f"ceil(max(count) / {BAND_SIZE}) AS core_bands"),
+            F.expr(f"ceil((sum(count) - max(count)) / {BAND_SIZE}) AS outer_bands"),
+        )
+    )
+    return (
+        lookup_join(labelled, cores, ["group_id"])
+        .where("outer_bands > 0")
+        .selectExpr(
+            "group_id",
+            "node",
+            """IF(root = core, outer_bands + pmod(xxhash64(node), core_bands),
+                               pmod(xxhash64(node), outer_bands)) AS band""",
+            "sequence(0, outer_bands + IF(root = core, 0, core_bands) - 1) AS partners",
+        )
+    )
 
 
 def _spanning_links(tile: pa.Table, min_shared: int, min_correlation: float) -> pa.Table:

@@ -15,13 +15,8 @@ from degreewatch.plans.inputs import stored_readings, stored_windows
 from degreewatch.rules import DEFAULT_RULES, Rules
 
 
-def threshold_sweep(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Rules = DEFAULT_RULES,
-    thresholds: Sequence[int] = range(18, 31),
-) -> DataFrame:
-    """How many windows, keys and episodes each threshold would have flagged.
+def compare_thresholds(windows: DataFrame, thresholds: Sequence[int] = range(18, 31)) -> DataFrame:
+    """How many of the finalized windows, keys and episodes each threshold flags.
 
     A key is counted at the window where it first passes a threshold, and an episode at a window
     that passes it while the one just before does not.
@@ -29,14 +24,10 @@ def threshold_sweep(
     in_time = Window.partitionBy("record_key").orderBy("window_start")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     adjoins = F.lag("window_end").over(in_time) == F.col("window_start")
-    windows = (
-        stored_windows(spark, data_dir, rules)
-        .where(F.col("avg_temperature") > min(thresholds))
-        .select(
-            "avg_temperature",
-            F.max("avg_temperature").over(earlier).alias("earlier_peak"),
-            F.when(adjoins, F.lag("avg_temperature").over(in_time)).alias("adjoining_avg"),
-        )
+    candidates = windows.where(F.col("avg_temperature") > min(thresholds)).select(
+        "avg_temperature",
+        F.max("avg_temperature").over(earlier).alias("earlier_peak"),
+        F.when(adjoins, F.lag("avg_temperature").over(in_time)).alias("adjoining_avg"),
     )
 
     def outcome(threshold: int) -> Column:
@@ -51,26 +42,24 @@ def threshold_sweep(
                        count_if({alerts} AND NOT {passes("adjoining_avg")}) AS episodes)"""
         )
 
-    return _one_row_each(windows, [outcome(threshold) for threshold in thresholds])
+    return _one_row_each(candidates, [outcome(threshold) for threshold in thresholds])
 
 
-def grace_sweep(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Rules = DEFAULT_RULES,
-    graces: Sequence[int] = (0, 30, 60, 120, 300, 900),
+def compare_graces(
+    readings: DataFrame, rules: Rules, graces: Sequence[int] = (0, 30, 60, 120, 300, 900)
 ) -> DataFrame:
-    """How many readings each grace period would have dropped, and how many alerts gone wrong."""
+    """How many windowed readings each grace period drops, and how many alerts it gets wrong.
+
+    An alert is false, or missed, if the window's average over all its readings says otherwise.
+    """
     closings = {f"closing_{grace}": grace for grace in graces}
-    readings = with_closing_offsets(
-        stored_readings(spark, data_dir, rules), rules.window_seconds, closings
-    )
+    marked = with_closing_offsets(readings, rules.window_seconds, closings)
     live_totals = []
     for closing, grace in closings.items():
         counted = F.when(~arrived_after(closing), F.col("temperature"))
         live_totals.append(F.sum(counted).alias(f"sum_{grace}"))
         live_totals.append(F.count(counted).alias(f"count_{grace}"))
-    windows = finalize(readings.groupBy(*WINDOW).agg(*reading_totals(), *live_totals), rules)
+    windows = finalize(marked.groupBy(*WINDOW).agg(*reading_totals(), *live_totals), rules)
 
     def outcome(grace: int) -> Column:
         return F.expr(
@@ -87,6 +76,16 @@ def grace_sweep(
     return _one_row_each(judged, [outcome(grace) for grace in graces])
 
 
+def threshold_sweep(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each threshold from 18 to 30 degrees would have flagged."""
+    return compare_thresholds(stored_windows(spark, data_dir, rules))
+
+
+def grace_sweep(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What grace periods of up to 15 minutes would have dropped and got wrong."""
+    return compare_graces(stored_readings(spark, data_dir, rules), rules)
+
+
 def _one_row_each(windows: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
     """A row for each struct of aggregates, even if there are no windows."""
     return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

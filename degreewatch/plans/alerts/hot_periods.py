@@ -1,10 +1,10 @@
-"""When, where and for how long it was too hot."""
+"""When, where and for how long it was too hot. The transforms take finalized windows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from degreewatch.functions.messages import alert_message, alert_trace
-from degreewatch.functions.times import HOUR, add_seconds, period_start
+from degreewatch.functions.times import HOUR, MINUTE, add_seconds, period_start
 from degreewatch.operators.series import as_of_join
 from degreewatch.operators.windows import WINDOW, number_streaks
 from degreewatch.plans.inputs import sensor_sites, stored_windows
@@ -13,69 +13,49 @@ from degreewatch.session import materialize
 from degreewatch.sources.tables import read_table
 
 
-def high_temperature_alerts(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The windows whose average over all their readings is too high, with the alert's lines."""
-    return _hot_windows(spark, data_dir, rules).select(
-        *WINDOW,
-        "window_end",
-        "avg_temperature",
-        alert_trace().alias("trace"),
-        alert_message(rules).alias("message"),
-    )
-
-
-def per_sensor_threshold_alerts(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def above_own_threshold(windows: DataFrame, changes: DataFrame, rules: Rules) -> DataFrame:
     """The windows above their key's own threshold as it stood when the window began.
 
     Of several changes at one time the last entered wins. Without a change, or with one that has
     no value, the threshold of the rules applies.
     """
-    holding = period_start("valid_from", rules.window_seconds)
-    first_affected = add_seconds("holding", f"IF(holding < valid_from, {rules.window_seconds}, 0)")
-    changes = (
-        read_table(spark, data_dir, "threshold_changes")
-        .withColumn("holding", holding)
+    size = rules.window_seconds
+    first_affected = add_seconds("made_in", f"IF(made_in < valid_from, {size}, 0)")
+    decisive = (
+        changes.withColumn("made_in", period_start("valid_from", size))
         .groupBy("record_key", first_affected.alias("window_start"))
         .agg(F.max(F.struct("valid_from", "change_id", "threshold")).alias("change"))
     )
-    windows = stored_windows(spark, data_dir, rules).select(*WINDOW, "avg_temperature")
     threshold = f"coalesce(change.threshold, {rules.threshold}) AS threshold"
     return (
-        as_of_join(windows, changes, "change")
+        as_of_join(windows.select(*WINDOW, "avg_temperature"), decisive, "change")
         .selectExpr(*WINDOW, "avg_temperature", threshold, "change.change_id")
         .where("avg_temperature > threshold")
     )
 
 
-def alert_episodes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each key's unbroken runs of hot windows, so that one overheating is one item."""
+def merge_into_episodes(windows: DataFrame, rules: Rules) -> DataFrame:
+    """Each key's unbroken runs of hot windows. A cool or empty window ends a run."""
     return (
-        number_streaks(_hot_windows(spark, data_dir, rules), "record_key", rules)
+        number_streaks(windows.where("is_alert"), "record_key", rules)
         .groupBy("record_key", "streak")
         .agg(
             F.min("window_start").alias("episode_start"),
             F.max("window_end").alias("episode_end"),
-            F.count("*").alias("hot_minutes"),
+            _in_minutes(F.count("*"), rules).alias("hot_minutes"),
             F.max("avg_temperature").alias("peak_avg"),
         )
         .drop("streak")
     )
 
 
-def site_heat_incidents(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, min_keys: int = 2
+def find_site_incidents(
+    windows: DataFrame, sites: DataFrame, rules: Rules, min_keys: int = 2
 ) -> DataFrame:
-    """Unbroken periods in which several sensors of a site were hot at once.
-
-    That points to real overheating rather than to one faulty probe.
-    """
+    """Unbroken periods in which at least ``min_keys`` sensors of a site were hot at once."""
     hot = materialize(
-        _hot_windows(spark, data_dir, rules)
-        .join(sensor_sites(spark, data_dir), "record_key")
+        windows.where("is_alert")
+        .join(sites, "record_key")
         .select("site_id", *WINDOW, "window_end", "avg_temperature")
     )
     site_windows = hot.groupBy("site_id", "window_start").agg(F.count("*").alias("hot_keys"))
@@ -94,24 +74,64 @@ def site_heat_incidents(
     )
 
 
-def hottest_sensors(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, places: int = 10
-) -> DataFrame:
-    """Each hour's keys that were furthest and longest above the threshold.
+def rank_hottest(windows: DataFrame, rules: Rules, places: int = 10) -> DataFrame:
+    """Each hour's first keys by degrees above the threshold, summed over their hot windows.
 
     Spark trims every task's keys to its own first places before it ranks an hour.
     """
-    excess = F.sum(F.col("avg_temperature") - rules.threshold).cast("bigint")
+    hot_minutes = _in_minutes(F.count("*"), rules)
+    degree_minutes = _in_minutes(F.sum(F.col("avg_temperature") - rules.threshold), rules)
     ranking = Window.partitionBy("hour_start").orderBy(F.desc("degree_minutes"), "record_key")
     return (
-        _hot_windows(spark, data_dir, rules)
+        windows.where("is_alert")
         .groupBy(period_start("window_start", HOUR).alias("hour_start"), "record_key")
-        .agg(F.count("*").alias("hot_minutes"), excess.alias("degree_minutes"))
+        .agg(hot_minutes.alias("hot_minutes"), degree_minutes.alias("degree_minutes"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("hour_start", "place", "record_key", "hot_minutes", "degree_minutes")
     )
 
 
-def _hot_windows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    return stored_windows(spark, data_dir, rules).where("is_alert")
+def high_temperature_alerts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The windows whose average over all their readings is too high, with the alert's lines."""
+    hot = stored_windows(spark, data_dir, rules).where("is_alert")
+    return hot.select(
+        *WINDOW,
+        "window_end",
+        "avg_temperature",
+        alert_trace().alias("trace"),
+        alert_message(rules).alias("message"),
+    )
+
+
+def per_sensor_threshold_alerts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Alerts by the thresholds that operators set per sensor in ``threshold_changes``."""
+    changes = read_table(spark, data_dir, "threshold_changes")
+    return above_own_threshold(stored_windows(spark, data_dir, rules), changes, rules)
+
+
+def alert_episodes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each sensor's consecutive hot minutes merged, so that one overheating is one item."""
+    return merge_into_episodes(stored_windows(spark, data_dir, rules), rules)
+
+
+def site_heat_incidents(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Periods when several sensors of a site were hot, which one faulty probe cannot explain."""
+    windows = stored_windows(spark, data_dir, rules)
+    return find_site_incidents(windows, sensor_sites(spark, data_dir), rules)
+
+
+def hottest_sensors(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each hour's ten sensors that were furthest and longest above the threshold."""
+    return rank_hottest(stored_windows(spark, data_dir, rules), rules)
+
+
+def _in_minutes(per_window: Column, rules: Rules) -> Column:
+    """A total over windows as a whole total over minutes."""
+    return F.floor(per_window * rules.window_seconds / MINUTE)

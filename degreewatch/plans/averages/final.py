@@ -1,7 +1,6 @@
 """The final average of each window."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,46 @@ from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.sources.tables import read_table
 
 
+def roll_up(
+    readings: DataFrame, rules: Rules, sizes_in_minutes: Sequence[int] = (1, 5, 15, 60)
+) -> DataFrame:
+    """Temperature and humidity per key at several window sizes.
+
+    The readings are totalled once, per minute. Every size then adds up those totals, so it
+    averages readings rather than averages.
+    """
+    minute = period_start("ts", MINUTE).alias("window_start")
+    minutes = readings.groupBy("record_key", minute).agg(
+        *reading_totals(),
+        F.sum("humidity").alias("humidity_sum"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+    )
+    size = F.explode(F.array(*map(F.lit, sizes_in_minutes)))
+    return (
+        minutes.withColumn("window_minutes", size)
+        .withColumn("window_start", period_start("window_start", f"window_minutes * {MINUTE}"))
+        .groupBy("window_minutes", *WINDOW)
+        .agg(
+            *summed_totals(),
+            F.sum("humidity_sum").alias("humidity_sum"),
+            F.min("min_temperature").alias("min_temperature"),
+            F.max("max_temperature").alias("max_temperature"),
+        )
+        .withColumn("avg_temperature", average(rules))
+        .select(
+            "window_minutes",
+            *WINDOW,
+            "reading_count",
+            "avg_temperature",
+            average(rules, "humidity_sum").alias("avg_humidity"),
+            "min_temperature",
+            "max_temperature",
+            is_alert(rules).alias("is_alert"),
+        )
+    )
+
+
 def window_averages(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each key's window totals, average and true mean, however late the readings came."""
     return stored_windows(spark, data_dir, rules).select(
@@ -33,7 +72,7 @@ def window_averages(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     )
 
 
-def window_averages_with_grace(
+def window_average_with_grace(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each key's window totals and average without the readings that missed the grace period."""
@@ -63,46 +102,10 @@ def finalize_saved_totals(
 
 
 def window_size_rollup(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Rules = DEFAULT_RULES,
-    sizes_in_minutes: Sequence[int] = (1, 5, 15, 60),
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Temperature and humidity per key at several window sizes.
-
-    The readings are totalled once, per minute. Every size then adds up those totals, so it
-    averages readings rather than averages.
-    """
-    readings = stored_readings(spark, data_dir, replace(rules, window_seconds=MINUTE))
-    minutes = readings.groupBy(*WINDOW).agg(
-        *reading_totals(),
-        F.sum("humidity").alias("humidity_sum"),
-        F.min("temperature").alias("min_temperature"),
-        F.max("temperature").alias("max_temperature"),
-    )
-    size = F.explode(F.array(*map(F.lit, sizes_in_minutes)))
-    return (
-        minutes.withColumn("window_minutes", size)
-        .withColumn("window_start", period_start("window_start", f"window_minutes * {MINUTE}"))
-        .groupBy("window_minutes", *WINDOW)
-        .agg(
-            *summed_totals(),
-            F.sum("humidity_sum").alias("humidity_sum"),
-            F.min("min_temperature").alias("min_temperature"),
-            F.max("max_temperature").alias("max_temperature"),
-        )
-        .withColumn("avg_temperature", average(rules))
-        .select(
-            "window_minutes",
-            *WINDOW,
-            "reading_count",
-            "avg_temperature",
-            average(rules, "humidity_sum").alias("avg_humidity"),
-            "min_temperature",
-            "max_temperature",
-            is_alert(rules).alias("is_alert"),
-        )
-    )
+    """Temperature and humidity per key over 1, 5, 15 and 60 minutes, for dashboards."""
+    return roll_up(stored_readings(spark, data_dir, rules), rules)
 
 
 def smoothed_averages(

@@ -14,9 +14,8 @@ from degreewatch.sources.tables import read_table
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 
-def partition_ledger(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each partition's rejected, keyless, late, counted and repeated rows, and its offsets."""
-    records = read_table(spark, data_dir, "sensor_records")
+def account_for_partitions(records: DataFrame, rules: Rules) -> DataFrame:
+    """Put each partition's rows in the first class that fits: rejected, keyless, late, counted."""
     keyless = (
         decode(records.where("record_key IS NULL"))
         .groupBy("partition_id")
@@ -49,17 +48,16 @@ def partition_ledger(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
 
 
-def reject_rates_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejects_per_firmware(records: DataFrame, sensors: DataFrame) -> DataFrame:
     """The share of invalid payloads, and their commonest fault, per device model and firmware.
 
     Records are counted per key before they meet the register, so a busy key joins as a few rows.
     """
-    records = read_table(spark, data_dir, "sensor_records")
     return (
         decode(use_all_cores(records, *POSITION))
         .groupBy("record_key", "reason")
         .agg(F.count("*").alias("records"))
-        .join(read_table(spark, data_dir, "sensors"), "record_key", "left")
+        .join(sensors, "record_key", "left")
         .groupBy("model", "firmware", "reason")
         .agg(F.sum("records").alias("records"))
         .withColumn("rejected", F.expr("IF(reason IS NULL, 0, records)"))
@@ -73,11 +71,11 @@ def reject_rates_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that a sender published at several offsets, which the monitor counts each time."""
-    records = use_all_cores(read_table(spark, data_dir, "sensor_records"), "record_key", "ts")
+def find_resent(records: DataFrame) -> DataFrame:
+    """Messages of equal key, time and payload at several offsets. A redelivery is no copy."""
     return (
-        records.where("record_key IS NOT NULL")
+        use_all_cores(records, "record_key", "ts")
+        .where("record_key IS NOT NULL")
         .distinct()
         .groupBy("ts", "record_key", "payload")
         .agg(F.min(F.struct(*POSITION)).alias("first"), F.count("*").alias("copies"))
@@ -92,21 +90,19 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_with_register(records: DataFrame, sensors: DataFrame) -> DataFrame:
     """Compare the feed's keys with the device register.
 
     A key is ``reporting``, ``silent`` or ``unregistered``. An unregistered key that differs from
     a registered one only in case and outer spaces has that one as ``likely_key``.
     """
     spelling = F.lower(F.trim("record_key"))
-    sensors = read_table(spark, data_dir, "sensors")
     registered = sensors.selectExpr("record_key", "true AS registered")
     by_spelling = registered.groupBy(spelling.alias("spelling")).agg(
         F.min("record_key").alias("similar_key")
     )
     return (
-        read_table(spark, data_dir, "sensor_records")
-        .where("record_key IS NOT NULL")
+        records.where("record_key IS NOT NULL")
         .groupBy("record_key")
         .agg(F.count("*").alias("records"), F.max("ts").alias("last_ts"))
         .join(registered, "record_key", "full")
@@ -124,8 +120,8 @@ def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def active_sensors_approx(spark: SparkSession, data_dir: str, sketch_bits: int = 14) -> DataFrame:
-    """About how many keys report per minute, hour and day, to notice fleet-wide outages cheaply.
+def estimate_active_keys(records: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """About how many keys report per minute, hour and day.
 
     The records are read once, into one HyperLogLog sketch per minute, and the sketches are merged
     for the longer periods. Fourteen bits give a standard error of 0.8%.
@@ -134,8 +130,7 @@ def active_sensors_approx(spark: SparkSession, data_dir: str, sketch_bits: int =
     keys = F.hll_sketch_agg(F.xxhash64("record_key"), sketch_bits)
     grains = ", ".join(f"'{name}', {seconds}" for name, seconds in GRAINS.items())
     return (
-        read_table(spark, data_dir, "sensor_records")
-        .where("record_key IS NOT NULL")
+        records.where("record_key IS NOT NULL")
         .groupBy(period_start("ts", MINUTE).alias("minute_start"))
         .agg(F.count("*").alias("records"), keys.alias("keys"))
         .selectExpr("*", f"explode(map({grains})) AS (grain, grain_seconds)")
@@ -147,6 +142,33 @@ def active_sensors_approx(spark: SparkSession, data_dir: str, sketch_bits: int =
     )
 
 
+def partition_ledger(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each partition's rejected, keyless, late, counted and repeated rows, and its offsets."""
+    return account_for_partitions(read_table(spark, data_dir, "sensor_records"), rules)
+
+
+def reject_rates_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which device models and firmware versions send invalid payloads."""
+    records = read_table(spark, data_dir, "sensor_records")
+    return rejects_per_firmware(records, read_table(spark, data_dir, "sensors"))
+
+
+def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that a sender published more than once, which the monitor counts each time."""
+    return find_resent(read_table(spark, data_dir, "sensor_records"))
+
+
+def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that never report, senders that are not registered, and mistyped keys."""
+    records = read_table(spark, data_dir, "sensor_records")
+    return compare_with_register(records, read_table(spark, data_dir, "sensors"))
+
+
+def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many sensors report per period, to notice fleet-wide outages cheaply."""
+    return estimate_active_keys(read_table(spark, data_dir, "sensor_records"))
+
+
 def _deliveries(records: DataFrame) -> DataFrame:
     """Rows, distinct offsets and offset range per partition.
 

@@ -15,17 +15,19 @@ from degreewatch.sources.tables import read_table
 _LAG_MICROS = "greatest(unix_micros(stream_time) - unix_micros(ts), 0)"
 
 
-def late_readings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The readings that the grace period drops, with the window and their partition's clock."""
-    late = _timed_readings(spark, data_dir, rules, "record_key", "temperature").where("is_late")
-    return late.select(
-        *POSITION, "record_key", "ts", "temperature", "window_start", "window_end", "stream_time"
+def timed_readings(records: DataFrame, rules: Rules, *columns: str) -> DataFrame:
+    """The readings' positions, times and these columns, their window, clock and ``is_late``."""
+    readings = windowed_readings(records, rules).select(*POSITION, "ts", *columns)
+    timed = with_stream_time(readings, measure_crowding(records, rules))
+    deadline = add_seconds("window_end", rules.grace_seconds)
+    return (
+        assign_windows(timed, rules)
+        .withColumn("window_end", add_seconds("window_start", rules.window_seconds))
+        .withColumn("is_late", F.coalesce(deadline <= F.col("stream_time"), F.lit(False)))
     )
 
 
-def clock_jumps(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, jump_seconds: int = 60
-) -> DataFrame:
+def find_clock_jumps(records: DataFrame, rules: Rules, jump_seconds: int = 60) -> DataFrame:
     """Readings that pushed their partition's clock far ahead, and the readings lost behind them.
 
     A jump is the first reading to reach its time, so those that it makes late are the ones that
@@ -33,7 +35,7 @@ def clock_jumps(
     """
     is_jump = F.col("ahead") > jump_seconds * MICROS_PER_SECOND
     involved = (
-        _timed_readings(spark, data_dir, rules, "record_key")
+        timed_readings(records, rules, "record_key")
         .withColumn("ahead", micros_between("stream_time", "ts"))
         .where(is_jump | F.col("is_late"))
         .selectExpr(*POSITION, "record_key", "is_late", "ahead", "greatest(ts, stream_time) AS ts")
@@ -59,17 +61,15 @@ def clock_jumps(
     )
 
 
-def lateness_percentiles_approx(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.0001
-) -> DataFrame:
-    """How far readings lag behind their partition's clock, as a guide to the grace period.
+def estimate_lag_percentiles(records: DataFrame, rank_error: float = 0.0001) -> DataFrame:
+    """How far readings lag behind their partition's clock, in milliseconds.
 
     There is one row per partition, and one with a null partition for all of them. The
     percentiles come from mergeable sketches and are off by at most ``rank_error`` in rank.
     """
     estimates = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], int(1 / rank_error))
     return (
-        _timed_readings(spark, data_dir, DEFAULT_RULES)
+        timed_readings(records, DEFAULT_RULES)
         .selectExpr("partition_id", f"{_LAG_MICROS} DIV 1000 AS lag_ms")
         .rollup("partition_id")
         .agg(
@@ -86,15 +86,13 @@ def lateness_percentiles_approx(
     )
 
 
-def sensor_clock_lag(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, slow_seconds: int = 30
-) -> DataFrame:
+def diagnose_lags(records: DataFrame, rules: Rules, slow_seconds: int = 30) -> DataFrame:
     """How far each sender runs behind its partition's clock, and how many readings that costs it.
 
     A sender that is usually behind has a ``slow clock``, which needs setting. One that is only
     ``occasionally late`` has a poor connection or shares its partition with a clock that jumps.
     """
-    readings = _timed_readings(spark, data_dir, rules, "record_key").withColumn(
+    readings = timed_readings(records, rules, "record_key").withColumn(
         "lag_seconds", F.expr(f"{_LAG_MICROS} DIV {MICROS_PER_SECOND}")
     )
     late = F.count_if("is_late").alias("late")
@@ -117,14 +115,25 @@ def sensor_clock_lag(
     )
 
 
-def _timed_readings(spark: SparkSession, data_dir: str, rules: Rules, *columns: str) -> DataFrame:
-    """Readings with these columns, their window, their ``stream_time`` and ``is_late``."""
+def late_readings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The readings that the grace period drops, with the window and their partition's clock."""
     records = read_table(spark, data_dir, "sensor_records")
-    readings = windowed_readings(records, rules).select(*POSITION, "ts", *columns)
-    timed = with_stream_time(readings, measure_crowding(records, rules))
-    deadline = add_seconds("window_end", rules.grace_seconds)
-    return (
-        assign_windows(timed, rules)
-        .withColumn("window_end", add_seconds("window_start", rules.window_seconds))
-        .withColumn("is_late", F.coalesce(deadline <= F.col("stream_time"), F.lit(False)))
+    late = timed_readings(records, rules, "record_key", "temperature").where("is_late")
+    return late.select(
+        *POSITION, "record_key", "ts", "temperature", "window_start", "window_end", "stream_time"
     )
+
+
+def clock_jumps(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Records whose clock leapt ahead and closed windows early for their whole partition."""
+    return find_clock_jumps(read_table(spark, data_dir, "sensor_records"), rules)
+
+
+def lateness_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far out of order readings arrive, as a guide to the grace period."""
+    return estimate_lag_percentiles(read_table(spark, data_dir, "sensor_records"))
+
+
+def sensor_clock_lag(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Which senders lose readings to the grace period, and whether their clock is the cause."""
+    return diagnose_lags(read_table(spark, data_dir, "sensor_records"), rules)

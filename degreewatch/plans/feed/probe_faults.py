@@ -10,18 +10,18 @@ from degreewatch.operators.time_order import constant_runs, with_neighbours, wit
 from degreewatch.sources.tables import read_table
 
 
-def stuck_sensors(
-    spark: SparkSession, data_dir: str, min_readings: int = 10, min_seconds: int = 10 * MINUTE
+def find_stuck_runs(
+    records: DataFrame, min_readings: int = 10, min_seconds: int = 10 * MINUTE
 ) -> DataFrame:
-    """Long runs of the very same temperature and humidity, during which no alert can be true."""
+    """Each key's long runs of the very same temperature and humidity. A pause ends no run."""
     values = ("temperature", "humidity")
     is_long = (F.col("reading_count") >= min_readings) & (
         F.col("run_end") >= add_seconds("run_start", min_seconds)
     )
-    return constant_runs(_timelines(spark, data_dir, *values), values, keep=is_long)
+    return constant_runs(_timelines(records, *values), values, keep=is_long)
 
 
-def temperature_spikes(spark: SparkSession, data_dir: str, leap: int = 10) -> DataFrame:
+def find_spikes(records: DataFrame, leap: int = 10) -> DataFrame:
     """Single readings more than ``leap`` degrees above, or below, both of their neighbours."""
     neighbours = "previous_temperature, next_temperature"
     is_spike = F.expr(
@@ -29,12 +29,21 @@ def temperature_spikes(spark: SparkSession, data_dir: str, leap: int = 10) -> Da
             AND temperature NOT BETWEEN least({neighbours}) - {leap}L
                                     AND greatest({neighbours}) + {leap}L"""
     )
-    timelines = _timelines(spark, data_dir, "temperature")
+    timelines = _timelines(records, "temperature")
     return with_neighbours(timelines, "temperature", keep=is_spike).drop("block")
 
 
-def _timelines(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probes that keep reporting the same values, and so cannot raise a true alert."""
+    return find_stuck_runs(read_table(spark, data_dir, "sensor_records"))
+
+
+def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single readings that leap away, such as error codes, and distort their window."""
+    return find_spikes(read_table(spark, data_dir, "sensor_records"))
+
+
+def _timelines(records: DataFrame, *values: str) -> DataFrame:
     """Each key's distinct readings from all partitions, cut into time blocks."""
-    records = read_table(spark, data_dir, "sensor_records")
     readings = readings_of(use_all_cores(records, "record_key", "ts"))
     return with_time_blocks(readings.select("record_key", "ts", *values).distinct(), records, HOUR)

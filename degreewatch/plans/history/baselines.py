@@ -7,22 +7,21 @@ from degreewatch.functions.times import utc_date, utc_hour
 from degreewatch.operators.balance import lookup_join
 from degreewatch.operators.clipping import clip_outliers
 from degreewatch.operators.quantiles import accumulate, count_values, median, medians
-from degreewatch.plans.inputs import logged_temperatures, sensor_sites
+from degreewatch.plans.inputs import distinct_temperatures, logged_temperatures, sensor_sites
 from degreewatch.session import materialize
 from degreewatch.sources.tables import read_table
 
 
-def hour_of_day_anomalies(
-    spark: SparkSession, data_dir: str, max_deviation: float = 5, min_readings: int = 5
+def find_hourly_anomalies(
+    history: DataFrame, max_deviation: float = 5, min_readings: int = 5
 ) -> DataFrame:
-    """Readings far from their sensor's median at that hour of day.
+    """Logged readings far from their sensor's median at that hour of day.
 
-    This finds what a fixed threshold cannot, such as a freezer that thaws but never gets warm.
     The few unusual temperatures are picked from a histogram, and only they are joined back.
     """
     slot = ["record_key", "hour_of_day"]
     hour_of_day = utc_hour("ts")
-    readings = logged_temperatures(spark, data_dir).withColumn("hour_of_day", hour_of_day)
+    readings = distinct_temperatures(history).withColumn("hour_of_day", hour_of_day)
     unusual = (
         accumulate(count_values(readings, slot, "temperature"), slot, "temperature")
         .where(F.col("group_total") >= min_readings)
@@ -30,7 +29,7 @@ def hour_of_day_anomalies(
         .withColumn("deviation", F.expr("temperature - usual_temperature"))
         .where(F.abs("deviation") > max_deviation)
     )
-    logged = read_table(spark, data_dir, "reading_history").withColumn("hour_of_day", hour_of_day)
+    logged = history.withColumn("hour_of_day", hour_of_day)
     return (
         lookup_join(logged, unusual, [*slot, "temperature"])
         .where("deviation IS NOT NULL")
@@ -39,20 +38,20 @@ def hour_of_day_anomalies(
     )
 
 
-def sensor_drift(
-    spark: SparkSession, data_dir: str, min_readings: int = 6, min_sensors: int = 3
+def measure_drift(
+    readings: DataFrame, sites: DataFrame, min_readings: int = 6, min_sensors: int = 3
 ) -> DataFrame:
-    """How far each sensor has moved away from the others at its site, to pick some to recalibrate.
+    """How far each sensor has moved away from the others at its site.
 
     A sensor's bias on a day is its median less the median of the site's medians. Its drift is the
     change in bias from its first day to its last.
     """
     site_day = ["site_id", "reading_date"]
-    readings = logged_temperatures(spark, data_dir).withColumn("reading_date", utc_date("ts"))
+    dated = readings.withColumn("reading_date", utc_date("ts"))
     levels = materialize(
-        medians(readings, ["record_key", "reading_date"], "temperature")
+        medians(dated, ["record_key", "reading_date"], "temperature")
         .where(F.col("value_count") >= min_readings)
-        .join(sensor_sites(spark, data_dir), "record_key")
+        .join(sites, "record_key")
         .selectExpr("record_key", *site_day, "median AS level")
     )
     site_levels = medians(levels, site_day, "level").where(F.col("value_count") >= min_sensors)
@@ -70,6 +69,16 @@ def sensor_drift(
     )
 
 
+def hour_of_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that are unusual for their sensor and hour, such as a freezer that thaws."""
+    return find_hourly_anomalies(read_table(spark, data_dir, "reading_history"))
+
+
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's drift against its site, to pick probes for recalibration."""
+    return measure_drift(logged_temperatures(spark, data_dir), sensor_sites(spark, data_dir))
+
+
 def clipped_baselines(spark: SparkSession, data_dir: str, sigmas: int = 3) -> DataFrame:
     """Each sensor's normal level and spread, after clipping outliers until none is left."""
     readings = logged_temperatures(spark, data_dir)

@@ -26,14 +26,11 @@ ZERO_CELSIUS_IN_KELVIN = 273.15
 ACTIVATION_KELVIN = 10_000
 
 
-def daily_climate_summary(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def summarize_days(history: DataFrame, rules: Rules) -> DataFrame:
     """Each sensor's temperature and humidity per UTC day. Missing values are skipped."""
     day = ("record_key", "reading_date")
     readings = (
-        read_table(spark, data_dir, "reading_history")
-        .where("record_key IS NOT NULL")
+        history.where("record_key IS NOT NULL")
         .distinct()
         .withColumns({"reading_date": utc_date("ts"), "hour_of_day": utc_hour("ts")})
     )
@@ -62,20 +59,15 @@ def daily_climate_summary(
     )
 
 
-def heat_exposure(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Rules = DEFAULT_RULES,
-    max_hold_seconds: int = 2 * HOUR,
+def measure_exposure(
+    history: DataFrame, rules: Rules, max_hold_seconds: int = 2 * HOUR
 ) -> DataFrame:
     """How long and how far each sensor was above the threshold.
 
     Readings come irregularly, so each is weighted by the time until the next. Of several at one
     instant the hottest counts.
     """
-    logged = read_table(spark, data_dir, "reading_history").dropna(
-        subset=["record_key", "temperature"]
-    )
+    logged = history.dropna(subset=["record_key", "temperature"])
     readings = logged.groupBy("record_key", "ts").agg(F.max("temperature").alias("temperature"))
     held = time_held(with_time_blocks(readings, logged, DAY), "temperature", max_hold_seconds)
     excess = f"greatest(CAST(temperature AS DOUBLE) - ({rules.threshold}), 0)"
@@ -87,9 +79,7 @@ def heat_exposure(
     )
 
 
-def mean_kinetic_temperature(
-    spark: SparkSession, data_dir: str, plausible: tuple[int, int] = (-100, 80)
-) -> DataFrame:
+def kinetic_means(readings: DataFrame, plausible: tuple[int, int] = (-100, 80)) -> DataFrame:
     """The steady temperature that would age stored goods as much as each sensor's history did.
 
     Decay speeds up exponentially with heat, so a warm spell weighs more than in the plain mean.
@@ -98,8 +88,7 @@ def mean_kinetic_temperature(
     kelvin = F.col("temperature") + ZERO_CELSIUS_IN_KELVIN
     kinetic = -ACTIVATION_KELVIN / F.ln(F.avg("decay_rate")) - ZERO_CELSIUS_IN_KELVIN
     return (
-        logged_temperatures(spark, data_dir)
-        .where(F.col("temperature").between(*plausible))
+        readings.where(F.col("temperature").between(*plausible))
         .groupBy("record_key", period_start("ts", HOUR))
         .agg(
             F.avg("temperature").alias("temperature"),
@@ -120,13 +109,12 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     return readings.groupBy("record_key", hour_start).agg(F.avg("temperature").alias("temperature"))
 
 
-def hourly_gap_fill(spark: SparkSession, data_dir: str, max_gap_hours: int = 6) -> DataFrame:
-    """Each sensor's hourly means, with short gaps bridged by a straight line."""
+def fill_gaps(hourly: DataFrame, max_gap_hours: int = 6) -> DataFrame:
+    """Bridge short gaps in hourly means by a straight line. Longer gaps stay empty."""
     in_time = Window.partitionBy("record_key").orderBy("hour_start")
     hours_to_next = f"(unix_seconds(next_start) - unix_seconds(hour_start)) DIV {HOUR}"
     return (
-        hourly_means(logged_temperatures(spark, data_dir))
-        .withColumns(
+        hourly.withColumns(
             {
                 "next_start": F.lead("hour_start").over(in_time),
                 "rise": F.lead("temperature").over(in_time) - F.col("temperature"),
@@ -143,17 +131,17 @@ def hourly_gap_fill(spark: SparkSession, data_dir: str, max_gap_hours: int = 6)
     )
 
 
-def temperature_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily temperature distribution per kind of room, as a basis for thresholds.
+def placement_percentiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Percentiles of the temperatures per kind of room and UTC day.
 
     A histogram of whole degrees is smaller than a quantile sketch would be, so the percentiles
     are in fact exact. It is built per key first, so a busy key meets the register as a few rows.
     """
     group = ("placement", "reading_date")
-    readings = logged_temperatures(spark, data_dir).withColumn("reading_date", utc_date("ts"))
+    dated = readings.withColumn("reading_date", utc_date("ts"))
     histogram = (
-        count_values(readings, ("record_key", "reading_date"), "temperature")
-        .join(read_table(spark, data_dir, "sensors"), "record_key", "left")
+        count_values(dated, ("record_key", "reading_date"), "temperature")
+        .join(sensors, "record_key", "left")
         .groupBy(*group, "temperature")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
@@ -165,3 +153,31 @@ def temperature_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFr
             *(quantile("temperature", share).alias(name) for name, share in PERCENTILES.items()),
         )
     )
+
+
+def daily_climate_summary(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each sensor's temperature and humidity per day, for long-term reports."""
+    return summarize_days(read_table(spark, data_dir, "reading_history"), rules)
+
+
+def heat_exposure(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each sensor's hours and degree-hours above the threshold."""
+    return measure_exposure(read_table(spark, data_dir, "reading_history"), rules)
+
+
+def mean_kinetic_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's mean kinetic temperature, the usual figure in cold-chain reports."""
+    return kinetic_means(logged_temperatures(spark, data_dir))
+
+
+def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's history on a regular hourly grid, with short gaps filled."""
+    return fill_gaps(hourly_means(logged_temperatures(spark, data_dir)))
+
+
+def temperature_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily temperature distribution per kind of room, as a basis for thresholds."""
+    sensors = read_table(spark, data_dir, "sensors")
+    return placement_percentiles(logged_temperatures(spark, data_dir), sensors)

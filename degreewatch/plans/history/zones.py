@@ -3,32 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from degreewatch.operators.components import component_roots
-from degreewatch.operators.correlation import correlation_links
+from degreewatch.operators.correlation import correlated_components
 from degreewatch.plans.history.climate import hourly_means
-from degreewatch.plans.inputs import logged_temperatures, sensor_sites
+from degreewatch.plans.inputs import logged_temperatures
 from degreewatch.sources.tables import read_table
 
 
-def thermal_zones(
-    spark: SparkSession, data_dir: str, min_shared_hours: int = 24, min_correlation: float = 0.8
+def find_zones(
+    readings: DataFrame,
+    sensors: DataFrame,
+    min_shared_hours: int = 24,
+    min_correlation: float = 0.8,
 ) -> DataFrame:
-    """Put every registered sensor in a zone whose alerts can be handled as one.
+    """Put every registered sensor in a zone.
 
     Two sensors of a site are linked if their hourly means are strongly correlated, and a zone is
     whatever chains of links connect. It is named after its first key. A sensor without links is a
     zone of its own.
     """
-    series = hourly_means(logged_temperatures(spark, data_dir)).selectExpr(
+    series = hourly_means(readings).selectExpr(
         "record_key AS node", "unix_seconds(hour_start) AS slot", "temperature AS value"
     )
-    sites = sensor_sites(spark, data_dir).selectExpr("record_key AS node", "site_id AS group_id")
-    roots = component_roots(correlation_links(series, sites, min_shared_hours, min_correlation))
+    sites = sensors.selectExpr("record_key AS node", "site_id AS group_id").dropna()
+    roots = correlated_components(series, sites, min_shared_hours, min_correlation)
     sizes = roots.groupBy(F.col("root").alias("zone_key")).agg(F.expr("count(*) + 1 AS members"))
     return (
-        read_table(spark, data_dir, "sensors")
-        .join(roots.withColumnRenamed("node", "record_key"), "record_key", "left")
+        sensors.join(roots.withColumnRenamed("node", "record_key"), "record_key", "left")
         .withColumn("zone_key", F.coalesce("root", "record_key"))
         .join(sizes, "zone_key", "left")
         .selectExpr("record_key", "site_id", "zone_key", "coalesce(members, 1) AS zone_size")
     )
+
+
+def thermal_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of sensors that warm and cool together, whose alerts can be handled as one."""
+    return find_zones(logged_temperatures(spark, data_dir), read_table(spark, data_dir, "sensors"))

@@ -30,14 +30,15 @@ def stored_windows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFram
     return finalize(window_totals(stored_readings(spark, data_dir, rules)), rules)
 
 
+def distinct_temperatures(history: DataFrame) -> DataFrame:
+    """The logged readings that have a key and a temperature, each once."""
+    usable = history.where("record_key IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL")
+    return usable.select("reading_id", "record_key", "ts", "temperature").distinct()
+
+
 def logged_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``reading_history`` that have a key and a temperature, each reading once."""
-    return (
-        read_table(spark, data_dir, "reading_history")
-        .where("record_key IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL")
-        .select("reading_id", "record_key", "ts", "temperature")
-        .distinct()
-    )
+    """The distinct temperatures of ``reading_history``."""
+    return distinct_temperatures(read_table(spark, data_dir, "reading_history"))
 
 
 def sensor_sites(spark: SparkSession, data_dir: str) -> DataFrame:

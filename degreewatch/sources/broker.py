@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Where the feed is looked for unless something else is given.
 DEFAULT_BROKERS = "localhost:9092"
 DEFAULT_TOPIC = "temperatures"
 

@@ -17,6 +17,7 @@ TINY_LIMITS = {
     "degreewatch.operators.offset_order.COPIES_PER_CHUNK": 7,
     "degreewatch.operators.time_order.BLOCK_ROWS": 2,
     "degreewatch.operators.correlation.BAND_SIZE": 3,
+    "degreewatch.operators.correlation.MAX_BANDS_IN_ONE_PASS": 2,
 }
 
 

@@ -1,9 +1,12 @@
 """Correlation links and their connected components."""
 
+import math
 import random
 
+import pytest
+
 from degreewatch.operators.components import component_roots
-from degreewatch.operators.correlation import correlation_links
+from degreewatch.operators.correlation import correlated_components
 from tests.builders import frame, rows_of
 
 
@@ -16,7 +19,7 @@ def linked(spark, series, min_shared):
     ]
     points = frame(spark, points, "node STRING, slot BIGINT, value DOUBLE")
     groups = frame(spark, [(node, node[0]) for node in series], "node STRING, group_id STRING")
-    return rows_of(correlation_links(points, groups, min_shared, 0.8))
+    return rows_of(correlated_components(points, groups, min_shared, 0.8))
 
 
 def test_only_enough_varying_shared_slots_above_the_limit_make_a_link(spark):
@@ -33,6 +36,24 @@ def test_only_enough_varying_shared_slots_above_the_limit_make_a_link(spark):
     assert linked(spark, series, min_shared=4) == [("a2 in step", "a1 rising")]
 
 
+@pytest.mark.parametrize("limit", [2, 100], ids=["two passes", "one pass"])
+def test_links_between_any_two_bands_are_found(spark, monkeypatch, limit):
+    monkeypatch.setattr("degreewatch.operators.correlation.MAX_BANDS_IN_ONE_PASS", limit)
+    monkeypatch.setattr("degreewatch.operators.correlation.BAND_SIZE", 4)
+
+    def wave(cycles, phase):
+        return [math.sin(cycles * slot * math.pi / 24 + phase) for slot in range(48)]
+
+    zones = {
+        "a core with a tail": [wave(1, 0)] * 30 + [wave(1, step / 2) for step in range(1, 7)],
+        **{f"a pair {cycles}": [wave(cycles, 0)] * 2 for cycles in range(2, 10)},
+        "b without outsiders": [wave(1, 0)] * 20,
+    }
+    series = {f"{zone} {n:02d}": each for zone in zones for n, each in enumerate(zones[zone])}
+    expected = [(node, f"{node[:-2]}00") for node in sorted(series) if not node.endswith("00")]
+    assert linked(spark, series, min_shared=24) == expected
+
+
 def test_long_shuffled_chains_find_their_least_nodes(spark):
     nodes = [f"{number:03d}" for number in range(120)]
     random.Random(4).shuffle(nodes)
