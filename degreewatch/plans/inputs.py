@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from degreewatch.functions.times import period_start
+from degreewatch.functions.times import MINUTE, period_start
 from degreewatch.operators.balance import use_all_cores
 from degreewatch.operators.decoding import readings_of
 from degreewatch.operators.windows import assign_windows, finalize, window_totals
 from degreewatch.rules import Rules
-from degreewatch.sources.tables import read_table
+from degreewatch.sources.tables import read_table, stream_table
 
 
 def spread_by_window(records: DataFrame, rules: Rules) -> DataFrame:
@@ -30,6 +30,13 @@ def stored_windows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFram
     return finalize(window_totals(stored_readings(spark, data_dir, rules)), rules)
 
 
+def stream_for_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sensor_records`` as a stream in no particular order, spread out if the table is small."""
+    stream = stream_table(spark, data_dir, "sensor_records")
+    table = read_table(spark, data_dir, "sensor_records")
+    return use_all_cores(stream, "record_key", period_start("ts", MINUTE), like=table)
+
+
 def distinct_temperatures(history: DataFrame) -> DataFrame:
     """The logged readings that have a key and a temperature, each once."""
     usable = history.where("record_key IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL")

@@ -26,11 +26,17 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     """A session with the defaults above, or ``settings`` in their place."""
     chosen = {**SESSION_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    for name, value in local_defaults(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core rather than Spark's 200."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if _is_local(spark) else {}
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of these settings that the session has not set."""

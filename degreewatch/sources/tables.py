@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from degreewatch.files import Folder
-from degreewatch.functions.times import MINUTE, period_start
-from degreewatch.operators.balance import use_all_cores
 
 RECORD_SCHEMA = (
     "record_key STRING, payload STRING, ts TIMESTAMP, partition_id BIGINT, record_offset BIGINT"
@@ -34,7 +32,7 @@ BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -62,8 +60,7 @@ def stream_files(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of records as a stream in no particular order, in batches that suit the cluster."""
+    """A table as a stream in no particular order, in batches that suit the cluster's size."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     path = table_path(data_dir, name)
-    stream = stream_files(spark, path, SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
-    return use_all_cores(stream, period_start("ts", MINUTE), like=read_table(spark, data_dir, name))
+    return stream_files(spark, path, SCHEMAS[name], maxBytesPerTrigger=batch_bytes)

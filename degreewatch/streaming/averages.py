@@ -16,13 +16,14 @@ from degreewatch.operators.windows import (
     reading_totals,
     summed_totals,
 )
+from degreewatch.plans.inputs import stream_for_decoding
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.fan_out import cached
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.replay import Replay
-from degreewatch.sources.tables import read_table, stream_table
+from degreewatch.sources.tables import read_table
 from degreewatch.streaming.job import StreamJob, upsert_into
 
 KEY_TOTALS = (
@@ -161,7 +162,7 @@ def moving_average_stream(
 ) -> DataFrame:
     """Stream ``sensor_records`` into moving averages, which are steadier than single windows."""
     job = MovingAverages(spark, new_work_folder(spark, "moving"), rules)
-    return job.drain(stream_table(spark, data_dir, "sensor_records"))
+    return job.drain(stream_for_decoding(spark, data_dir))
 
 
 def site_average_stream(
@@ -170,4 +171,4 @@ def site_average_stream(
     """Stream ``sensor_records`` into site averages, in which every reading weighs the same."""
     sensors = read_table(spark, data_dir, "sensors")
     job = SiteAverages(spark, new_work_folder(spark, "sites"), sensors, rules)
-    return job.drain(stream_table(spark, data_dir, "sensor_records"))
+    return job.drain(stream_for_decoding(spark, data_dir))

@@ -8,6 +8,7 @@ from degreewatch.functions import payloads
 from degreewatch.functions.times import MICROS_PER_SECOND, MINUTE
 from degreewatch.operators.decoding import POSITION, decode, readings_of
 from degreewatch.operators.windows import assign_windows
+from degreewatch.plans.inputs import stream_for_decoding
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
 from degreewatch.sinks.fan_out import cached
@@ -115,7 +116,7 @@ class RejectRates(StreamJob):
 def latest_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``sensor_records`` into a table of each sensor's newest temperature and humidity."""
     job = LatestReadings(spark, new_work_folder(spark, "latest"))
-    return job.drain(stream_table(spark, data_dir, "sensor_records"))
+    return job.drain(stream_for_decoding(spark, data_dir))
 
 
 def sensor_silences_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from degreewatch.files import Folder
 from degreewatch.rules import DEFAULT_RULES, Rules
-from degreewatch.session import WRITE_DEFAULTS, defaults
+from degreewatch.session import WRITE_DEFAULTS, defaults, local_defaults
 from degreewatch.sinks.pinned_rules import check_rules, has_pinned_rules, pin_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.replay import Replay
@@ -52,7 +52,7 @@ class StreamJob(ABC):
         writer = self.writer(records).queryName(self.folder.rpartition("/")[2])
         if trigger:
             writer = writer.trigger(**trigger)
-        with defaults(records.sparkSession, STREAM_DEFAULTS):
+        with defaults(records.sparkSession, STREAM_DEFAULTS | local_defaults(self.spark)):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         pin_rules(folder, self.rules)
         return query

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from degreewatch.functions.messages import raw_record_line, reading_line
 from degreewatch.operators.decoding import POSITION, decode
+from degreewatch.plans.inputs import stream_for_decoding
 from degreewatch.session import new_work_folder
 from degreewatch.sources.tables import stream_table
 from degreewatch.streaming.job import StreamJob
@@ -73,4 +74,4 @@ def raw_record_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``sensor_records`` into a log of decoded readings and return it."""
     job = ReadingLog(spark, new_work_folder(spark, "reading-log"))
-    return job.drain(stream_table(spark, data_dir, "sensor_records"))
+    return job.drain(stream_for_decoding(spark, data_dir))
