@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from degreewatch.files import Folder
 from degreewatch.operators.balance import lookup_join
-from degreewatch.operators.decoding import POSITION, decode, rejects
+from degreewatch.operators.decoding import POSITION, decode
 from degreewatch.operators.windows import (
     TOTALS,
     WINDOW,
     add_stored_totals,
+    assign_windows,
     finalize,
     in_hours_of,
     window_totals,
 )
-from degreewatch.plans.inputs import windowed_readings
+from degreewatch.plans.inputs import spread_by_window
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks import schemas
-from degreewatch.sinks.fan_out import run_together
 from degreewatch.sinks.pinned_rules import pin_rules
 from degreewatch.sinks.tables import BatchLog, VersionedTable
 from degreewatch.sources.replay import slice_by_offset
@@ -64,24 +64,31 @@ class IncrementalTotals:
 
     def _finish_load(self, records: DataFrame) -> None:
         load_id = self.totals.next_version()
+        summary = materialize(self._summarize(self._in_stored_ranges(records)))
+        rejected = summary.where("reject IS NOT NULL").select("record_key", "reject.*")
+        self.quarantine.append(rejected, load_id)
+
+        totals = summary.where("reject IS NULL AND record_key IS NOT NULL")
+        merged = add_stored_totals(totals, self.totals.read(keys_where=in_hours_of(totals)))
+        self.totals.upsert(finalize(merged, self.rules), load_id)
+
+    def _in_stored_ranges(self, records: DataFrame) -> DataFrame:
         ranges = self.ranges.read()
         # A constant bound reaches the Parquet scan, which can then skip what was loaded long ago.
         lowest = ranges.agg(F.min("first_offset")).first()[0]
         recent = records.where(F.col("record_offset") >= F.lit(lowest))
-        new = (
+        return (
             lookup_join(recent, ranges, ["partition_id"])
             .where("record_offset BETWEEN first_offset AND last_offset")
             .select(*records.columns)
         )
-        readings = windowed_readings(new, self.rules)
-        distinct = readings.select(*POSITION, *WINDOW, "temperature").distinct()
-        totals, _ = run_together(
-            records.sparkSession,
-            lambda: materialize(window_totals(distinct)),
-            lambda: self.quarantine.append(rejects(decode(new)).distinct(), load_id),
-        )
-        merged = add_stored_totals(totals, self.totals.read(keys_where=in_hours_of(totals)))
-        self.totals.upsert(finalize(merged, self.rules), load_id)
+
+    def _summarize(self, new: DataFrame) -> DataFrame:
+        """In one pass, totals of the distinct valid records and a ``reject`` for each other."""
+        decoded = assign_windows(decode(spread_by_window(new, self.rules)), self.rules)
+        reject = F.when(~F.col("is_valid"), F.struct(*POSITION, "ts", "payload", "reason"))
+        rows = decoded.select(*POSITION, *WINDOW, "temperature", reject.alias("reject"))
+        return window_totals(rows.distinct(), by=[*WINDOW, "reject"])
 
 
 def window_totals_incremental_load(
