@@ -9,6 +9,7 @@ import threading
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +89,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def sites(spark: SparkSession, args: argparse.Namespace) -> int:
     """Average a live feed per site of the device register."""
-    sensors = read_files(spark, args.sensors, SCHEMAS["sensors"])
+    sensors = _stored_table(spark, args.sensors, "sensors")
     folder = _application_folder(args, "sites")
     job = averages.SiteAverages(spark, folder, sensors, args.rules, args.forget_after_seconds)
     return _run_stream(job, args)
@@ -127,14 +128,14 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
 def repair(spark: SparkSession, args: argparse.Namespace) -> int:
     """Apply repaired payloads to the stored totals and the quarantine."""
     job = PayloadRepair(spark, args.output, args.rules)
-    fixes = read_files(spark, args.fixes, SCHEMAS["payload_fixes"])
+    fixes = _stored_table(spark, args.fixes, "payload_fixes")
     return _present(job.run(_stored_records(spark, args), fixes), args)
 
 
 def takeover(spark: SparkSession, args: argparse.Namespace) -> int:
     """Continue from the totals that an earlier monitor saved."""
     job = Takeover(spark, args.output, args.rules)
-    job.restore(read_files(spark, args.saves, SCHEMAS["saved_totals"]))
+    job.restore(_stored_table(spark, args.saves, "saved_totals"))
     job.merge(_stored_records(spark, args))
     return _present(job.totals.read(), args)
 
@@ -274,8 +275,17 @@ def _application_folder(args: argparse.Namespace, default_id: str) -> str:
     return f"{args.output.rstrip('/')}/{args.application_id or default_id}"
 
 
+def _stored_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Files that should hold a table. Spark would read a column that they lack as all null."""
+    table = read_files(spark, path, SCHEMAS[name])
+    for file in table.inputFiles()[:1]:
+        if missing := set(table.columns) - set(spark.read.parquet(unquote(file)).columns):
+            raise ValueError(f"{path} is not {name}: it lacks {', '.join(sorted(missing))}")
+    return table
+
+
 def _stored_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_files(spark, args.input, RECORD_SCHEMA)
+    return _stored_table(spark, args.input, "sensor_records")
 
 
 def _present(result: DataFrame, args: argparse.Namespace) -> int:

@@ -11,7 +11,7 @@ from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.fan_out import run_together
-from degreewatch.sinks.pinned_rules import pin_rules
+from degreewatch.sinks.provenance import Note, pin_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
@@ -28,22 +28,28 @@ class Backfill:
         self.averages = VersionedTable(spark, f"{folder}/averages", FINAL_AVERAGES, WINDOW)
         self.alerts = VersionedTable(spark, f"{folder}/alerts", schemas.ALERTS, WINDOW)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
+        self._record_count = Note(self._folder, "records")
 
     def run(self, records: DataFrame) -> None:
         """Write all three tables."""
         readings = windowed_readings(records, self.rules)
         run_together(
             records.sparkSession,
-            lambda: self.store_windows(drop_late(readings, self.rules)),
+            lambda: self.store_windows(records, drop_late(readings, self.rules)),
             lambda: self.quarantine.replace(rejects(decode(records))),
         )
 
-    def store_windows(self, counted: DataFrame) -> None:
-        """Write the averages and alerts of the windowed readings that came in time."""
+    def covers(self, records: DataFrame) -> bool:
+        """Whether the stored windows were built from all of these records, which can only grow."""
+        return self._record_count.read() == str(records.count())
+
+    def store_windows(self, records: DataFrame, counted: DataFrame) -> None:
+        """Write the averages and alerts of those windowed readings that came in time."""
         windows = finalize(window_totals(counted), self.rules)
         self.averages.replace(windows.selectExpr("*", "0L AS late_sum", "0L AS late_count"))
         pin_rules(self._folder, self.rules, replace=True)
         self.alerts.replace(self.averages.read().where("is_alert"))
+        self._record_count.write(str(records.count()))
 
 
 def temperature_monitor_backfill(

@@ -19,7 +19,7 @@ from degreewatch.plans.inputs import spread_by_window
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks import schemas
-from degreewatch.sinks.pinned_rules import pin_rules
+from degreewatch.sinks.provenance import pin_rules
 from degreewatch.sinks.tables import BatchLog, VersionedTable
 from degreewatch.sources.replay import slice_by_offset
 from degreewatch.sources.tables import read_table

@@ -12,7 +12,7 @@ from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks.fan_out import run_together
-from degreewatch.sinks.pinned_rules import check_rules
+from degreewatch.sinks.provenance import check_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
@@ -34,13 +34,13 @@ class Reconciliation:
     def run(self, records: DataFrame) -> DataFrame:
         """Correct the windows that have late readings, and report what that did to their alerts.
 
-        A folder without averages first gets those of the live monitor.
+        Averages that are missing, or older than the records, are first rebuilt.
         """
         spark = records.sparkSession
         marked = mark_late(windowed_readings(records, self.rules), self.rules)
         writes = [lambda: self.late_readings.replace(marked.where("is_late"))]
-        if self.stored.averages.next_version() == 0:
-            writes.append(lambda: self.stored.store_windows(marked.where("NOT is_late")))
+        if not self.stored.covers(records):
+            writes.append(lambda: self.stored.store_windows(records, marked.where("NOT is_late")))
         run_together(spark, *writes)
 
         corrected = materialize(self._corrected_windows())

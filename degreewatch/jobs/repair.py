@@ -11,7 +11,7 @@ from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.fan_out import run_together
-from degreewatch.sinks.pinned_rules import pin_rules
+from degreewatch.sinks.provenance import Note, pin_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
@@ -34,19 +34,19 @@ class PayloadRepair:
         self.totals = VersionedTable(spark, f"{folder}/totals", schemas.AVERAGES, WINDOW)
         self.originals = VersionedTable(spark, f"{folder}/originals", ORIGINAL_TOTALS, WINDOW)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
+        self._record_count = Note(Folder(spark, folder), "records")
 
     def run(self, records: DataFrame, fixes: DataFrame) -> DataFrame:
         """Apply each record's last fix, and report the windows that this run changed.
 
-        ``fixes`` is the whole log of fixes. The first run builds the tables from ``records`` as
-        they came, and later runs must be given the same records.
+        ``fixes`` is the whole log of fixes. Tables that are missing, or older than the records,
+        are first built from the records as they came.
         """
         spark = records.sparkSession
-        run_together(
-            spark,
-            lambda: self.totals.replace(self._windows_as_received(records), version=0),
-            lambda: self.quarantine.replace(rejects(decode(records)), version=0),
-        )
+        record_count = str(records.count())
+        if self._record_count.read() != record_count:
+            self._store_as_received(records)
+            self._record_count.write(record_count)
 
         fixed = materialize(_fixed_records(records, fixes))
         changed = materialize(self._changed_windows(fixed))
@@ -66,8 +66,14 @@ class PayloadRepair:
             "reading_count > 0 AND is_alert AS is_alert",
         )
 
-    def _windows_as_received(self, records: DataFrame) -> DataFrame:
-        return finalize(window_totals(windowed_readings(records, self.rules)), self.rules)
+    def _store_as_received(self, records: DataFrame) -> None:
+        windows = finalize(window_totals(windowed_readings(records, self.rules)), self.rules)
+        run_together(
+            records.sparkSession,
+            lambda: self.totals.replace(windows),
+            lambda: self.originals.replace(self.originals.read().where("false")),
+            lambda: self.quarantine.replace(rejects(decode(records))),
+        )
 
     def _changed_windows(self, fixed: DataFrame) -> DataFrame:
         """The windows whose totals after the fixes differ from the stored ones."""

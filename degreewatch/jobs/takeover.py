@@ -8,7 +8,7 @@ from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
 from degreewatch.sinks import schemas
-from degreewatch.sinks.pinned_rules import pin_rules
+from degreewatch.sinks.provenance import pin_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 

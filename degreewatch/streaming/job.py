@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from degreewatch.files import Folder
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import WRITE_DEFAULTS, defaults, local_defaults
-from degreewatch.sinks.pinned_rules import check_rules, has_pinned_rules, pin_rules
+from degreewatch.sinks.provenance import check_rules, pin_rules, pinned_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.replay import Replay
 
@@ -45,7 +45,7 @@ class StreamJob(ABC):
         """Start the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         folder = Folder(self.spark, self.folder)
         check_rules(folder, self.rules)
-        if has_pinned_rules(folder) and not folder.holds("checkpoint"):
+        if pinned_rules(folder) and not folder.holds("checkpoint"):
             # Batch numbers would start again, and the outputs would skip those they already have.
             raise ValueError(f"{self.folder} has lost its checkpoint; start again in a new folder")
 

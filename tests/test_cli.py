@@ -58,6 +58,12 @@ def test_strict_mode_fails_if_a_partition_stopped(tmp_path, payload, status):
     assert run("strict", "--input", records, "--output", tmp_path / "out") == status
 
 
+def test_input_with_the_wrong_columns_is_refused(tmp_path, caplog):
+    wire = add_file(tmp_path / "raw feed", [("t", 0, 0, b"a", b"{}", at(0))], WIRE_SCHEMA)
+    assert run("backfill", "--input", wire, "--output", tmp_path / "out") == 1
+    assert "it lacks payload, record_key" in caplog.text
+
+
 def test_a_query_takes_only_the_options_that_it_uses(tmp_path, capsys):
     data = data_folder(tmp_path, sensor_records=[record(0, 0, 23), record(1, 0, 24)])
     assert run("query", "high_temperature_alerts", "--data", data, "--exact-mean") == 0

@@ -68,6 +68,24 @@ def test_late_readings_are_merged_once(spark, tmp_path):
     assert rows_of(job.late_readings.read(), "record_offset") == [(4,), (5,), (6,)]
 
 
+def test_a_reconciliation_takes_in_records_that_came_after_the_backfill(spark, tmp_path):
+    records = [record(0, 0, 1)]
+    Backfill(spark, str(tmp_path)).run(frame(spark, records))
+    records += [record(1, 0, 10), record(2, 500, 0, "clock"), record(3, 0, 100)]
+    job = Reconciliation(spark, str(tmp_path))
+    job.run(frame(spark, records))
+    assert totals_in(job.stored.averages) == [("a", 111, 3), ("clock", 0, 1)]
+
+
+def test_a_repair_takes_in_records_that_came_after_the_last(spark, tmp_path):
+    records = [record(0, 0, "?"), record(1, 0, 85), record(2, 0, 100)]
+    fixes = [(1, 0, 0, '{"temperature":1}'), (2, 0, 1, '{"temperature":10}')]
+    job = PayloadRepair(spark, str(tmp_path))
+    for arrived in (records[:1], records):
+        job.run(frame(spark, arrived), frame(spark, fixes, SCHEMAS["payload_fixes"]))
+    assert totals_in(job.totals) == [("a", 111, 3)]
+
+
 def test_fixes_can_be_repeated_and_superseded(spark, tmp_path):
     sent = [("?", "mended"), (85, "spoiled"), ("?", "broken"), (20, "untouched")]
     records = frame(spark, [record(offset, 0, *each) for offset, each in enumerate(sent)])
