@@ -17,6 +17,10 @@ class Folder:
         """Whether the path leads to a folder."""
         return self._fs.isDirectory(self._root)
 
+    def encloses(self, path: str) -> bool:
+        """Whether a fully qualified path is this folder or lies below it."""
+        return f"{path}/".startswith(f"{self._fs.makeQualified(self._root).toString()}/")
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self.exists():

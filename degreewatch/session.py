@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from degreewatch.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Spark's own choice for timestamps has no statistics, so a time filter could skip nothing.
@@ -56,12 +58,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the cluster shares")
         folder = tempfile.mkdtemp(prefix="degreewatch-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or not Folder(spark, folder).encloses(in_use):
         context.setCheckpointDir(folder)
     return folder
 
