@@ -192,6 +192,12 @@ def _remove(block: pa.RecordBatch, unit: Unit) -> Columns:
     }
 
 
+def merged(spans: DataFrame) -> DataFrame:
+    """The fewest spans that cover the same units."""
+    runs = _covered_runs(spans).select("key", F.inline("runs"))
+    return runs.selectExpr("key", "start", "end - start AS length")
+
+
 def _covered_runs(spans: DataFrame) -> DataFrame:
     """Per ``key``, the ordered ``runs`` that its spans form where they touch or overlap."""
     packed = F.expr("shiftleft(bigint(start), 32) + start + length")

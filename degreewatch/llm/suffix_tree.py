@@ -83,7 +83,8 @@ class SuffixTreeDedup:
         )
         kernel = partial(_occurrences, window=window, nested=nested)
         below = map_groups(grouped, "prefix", kernel, repeats.SPAN_SCHEMA, _SUFFIXES_PER_BLOCK)
-        return segments.locate(store(below.unionByName(in_trunk)))
+        pieces = below.unionByName(in_trunk)
+        return segments.locate(store(pieces if nested else repeats.merged(pieces)))
 
     def _opening_suffixes(self, segments: DataFrame, store: Store) -> DataFrame:
         """The suffixes that may begin a maximal repeat; ``crowd`` of them share the first window."""
