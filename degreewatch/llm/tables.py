@@ -24,9 +24,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return use_all_cores(table, table.columns[0])
 
 
-def document_key() -> Column:
+def document_key(id_column: str = "doc_id") -> Column:
     """Sixteen bytes that stand for a document's id and text, even if ids are null or repeat."""
-    identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text"))
+    identity = F.concat_ws(":", F.col(id_column).cast("string"), F.xxhash64("text"))
     return F.unhex(F.md5(identity))
 
 

@@ -67,11 +67,12 @@ def fold(texts: Ragged) -> Ragged:
     return Ragged(_FOLDED.take(texts.values, mode="clip"), texts.offsets)
 
 
-def split_terms(folded: Ragged) -> Tokens:
-    """The terms of folded texts: runs of letters and digits, and single ideographs."""
+def split_terms(folded: Ragged, breaks: np.ndarray | None = None) -> Tokens:
+    """The terms of folded texts: single ideographs, and runs of letters and digits up to a break."""
     codes = folded.values
     alone = np.flatnonzero((codes >= _UNSPACED_SCRIPTS.start) & (codes < _UNSPACED_SCRIPTS.stop))
-    return _tokens(folded, codes != 0, np.concatenate([folded.offsets, alone, alone + 1]))
+    more = [] if breaks is None else [breaks]
+    return _tokens(folded, codes != 0, np.concatenate([folded.offsets, alone, alone + 1, *more]))
 
 
 def _tokens(texts: Ragged, inside: np.ndarray, breaks: np.ndarray) -> Tokens:
