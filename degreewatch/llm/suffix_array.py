@@ -78,6 +78,8 @@ class SuffixArrayDedup:
         marked = lookup_join(segments.distinct, crowded, ["anchor"])
         scanned = self._scan(marked.where("crowd IS NULL"), nested)
         cut_again = self._pieces(store(marked.where("crowd IS NOT NULL")), store, nested, level + 1)
+        # These pieces may be single windows, each of which would be placed in every copy.
+        cut_again = cut_again if nested else repeats.merged(cut_again)
         return segments.locate(scanned.unionByName(cut_again))
 
     def _scan(self, segments: DataFrame, nested: bool) -> DataFrame:
