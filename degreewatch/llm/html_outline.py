@@ -135,10 +135,18 @@ class Outline:
         return next((path for path in found if self.text_at(path)), found[0] if found else None)
 
     def text_at(self, path: str | None) -> str:
-        """The blocks inside all containers with this path, without clutter, in page order."""
+        """The blocks inside the containers with this path, without clutter, in page order.
+
+        A path cannot tell plain ``div`` or ``td`` elements apart, so of these the light ones go.
+        """
+        chosen = {container for container in self._containers if container.path == path}
+        if len(chosen) > 1 and path.endswith(("/div", "/td")):
+            self._weigh()
+            heaviest = max(container.weight for container in chosen)
+            chosen = {container for container in chosen if container.weight >= _DECAY * heaviest}
         inside = set()
         for container in self._containers:
-            if not container.clutter and (container.path == path or container.parent in inside):
+            if not container.clutter and (container in chosen or container.parent in inside):
                 inside.add(container)
         return " ".join(block.text for block in self._blocks if block.container in inside)
 
