@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from degreewatch.llm.batches import utf8
 from degreewatch.llm.secret_rules import CONTEXT_CHARACTERS, find_candidates
+from degreewatch.llm.words import decoded
 
 FINDING_SCHEMA = "kind STRING, before STRING, value STRING, after STRING, is_secret BOOLEAN"
 
@@ -42,9 +44,7 @@ _SETTING_FRAMES = ("sort_key = {}", "author: {}", "keywords: {}", "tokenizer={}"
 
 def example_findings(documents: DataFrame, examples: int = 8000, seed: int = 0) -> DataFrame:
     """The findings in so many generated snippets, whose prose is drawn from the documents."""
-    openings = documents.select(F.substring(F.col("text").cast("string"), 1, 200).alias("text"))
-    drawn = openings.dropna().orderBy(F.xxhash64("text")).limit(examples // 8 + 1)
-    prose, rng = drawn.toArrow()["text"].to_pylist(), Random(seed)
+    prose, rng = _harmless_prose(documents, examples // 8), Random(seed)
     snippets, secret_spans = [], []
     for number in range(examples):
         is_secret = number % 2 == 0
@@ -60,6 +60,15 @@ def example_findings(documents: DataFrame, examples: int = 8000, seed: int = 0)
     return documents.sparkSession.createDataFrame(findings, FINDING_SCHEMA)
 
 
+def _harmless_prose(documents: DataFrame, count: int) -> list[str]:
+    """The openings of at most so many documents, without any that have a candidate of their own."""
+    openings = documents.select(F.substring(F.col("text").cast("string"), 1, 200).alias("text"))
+    drawn = openings.orderBy(F.xxhash64("text")).limit(count).select(utf8("text"))
+    texts = drawn.toArrow()["text"].combine_chunks()
+    suspect = {found.row for found in find_candidates(texts)}
+    return [text for row, text in enumerate(decoded(texts)) if row not in suspect]
+
+
 def _filler(prose: list[str], rng: Random) -> str:
     text = rng.choice(prose) if prose and rng.random() < 0.7 else " ".join(rng.sample(_WORDS, 9))
     return text[rng.randrange(len(text) + 1) :][:CONTEXT_CHARACTERS]
