@@ -2,12 +2,11 @@
 
 A valid payload begins with a strict JSON object whose only field names are ``temperature`` and
 ``humidity``; whatever follows the object is ignored. Every value is null, a number or a quoted
-number. Of a repeated name the last value counts: it is truncated toward zero and must then fit
-32 bits.
+number, and must fit 32 bits once truncated toward zero. Of a repeated name the last value counts.
 
 Such an object is flat, so regular expressions describe it exactly. They are faster than
-``from_json``, stay inside whole-stage code generation and see a number's exact digits.
-The JSON parser is needed only to name what is wrong with a payload.
+``from_json``, stay inside whole-stage code generation and see a number's exact digits. To name what
+is wrong with a payload, its tokens are walked instead, which no length or depth can defeat.
 """
 
 from pyspark.sql import Column
@@ -30,7 +29,7 @@ def _any_spelling(name: str) -> str:
 # Possessive repetition matches in a loop, so a very long payload cannot overflow the stack.
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-_VALUE = rf'null|{_NUMBER}|"(?:[-+.eE\d]|\\u00\p{{XDigit}}{{2}})++"'
+_VALUE = rf'null|{_NUMBER}|"(?:[-+.eE\d]|\\u00(?i:3\d|2[bde]|[46]5))++"'
 _MEMBER = "|".join(rf'"{_any_spelling(name)}"{_SPACE}:{_SPACE}({_VALUE})' for name in FIELDS)
 _OBJECT = rf'^{_SPACE}\{{{_SPACE}(?:(?:{_MEMBER}){_SPACE}(?:,{_SPACE}(?=")|(?!")))*+\}}'
 
@@ -41,11 +40,13 @@ _USUAL_OBJECT = (
     r'(?:, *"humidity": *\1[1-9]?\d\1)?\}'
 )
 
-# Each digit of a number after its fifteenth significant one, up to the exponent.
-_EXCESS_DIGIT = r"(^-?[0.]*+(?:\d\.?){15}|\G(?!^)\.?)\d"
+# In a list of numbers, each digit after a number's fifteenth significant one, up to its exponent.
+_EXCESS_DIGIT = r"((?:^|,)-?[0.]*+(?:\d\.?){15}|\G(?!^)\.?)\d"
 
-_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                      'columnNameOfCorruptRecord', 'malformed')"""
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NEXT_TOKEN = rf"\G{_SPACE}({_STRING}|{_NUMBER}|true|false|null|[\[\]{{}}:,])"
+_KNOWN_NAME = rf'^"(?:{"|".join(map(_any_spelling, FIELDS))})"\z'
+_VALUE_STARTS = '"{[tfn-0123456789'
 
 
 def usual_temperature(payload: str) -> Column:
@@ -71,34 +72,100 @@ def is_absent(payload: str, field: str) -> Column:
 
 
 def measurement(payload: str, field: str) -> Column:
-    """A field of a well-formed payload as an integer: 0 if absent, null if unusable.
-
-    Digits that a double cannot hold are set to zero first, or 23.99999999999999999 would be 24.
-    """
+    """A field of a valid payload as an integer, which is 0 if the field is absent."""
     written = f"""replace(regexp_replace({_last_value(payload, field)}, '^(null)?$', '0'), '"')"""
-    unescaped = f"""CAST(parse_json(concat('"', {written}, '"')) AS STRING)"""
-    number = rf"regexp_extract({unescaped}, r'^{_NUMBER}\z', 0)"
-    shortened = rf"regexp_replace({number}, r'{_EXCESS_DIGIT}', r'$1\0')"
-    return F.expr(f"try_cast(try_cast({shortened} AS DOUBLE) AS INT)")
+    return F.expr(_whole_number(written))
+
+
+def has_usable_values(payload: str) -> Column:
+    """Whether all values of a well-formed payload, overwritten ones too, are null or fit."""
+    values = rf"""regexp_extract_all(substring_index({payload}, '}}', 1), r':\s*+"?([^",\s]+)')"""
+    numbers = _exact_digits(f"replace(concat_ws(',', '0', {values}), 'null', '0')")
+    whole = f"try_cast(try_cast(split({numbers}, ',') AS ARRAY<DOUBLE>) AS ARRAY<INT>)"
+    return F.expr(f"sort_array({whole})[0] IS NOT NULL")
 
 
 def reject_reason(payload: str) -> Column:
     """What is wrong with a payload that is known to be invalid."""
-    known_names = ", ".join(f"'{name}'" for name in FIELDS)
-    # The parser refuses numbers of over 1000 digits. Shorter runs of digits have the same syntax.
-    json = rf"regexp_replace({payload}, r'(\d{{100}})\d+', '$1')"
+    unknown = f"IF(state.name RLIKE r'{_KNOWN_NAME}', NULL, '{UNKNOWN_FIELD}')"
+    return F.coalesce(_first_fault(payload, unknown)["problem"], F.lit(BAD_VALUE))
+
+
+def first_fault(payload: str) -> Column:
+    """The ``problem`` of an invalid payload, and its first faulty top-level ``field`` as written.
+
+    The problem is an unknown field or the kind of a bad value. Without an object, it is the reason
+    for the reject and there is no field.
+    """
+    problem = rf"""CASE
+        WHEN state.name NOT RLIKE r'{_KNOWN_NAME}' THEN '{UNKNOWN_FIELD}'
+        WHEN token = 'null' THEN NULL
+        WHEN token IN ('true', 'false') THEN 'boolean'
+        WHEN token = '[' THEN 'array'
+        WHEN token = '{{' THEN 'object'
+        WHEN startswith(token, '"') AND {unquoted("token")} NOT RLIKE r'^{_NUMBER}\z'
+            THEN 'non-numeric string'
+        WHEN {_whole_number("""replace(token, '"')""")} IS NULL THEN 'out of range' END"""
+    return _first_fault(payload, problem)
+
+
+def unquoted(json_string: str) -> str:
+    """SQL for the text that a JSON string stands for."""
+    return f"CAST(try_parse_json({json_string}) AS STRING)"
+
+
+def _first_fault(payload: str, problem: str) -> Column:
+    """Check a payload's syntax token by token, and note the first member that has a ``problem``.
+
+    That is SQL on ``state.name`` and the ``token`` with which the value begins. ``closers`` holds
+    the brackets still to come, and ``expects`` the characters with which the next token may begin;
+    it is empty after an error and after the end of the object.
+    """
+    first, is_name = "left(token, 1)", """state.expects IN ('"', '"}')"""
+    is_top_value = f"state.closers = '}}' AND state.expects = '{_VALUE_STARTS}'"
+    closers = f"""CASE WHEN NOT contains(state.expects, {first}) THEN state.closers
+        WHEN token IN ('{{', '[') THEN translate(token, '{{[', '}}]') || state.closers
+        WHEN token IN ('}}', ']') THEN substr(state.closers, 2) ELSE state.closers END"""
+    expects = f"""CASE WHEN NOT contains(state.expects, {first}) OR token = state.closers THEN ''
+        WHEN token = '{{' THEN '"}}'
+        WHEN token = '[' THEN '{_VALUE_STARTS}]'
+        WHEN token IN ('}}', ']') THEN ',' || substr(state.closers, 2, 1)
+        WHEN token = ',' AND startswith(state.closers, '}}') THEN '"'
+        WHEN token IN (',', ':') THEN '{_VALUE_STARTS}'
+        WHEN {is_name} THEN ':' ELSE ',' || left(state.closers, 1) END"""
     return F.expr(
-        rf"""CASE
-            WHEN coalesce({payload}, '') RLIKE r'^{_SPACE}\z' THEN '{EMPTY_PAYLOAD}'
-            WHEN {payload} NOT RLIKE r'^{_SPACE}\{{'
-              OR from_json({json}, 'humidity STRING, malformed STRING', {_STRICT_JSON}).malformed
-                 IS NOT NULL THEN '{NOT_AN_OBJECT}'
-            WHEN size(array_except(json_object_keys({json}), array({known_names}))) > 0
-                 THEN '{UNKNOWN_FIELD}'
-            ELSE '{BAD_VALUE}' END"""
+        rf"""aggregate(
+            regexp_extract_all(coalesce({payload}, ''), r'{_NEXT_TOKEN}'),
+            struct('' AS closers, '{{' AS expects, string(NULL) AS name, string(NULL) AS problem),
+            (state, token) -> struct(
+                {closers} AS closers,
+                {expects} AS expects,
+                IF({is_name} AND state.problem IS NULL, token, state.name) AS name,
+                coalesce(state.problem, IF({is_top_value}, {problem}, NULL)) AS problem),
+            state -> CASE
+                WHEN coalesce({payload}, '') RLIKE r'^{_SPACE}\z'
+                    THEN struct('{EMPTY_PAYLOAD}' AS problem, string(NULL) AS field)
+                WHEN state.closers <> '' OR {payload} NOT RLIKE r'^{_SPACE}\{{'
+                    THEN struct('{NOT_AN_OBJECT}' AS problem, string(NULL) AS field)
+                ELSE struct(state.problem AS problem, state.name AS field) END)"""
     )
 
 
+def _whole_number(written: str) -> str:
+    """SQL for a number truncated to 32 bits, or null if it is none or does not fit."""
+    return f"try_cast(try_cast({_exact_digits(written)} AS DOUBLE) AS INT)"
+
+
+def _exact_digits(written: str) -> str:
+    """SQL for a list of numbers with escapes resolved, which is empty if one is not a number.
+
+    Digits that a double cannot hold are set to zero, or 23.99999999999999999 would become 24.
+    """
+    unescaped = unquoted(f"""concat('"', {written}, '"')""")
+    numbers = rf"regexp_extract({unescaped}, r'^{_NUMBER}(?:,{_NUMBER})*+\z', 0)"
+    return rf"regexp_replace({numbers}, r'{_EXCESS_DIGIT}', r'$1\0')"
+
+
 def _last_value(payload: str, field: str) -> str:
     """SQL for the JSON text of a field's last value; empty if the field is missing."""
     return f"regexp_extract({payload}, r'{_OBJECT}', {FIELDS.index(field) + 1})"

@@ -23,8 +23,8 @@ def decode(records: DataFrame) -> DataFrame:
 
 def validate(records: DataFrame) -> DataFrame:
     """The costly half of :func:`decode`, and so the one to cache: adds the ``temperature``."""
-    temperature, humidity = (payloads.measurement("payload", field) for field in payloads.FIELDS)
-    unusual = F.when(payloads.is_well_formed("payload") & humidity.isNotNull(), temperature)
+    is_valid = payloads.is_well_formed("payload") & payloads.has_usable_values("payload")
+    unusual = F.when(is_valid, payloads.measurement("payload", "temperature"))
     # Spark moves filters below a projection by copying its expressions into them, which would
     # parse each payload several times. It never moves them below a generator.
     return records.withColumn("usual", payloads.usual_temperature("payload")).select(

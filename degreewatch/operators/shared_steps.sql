@@ -38,9 +38,8 @@ leading_objects AS (
     FROM all_payloads
 ),
 members AS (
-    SELECT payload, member.key AS name, arg_max_null(member.value ->> '$', member.id) AS text
+    SELECT payload, member.key AS name, member.value ->> '$' AS text, member.type, member.id
     FROM leading_objects, json_each(object) AS member
-    GROUP BY ALL
 ),
 member_values AS (
     SELECT *, CASE WHEN regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?')
@@ -53,9 +52,9 @@ payloads AS (
                 WHEN object IS NULL THEN 'not a JSON object'
                 WHEN bool_or(name NOT IN ('temperature', 'humidity')) THEN 'unknown field'
                 WHEN bool_or(text IS NOT NULL AND number IS NULL) THEN 'bad value' END AS reason,
-           coalesce(max(number) FILTER (name = 'temperature'), 0) AS temperature,
-           coalesce(max(number) FILTER (name = 'humidity'), 0) AS humidity,
-           count(text) FILTER (name = 'temperature') = 0 AS is_blank
+           coalesce(arg_max_null(number, id) FILTER (name = 'temperature'), 0) AS temperature,
+           coalesce(arg_max_null(number, id) FILTER (name = 'humidity'), 0) AS humidity,
+           arg_max_null(text, id) FILTER (name = 'temperature') IS NULL AS is_blank
     FROM leading_objects LEFT JOIN member_values USING (payload)
     GROUP BY payload, object
 ),

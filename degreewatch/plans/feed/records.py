@@ -1,7 +1,9 @@
 """The records of the feed, one step of the monitor at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from degreewatch.functions import payloads
 from degreewatch.functions.times import add_seconds
 from degreewatch.operators.balance import use_all_cores
 from degreewatch.operators.decoding import POSITION, decode, keyed_readings, rejects
@@ -13,6 +15,21 @@ from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
 
+def count_faults(rejected: DataFrame) -> DataFrame:
+    """Count rejected records by their first faulty field and what is wrong with it."""
+    field_name = F.expr(payloads.unquoted("field")).alias("field_name")
+    return (
+        rejected.select("record_key", "ts", F.inline(F.array(payloads.first_fault("payload"))))
+        .groupBy("problem", field_name)
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct("record_key").alias("key_count"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and humidity of every record with a valid payload, keyed or not."""
     valid = _decoded_records(spark, data_dir).where("is_valid")
@@ -27,6 +44,11 @@ def rejected_records(spark: SparkSession, data_dir: str, output: str | None = No
     return quarantine.read()
 
 
+def rejects_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields get payloads rejected and why, to trace a bad rollout to its cause."""
+    return count_faults(rejects(_decoded_records(spark, data_dir)))
+
+
 def window_assignment(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -40,8 +40,9 @@ def decode_with_python(payload):
     number = re.compile(r"-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?", re.ASCII)
     if not all(value is None or number.fullmatch(str(value)) for _, value in members):
         return BAD_VALUE
-    values = [exact(dict(members).get(name) or "0") for name in ("temperature", "humidity")]
-    return tuple(map(int, values)) if all(-(2**31) - 1 < x < 2**31 for x in values) else BAD_VALUE
+    if not all(-(2**31) - 1 < exact(value or "0") < 2**31 for _, value in members):
+        return BAD_VALUE
+    return tuple(int(exact(dict(members).get(name) or "0")) for name in ("temperature", "humidity"))
 
 
 def revisions_one_by_one(records, rules):

@@ -6,6 +6,7 @@ import pytest
 
 from degreewatch.functions.payloads import BAD_VALUE, EMPTY_PAYLOAD, NOT_AN_OBJECT, UNKNOWN_FIELD
 from degreewatch.operators.decoding import decode, readings_of, rejects
+from degreewatch.plans.feed.records import count_faults
 from tests.builders import frame, record, rows_of
 from tests.sequential import decode_with_python
 
@@ -18,7 +19,7 @@ CASES = {
     '{"humidity":1,"temperature":25,"humidity":2}': (25, 2),
     '{"temperature":1,"temperature":2}': (2, 0),
     '{"temperature":1,"temperature":null}': (0, 0),
-    '{"temperature":3000000000,"temperature":2}': (2, 0),
+    '{"temperature":"2147483647.9","temperature":2}': (2, 0),
     "{}": (0, 0),
     ' \t{\r\n"humidity" : 4e1 }\n': (0, 40),
     '{"temperature":-0.5}': (0, 0),
@@ -64,6 +65,12 @@ CASES = {
     '{"temperature":2147483648}': BAD_VALUE,
     '{"temperature":1,"humidity":1e400}': BAD_VALUE,
     '{"temperature":true,"temperature":2}': BAD_VALUE,
+    '{"temperature":"hot","temperature":2}': BAD_VALUE,
+    '{"temperature":"1-2","temperature":2}': BAD_VALUE,
+    '{"temperature":"e","temperature":2}': BAD_VALUE,
+    '{"temperature":3000000000,"temperature":2}': BAD_VALUE,
+    '{"humidity":-3e9,"humidity":null}': BAD_VALUE,
+    r'{"temperature":"1\u002c2"}': BAD_VALUE,
 }
 
 
@@ -102,8 +109,14 @@ def test_mutated_payloads_decode_as_with_a_json_parser(spark):
         ('{"temperature":"9.' + "9" * 200_000 + '"}', (9, 0)),
         ('{"temperature":' + "9" * 200_000 + "}", BAD_VALUE),
         ('{"temperature":9,"dump":"' + "ab" * 500_000 + '"}', UNKNOWN_FIELD),
+        ('{"' + "n" * 50_001 + '":1}', UNKNOWN_FIELD),
+        ('{"temperature":' + "[" * 20_000 + "]" * 20_000 + "}", BAD_VALUE),
+        ('{"temperature":' + "[" * 1001 + "]" * 1000 + "}}", NOT_AN_OBJECT),
+    ],
+    ids=[
+        *("many fields", "padding", "cut-off padding", "long fraction", "long number", "long text"),
+        *("long name", "deep array", "deep array closed wrongly"),
     ],
-    ids=["many fields", "padding", "cut-off padding", "long fraction", "long number", "long text"],
 )
 def test_long_payloads_are_read_to_their_end(spark, payload, expected):
     assert outcomes(spark, [payload]) == [expected]
@@ -122,3 +135,22 @@ def test_keyless_records_are_validated_but_are_no_readings(spark):
     records = frame(spark, [*keyless, record(2, 0, 5, key="")])
     assert rows_of(readings_of(records), "record_key", "temperature") == [("", 5)]
     assert rows_of(rejects(decode(records)), "record_offset", "payload") == [(1, "?")]
+
+
+def test_rejects_are_counted_by_their_first_faulty_field(spark):
+    faults = {
+        " ": (EMPTY_PAYLOAD, None),
+        '{"x":1': (NOT_AN_OBJECT, None),
+        '{"temperature":"err","code":1}': ("non-numeric string", "temperature"),
+        '{"temperature":null,"humidity":"3e9","humidity":1}': ("out of range", "humidity"),
+        '{"temperature":[{"x":1}]}': ("array", "temperature"),
+        '{"humidity":{"x":true}}': ("object", "humidity"),
+        r'{"humidity":false}': ("boolean", "humidity"),
+        r'{"humidity":"1","a\"\n":null,"b":1}': (UNKNOWN_FIELD, 'a"\n'),
+        '{"":1}': (UNKNOWN_FIELD, ""),
+        '{"' + "n" * 60_000 + '":1}': (UNKNOWN_FIELD, "n" * 60_000),
+    }
+    senders = [(5, "a"), (5, "a"), (7, "A"), (9, None)]
+    records = [record(0, ts, payload, key) for payload in [*faults, "{}"] for ts, key in senders]
+    counted = rows_of(count_faults(rejects(decode(frame(spark, records)))))
+    assert set(counted) == {(*fault, 4, 2, 5, 9) for fault in faults.values()}
