@@ -1,5 +1,7 @@
 """What the climate was like at each sensor and in each kind of room."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.sources.tables import read_table
 
 PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+# What a probe reports after a reset, and when it is disconnected.
+ERROR_CODES = (85, -127)
 
 ZERO_CELSIUS_IN_KELVIN = 273.15
 # The customary activation energy of 83.144 kJ/mol over the gas constant.
@@ -79,25 +83,33 @@ def measure_exposure(
     )
 
 
-def kinetic_means(readings: DataFrame, plausible: tuple[int, int] = (-100, 80)) -> DataFrame:
+def kinetic_means(history: DataFrame, error_codes: Sequence[int] = ERROR_CODES) -> DataFrame:
     """The steady temperature that would age stored goods as much as each sensor's history did.
 
     Decay speeds up exponentially with heat, so a warm spell weighs more than in the plain mean.
-    Every hour with a reading weighs the same. Values outside ``plausible`` are error codes.
+    Every hour with a temperature weighs the same. Only the ``error_codes`` are left out, and
+    counted. A sensor that sent nothing else has null means.
     """
-    kelvin = F.col("temperature") + ZERO_CELSIUS_IN_KELVIN
+    is_error = F.col("temperature").isin(list(error_codes))
+    measured = F.when(~is_error, F.col("temperature"))
+    kelvin = measured + ZERO_CELSIUS_IN_KELVIN
+    decay_rate = F.when(kelvin <= 0, 0.0).otherwise(F.exp(-ACTIVATION_KELVIN / kelvin))
     kinetic = -ACTIVATION_KELVIN / F.ln(F.avg("decay_rate")) - ZERO_CELSIUS_IN_KELVIN
     return (
-        readings.where(F.col("temperature").between(*plausible))
+        history.where("record_key IS NOT NULL")
+        .select("reading_id", "record_key", "ts", "temperature")
+        .distinct()
         .groupBy("record_key", period_start("ts", HOUR))
         .agg(
-            F.avg("temperature").alias("temperature"),
-            F.avg(F.exp(-ACTIVATION_KELVIN / kelvin)).alias("decay_rate"),
+            F.avg(measured).alias("hour_mean"),
+            F.avg(decay_rate).alias("decay_rate"),
+            F.count_if(is_error).alias("errors"),
         )
         .groupBy("record_key")
         .agg(
-            F.count("*").alias("covered_hours"),
-            F.avg("temperature").alias("mean_temperature"),
+            F.count("hour_mean").alias("covered_hours"),
+            F.sum("errors").alias("error_code_count"),
+            F.avg("hour_mean").alias("mean_temperature"),
             kinetic.alias("kinetic_temperature"),
         )
     )
@@ -167,9 +179,11 @@ def heat_exposure(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     return measure_exposure(read_table(spark, data_dir, "reading_history"), rules)
 
 
-def mean_kinetic_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_kinetic_temperature(
+    spark: SparkSession, data_dir: str, error_codes: Sequence[int] = ERROR_CODES
+) -> DataFrame:
     """Each sensor's mean kinetic temperature, the usual figure in cold-chain reports."""
-    return kinetic_means(logged_temperatures(spark, data_dir))
+    return kinetic_means(read_table(spark, data_dir, "reading_history"), error_codes)
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
