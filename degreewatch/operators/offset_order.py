@@ -20,6 +20,7 @@ from degreewatch.rules import Rules
 BLOCK_BITS = 17
 MAX_SORTED_ROWS = 2 << BLOCK_BITS
 COPIES_PER_CHUNK = 65_536
+NEIGHBOURHOOD_BITS = 17
 
 # The time comes first because a sort compares it faster than a key.
 _WINDOW = ("window_start", "record_key", "partition_id")
@@ -72,7 +73,35 @@ def with_stream_time(readings: DataFrame, crowding: Crowding) -> DataFrame:
         .withColumn("stream_time", F.max("ts").over(lower_offsets))
         .where("record_offset IS NOT NULL")
     )
-    return (_unfold_copies(timed) if flooded else timed).select(*readings.columns, "stream_time")
+    return (unfold_copies(timed) if flooded else timed).select(*readings.columns, "stream_time")
+
+
+def with_nearby_time(readings: DataFrame, votes: int = 7) -> DataFrame:
+    """Add ``nearby_time`` to distinct readings: their ``ts``, moved in between their neighbours'.
+
+    Each run of consecutive readings from one key has one vote, its last ``ts``, so that a backlog
+    cannot outvote the others. A run arrived after the median of the ``votes`` before it, and before
+    that of those after it. A side with fewer votes in its block of offsets sets no bound.
+    """
+    block = ("partition_id", "neighbourhood")
+    in_order = Window.partitionBy(*block).orderBy("record_offset")
+    among_votes = Window.partitionBy(*block, "ends_run").orderBy("record_offset")
+    backwards = Window.partitionBy(*block).orderBy(F.desc("record_offset"))
+
+    def median(first: int, last: int) -> Column:
+        cast = F.collect_list("ts").over(among_votes.rowsBetween(first, last))
+        return F.when(F.size(cast) == votes, F.sort_array(cast)[votes // 2])
+
+    bounds = F.struct(median(-votes, -1).alias("earliest"), median(1, votes).alias("latest"))
+    next_key = F.lead("record_key").over(in_order)
+    between = "least(greatest(ts, bounds.earliest), bounds.latest) AS nearby_time"
+    return (
+        readings.withColumn("neighbourhood", F.shiftright("record_offset", NEIGHBOURHOOD_BITS))
+        .withColumn("ends_run", ~next_key.eqNullSafe(F.col("record_key")))
+        .withColumn("bounds", F.when(F.col("ends_run"), bounds))
+        .withColumn("bounds", F.last("bounds", ignorenulls=True).over(backwards))
+        .selectExpr(*readings.columns, between)
+    )
 
 
 def running_totals(
@@ -106,7 +135,7 @@ def running_totals(
     running = rows.withColumns({name: F.sum(name).over(so_far) for name in TOTALS})
     running = running.where("record_offset IS NOT NULL")
     if flooded:
-        running = _unfold_copies(running).withColumns(
+        running = unfold_copies(running).withColumns(
             {
                 "temperature_sum": F.expr("temperature_sum - later_copies * temperature"),
                 "reading_count": F.expr("reading_count - later_copies"),
@@ -145,7 +174,7 @@ def _fold_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def _unfold_copies(folded: DataFrame) -> DataFrame:
+def unfold_copies(folded: DataFrame) -> DataFrame:
     """One row per copy again, numbered by ``later_copies``.
 
     Chunks of copies are dealt to a fixed number of tasks. Left to choose, Spark would go by their

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from degreewatch.functions.times import MICROS_PER_SECOND, add_seconds, micros_between
 from degreewatch.operators.decoding import POSITION
-from degreewatch.operators.offset_order import measure_crowding, with_stream_time
+from degreewatch.operators.offset_order import measure_crowding, with_nearby_time, with_stream_time
 from degreewatch.operators.quantiles import accumulate, count_values, median
 from degreewatch.operators.windows import assign_windows
 from degreewatch.plans.inputs import windowed_readings
@@ -86,20 +86,26 @@ def estimate_lag_percentiles(records: DataFrame, rank_error: float = 0.0001) ->
     )
 
 
-def diagnose_lags(records: DataFrame, rules: Rules, slow_seconds: int = 30) -> DataFrame:
-    """How far each sender runs behind its partition's clock, and how many readings that costs it.
+def diagnose_lags(
+    records: DataFrame, rules: Rules, drift_seconds: int = 30, incident_seconds: int = 120
+) -> DataFrame:
+    """How far each sender's times lie behind those that arrived with them, and what that costs it.
 
-    A sender that is usually behind has a ``slow clock``, which needs setting. One that is only
-    ``occasionally late`` has a poor connection or shares its partition with a clock that jumps.
+    A sender that is usually off by more than ``drift_seconds`` has a ``slow clock`` or a
+    ``fast clock``. One that is only sometimes off by more than ``incident_seconds`` sent a
+    ``backlog``, or had a ``clock leap`` ahead. A ``punctual`` one can still lose readings, to the
+    clock of another. Lags are whole seconds, negative if ahead. A redelivered record counts once.
     """
-    readings = timed_readings(records, rules, "record_key").withColumn(
-        "lag_seconds", F.expr(f"{_LAG_MICROS} DIV {MICROS_PER_SECOND}")
-    )
+    distinct = timed_readings(records, rules, "record_key").drop("stream_time").distinct()
+    lag = F.expr(f"(unix_micros(nearby_time) - unix_micros(ts)) DIV {MICROS_PER_SECOND}")
+    readings = with_nearby_time(distinct).withColumn("lag_seconds", lag)
     late = F.count_if("is_late").alias("late")
     histogram = count_values(readings, ["record_key"], "lag_seconds", late)
     diagnosis = (
-        F.when(F.col("usual_lag_seconds") > slow_seconds, "slow clock")
-        .when(F.col("late_count") > 0, "occasionally late")
+        F.when(F.col("usual_lag_seconds") > drift_seconds, "slow clock")
+        .when(F.col("usual_lag_seconds") < -drift_seconds, "fast clock")
+        .when(F.col("least_lag_seconds") < -incident_seconds, "clock leap")
+        .when(F.col("worst_lag_seconds") > incident_seconds, "backlog")
         .otherwise("punctual")
     )
     return (
@@ -109,6 +115,7 @@ def diagnose_lags(records: DataFrame, rules: Rules, slow_seconds: int = 30) -> D
             F.sum("occurrences").alias("reading_count"),
             F.sum("late").alias("late_count"),
             median("lag_seconds").alias("usual_lag_seconds"),
+            F.min("lag_seconds").alias("least_lag_seconds"),
             F.max("lag_seconds").alias("worst_lag_seconds"),
         )
         .withColumn("diagnosis", diagnosis)
