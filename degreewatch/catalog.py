@@ -6,19 +6,36 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from degreewatch.jobs import backfill, incremental, reconcile, repair, strict, takeover
+from degreewatch.jobs import (
+    backfill,
+    consolidate,
+    incremental,
+    reconcile,
+    repair,
+    retention,
+    strict,
+    takeover,
+)
 from degreewatch.models import daily_profiles, early_warning, forecast
 from degreewatch.plans.alerts import backtests, blind_spots, hot_periods
 from degreewatch.plans.averages import changelogs, final
 from degreewatch.plans.feed import accounting, lateness, probe_faults, records
 from degreewatch.plans.history import baselines, climate, zones
-from degreewatch.streaming import averages, exactly_once, health, logs, monitor, window_events
+from degreewatch.streaming import (
+    averages,
+    doors,
+    exactly_once,
+    health,
+    logs,
+    monitor,
+    window_events,
+)
 
 Query = Callable[..., DataFrame]
 
 _MODULES = (
-    *(monitor, logs, window_events, exactly_once, averages, health),
-    *(backfill, strict, incremental, takeover, repair, reconcile),
+    *(monitor, logs, window_events, exactly_once, averages, health, doors),
+    *(backfill, strict, incremental, takeover, repair, reconcile, consolidate, retention),
     *(final, changelogs, hot_periods, blind_spots, backtests),
     *(records, lateness, accounting, probe_faults),
     *(climate, baselines, zones),

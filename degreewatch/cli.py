@@ -7,6 +7,7 @@ import os
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import unquote
@@ -17,16 +18,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from degreewatch.catalog import QUERIES
 from degreewatch.jobs.backfill import Backfill
+from degreewatch.jobs.consolidate import Consolidation
 from degreewatch.jobs.incremental import IncrementalTotals
 from degreewatch.jobs.reconcile import Reconciliation
 from degreewatch.jobs.repair import PayloadRepair
+from degreewatch.jobs.retention import RetainedHistory
 from degreewatch.jobs.strict import StrictRun
 from degreewatch.jobs.takeover import Takeover
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import get_session
-from degreewatch.sources.broker import DEFAULT_BROKERS, DEFAULT_TOPIC, Subscription, subscribe
-from degreewatch.sources.tables import RECORD_SCHEMA, SCHEMAS, WIRE_SCHEMA, read_files, stream_files
+from degreewatch.sources.broker import (
+    DEFAULT_BROKERS,
+    DEFAULT_TOPIC,
+    Subscription,
+    text_records,
+    wire_stream,
+)
+from degreewatch.sources.tables import (
+    RECORD_SCHEMA,
+    SCHEMAS,
+    WIRE_SCHEMA,
+    read_files,
+    stream_in_steps,
+)
 from degreewatch.streaming import averages, exactly_once, health, logs, window_events
+from degreewatch.streaming.doors import DEFAULT_DOOR_TOPIC, DEFAULT_LOOK_BACK_SECONDS, DoorAlerts
 from degreewatch.streaming.job import StreamJob
 from degreewatch.streaming.monitor import TemperatureMonitor
 
@@ -35,7 +51,8 @@ logger = logging.getLogger(__name__)
 SUCCESS, FAILURE = 0, 1
 
 STREAM_JOBS = {
-    "archive": exactly_once.TopicArchive,
+    "archive": exactly_once.OrderedTopicArchive,
+    "unordered-archive": exactly_once.TopicArchive,
     "raw-log": logs.RawRecordLog,
     "reading-log": logs.ReadingLog,
     "closed-windows": window_events.ClosedWindows,
@@ -76,7 +93,7 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> int:
         fail_on_invalid=args.fail_on_invalid,
         echo_lines=args.echo_lines,
     )
-    return _run_stream(job, args)
+    return _run_stream(job, _live_records(spark, args), args)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -84,7 +101,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> int:
     kind = STREAM_JOBS[args.job]
     options = _options_for(kind, forget_after_seconds=args.forget_after_seconds)
     job = kind(spark, _application_folder(args, args.job), args.rules, **options)
-    return _run_stream(job, args)
+    return _run_stream(job, _live_records(spark, args), args)
 
 
 def sites(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -92,7 +109,16 @@ def sites(spark: SparkSession, args: argparse.Namespace) -> int:
     sensors = _stored_table(spark, args.sensors, "sensors")
     folder = _application_folder(args, "sites")
     job = averages.SiteAverages(spark, folder, sensors, args.rules, args.forget_after_seconds)
-    return _run_stream(job, args)
+    return _run_stream(job, _live_records(spark, args), args)
+
+
+def doors(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Match live alerts with the doors that were opened shortly before."""
+    if args.source:
+        raise ValueError("doors reads two topics, so it needs --brokers or --wire-source")
+    folder = _application_folder(args, "doors")
+    job = DoorAlerts(spark, folder, args.rules, args.topic, args.door_topic, args.look_back_seconds)
+    return _run_stream(job, _live_wire(spark, args, args.door_topic), args)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -115,7 +141,8 @@ def strict(spark: SparkSession, args: argparse.Namespace) -> int:
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge the records that are new since the last load into the stored totals."""
     job = IncrementalTotals(spark, args.output, args.rules)
-    job.load(_stored_records(spark, args))
+    _check_columns(spark, args.input, "sensor_records")
+    job.load_files(args.input)
     return _present(job.totals.read(), args)
 
 
@@ -140,6 +167,25 @@ def takeover(spark: SparkSession, args: argparse.Namespace) -> int:
     return _present(job.totals.read(), args)
 
 
+def consolidate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load stored records, the broker's records and the loggers' history into one table."""
+    job = Consolidation(spark, args.output)
+    job.run(
+        _stored_records(spark, args),
+        text_records(_stored_table(spark, args.wire, "wire_records"), args.topic),
+        _stored_table(spark, args.history, "reading_history"),
+        _stored_table(spark, args.sensors, "sensors"),
+    )
+    return _present(job.readings.read(), args)
+
+
+def retain(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load the loggers' new readings, and fold all before a cutoff into daily totals."""
+    job = RetainedHistory(spark, args.output)
+    job.load(_stored_table(spark, args.input, "reading_history"), args.cutoff)
+    return _present(job.read(), args)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a named query on the tables of a data folder."""
     function = QUERIES[args.name]
@@ -157,15 +203,17 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(run: Command, *option_sets: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(
+        run: Command, *option_sets: argparse.ArgumentParser, ruled: bool = True
+    ) -> argparse.ArgumentParser:
         command = commands.add_parser(
             run.__name__,
             help=run.__doc__,
             description=run.__doc__,
-            parents=[*option_sets, _rule_options()],
+            parents=[*option_sets, _rule_options()] if ruled else list(option_sets),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, **asdict(DEFAULT_RULES))
         return command
 
     live, retention = _stream_options(), _retention_options()
@@ -174,17 +222,29 @@ def build_parser() -> argparse.ArgumentParser:
     add(monitor, live, _monitor_options())
     add(stream, live, retention).add_argument("job", choices=STREAM_JOBS)
     add(sites, live, retention).add_argument("--sensors", required=True, help="the device register")
+    command = add(doors, live)
+    command.add_argument("--door-topic", default=DEFAULT_DOOR_TOPIC, help="default %(default)s")
+    command.add_argument("--look-back-seconds", type=int, default=DEFAULT_LOOK_BACK_SECONDS)
 
     for run in (backfill, strict, load, reconcile):
         add(run, batch, result)
     add(repair, batch, result).add_argument("--fixes", required=True, help="the log of fixes")
     add(takeover, batch, result).add_argument("--saves", required=True, help="the saved totals")
 
+    command = add(consolidate, batch, result, ruled=False)
+    command.add_argument("--wire", required=True, help="stored wire records")
+    command.add_argument("--topic", default=DEFAULT_TOPIC, help="default %(default)s")
+    command.add_argument("--history", required=True, help="the loggers' readings")
+    command.add_argument("--sensors", required=True, help="the device register")
+
+    command = add(retain, _batch_options("the loggers' readings"), result, ruled=False)
+    command.add_argument("--cutoff", type=_instant, required=True, help="ISO time from which to keep")
+
     command = add(query, result)
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     command.add_argument("--data", required=True, help="folder with the tables, as NAME.parquet")
     command.add_argument("--output", help="folder for the tables or model that the query stores")
-    command.add_argument("--cutoff", type=_instant, help="ISO time before which a model may learn")
+    command.add_argument("--cutoff", type=_instant, help="ISO time that ends training or expiry")
     command.epilog = "queries:\n" + "\n".join(
         f"  {name}\n      {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items()
     )
@@ -222,6 +282,7 @@ def _stream_options() -> argparse.ArgumentParser:
     origin.add_argument("--brokers", default=DEFAULT_BROKERS, help=f"default {DEFAULT_BROKERS}")
     origin.add_argument("--source", help="read text records from files that arrive in offset order")
     origin.add_argument("--wire-source", help="read such files of raw wire records instead")
+    feed.add_argument("--batch-bytes", type=int, help="of files per batch; default 128 MB per core")
     feed.add_argument("--topic", default=DEFAULT_TOPIC, help=f"default {DEFAULT_TOPIC}")
     feed.add_argument(
         "--truststore",
@@ -240,9 +301,9 @@ def _retention_options() -> argparse.ArgumentParser:
     return options
 
 
-def _batch_options() -> argparse.ArgumentParser:
+def _batch_options(what: str = "stored text records, or an archive") -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--input", required=True, help="stored text records, such as an archive")
+    options.add_argument("--input", required=True, help=what)
     options.add_argument("--output", required=True, help="folder for the job's tables")
     return options
 
@@ -275,13 +336,17 @@ def _application_folder(args: argparse.Namespace, default_id: str) -> str:
     return f"{args.output.rstrip('/')}/{args.application_id or default_id}"
 
 
-def _stored_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Files that should hold a table. Spark would read a column that they lack as all null."""
+def _check_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Refuse files that do not hold a table. Spark would read a column that they lack as null."""
     table = read_files(spark, path, SCHEMAS[name])
     for file in table.inputFiles()[:1]:
         if missing := set(table.columns) - set(spark.read.parquet(unquote(file)).columns):
             raise ValueError(f"{path} is not {name}: it lacks {', '.join(sorted(missing))}")
-    return table
+
+
+def _stored_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    _check_columns(spark, path, name)
+    return read_files(spark, path, SCHEMAS[name])
 
 
 def _stored_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -311,14 +376,18 @@ def subscription_from(args: argparse.Namespace) -> Subscription:
 
 def _live_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.source:
-        return stream_files(spark, args.source, RECORD_SCHEMA)
-    captured = stream_files(spark, args.wire_source, WIRE_SCHEMA) if args.wire_source else None
-    return subscribe(spark, subscription_from(args), stand_in=captured)
+        return stream_in_steps(spark, args.source, RECORD_SCHEMA, args.batch_bytes)
+    return text_records(_live_wire(spark, args), args.topic)
+
+
+def _live_wire(spark: SparkSession, args: argparse.Namespace, *more_topics: str) -> DataFrame:
+    if args.wire_source:
+        return stream_in_steps(spark, args.wire_source, WIRE_SCHEMA, args.batch_bytes)
+    return wire_stream(spark, subscription_from(args), *more_topics)
 
 
-def _run_stream(job: StreamJob, args: argparse.Namespace) -> int:
+def _run_stream(job: StreamJob, records: DataFrame, args: argparse.Namespace) -> int:
     """Run a job until its feed ends, it fails, or the process is asked to stop."""
-    records = _live_records(job.spark, args)
     interval = f"{args.flush_seconds} seconds"
     trigger = {"availableNow": True} if args.once else {"processingTime": interval}
 

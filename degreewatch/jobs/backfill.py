@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from degreewatch.files import Folder
-from degreewatch.operators.decoding import decode, rejects
-from degreewatch.operators.lateness import drop_late
-from degreewatch.operators.windows import WINDOW, finalize, window_totals
-from degreewatch.plans.inputs import windowed_readings
+from degreewatch.operators.tally import Tally
+from degreewatch.operators.windows import WINDOW, finalize
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
 from degreewatch.sinks import schemas
@@ -28,28 +26,29 @@ class Backfill:
         self.averages = VersionedTable(spark, f"{folder}/averages", FINAL_AVERAGES, WINDOW)
         self.alerts = VersionedTable(spark, f"{folder}/alerts", schemas.ALERTS, WINDOW)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
-        self._record_count = Note(self._folder, "records")
+        self._built_from = Note(self._folder, "records")
 
     def run(self, records: DataFrame) -> None:
         """Write all three tables."""
-        readings = windowed_readings(records, self.rules)
+        tally = Tally(records, self.rules)
         run_together(
             records.sparkSession,
-            lambda: self.store_windows(records, drop_late(readings, self.rules)),
-            lambda: self.quarantine.replace(rejects(decode(records))),
+            lambda: self.store_windows(tally, tally.late_readings()),
+            lambda: self.quarantine.replace(tally.rejects()),
         )
 
-    def covers(self, records: DataFrame) -> bool:
-        """Whether the stored windows were built from all of these records, which can only grow."""
-        return self._record_count.read() == str(records.count())
+    def covers(self, tally: Tally) -> bool:
+        """Whether the stored windows were built from exactly the records of this tally."""
+        return self._built_from.read() == tally.fingerprint()
 
-    def store_windows(self, records: DataFrame, counted: DataFrame) -> None:
-        """Write the averages and alerts of those windowed readings that came in time."""
-        windows = finalize(window_totals(counted), self.rules)
+    def store_windows(self, tally: Tally, late: DataFrame) -> None:
+        """Write the averages and alerts of a tally without its late readings."""
+        self._built_from.write("unfinished")
+        windows = finalize(tally.window_totals(without=late), self.rules)
         self.averages.replace(windows.selectExpr("*", "0L AS late_sum", "0L AS late_count"))
         pin_rules(self._folder, self.rules, replace=True)
         self.alerts.replace(self.averages.read().where("is_alert"))
-        self._record_count.write(str(records.count()))
+        self._built_from.write(tally.fingerprint())
 
 
 def temperature_monitor_backfill(

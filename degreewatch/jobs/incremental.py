@@ -11,8 +11,8 @@ from degreewatch.operators.windows import (
     WINDOW,
     add_stored_totals,
     assign_windows,
+    at_times_of,
     finalize,
-    in_hours_of,
     window_totals,
 )
 from degreewatch.plans.inputs import spread_by_window
@@ -21,11 +21,14 @@ from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.provenance import pin_rules
 from degreewatch.sinks.tables import BatchLog, VersionedTable
-from degreewatch.sources.replay import slice_by_offset
-from degreewatch.sources.tables import read_table
+from degreewatch.sources.replay import Replay
+from degreewatch.sources.tables import RECORD_SCHEMA, list_files, read_files, read_table
 
 # What a load takes from each partition. The first offset is null where nothing is new.
 LOAD_RANGES = "partition_id BIGINT, first_offset BIGINT, last_offset BIGINT"
+LOADED_FILES = "path STRING, length BIGINT, modified TIMESTAMP"
+
+_MAX_PUSHED_BOUNDS = 64
 
 
 class IncrementalTotals:
@@ -42,6 +45,16 @@ class IncrementalTotals:
         self.totals = VersionedTable(spark, f"{folder}/totals", schemas.AVERAGES, WINDOW)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", schemas.QUARANTINE)
         self.ranges = VersionedTable(spark, f"{folder}/ranges", LOAD_RANGES)
+        self.files = VersionedTable(spark, f"{folder}/files", LOADED_FILES, ["path"])
+        self._spark = spark
+
+    def load_files(self, path: str) -> None:
+        """Load the records below a folder, without opening the files that a load has finished."""
+        listed = list_files(self._spark, path)
+        new = materialize(listed.join(self.files.read(), self.files.columns, "anti"))
+        is_new = F.col("_metadata.file_path").isin(new.toArrow()["path"].to_pylist())
+        self.load(read_files(self._spark, path, RECORD_SCHEMA).where(is_new))
+        self.files.upsert(new)
 
     def load(self, records: DataFrame) -> None:
         """Merge in the records that lie beyond each partition's last loaded offset, each once."""
@@ -52,7 +65,7 @@ class IncrementalTotals:
 
     def _new_ranges(self, records: DataFrame) -> DataFrame:
         loaded = self.ranges.read().selectExpr("partition_id", "last_offset AS loaded")
-        available = records.groupBy("partition_id").agg(
+        available = self._unloaded(records).groupBy("partition_id").agg(
             F.min("record_offset").alias("lowest"), F.max("record_offset").alias("highest")
         )
         return available.join(loaded, "partition_id", "full").selectExpr(
@@ -69,16 +82,26 @@ class IncrementalTotals:
         self.quarantine.append(rejected, load_id)
 
         totals = summary.where("reject IS NULL AND record_key IS NOT NULL")
-        merged = add_stored_totals(totals, self.totals.read(keys_where=in_hours_of(totals)))
-        self.totals.upsert(finalize(merged, self.rules), load_id)
+        stored = self.totals.read(keys_where=at_times_of(totals, self.rules))
+        self.totals.upsert(finalize(add_stored_totals(totals, stored), self.rules), load_id)
+
+    def _unloaded(self, records: DataFrame) -> DataFrame:
+        """Filter out what finished loads have taken, by constant bounds that reach the scan.
+
+        Partitions at similar offsets share the lowest of their bounds if there are many, so some
+        loaded records can remain.
+        """
+        loaded = self.ranges.read(before=self.totals.next_version()).dropna(subset="partition_id")
+        bounds = loaded.select("partition_id", "last_offset").toArrow().sort_by("last_offset")
+        for group in bounds.combine_chunks().to_batches(1 + len(bounds) // _MAX_PUSHED_BOUNDS):
+            elsewhere = ~F.col("partition_id").isin(group["partition_id"].to_pylist())
+            later = F.col("record_offset") > group["last_offset"][0].as_py()
+            records = records.where(elsewhere | later)
+        return records
 
     def _in_stored_ranges(self, records: DataFrame) -> DataFrame:
-        ranges = self.ranges.read()
-        # A constant bound reaches the Parquet scan, which can then skip what was loaded long ago.
-        lowest = ranges.agg(F.min("first_offset")).first()[0]
-        recent = records.where(F.col("record_offset") >= F.lit(lowest))
         return (
-            lookup_join(recent, ranges, ["partition_id"])
+            lookup_join(self._unloaded(records), self.ranges.read(), ["partition_id"])
             .where("record_offset BETWEEN first_offset AND last_offset")
             .select(*records.columns)
         )
@@ -100,7 +123,7 @@ def window_totals_incremental_load(
 ) -> DataFrame:
     """Work through ``sensor_records`` in successive loads and return the stored totals."""
     job = IncrementalTotals(spark, output or new_work_folder(spark, "incremental"), rules)
-    sliced = slice_by_offset(read_table(spark, data_dir, "sensor_records"), loads)
-    for load in range(loads):
-        job.load(sliced.where(F.col("slice") <= load).drop("slice"))
+    with Replay.in_offset_order(read_table(spark, data_dir, "sensor_records"), loads) as replay:
+        for _ in replay.deliveries():
+            job.load_files(replay.delivered)
     return job.totals.read().select(*WINDOW, *TOTALS, "avg_temperature")

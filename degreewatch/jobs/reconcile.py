@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from degreewatch.files import Folder
 from degreewatch.functions.averages import average, is_alert
 from degreewatch.jobs.backfill import Backfill
-from degreewatch.operators.lateness import mark_late
+from degreewatch.operators.tally import Tally
 from degreewatch.operators.windows import WINDOW, finalize, window_totals
-from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks.fan_out import run_together
@@ -34,18 +33,16 @@ class Reconciliation:
     def run(self, records: DataFrame) -> DataFrame:
         """Correct the windows that have late readings, and report what that did to their alerts.
 
-        Averages that are missing, or older than the records, are first rebuilt.
+        Averages that are missing, or were built from other records, are first rebuilt.
         """
-        spark = records.sparkSession
-        marked = mark_late(windowed_readings(records, self.rules), self.rules)
-        writes = [lambda: self.late_readings.replace(marked.where("is_late"))]
-        if not self.stored.covers(records):
-            writes.append(lambda: self.stored.store_windows(records, marked.where("NOT is_late")))
-        run_together(spark, *writes)
+        tally = Tally(records, self.rules)
+        self.late_readings.replace(tally.late_readings())
+        if not self.stored.covers(tally):
+            self.stored.store_windows(tally, self.late_readings.read())
 
         corrected = materialize(self._corrected_windows())
         run_together(
-            spark,
+            records.sparkSession,
             lambda: self.stored.averages.upsert(corrected),
             lambda: self.stored.alerts.upsert(corrected, delete_where="NOT is_alert"),
         )

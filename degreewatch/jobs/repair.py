@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from degreewatch.files import Folder
+from degreewatch.jobs.intake import Intake
 from degreewatch.operators.decoding import POSITION, decode, rejects
-from degreewatch.operators.windows import WINDOW, assign_windows, finalize, window_totals
-from degreewatch.plans.inputs import windowed_readings
+from degreewatch.operators.tally import Tally
+from degreewatch.operators.windows import WINDOW, add_stored_totals, assign_windows, finalize
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.fan_out import run_together
-from degreewatch.sinks.provenance import Note, pin_rules
+from degreewatch.sinks.provenance import pin_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
@@ -34,25 +35,20 @@ class PayloadRepair:
         self.totals = VersionedTable(spark, f"{folder}/totals", schemas.AVERAGES, WINDOW)
         self.originals = VersionedTable(spark, f"{folder}/originals", ORIGINAL_TOTALS, WINDOW)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
-        self._record_count = Note(Folder(spark, folder), "records")
+        self._intake = Intake(spark, folder, self.totals)
 
     def run(self, records: DataFrame, fixes: DataFrame) -> DataFrame:
         """Apply each record's last fix, and report the windows that this run changed.
 
-        ``fixes`` is the whole log of fixes. Tables that are missing, or older than the records,
-        are first built from the records as they came.
+        ``fixes`` is the whole log of fixes. If ``records`` are those of the last run and later
+        ones, only the later ones are decoded and added. Otherwise the tables are built anew.
         """
-        spark = records.sparkSession
-        record_count = str(records.count())
-        if self._record_count.read() != record_count:
-            self._store_as_received(records)
-            self._record_count.write(record_count)
-
+        self._take_in(records)
         fixed = materialize(_fixed_records(records, fixes))
         changed = materialize(self._changed_windows(fixed))
         unfixed = self.quarantine.read().join(fixed, list(POSITION), "left_anti")
         run_together(
-            spark,
+            records.sparkSession,
             lambda: self.originals.upsert(changed),
             lambda: self.quarantine.replace(unfixed.unionByName(rejects(fixed))),
         )
@@ -66,14 +62,26 @@ class PayloadRepair:
             "reading_count > 0 AND is_alert AS is_alert",
         )
 
-    def _store_as_received(self, records: DataFrame) -> None:
-        windows = finalize(window_totals(windowed_readings(records, self.rules)), self.rules)
-        run_together(
-            records.sparkSession,
-            lambda: self.totals.replace(windows),
-            lambda: self.originals.replace(self.originals.read().where("false")),
-            lambda: self.quarantine.replace(rejects(decode(records))),
-        )
+    def _take_in(self, records: DataFrame) -> None:
+        """Bring the tables up to the records as they came. The totals are written last."""
+        offer = self._intake.compare(records)
+        start_over = offer.omits or offer.contradicts or not self._intake.is_settled()
+        tally = Tally(records if start_over else offer.new, self.rules)
+        added = tally.window_totals()
+        self._intake.accept(offer, start_over)
+        if start_over:
+            self.originals.replace(self.originals.read().where("false"))
+            self.quarantine.replace(tally.rejects())
+            self.totals.replace(finalize(added, self.rules))
+        else:
+            grown = self.originals.read().join(added, list(WINDOW)).selectExpr(
+                *WINDOW,
+                "original_sum + temperature_sum AS original_sum",
+                "original_count + reading_count AS original_count",
+            )
+            self.originals.upsert(grown)
+            self.quarantine.replace(self.quarantine.read().unionByName(tally.rejects()))
+            self.totals.upsert(finalize(add_stored_totals(added, self.totals.read()), self.rules))
 
     def _changed_windows(self, fixed: DataFrame) -> DataFrame:
         """The windows whose totals after the fixes differ from the stored ones."""

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from degreewatch.functions.messages import alert_message, average_line
-from degreewatch.operators.balance import lookup_join
+from degreewatch.operators.balance import lookup_join, use_all_cores
 from degreewatch.operators.changelog import revisions
-from degreewatch.operators.decoding import decode, readings_of, rejects
+from degreewatch.operators.decoding import POSITION, decode
 from degreewatch.operators.offset_order import measure_crowding
 from degreewatch.operators.windows import assign_windows
 from degreewatch.rules import DEFAULT_RULES, Rules
-from degreewatch.session import new_work_folder
+from degreewatch.session import materialize, new_work_folder
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
@@ -37,23 +37,25 @@ class StrictRun:
 
     def run(self, records: DataFrame) -> None:
         """Process every partition up to its first invalid payload, and report where it stopped."""
-        stops = rejects(decode(records)).groupBy("partition_id").agg(
+        spread = use_all_cores(records, *POSITION)
+        needed = (*POSITION, "record_key", "ts", "temperature", "reason")
+        decoded = materialize(decode(spread).select(*needed))
+        stops = decoded.where("reason IS NOT NULL").groupBy("partition_id").agg(
             F.min("record_offset").alias("stop_offset"),
-            F.min_by("reason", "record_offset").alias("reason"),
+            F.min_by("reason", "record_offset").alias("stop_reason"),
         )
-        marked = lookup_join(records, stops, ["partition_id"]).selectExpr(
+        marked = lookup_join(decoded, stops, ["partition_id"]).selectExpr(
             "*", "stop_offset IS NULL OR record_offset < stop_offset AS is_processed"
         )
-        processed = marked.where("is_processed").select(*records.columns)
-        readings = assign_windows(readings_of(processed), self.rules)
-        revised = revisions(readings, self.rules, measure_crowding(processed, self.rules))
+        readings = assign_windows(marked.where("is_processed AND record_key IS NOT NULL"), self.rules)
+        revised = revisions(readings, self.rules, measure_crowding(readings, self.rules))
         self.averages.replace(revised.withColumn("line", average_line()))
         alerts = self.averages.read().where("is_alert")
         self.alerts.replace(alerts.withColumn("message", alert_message(self.rules)))
 
         alert_counts = alerts.groupBy("partition_id").agg(F.count("*").alias("alert_revisions"))
         self.report.replace(
-            marked.groupBy("partition_id", "stop_offset", "reason")
+            marked.groupBy("partition_id", "stop_offset", F.col("stop_reason").alias("reason"))
             .agg(
                 F.expr("count_if(is_processed) AS processed_rows"),
                 F.expr("count_if(NOT is_processed) AS blocked_rows"),

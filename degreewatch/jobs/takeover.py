@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from degreewatch.files import Folder
+from degreewatch.jobs.intake import Intake
 from degreewatch.operators.windows import TOTALS, WINDOW, current_saves, finalize, window_totals
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
@@ -12,7 +13,7 @@ from degreewatch.sinks.provenance import pin_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 
-TAKEN_OVER_TOTALS = f"{schemas.AVERAGES}, origin STRING, saved_sum BIGINT, saved_count BIGINT"
+TAKEN_OVER_TOTALS = f"{schemas.AVERAGES}, origin STRING"
 
 
 class Takeover:
@@ -22,31 +23,36 @@ class Takeover:
         pin_rules(Folder(spark, folder), rules)
         self.rules = rules
         self.totals = VersionedTable(spark, f"{folder}/totals", TAKEN_OVER_TOTALS, WINDOW)
+        self._intake = Intake(spark, folder, self.totals)
 
     def restore(self, saves: DataFrame) -> None:
         """Start the table from each window's last save. This happens only once."""
-        saved = current_saves(saves).selectExpr(
-            "*", "'saved' AS origin", "temperature_sum AS saved_sum", "reading_count AS saved_count"
-        )
+        saved = current_saves(saves).selectExpr("*", "'saved' AS origin")
         self.totals.replace(finalize(saved, self.rules), version=0)
 
     def merge(self, records: DataFrame) -> None:
-        """Upsert the windows of all records since the takeover.
+        """Add the records beyond each partition's last merged offset to their windows.
 
-        They are added to the saved part of each window, which the table keeps apart, so a rerun
-        adds nothing twice.
+        A partition's earlier records may come again, all of them, or be left out. Anything in
+        between is refused, since there is no telling which of them were counted.
         """
-        saved = self.totals.read().select(*WINDOW, "saved_sum", "saved_count").dropna()
+        offer = self._intake.compare(records)
+        if offer.contradicts:
+            raise ValueError("these records overlap the merged ones without repeating them exactly")
+        stored = self.totals.read().selectExpr(
+            *WINDOW, "temperature_sum AS stored_sum", "reading_count AS stored_count", "origin"
+        )
         merged = (
-            window_totals(windowed_readings(records, self.rules))
-            .join(saved, list(WINDOW), "left")
+            window_totals(windowed_readings(offer.new, self.rules))
+            .join(stored, list(WINDOW), "left")
             .selectExpr(
-                *saved.columns,
-                "temperature_sum + coalesce(saved_sum, 0) AS temperature_sum",
-                "reading_count + coalesce(saved_count, 0) AS reading_count",
-                "IF(saved_count IS NULL, 'new', 'both') AS origin",
+                *WINDOW,
+                "temperature_sum + coalesce(stored_sum, 0) AS temperature_sum",
+                "reading_count + coalesce(stored_count, 0) AS reading_count",
+                "IF(origin IN ('saved', 'both'), 'both', 'new') AS origin",
             )
         )
+        self._intake.accept(offer)
         self.totals.upsert(finalize(merged, self.rules))
 
 

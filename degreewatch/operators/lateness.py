@@ -21,23 +21,29 @@ from degreewatch.rules import Rules
 
 BEFORE_ALL_OFFSETS = -(2**63)
 
+_PARTITION_AND_WINDOW = ("partition_id", "window_start")
 
-def with_closing_offsets(
-    readings: DataFrame, window_seconds: int, graces: Mapping[str, int]
-) -> DataFrame:
-    """Add the offset at which each windowed reading's window closed, null if it is still open.
 
-    ``graces`` maps the name of each new column to its grace period in seconds, so that several
+def closing_offsets(readings: DataFrame, window_seconds: int, graces: Mapping[str, int]) -> DataFrame:
+    """The offset at which each window of some readings closed in its partition, null if never.
+
+    ``graces`` maps the name of each such column to its grace period in seconds, so that several
     periods can be compared in one pass.
     """
-    window = ("partition_id", "window_start")
     remainders = sorted({0} | {grace % window_seconds for grace in graces.values()})
-    first_offsets = readings.groupBy(*window).agg(*map(_first_offset_from, remainders))
-    closings = first_offsets.select(
-        *window,
+    firsts = readings.groupBy(*_PARTITION_AND_WINDOW).agg(*map(_first_offset_from, remainders))
+    return firsts.select(
+        *_PARTITION_AND_WINDOW,
         *(_closing_offset(window_seconds, grace).alias(name) for name, grace in graces.items()),
     )
-    return lookup_join(readings, closings, window)
+
+
+def with_closing_offsets(
+    readings: DataFrame, window_seconds: int, graces: Mapping[str, int]
+) -> DataFrame:
+    """Add the :func:`closing_offsets` of each windowed reading's window."""
+    closings = closing_offsets(readings, window_seconds, graces)
+    return lookup_join(readings, closings, _PARTITION_AND_WINDOW)
 
 
 def arrived_after(closing_offset: str) -> Column:

@@ -1,19 +1,22 @@
 """Tumbling event-time windows: assign readings to them, total them, and finish the average."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from degreewatch.functions.averages import average, is_alert
-from degreewatch.functions.times import HOUR, add_seconds, period_start
+from degreewatch.functions.times import add_seconds, period_start
 from degreewatch.rules import Rules
 
 WINDOW = ("record_key", "window_start")
 PARTITION_WINDOW = ("partition_id", *WINDOW)
 TOTALS = ("temperature_sum", "reading_count")
 
-_MAX_FILTERED_HOURS = 100
+_MAX_LISTED_WINDOWS = 100_000
+_MAX_FILTERED_RANGES = 32
 
 
 def assign_windows(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -36,22 +39,41 @@ def window_totals(readings: DataFrame, by: Sequence[str] = WINDOW) -> DataFrame:
     return readings.groupBy(*by).agg(*reading_totals())
 
 
-def in_hours_of(windows: DataFrame) -> str:
-    """A condition on ``window_start`` for the hours that these windows touch.
+def partial_totals(readings: DataFrame) -> DataFrame:
+    """Totals of windowed readings within each Arrow batch, without a shuffle or any state.
 
-    With it Parquet skips the stored windows of other hours. If the hours are too many for one
-    condition, it is simply true.
+    A stream allows one aggregate. This shrinks a busy key to a few rows ahead of whatever comes
+    before that aggregate.
     """
-    hours = windows.select(F.unix_seconds(period_start("window_start", HOUR))).distinct()
-    starts = [start for (start,) in hours.take(_MAX_FILTERED_HOURS + 1)]
-    if len(starts) > _MAX_FILTERED_HOURS:
-        return "true"
-    ranges = (
-        f"window_start >= timestamp_seconds({start})"
-        f" AND window_start < timestamp_seconds({start + HOUR})"
-        for start in starts
+    keys, columns = list(WINDOW), [*WINDOW, *TOTALS]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            totals = groups.aggregate([("temperature", "sum"), ("temperature", "count")])
+            yield from totals.rename_columns(columns).to_batches()
+
+    narrow = readings.select(*WINDOW, "temperature")
+    return narrow.mapInArrow(combine, window_totals(narrow).schema.toNullable())
+
+
+def at_times_of(windows: DataFrame, rules: Rules) -> str:
+    """A condition on ``window_start`` that holds for these windows, and for as few others as can be.
+
+    With it Parquet skips the stored windows of other times. It is a bounded number of ranges, which
+    leave out the widest gaps. If the times are too many to list, it is simply true.
+    """
+    times = windows.select(F.unix_seconds("window_start")).dropna().distinct()
+    starts = sorted(start for (start,) in times.take(_MAX_LISTED_WINDOWS + 1))
+    if not 0 < len(starts) <= _MAX_LISTED_WINDOWS:
+        return str(bool(starts))
+    gaps = [(last, first) for last, first in pairwise(starts) if first - last > rules.window_seconds]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_FILTERED_RANGES - 1]
+    ends = sorted([starts[0], *chain(*widest), starts[-1]])
+    return " OR ".join(
+        f"window_start BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last})"
+        for first, last in batched(ends, 2)
     )
-    return " OR ".join(ranges) or "false"
 
 
 def add_stored_totals(new: DataFrame, stored: DataFrame) -> DataFrame:

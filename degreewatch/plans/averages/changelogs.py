@@ -1,13 +1,15 @@
 """Averages and alerts as they arise, reading by reading."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from degreewatch.functions.averages import is_alert
 from degreewatch.functions.messages import alert_message, average_line
+from degreewatch.functions.times import add_seconds, period_start
 from degreewatch.operators.changelog import revisions
 from degreewatch.operators.offset_order import measure_crowding
-from degreewatch.operators.windows import PARTITION_WINDOW
+from degreewatch.operators.windows import PARTITION_WINDOW, TOTALS, finalize, window_totals
+from degreewatch.plans.feed.lateness import timed_readings
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.sources.tables import read_table
@@ -55,6 +57,47 @@ def transient_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
 
 
+def merge_between_flushes(records: DataFrame, rules: Rules, flush_seconds: int) -> DataFrame:
+    """One update for each window and flush in which it changed, as a live monitor publishes them.
+
+    A partition flushes whenever its clock passes a multiple of ``flush_seconds``, and once more at
+    its end, so the updates depend on the records alone. ``merged_revisions`` counts the readings
+    behind an update, ``is_open`` says whether more may follow, and an update above the threshold
+    has the alert's ``message``.
+    """
+    if flush_seconds <= 0:
+        raise ValueError(f"flush_seconds must be positive, got {flush_seconds}")
+    counted = (
+        timed_readings(records, rules, "record_key", "temperature")
+        .where("NOT is_late")
+        .withColumn("due", add_seconds("greatest(stream_time, ts)", flush_seconds))
+        .withColumn("flushed_at", period_start("due", flush_seconds))
+    )
+    so_far = Window.partitionBy(*PARTITION_WINDOW).orderBy("flushed_at")
+    running = {name: F.sum(name).over(so_far) for name in TOTALS}
+    added = window_totals(counted, [*PARTITION_WINDOW, "flushed_at"])
+    updates = added.withColumns({"merged_revisions": F.col("reading_count"), **running})
+    return finalize(updates, rules).select(
+        "flushed_at",
+        *PARTITION_WINDOW,
+        "window_end",
+        "merged_revisions",
+        *TOTALS,
+        "avg_temperature",
+        (F.col("flushed_at") < add_seconds("window_end", rules.grace_seconds)).alias("is_open"),
+        "is_alert",
+        average_line().alias("line"),
+        F.when(F.col("is_alert"), alert_message(rules)).alias("message"),
+    )
+
+
+def merged_live_updates(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, flush_seconds: int = 30
+) -> DataFrame:
+    """What the running monitor publishes: per flush, one update for each window that changed."""
+    return merge_between_flushes(read_table(spark, data_dir, "sensor_records"), rules, flush_seconds)
+
+
 def _stored_revisions(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     records = read_table(spark, data_dir, "sensor_records")
     readings = windowed_readings(records, rules)

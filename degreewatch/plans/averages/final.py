@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from degreewatch.functions.averages import average, is_alert, mean
 from degreewatch.functions.times import MINUTE, period_start
 from degreewatch.operators.decoding import decode
-from degreewatch.operators.lateness import drop_late
 from degreewatch.operators.series import smooth_exponentially
+from degreewatch.operators.tally import Tally
 from degreewatch.operators.windows import (
     TOTALS,
     WINDOW,
@@ -76,8 +76,8 @@ def window_average_with_grace(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each key's window totals and average without the readings that missed the grace period."""
-    counted = drop_late(stored_readings(spark, data_dir, rules), rules)
-    return finalize(window_totals(counted), rules).select(
+    tally = Tally(read_table(spark, data_dir, "sensor_records"), rules)
+    return finalize(tally.window_totals(without=tally.late_readings()), rules).select(
         *WINDOW, "window_end", *TOTALS, "avg_temperature", "is_alert"
     )
 

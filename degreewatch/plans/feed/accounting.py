@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from degreewatch.functions.times import DAY, HOUR, MINUTE, period_start
 from degreewatch.operators.balance import use_all_cores
 from degreewatch.operators.decoding import POSITION, decode
-from degreewatch.operators.lateness import mark_late
-from degreewatch.plans.inputs import windowed_readings
+from degreewatch.operators.tally import Tally
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.sources.tables import read_table
 
@@ -16,31 +15,20 @@ GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 def account_for_partitions(records: DataFrame, rules: Rules) -> DataFrame:
     """Put each partition's rows in the first class that fits: rejected, keyless, late, counted."""
-    keyless = (
-        decode(records.where("record_key IS NULL"))
-        .groupBy("partition_id")
-        .agg(F.count_if("is_valid").alias("keyless_rows"))
-    )
-    keyed = (
-        mark_late(windowed_readings(records, rules), rules)
-        .groupBy("partition_id")
-        .agg(
-            F.count_if("is_late").alias("late_rows"),
-            F.count_if(~F.col("is_late")).alias("counted_rows"),
-        )
-    )
+    tally = Tally(records, rules)
+    late = tally.late_readings().groupBy("partition_id").agg(F.count("*").alias("late_rows"))
     return (
         _deliveries(records)
-        .join(keyless, "partition_id", "left")
-        .join(keyed, "partition_id", "left")
-        .fillna(0, ["keyless_rows", "late_rows", "counted_rows"])
+        .join(tally.row_counts(), "partition_id", "left")
+        .join(late, "partition_id", "left")
+        .fillna({"late_rows": 0})
         .selectExpr(
             "partition_id",
             "row_count",
-            "row_count - keyless_rows - late_rows - counted_rows AS rejected_rows",
+            "rejected_rows",
             "keyless_rows",
             "late_rows",
-            "counted_rows",
+            "keyed_rows - late_rows AS counted_rows",
             "row_count - offset_count AS repeated_rows",
             "first_offset",
             "last_offset",

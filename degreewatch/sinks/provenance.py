@@ -26,24 +26,29 @@ class Note:
 
 
 def pinned_rules(folder: Folder) -> str | None:
-    """The window size and grace period of the windows in a folder, if a job has run there."""
+    """The rules by which the windows in a folder were made, if a job has run there."""
     return Note(folder, "rules").read()
 
 
-def check_rules(folder: Folder, rules: Rules) -> None:
-    """Refuse another window size or grace period. The threshold may change between runs."""
+def check_rules(folder: Folder, rules: Rules, verdicts: bool = True) -> None:
+    """Refuse other rules than the pinned ones, which would leave a table with rows of both.
+
+    A job that stores no current ``verdicts``, but only logs them, may change threshold and mean.
+    """
     pinned = pinned_rules(folder)
-    if pinned not in (None, _describe(rules)):
-        wording = pinned.replace("-", " ")
+    if pinned not in (None, _describe(rules, verdicts)):
+        wording = pinned.replace(",", " ")
         raise ValueError(f"{folder.path} was written with {wording}; other rules need a new folder")
 
 
-def pin_rules(folder: Folder, rules: Rules, replace: bool = False) -> None:
+def pin_rules(folder: Folder, rules: Rules, verdicts: bool = True, replace: bool = False) -> None:
     """Note the rules in the folder. Only a job that replaces all windows may change them."""
     if not replace:
-        check_rules(folder, rules)
-    Note(folder, "rules").write(_describe(rules))
+        check_rules(folder, rules, verdicts)
+    Note(folder, "rules").write(_describe(rules, verdicts))
 
 
-def _describe(rules: Rules) -> str:
-    return f"window-{rules.window_seconds}s-grace-{rules.grace_seconds}s"
+def _describe(rules: Rules, verdicts: bool) -> str:
+    windows = f"window,{rules.window_seconds}s,grace,{rules.grace_seconds}s"
+    mean = "exact" if rules.exact_mean else "truncated"
+    return f"{windows},threshold,{rules.threshold},{mean},mean" if verdicts else windows

@@ -46,10 +46,12 @@ class _NumberedOutput:
 class BatchLog(_NumberedOutput):
     """An append-only table. Any Parquet reader sees it as a table partitioned by ``batch_id``."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, unless that batch is already in the log."""
-        if not self._folder.holds(f"batch_id={batch_id}"):
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Add a batch's rows. Returns false, writing nothing, if that batch is in the log."""
+        is_new = not self._folder.holds(f"batch_id={batch_id}")
+        if is_new:
             self._publish(rows.select(*self.columns), f"batch_id={batch_id}")
+        return is_new
 
     def batch_ids(self) -> list[int]:
         """The batches in the log, in order."""
@@ -199,7 +201,7 @@ class DistinctLog(BatchLog):
         self._position = F.expr(f"CAST({position} AS BIGINT)")
         self._index = VersionedTable(spark, f"{path}_index", self._INDEX, ("series", "fed_by"))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add those of a batch's rows that are new, unless that batch is already in the log."""
         with cached(rows.select(*self.columns).distinct()) as new:
             ranges = new.groupBy(self._series).agg(
@@ -207,7 +209,7 @@ class DistinctLog(BatchLog):
             )
             self._index.upsert(ranges.selectExpr("*", f"{batch_id}L AS fed_by"), batch_id)
             unseen = new.join(self._possible_repeats(batch_id), self._identity, "left_anti")
-            super().append(unseen, batch_id)
+            return super().append(unseen, batch_id)
 
     def _possible_repeats(self, batch_id: int) -> DataFrame:
         """The rows of earlier batches that lie within this batch's ranges."""

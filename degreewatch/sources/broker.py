@@ -55,16 +55,19 @@ def subscribe(
 ) -> DataFrame:
     """The topic's records as a stream of text records.
 
-    Reading from brokers needs the ``spark-sql-kafka-0-10`` package. A ``stand_in`` stream of
-    captured wire records takes the brokers' place where there are none.
+    A ``stand_in`` stream of captured wire records takes the brokers' place where there are none.
     """
-    wire = stand_in
-    if wire is None:
-        source = spark.readStream.format("kafka").options(**subscription.source_options())
-        wire = as_wire_records(source.load())
+    wire = wire_stream(spark, subscription) if stand_in is None else stand_in
     return text_records(wire, subscription.topic)
 
 
+def wire_stream(spark: SparkSession, subscription: Subscription, *more_topics: str) -> DataFrame:
+    """The wire records of the topic and of any others. This needs ``spark-sql-kafka-0-10``."""
+    source = spark.readStream.format("kafka").options(**subscription.source_options())
+    topics = ",".join([subscription.topic, *more_topics])
+    return as_wire_records(source.option("subscribe", topics).load())
+
+
 def as_wire_records(kafka_rows: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of wire records."""
     return kafka_rows.selectExpr(

@@ -6,7 +6,8 @@ watches. No row is changed, added or left out.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -14,66 +15,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from degreewatch.files import Folder
-from degreewatch.functions.times import MINUTE, period_start
-from degreewatch.operators.balance import lookup_join, use_all_cores
-from degreewatch.session import WRITE_DEFAULTS, defaults, new_work_folder
+from degreewatch.operators.balance import lookup_join
+from degreewatch.session import WRITE_DEFAULTS, defaults, materialize, new_work_folder
 from degreewatch.sources.tables import stream_files
 
 SLICE_RECORDS_PER_CORE = 2_000_000
 
-
-def slice_by_offset(
-    records: DataFrame, slices: int, log: Sequence[str] = ("partition_id",)
-) -> DataFrame:
-    """Add ``slice``, from 0, which cuts the offset range of each ``log`` into equal parts."""
-    offset = "CAST(record_offset AS DOUBLE)"
-    ranges = records.groupBy(*log).agg(
-        F.expr(f"min({offset}) AS lowest"), F.expr(f"max({offset}) - min({offset}) + 1 AS span")
-    )
-    number = f"least(CAST(({offset} - lowest) * {slices} / span AS INT), {slices - 1}) AS slice"
-    return lookup_join(records, ranges, log).selectExpr(*records.columns, number)
+# Cuts are chosen among so many quantiles, which suffice for as many slices.
+_QUANTILES = 1000
+_MIN_FILE_RECORDS = 20_000
 
 
 class Replay:
-    """Records with a ``slice`` column, delivered to ``stream`` in the order of that column.
+    """A copy of some records, which is delivered to the folder ``delivered`` slice by slice.
 
-    Use it in a ``with`` block, at whose end it removes the copy of the records that it made.
+    Within each ``series`` the slices follow the ``position`` and have about equally many rows; both
+    are SQL for whole numbers. There are ``min_slices``, or as many more as it takes for the cluster
+    to hold one at a time. ``stream`` watches the folder. Use a replay in a ``with`` block, at whose
+    end it removes its copy.
     """
 
-    def __init__(self, sliced: DataFrame) -> None:
-        spark = sliced.sparkSession
+    def __init__(self, records: DataFrame, series: str, position: str, min_slices: int) -> None:
+        spark = records.sparkSession
         self._folder = Folder(spark, new_work_folder(spark, "replay"))
         waiting = Folder(spark, f"{self._folder.path}/waiting")
-        spread = use_all_cores(sliced, period_start("ts", MINUTE))
+        placed = records.selectExpr("*", f"{series} AS series", f"{position} AS position")
+        sliced = _slice(placed, records.columns, min_slices)
         with defaults(spark, WRITE_DEFAULTS):
-            spread.write.partitionBy("slice").parquet(waiting.path)
+            sliced.write.partitionBy("slice").parquet(waiting.path)
         self._waiting = waiting.numbers("slice=")
         self._folder.make("delivered")
-        schema = sliced.drop("slice").schema
-        self.stream = stream_files(spark, f"{self._folder.path}/delivered", schema)
+        self.delivered = f"{self._folder.path}/delivered"
+        self.stream = stream_files(spark, self.delivered, records.schema)
 
     @classmethod
-    def in_offset_order(
-        cls, records: DataFrame, min_slices: int = 2, log: Sequence[str] = ("partition_id",)
-    ) -> Self:
+    def in_offset_order(cls, records: DataFrame, min_slices: int = 2) -> Self:
         """A replay in which each slice continues every partition where the last one ended."""
-        return cls(slice_by_offset(records, _slice_count(records, min_slices), log))
+        return cls(records, "partition_id", "record_offset", min_slices)
 
     @classmethod
     def in_time_order(cls, records: DataFrame, min_slices: int = 2) -> Self:
         """A replay in which no record is older than one of an earlier slice."""
-        slices = _slice_count(records, min_slices)
-        shares = [number / slices for number in range(1, slices + 1)]
-        (cuts,) = records.agg(F.percentile_approx(F.unix_micros("ts"), shares, 10 * slices)).first()
-        passed = "".join(f" + CAST(unix_micros(ts) > {cut} AS INT)" for cut in cuts or ())
-        return cls(records.selectExpr("*", f"0{passed} AS slice"))
+        return cls(records, "0", "unix_micros(ts)", min_slices)
+
+    def deliveries(self) -> Iterator[int]:
+        """Deliver one more slice at each step, and give its number."""
+        while self._waiting:
+            number = self._waiting.pop(0)
+            self._folder.rename(f"waiting/slice={number}", f"delivered/{number}")
+            yield number
 
     def play(self, query: StreamingQuery, slices: int | None = None) -> None:
         """Feed a running query all waiting slices, or only the next few, and then stop it."""
         try:
-            for number in self._waiting[:slices]:
-                self._folder.rename(f"waiting/slice={number}", f"delivered/{number}")
-                self._waiting.remove(number)
+            for _ in islice(self.deliveries(), slices):
                 query.processAllAvailable()
             query.processAllAvailable()
         finally:
@@ -87,7 +82,24 @@ class Replay:
         self._folder.remove("delivered")
 
 
-def _slice_count(records: DataFrame, min_slices: int) -> int:
-    """Enough slices that the cluster can hold one at a time."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    return max(min_slices, math.ceil(records.count() / (SLICE_RECORDS_PER_CORE * cores)))
+def _slice(placed: DataFrame, columns: Sequence[str], min_slices: int) -> DataFrame:
+    """These columns and the ``slice``, arranged so that each task writes one file of one slice."""
+    shares = ",".join(str(number / _QUANTILES) for number in range(1, _QUANTILES + 1))
+    grid = F.split(F.lit(shares), ",").cast("array<double>")
+    quantiles = F.percentile_approx("position", grid, _QUANTILES).alias("quantiles")
+    summary = materialize(placed.groupBy("series").agg(F.count("*").alias("n"), quantiles))
+    total = summary.agg(F.sum("n")).first()[0] or 0
+    cores = placed.sparkSession.sparkContext.defaultParallelism
+    slices = max(min_slices, math.ceil(total / (SLICE_RECORDS_PER_CORE * cores)))
+    files = min(cores, 1 + total // (slices * _MIN_FILE_RECORDS))
+
+    ends_a_slice = f"(n + 1) * {slices} DIV {_QUANTILES} > n * {slices} DIV {_QUANTILES}"
+    cuts = summary.selectExpr("series", f"filter(quantiles, (_, n) -> {ends_a_slice}) AS cuts")
+    passed = "int(array_position(sort_array(array_append(cuts, position)), position)) - 1"
+    # Neighbouring offsets share a file, so that a task sees few windows and totals them well.
+    file = F.pmod(F.hash("partition_id", F.shiftright("record_offset", 10)), F.lit(files))
+    return (
+        lookup_join(placed, cuts, ["series"])
+        .selectExpr(*columns, f"least(coalesce({passed}, 0), {slices - 1}) AS slice")
+        .repartitionById(slices * files, F.col("slice") * files + file)
+    )

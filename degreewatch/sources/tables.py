@@ -40,6 +40,12 @@ def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and time ``modified`` of what :func:`read_files` would read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("_metadata.file_path AS path", "length", "modificationTime AS modified")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder."""
     return read_files(spark, table_path(data_dir, name), SCHEMAS[name])
@@ -59,8 +65,17 @@ def stream_files(
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
+def stream_in_steps(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Files as a stream that works off a backlog oldest file first, in batches of bounded size.
+
+    By default that size suits the cluster's.
+    """
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return stream_files(spark, path, schema, maxBytesPerTrigger=batch_bytes)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream in no particular order, in batches that suit the cluster's size."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    path = table_path(data_dir, name)
-    return stream_files(spark, path, SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
+    return stream_in_steps(spark, table_path(data_dir, name), SCHEMAS[name])

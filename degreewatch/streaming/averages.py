@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,8 +11,9 @@ from degreewatch.operators.decoding import readings_of
 from degreewatch.operators.windows import (
     TOTALS,
     WINDOW,
+    assign_windows,
     finalize,
-    in_hours_of,
+    partial_totals,
     reading_totals,
     summed_totals,
 )
@@ -20,44 +21,44 @@ from degreewatch.plans.inputs import stream_for_decoding
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
 from degreewatch.sinks import schemas
-from degreewatch.sinks.fan_out import cached
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.replay import Replay
 from degreewatch.sources.tables import read_table
 from degreewatch.streaming.job import StreamJob, upsert_into
 
-KEY_TOTALS = (
-    "record_key STRING, window_start TIMESTAMP, site_id BIGINT, temperature_sum BIGINT,"
-    " reading_count BIGINT, revised_in BIGINT"
-)
 SITE_AVERAGES = (
     "site_id BIGINT, window_start TIMESTAMP, reading_count BIGINT, key_count BIGINT,"
     " avg_temperature DOUBLE, is_alert BOOLEAN"
 )
 
 
-def streaming_totals(
-    records: DataFrame, rules: Rules, span: int = 1, forget_after_seconds: int | None = None
+def _with_event_time(
+    rows: DataFrame, ts: str, rules: Rules, forget_after_seconds: int | None
 ) -> DataFrame:
-    """Each key's totals over ``span`` windows, starting at every window, as a streaming aggregate.
+    """Add the ``event_time`` by which Spark windows the rows and, if so told, forgets them.
 
     With ``forget_after_seconds`` Spark drops a window's state, and what still comes for it, once
-    the stream's greatest event time is that far past its end. Without, no reading is too late and
-    the state grows with time.
+    the stream's greatest ``ts`` is that far past its end. Without, no reading is too late and the
+    state grows with time.
     """
+    timed = rows.withColumn("event_time", add_seconds(ts, _shift(rules)))
+    if forget_after_seconds is None:
+        return timed
+    return timed.withWatermark("event_time", f"{forget_after_seconds} seconds")
+
+
+def _with_window_start(groups: DataFrame, rules: Rules) -> DataFrame:
+    return groups.withColumn("window_start", add_seconds("window.start", -_shift(rules)))
+
+
+def _shift(rules: Rules) -> int:
+    """Two millennia in whole windows. A watermark starts at 1970 and would drop anything older."""
+    return 2000 * 366 * DAY // rules.window_seconds * rules.window_seconds
+
+
+def _windows(rules: Rules, span: int = 1) -> Column:
     step = rules.window_seconds
-    # A watermark starts at 1970 and would drop anything older at once, so times are moved two
-    # millennia ahead, by whole windows, and back afterwards.
-    shift = 2000 * 366 * DAY // step * step
-    readings = readings_of(records).withColumn("event_time", add_seconds("ts", shift))
-    if forget_after_seconds is not None:
-        readings = readings.withWatermark("event_time", f"{forget_after_seconds} seconds")
-    window = F.window("event_time", f"{span * step} seconds", f"{step} seconds")
-    return (
-        readings.groupBy("record_key", window)
-        .agg(*reading_totals())
-        .select("record_key", add_seconds("window.start", -shift).alias("window_start"), *TOTALS)
-    )
+    return F.window("event_time", f"{span * step} seconds", f"{step} seconds")
 
 
 class _KeyAverages(StreamJob):
@@ -78,13 +79,18 @@ class WatermarkedAverages(_KeyAverages):
     """
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        grace = self.rules.grace_seconds
-        totals = streaming_totals(records, self.rules, forget_after_seconds=grace)
-        return upsert_into(self.averages, finalize(totals, self.rules))
+        rules = self.rules
+        readings = _with_event_time(readings_of(records), "ts", rules, rules.grace_seconds)
+        totals = readings.groupBy("record_key", _windows(rules)).agg(*reading_totals())
+        return upsert_into(self.averages, finalize(_with_window_start(totals, rules), rules))
 
 
 class MovingAverages(_KeyAverages):
-    """Averages over ``span`` windows that advance by one. See :func:`streaming_totals`."""
+    """Averages over ``span`` windows that advance by one.
+
+    Single windows are totalled first, so it is these that count ``span`` times and not the
+    readings. No reading is too late unless ``forget_after_seconds`` is given.
+    """
 
     def __init__(
         self,
@@ -99,17 +105,20 @@ class MovingAverages(_KeyAverages):
         self.forget_after_seconds = forget_after_seconds
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        totals = streaming_totals(records, self.rules, self.span, self.forget_after_seconds)
-        long_windows = replace(self.rules, window_seconds=self.span * self.rules.window_seconds)
-        return upsert_into(self.averages, finalize(totals, long_windows))
+        rules = self.rules
+        parts = partial_totals(assign_windows(readings_of(records), rules))
+        timed = _with_event_time(parts, "window_start", rules, self.forget_after_seconds)
+        totals = timed.groupBy("record_key", _windows(rules, self.span)).agg(*summed_totals())
+        long_windows = replace(rules, window_seconds=self.span * rules.window_seconds)
+        return upsert_into(self.averages, finalize(_with_window_start(totals, rules), long_windows))
 
 
 class SiteAverages(StreamJob):
     """Keeps ``averages`` per site and window. Keys without a site form the null site together.
 
-    A stream cannot count distinct keys exactly, so it totals each key. The revised totals get
-    their site from the register, as one row however busy the key, and go into ``key_totals``.
-    The sites that they touch are then added up again.
+    A streaming aggregate cannot count distinct keys exactly, so each key's first appearance in a
+    window enters it as a row of its own. All state is in Spark's store, and a batch reads nothing
+    that was written before. No reading is too late unless ``forget_after_seconds`` is given.
     """
 
     def __init__(
@@ -123,31 +132,30 @@ class SiteAverages(StreamJob):
         super().__init__(spark, folder, rules)
         self.forget_after_seconds = forget_after_seconds
         self.sites = sensors.select("record_key", "site_id")
-        self.key_totals = VersionedTable(spark, f"{folder}/key_totals", KEY_TOTALS, WINDOW)
         self.averages = VersionedTable(
             spark, f"{folder}/averages", SITE_AVERAGES, ("site_id", "window_start")
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        totals = streaming_totals(records, self.rules, 1, self.forget_after_seconds)
-        return totals.writeStream.outputMode("update").foreachBatch(self._write_batch)
+        rules, key_and_window = self.rules, ["record_key", "window"]
+        parts = partial_totals(assign_windows(readings_of(records), rules))
+        timed = _with_event_time(parts, "window_start", rules, self.forget_after_seconds)
+        # Both branches read this one shuffle, as long as they use the same columns of it.
+        shared = timed.select("record_key", _windows(rules), *TOTALS).repartition(*key_and_window)
+        firsts = shared.dropDuplicates(key_and_window).withColumns(
+            {"keys": F.lit(1), **{name: 0 * F.col(name) for name in TOTALS}}
+        )
+        totals = (
+            firsts.unionByName(shared.withColumn("keys", F.lit(0)))
+            .join(self.sites, "record_key", "left")
+            .groupBy("site_id", "window")
+            .agg(*summed_totals(), F.sum("keys").alias("key_count"))
+        )
+        return upsert_into(self.averages, finalize(_with_window_start(totals, rules), rules))
 
     def result(self) -> DataFrame:
         return self.averages.read()
 
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as revised:
-            sited = revised.join(self.sites, "record_key", "left")
-            self.key_totals.upsert(sited.selectExpr("*", f"{batch_id}L AS revised_in"), batch_id)
-            nearby = self.key_totals.read(keys_where=in_hours_of(revised))
-        totals = nearby.groupBy("site_id", "window_start").agg(
-            *summed_totals(),
-            F.count("*").alias("key_count"),
-            F.max("revised_in").alias("revised_in"),
-        )
-        touched = totals.where(F.col("revised_in") == batch_id)
-        self.averages.upsert(finalize(touched, self.rules), batch_id)
-
 
 def streaming_window_average(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES

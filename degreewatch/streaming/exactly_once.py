@@ -10,19 +10,19 @@ from degreewatch.operators.windows import (
     WINDOW,
     add_stored_totals,
     assign_windows,
+    at_times_of,
     finalize,
-    in_hours_of,
     window_totals,
 )
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.fan_out import cached, run_together
-from degreewatch.sinks.tables import DistinctLog, VersionedTable
+from degreewatch.sinks.tables import BatchLog, DistinctLog, VersionedTable
 from degreewatch.sources.broker import DEFAULT_TOPIC, text_records
 from degreewatch.sources.replay import Replay
 from degreewatch.sources.tables import RECORD_SCHEMA, read_table, stream_table
-from degreewatch.streaming.job import StreamJob
+from degreewatch.streaming.job import StreamJob, commit_state
 
 MEASUREMENT = ("record_key", "ts", "temperature", "humidity")
 COUNTED_READINGS = (
@@ -31,7 +31,34 @@ COUNTED_READINGS = (
 
 
 class TopicArchive(StreamJob):
-    """Lands each record once in ``archive``, which every batch job and replay can then read."""
+    """Lands each record once in ``archive``, which every batch job and replay can then read.
+
+    Records may come in any order. Their positions are remembered in Spark's state store, so a batch
+    looks up its own rows and never reads the archive.
+    """
+
+    stores_verdicts = False
+
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(spark, folder, rules)
+        self.archive = BatchLog(spark, f"{folder}/archive", RECORD_SCHEMA)
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        return records.dropDuplicates(list(POSITION)).writeStream.foreachBatch(self._write_batch)
+
+    def result(self) -> DataFrame:
+        return self.archive.read().drop("batch_id")
+
+    def _write_batch(self, unseen: DataFrame, batch_id: int) -> None:
+        if not self.archive.append(unseen, batch_id):
+            commit_state(unseen)
+
+
+class OrderedTopicArchive(TopicArchive):
+    """An archive without state per record, for feeds that come in offset order, as a broker's does.
+
+    A batch is compared with those archived batches whose offsets it overlaps, usually none.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules)
@@ -47,9 +74,6 @@ class TopicArchive(StreamJob):
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return records.writeStream.foreachBatch(self.archive.append)
 
-    def result(self) -> DataFrame:
-        return self.archive.read().drop("batch_id")
-
 
 class DeduplicatedAverages(StreamJob):
     """Keeps ``averages`` of the readings that came in time, counting equal measurements once.
@@ -89,7 +113,7 @@ class DeduplicatedAverages(StreamJob):
                 lambda: self.clocks.replace(advanced, batch_id),
             )
         new = self.counted.read_batches(batch_id)
-        stored = self.averages.read(before=batch_id, keys_where=in_hours_of(new))
+        stored = self.averages.read(before=batch_id, keys_where=at_times_of(new, self.rules))
         totals = add_stored_totals(window_totals(new), stored)
         self.averages.upsert(finalize(totals, self.rules), batch_id)
 

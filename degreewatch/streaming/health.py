@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from degreewatch.functions import payloads
-from degreewatch.functions.times import MICROS_PER_SECOND, MINUTE
+from degreewatch.functions.times import MICROS_PER_SECOND, MINUTE, period_start
 from degreewatch.operators.decoding import POSITION, decode, readings_of
 from degreewatch.operators.windows import assign_windows
 from degreewatch.plans.inputs import stream_for_decoding
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
-from degreewatch.sinks.fan_out import cached
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import stream_table
 from degreewatch.streaming.job import StreamJob, upsert_into
 
 LATEST_READINGS = "record_key STRING, ts TIMESTAMP, temperature INT, humidity INT"
-SILENCES = "record_key STRING, silent_from TIMESTAMP, silent_until TIMESTAMP"
+ACTIVITY = "record_key STRING, period TIMESTAMP, first_ts TIMESTAMP, last_ts TIMESTAMP"
 REJECT_RATES = (
     "window_start TIMESTAMP, record_count BIGINT, empty_count BIGINT, not_object_count BIGINT,"
     " unknown_field_count BIGINT, bad_value_count BIGINT, reject_share DOUBLE"
@@ -50,11 +49,12 @@ class LatestReadings(StreamJob):
 
 
 class SensorSilences(StreamJob):
-    """Keeps ``silences``: the times when a key sent nothing at all for more than ``quiet_seconds``.
+    """Finds the times when a key sent nothing at all for more than ``quiet_seconds``.
 
-    The state is each key's sessions of activity, one more than its silences. A late record
-    extends or joins sessions, and so shortens, splits or removes the silence that it falls in.
-    A silence that still lasts, judged by the newest record of any key, has no end.
+    ``activity`` holds each key's first and last time in periods of that length, and a batch upserts
+    only the periods that it touches. No silence fits within a period, so all are gaps between these
+    rows, and a late record shortens, splits or removes the one that it falls in. A silence that
+    still lasts, judged by the newest record of any key, has no end.
     """
 
     def __init__(
@@ -66,27 +66,27 @@ class SensorSilences(StreamJob):
     ) -> None:
         super().__init__(spark, folder, rules)
         self.quiet_seconds = quiet_seconds
-        self.silences = VersionedTable(spark, f"{folder}/silences", SILENCES)
+        self.activity = VersionedTable(
+            spark, f"{folder}/activity", ACTIVITY, ("record_key", "period")
+        )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        sessions = (
+        periods = (
             records.where("record_key IS NOT NULL")
-            .groupBy("record_key", F.session_window("ts", f"{self.quiet_seconds} seconds"))
+            .groupBy("record_key", period_start("ts", self.quiet_seconds).alias("period"))
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         )
-        return sessions.writeStream.outputMode("complete").foreachBatch(self._write_batch)
+        return upsert_into(self.activity, periods)
 
     def result(self) -> DataFrame:
-        return self.silences.read()
-
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as sessions:
-            newest = sessions.agg(F.max(F.unix_micros("last_ts"))).first()[0]
-            quiet_for = F.lit(newest) - F.unix_micros("silent_from")
-            still_silent = quiet_for > self.quiet_seconds * MICROS_PER_SECOND
-            resumed = F.lead("first_ts").over(Window.partitionBy("record_key").orderBy("first_ts"))
-            gaps = sessions.withColumns({"silent_from": F.col("last_ts"), "silent_until": resumed})
-            self.silences.replace(gaps.where(F.isnotnull("silent_until") | still_silent), batch_id)
+        periods = self.activity.read()
+        newest = periods.agg(F.max(F.unix_micros("last_ts"))).first()[0]
+        resumed = F.lead("first_ts").over(Window.partitionBy("record_key").orderBy("period"))
+        gaps = periods.select(
+            "record_key", F.col("last_ts").alias("silent_from"), resumed.alias("silent_until")
+        )
+        end = F.coalesce(F.unix_micros("silent_until"), F.lit(newest))
+        return gaps.where(end - F.unix_micros("silent_from") > self.quiet_seconds * MICROS_PER_SECOND)
 
 
 class RejectRates(StreamJob):

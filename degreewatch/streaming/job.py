@@ -28,6 +28,9 @@ STREAM_DEFAULTS = {
 class StreamJob(ABC):
     """A job on a stream of records. Started again on its folder, it goes on where it stopped."""
 
+    # Whether its tables hold current averages or alerts, so that a restart must keep their rules.
+    stores_verdicts = True
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -44,7 +47,7 @@ class StreamJob(ABC):
     def start(self, records: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         folder = Folder(self.spark, self.folder)
-        check_rules(folder, self.rules)
+        check_rules(folder, self.rules, self.stores_verdicts)
         if pinned_rules(folder) and not folder.holds("checkpoint"):
             # Batch numbers would start again, and the outputs would skip those they already have.
             raise ValueError(f"{self.folder} has lost its checkpoint; start again in a new folder")
@@ -54,7 +57,7 @@ class StreamJob(ABC):
             writer = writer.trigger(**trigger)
         with defaults(records.sparkSession, STREAM_DEFAULTS | local_defaults(self.spark)):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-        pin_rules(folder, self.rules)
+        pin_rules(folder, self.rules, self.stores_verdicts)
         return query
 
     def drain(self, records: DataFrame) -> DataFrame:
@@ -74,7 +77,11 @@ def upsert_into(table: VersionedTable, aggregate: DataFrame) -> DataStreamWriter
 
     def write(revised: DataFrame, batch_id: int) -> None:
         if not table.upsert(revised, batch_id):
-            # Spark commits a batch's state only when its rows are read.
-            revised.write.format("noop").mode("append").save()
+            commit_state(revised)
 
     return aggregate.writeStream.outputMode("update").foreachBatch(write)
+
+
+def commit_state(batch: DataFrame) -> None:
+    """Read a repeated batch that has nothing left to write, as Spark commits state only then."""
+    batch.write.format("noop").mode("append").save()

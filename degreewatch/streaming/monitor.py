@@ -48,6 +48,8 @@ class TemperatureMonitor(StreamJob):
             log. The stored logs always have them all.
     """
 
+    stores_verdicts = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -135,8 +137,8 @@ def temperature_monitor_from_broker(
 ) -> DataFrame:
     """Run the monitor on one topic of ``wire_records`` and return the windows that end too hot."""
     monitor = TemperatureMonitor(spark, new_work_folder(spark, "monitor"), rules, trace=False)
-    wire = read_table(spark, data_dir, "wire_records")
-    with Replay.in_offset_order(wire, log=("topic", "partition_id")) as replay:
+    wire = read_table(spark, data_dir, "wire_records").where(F.col("topic") == topic)
+    with Replay.in_offset_order(wire) as replay:
         records = subscribe(spark, Subscription(topic=topic), stand_in=replay.stream)
         replay.play(monitor.start(records))
     hot = monitor.result().where("is_alert")
@@ -154,27 +156,3 @@ def temperature_monitor_restart(
         restarted = TemperatureMonitor(spark, folder, rules, trace=False)
         replay.play(restarted.start(replay.stream))
     return restarted.result().select(*WINDOW, *TOTALS, "avg_temperature")
-
-
-def merged_live_updates(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, flushes: int = 3
-) -> DataFrame:
-    """What the running monitor publishes: per flush, one update for each window that changed.
-
-    ``merged_revisions`` counts the readings behind an update, ``is_open`` says whether more may
-    follow, and an update above the threshold has the alert's ``message``.
-    """
-    monitor = TemperatureMonitor(spark, new_work_folder(spark, "monitor"), rules, trace=False)
-    monitor.consume(Replay.in_offset_order(read_table(spark, data_dir, "sensor_records"), flushes))
-    return monitor.averages.read().select(
-        F.col("batch_id").alias("flush_id"),
-        *PARTITION_WINDOW,
-        "window_end",
-        F.col("added_count").alias("merged_revisions"),
-        *TOTALS,
-        "avg_temperature",
-        "is_open",
-        "is_alert",
-        "line",
-        F.when(F.col("is_alert"), alert_message(rules)).alias("message"),
-    )

@@ -8,7 +8,8 @@ import time
 import pytest
 
 from degreewatch.cli import build_parser, main, subscription_from
-from degreewatch.sources.tables import WIRE_SCHEMA
+from degreewatch.sources.tables import WIRE_SCHEMA, table_path
+from degreewatch.streaming.doors import DoorAlerts
 from tests.builders import add_file, at, data_folder, record, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -35,6 +36,33 @@ def test_the_monitor_applies_its_rules_and_stops_cleanly_on_a_signal(spark, tmp_
     assert "Average temperature is 11.0, higher than 10°" in caplog.text
 
 
+def test_a_backlog_of_files_is_worked_off_in_steps_and_in_order(spark, tmp_path):
+    for offset, ts in enumerate([0, 10, 500, 20]):
+        source = add_file(tmp_path / "in", [record(offset, ts, 1)])
+        time.sleep(0.01)
+    options = ["--output", tmp_path, "--application-id", "app", "--batch-bytes", 1, "--no-trace"]
+    assert run("monitor", "--source", source, *options, "--once") == 0
+    averages = spark.read.parquet(str(tmp_path / "app" / "averages"))
+    assert rows_of(averages, "batch_id", "reading_count") == [(0, 1), (1, 2), (2, 1)]
+
+
+def test_the_commands_for_doors_and_the_long_term_tables(spark, tmp_path, capsys):
+    wire = [("t", 0, 0, b"a", b'{"temperature":30}', at(0))]
+    logged = [(1, "a", at(0), 5, None)]
+    data = data_folder(tmp_path, wire_records=wire, reading_history=logged)
+    records, wire, history, sensors = (
+        table_path(data, name)
+        for name in ("sensor_records", "wire_records", "reading_history", "sensors")
+    )
+    sources = ["--wire", wire, "--topic", "t", "--history", history, "--sensors", sensors]
+    assert run("consolidate", "--input", records, *sources, "--output", tmp_path / "all") == 0
+    assert "broker" in capsys.readouterr().out
+    assert run("retain", "--input", history, "--cutoff", "1970-01-02", "--output", tmp_path) == 0
+    assert "daily" in capsys.readouterr().out
+    assert run("doors", "--wire-source", wire, "--topic", "t", "--once", "--output", tmp_path) == 0
+    assert rows_of(DoorAlerts(spark, str(tmp_path / "doors")).result()) == [("a", 0, 30.0, 0, None)]
+
+
 def test_a_failing_monitor_ends_with_a_failure_status(tmp_path):
     source = add_file(tmp_path / "in", [record(0, 10, "?")])
     assert run("monitor", "--source", source, "--output", tmp_path, "--fail-on-invalid") == 1

@@ -1,12 +1,16 @@
 """What the batch jobs leave in their tables, also when they are run again or interrupted."""
 
+from datetime import date
+
 import pytest
 
 from degreewatch import Rules
 from degreewatch.jobs.backfill import Backfill
+from degreewatch.jobs.consolidate import Consolidation
 from degreewatch.jobs.incremental import IncrementalTotals
 from degreewatch.jobs.reconcile import Reconciliation
 from degreewatch.jobs.repair import PayloadRepair
+from degreewatch.jobs.retention import RetainedHistory
 from degreewatch.jobs.strict import StrictRun
 from degreewatch.jobs.takeover import Takeover
 from degreewatch.sources.tables import SCHEMAS
@@ -17,6 +21,10 @@ def totals_in(table):
     return rows_of(table.read(), "record_key", "temperature_sum", "reading_count")
 
 
+def fail(*_):
+    raise OSError("disk full")
+
+
 def test_a_backfill_replaces_its_tables(spark, tmp_path):
     kept = [record(0, 0, 20, "cool"), record(1, 0, "?")]
     Backfill(spark, str(tmp_path)).run(frame(spark, [*kept, record(2, 0, 30, "gone")]))
@@ -29,19 +37,35 @@ def test_a_backfill_replaces_its_tables(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [IncrementalTotals, PayloadRepair, Takeover])
-def test_stored_windows_are_not_continued_with_another_size(spark, tmp_path, job):
+@pytest.mark.parametrize("change", [{"window_seconds": 160}, {"threshold": -3}, {"exact_mean": True}])
+def test_stored_windows_are_not_continued_by_other_rules(spark, tmp_path, job, change):
     job(spark, str(tmp_path))
-    job(spark, str(tmp_path), Rules(threshold=30))
-    with pytest.raises(ValueError, match="window 60s grace 60s"):
-        job(spark, str(tmp_path), Rules(window_seconds=160))
+    job(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="window 60s grace 60s threshold 23 truncated mean"):
+        job(spark, str(tmp_path), Rules(**change))
 
 
 def test_a_reconciliation_needs_the_rules_of_the_last_backfill(spark, tmp_path):
     for rules in (Rules(), Rules(grace_seconds=5)):
         Backfill(spark, str(tmp_path), rules).run(frame(spark, [record(0, 0, 20)]))
     Reconciliation(spark, str(tmp_path), Rules(grace_seconds=5))
-    with pytest.raises(ValueError, match="grace 5s"):
-        Reconciliation(spark, str(tmp_path))
+    for rules in (Rules(), Rules(grace_seconds=5, threshold=30)):
+        with pytest.raises(ValueError, match="grace 5s threshold 23"):
+            Reconciliation(spark, str(tmp_path), rules)
+
+
+def test_other_records_of_the_same_number_are_not_taken_for_the_stored_ones(spark, tmp_path):
+    def records(temperature):
+        return frame(spark, [record(0, 0, temperature), record(1, 500, 0, "b"), record(2, 0, 10)])
+
+    Backfill(spark, str(tmp_path / "late")).run(records(20))
+    report = Reconciliation(spark, str(tmp_path / "late")).run(records(40))
+    assert rows_of(report, "live_avg", "full_avg") == [(40.0, 25.0)]
+
+    repair = PayloadRepair(spark, str(tmp_path / "repair"))
+    for temperature in (20, 40):
+        repair.run(records(temperature), frame(spark, [], SCHEMAS["payload_fixes"]))
+    assert totals_in(repair.totals) == [("a", 50, 2), ("b", 0, 1)]
 
 
 def test_late_readings_are_merged_once(spark, tmp_path):
@@ -117,10 +141,73 @@ def test_a_takeover_adds_nothing_twice(spark, tmp_path):
     assert origins == [("a", "both"), ("b", "saved"), ("c", "new")]
 
 
-def test_repeated_and_interrupted_loads_count_nothing_twice(spark, tmp_path):
-    def fail(rows, version):
-        raise OSError("disk full")
+def test_a_takeover_continues_with_only_newer_records_and_refuses_a_partial_overlap(spark, tmp_path):
+    records = [record(0, 30, 28), record(1, 40, 25), record(2, 50, 1)]
+    job = Takeover(spark, str(tmp_path))
+    job.restore(frame(spark, [(1, "a", at(0), 47, 2)], SCHEMAS["saved_totals"]))
+    job.merge(frame(spark, records[:1]))
+    job.totals.upsert = fail
+    with pytest.raises(OSError):
+        job.merge(frame(spark, records))
+
+    job = Takeover(spark, str(tmp_path))
+    job.merge(frame(spark, records[1:2]))
+    with pytest.raises(ValueError, match="overlap"):
+        job.merge(frame(spark, records[1:]))
+    assert totals_in(job.totals) == [("a", 100, 4)]
+
+
+def test_an_interrupted_repair_counts_nothing_twice(spark, tmp_path):
+    records = [record(0, 0, 85), record(1, 0, 10), record(2, 0, "?")]
+    fixes = frame(spark, [(1, 0, 0, '{"temperature":1}')], SCHEMAS["payload_fixes"])
+    job = PayloadRepair(spark, str(tmp_path))
+    job.run(frame(spark, records[:1]), fixes)
+    job.totals.upsert = fail
+    with pytest.raises(OSError):
+        job.run(frame(spark, records), fixes)
+
+    job = PayloadRepair(spark, str(tmp_path))
+    job.run(frame(spark, records), fixes)
+    assert totals_in(job.totals) == [("a", 11, 2)]
+    assert rows_of(job.quarantine.read(), "payload") == [("?",)]
+
+
+def test_consolidation_keeps_sources_apart_and_can_be_repeated(spark, tmp_path):
+    sent = frame(spark, [record(7, -1, 20), record(7, -1, 20), record(8, 0, "?"), record(8, 0, "?")])
+    logged = frame(spark, [(7, None, at(0), None, None)] * 2, SCHEMAS["reading_history"])
+    job = Consolidation(spark, str(tmp_path))
+    for _ in range(2):
+        job.run(sent, sent, logged, frame(spark, [("a", 3, None, None, None)], SCHEMAS["sensors"]))
+    assert rows_of(job.readings.read()) == [
+        ("broker", 0, 7, "a", 3, -1, date(1969, 12, 31), 20, 40),
+        ("feed", 0, 7, "a", 3, -1, date(1969, 12, 31), 20, 40),
+        ("logger", None, 7, None, None, 0, date(1970, 1, 1), None, None),
+    ]
+    assert rows_of(job.quarantine.read(), "source", "payload") == [("broker", "?"), ("feed", "?")]
+
 
+def test_expired_readings_are_folded_once_even_if_a_load_is_interrupted(spark, tmp_path):
+    def load(job, count, cutoff):
+        job.load(frame(spark, logged[:count], SCHEMAS["reading_history"]), at(cutoff))
+
+    readings = [(1, 0, 1), (2, 99, 10), (3, 100, 100), (3, 100, 100), (4, 5, None), (5, 7, 1000)]
+    logged = [(reading_id, None, at(ts), degrees, None) for reading_id, ts, degrees in readings]
+    job = RetainedHistory(spark, str(tmp_path))
+    load(job, 3, cutoff=50)
+    job.readings.replace = fail
+    with pytest.raises(OSError):
+        load(job, 5, cutoff=100)
+
+    job = RetainedHistory(spark, str(tmp_path))
+    for _ in range(2):
+        load(job, 6, cutoff=100)
+    assert rows_of(job.read()) == [
+        ("daily", None, 0, None, 4, 3, 1011, 1, 1000, 0, None),
+        ("raw", None, 100, 3, 1, 1, 100, 100, 100, 0, None),
+    ]
+
+
+def test_repeated_and_interrupted_loads_count_nothing_twice(spark, tmp_path):
     arrived = [record(0, 0, 1), record(0, 0, 1), record(1, 0, "?")]
     job = IncrementalTotals(spark, str(tmp_path))
     job.load(frame(spark, arrived))

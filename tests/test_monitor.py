@@ -7,9 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from degreewatch import Rules
 from degreewatch.operators.windows import PARTITION_WINDOW
-from degreewatch.streaming.monitor import TemperatureMonitor, merged_live_updates
+from degreewatch.plans.averages.changelogs import merge_between_flushes
+from degreewatch.streaming.monitor import TemperatureMonitor
 from tests.awkward import awkward_records
-from tests.builders import add_file, record, rows_of
+from tests.builders import add_file, frame, record, rows_of
 from tests.feeding import Feed, in_offset_order
 from tests.sequential import final_totals, revisions_one_by_one
 
@@ -89,6 +90,7 @@ def test_fail_mode_writes_nothing_of_a_batch_with_an_invalid_payload(feed, new_m
 
 def test_an_unsafe_restart_is_refused(feed, new_monitor, tmp_path):
     feed.run(new_monitor())
+    feed.run(new_monitor(Rules(threshold=30)))
     with pytest.raises(ValueError, match="other rules"):
         feed.run(new_monitor(Rules(window_seconds=30)))
     (tmp_path / "app" / "checkpoint").rename(tmp_path / "mislaid")
@@ -96,13 +98,29 @@ def test_an_unsafe_restart_is_refused(feed, new_monitor, tmp_path):
         feed.run(new_monitor())
 
 
-def test_live_updates_merge_revisions_without_losing_any(spark, awkward_dir):
-    updates = merged_live_updates(spark, awkward_dir)
+def test_live_updates_merge_revisions_without_losing_any(spark):
+    updates = merge_between_flushes(frame(spark, awkward_records()), Rules(), 30)
     revisions = revisions_one_by_one(awkward_records(), Rules())
 
     published = rows_of(updates, *PARTITION_WINDOW, "reading_count", "temperature_sum")
     assert set(published) < {(*each[:4], each.temperature_sum) for each in revisions}
-    assert len(set(rows_of(updates, *PARTITION_WINDOW, "flush_id"))) == len(published)
+    assert len(set(rows_of(updates, *PARTITION_WINDOW, "flushed_at"))) == len(published)
     assert len(set(rows_of(updates, *PARTITION_WINDOW))) < len(published)
     assert sum(merged for (merged,) in rows_of(updates, "merged_revisions")) == len(revisions)
     assert updates.where("is_alert <> (message IS NOT NULL)").isEmpty()
+
+
+def test_live_updates_are_those_of_a_monitor_that_flushes_at_the_same_times(spark, feed, new_monitor):
+    flushes = [
+        [record(0, 10, 30), record(1, 40, 20)],
+        [record(2, 80, 25, "b"), record(3, 20, 10)],
+        [record(4, 100, 5), record(5, 30, 44), record(6, 130, 1, "b"), record(7, 30, 99)],
+    ]
+    monitor = new_monitor(trace=False)
+    for batch in flushes:
+        feed.run(monitor, *batch)
+    columns = (*TOTALS, "is_open", "line")
+    records = frame(spark, [each for batch in flushes for each in batch])
+    for tasks in (1, 7):
+        updates = merge_between_flushes(records.repartition(tasks), Rules(), 45)
+        assert rows_of(updates, *columns) == rows_of(monitor.averages.read(), *columns)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from degreewatch import DEFAULT_RULES
 from degreewatch.functions.times import HOUR
 from degreewatch.operators.balance import lookup_join, use_all_cores
-from degreewatch.operators.changelog import revisions
 from degreewatch.operators.decoding import POSITION, readings_of
 from degreewatch.operators.lateness import drop_late
 from degreewatch.operators.offset_order import (
@@ -19,7 +18,7 @@ from degreewatch.operators.offset_order import (
     with_stream_time,
 )
 from degreewatch.operators.time_order import with_time_blocks
-from degreewatch.operators.windows import WINDOW, assign_windows, in_hours_of, window_totals
+from degreewatch.operators.windows import WINDOW, assign_windows, at_times_of, window_totals
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 from tests.builders import at, frame, rows_of
@@ -75,10 +74,12 @@ def test_late_readings_are_dropped_without_a_shuffle_or_a_sort(readings):
     assert "Sort" not in plan
 
 
-def test_running_values_scan_the_records_once(readings):
+def test_running_values_scan_their_readings_once(readings):
     timed = with_stream_time(readings.select(*POSITION, "ts", "record_key"), Crowding.BUSY_WINDOW)
-    for rows in (timed, revisions(readings, DEFAULT_RULES, Crowding.BUSY_WINDOW)):
-        assert plan_of(rows).count("FileScan") == 1
+    for rows in (timed, running_totals(readings, Crowding.BUSY_WINDOW)):
+        plan = plan_of(rows)
+        assert plan.count("FileScan") == 1
+        assert "ExistingRDD" not in plan
 
 
 @pytest.mark.parametrize(("limit", "join"), [(80, "BroadcastHashJoin"), (79, "SortMergeJoin")])
@@ -88,20 +89,27 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, monkeypatch, limit, j
     assert join in plan_of(lookup_join(spark.range(100), lookup, ["id"]))
 
 
-def test_stored_windows_of_other_hours_are_skipped_by_the_scan(spark, tmp_path):
+def test_stored_windows_of_other_minutes_are_skipped_by_the_scan(spark, tmp_path):
     schema = "record_key STRING, window_start TIMESTAMP"
     table = VersionedTable(spark, str(tmp_path), schema, WINDOW)
-    for hour in range(3):
-        table.upsert(frame(spark, [("a", at(hour * HOUR))], schema))
+    for start in (0, 60, 120):
+        table.upsert(frame(spark, [("a", at(start))], schema))
 
-    nearby = table.read(keys_where=in_hours_of(frame(spark, [("b", at(HOUR + 60))], schema)))
+    nearby = table.read(keys_where=at_times_of(frame(spark, [("b", at(60))], schema), DEFAULT_RULES))
     plan = plan_of(nearby)
-    assert rows_of(nearby) == [("a", HOUR)]
+    assert rows_of(nearby) == [("a", 60)]
     assert plan.count("GreaterThanOrEqual(window_start") == plan.count("FileScan")
     for file in tmp_path.glob("*/*.parquet"):
         assert pq.read_metadata(file).row_group(0).column(1).statistics.has_min_max
 
 
+def test_many_scattered_windows_give_few_ranges_that_hold_them_all(spark):
+    windows = spark.range(200).selectExpr("timestamp_seconds(60 * id * id) AS window_start")
+    condition = at_times_of(windows, DEFAULT_RULES)
+    assert condition.count("BETWEEN") == 32
+    assert windows.where(condition).count() == 200
+
+
 def test_a_table_with_enough_splits_is_not_shuffled(spark):
     table = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
     assert use_all_cores(table, "id") is table

@@ -8,7 +8,7 @@ from degreewatch.sources.broker import Subscription, as_wire_records, text_recor
 from degreewatch.sources.replay import Replay
 from degreewatch.sources.tables import RECORD_SCHEMA, stream_files
 from tests.awkward import awkward_records
-from tests.builders import at, frame, rows_of
+from tests.builders import at, frame, record, rows_of
 
 KAFKA_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
@@ -82,3 +82,9 @@ def test_a_replay_in_time_order_never_goes_back(spark, tmp_path):
     batches = played_batches(Replay.in_time_order(records, min_slices=3), tmp_path, "ts")
     assert len(batches) == 3
     assert [row for batch in batches for row in batch] == rows_of(records, "ts")
+
+
+def test_slices_stay_even_across_a_gap_in_the_offsets(spark, tmp_path):
+    records = [record(n + 10**12 * (n >= 390), 0, 1) for n in range(400)]
+    batches = played_batches(Replay.in_offset_order(frame(spark, records), 4), tmp_path, "ts")
+    assert [len(batch) for batch in batches] == [100] * 4

@@ -2,10 +2,10 @@
 
 import pytest
 
-from degreewatch.sources.tables import read_table
-from degreewatch.streaming import averages, exactly_once, health, logs, window_events
+from degreewatch.sources.tables import SCHEMAS, WIRE_SCHEMA, read_table, stream_files
+from degreewatch.streaming import averages, doors, exactly_once, health, logs, window_events
 from tests.awkward import awkward_records
-from tests.builders import add_file, frame, record, rows_of
+from tests.builders import add_file, at, frame, record, rows_of
 from tests.comparison import assert_same_rows, sql_result
 from tests.feeding import Feed, in_any_order, in_offset_order, lose_last_commit
 
@@ -57,8 +57,9 @@ def test_site_averages_count_a_key_once_across_batches(spark, tmp_path, awkward_
     assert_same_rows(result, sql_result(averages.site_average_stream, awkward_dir))
 
 
-def test_the_archive_holds_each_record_once(spark, tmp_path):
-    archive = run_with_restarts(spark, tmp_path, exactly_once.TopicArchive, in_any_order)
+@pytest.mark.parametrize("new_job", [exactly_once.TopicArchive, exactly_once.OrderedTopicArchive])
+def test_the_archive_holds_each_record_once(spark, tmp_path, new_job):
+    archive = run_with_restarts(spark, tmp_path, new_job, in_any_order)
     assert_same_rows(archive, frame(spark, list(set(awkward_records()))))
 
 
@@ -80,3 +81,33 @@ def test_the_watermark_forgets_closed_windows(spark, tmp_path):
     windows = rows_of(job.result(), "window_start", "avg_temperature")
     assert windows == [(0, 20), (60, 20), (120, 25)]
     assert (state["numRowsTotal"], state["numRowsDroppedByWatermark"]) == (2, 1)
+
+
+def test_site_windows_can_be_told_to_forget(spark, tmp_path):
+    feed, sensors = Feed(spark, tmp_path), frame(spark, [], SCHEMAS["sensors"])
+    job = averages.SiteAverages(spark, str(tmp_path / "app"), sensors, forget_after_seconds=60)
+    feed.run(job, record(0, 0, 1), record(1, 119, 1))
+    feed.run(job, record(2, 1, 1), record(3, 2, 1, "b"), record(4, 600, 1))
+    windows = rows_of(feed.run(job, record(5, 3, 1)), "window_start", "reading_count", "key_count")
+    assert windows == [(0, 3, 2), (60, 1, 1), (600, 1, 1)]
+
+
+def test_door_openings_meet_alerts_whichever_comes_first(spark, tmp_path):
+    def reading(offset, seconds, degrees):
+        return "temperatures", 0, offset, b"a", b'{"temperature":%b}' % degrees, at(seconds)
+
+    def door(seconds, payload=b'{"open":true}'):
+        return "door-contacts", 0, 0, b"a", payload, at(seconds)
+
+    batches = [
+        [door(299.999999), door(300), reading(0, 0, b"30"), reading(1, 0, b"?")],
+        [door(300), door(610, b'{"open": true}'), reading(2, 600, b"24"), reading(3, 1, b"17")],
+        [door(659), door(660), reading(1, 0, b"?")],
+    ]
+    for number, batch in enumerate(batches):
+        job = doors.DoorAlerts(spark, str(tmp_path / "app"))
+        job.drain(stream_files(spark, add_file(tmp_path / "wire", batch, WIRE_SCHEMA), WIRE_SCHEMA))
+        if number == 1:
+            lose_last_commit(job)
+    assert rows_of(job.result()) == [("a", 600, 24.0, 2, 659)]
+    assert rows_of(job.quarantine.read(), "reason", "deliveries") == [("not a JSON object", 2)]
