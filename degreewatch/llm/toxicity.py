@@ -1,12 +1,13 @@
 """Score documents for toxicity with a convolutional classifier, and reject them by language.
 
 The network reads nothing but the text. A term's embedding is the sum of hashed embeddings of the
-term and of its stem, and of two for their *evidence*: how much more often the training sample has
-them in toxic documents. Max pooling passes gradients to a few positions only, and the evidence is
+term and of two stems, and of one for the *evidence* of each: how much more often the training sample
+has it in toxic documents. Max pooling passes gradients to a few positions only, and the evidence is
 what leads it to the few offending words of a long text.
 """
 
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -26,8 +27,9 @@ from degreewatch.session import materialize
 
 DEFAULT_THRESHOLD = 0.5
 
-_TERM_IDS, _STEM_IDS, _STEM_LETTERS = 1 << 19, 1 << 16, 4
-_HASHED_IDS = _TERM_IDS + _STEM_IDS
+_HASHED_IDS = 1 << 19
+_STEM_LETTERS = (4, 6)
+_VIEWS = 1 + len(_STEM_LETTERS)
 _DIMENSIONS, _EVIDENCE_LEVELS = 8, 16
 # One labelled document in so many is kept from training, to calibrate the thresholds.
 _CALIBRATION_FOLDS = 10
@@ -46,28 +48,19 @@ class TextClassifier:
     def train(cls, texts: pa.Array, labels: np.ndarray, steps: int = 600, seed: int = 0) -> Self:
         """Learn from UTF-8 texts labelled 0 or 1. Without a 1, all scores stay close to zero."""
         rng = np.random.default_rng(seed)
-        network = ConvNet.untrained(_initial_embeddings(rng), (1, 2, 3), 8, peaks=2, rng=rng)
+        network = ConvNet.untrained(_initial_embeddings(rng), (1, 2, 3), 8, peaks=3, rng=rng)
         network.output_bias -= 4
         if not labels.any():
             return cls(network, np.zeros(_HASHED_IDS, np.uint8))
-        sizes = pc.binary_length(texts).to_numpy()
-        parts = [_hashed_ids(texts[block]) for block in blocks(sizes, BLOCK_SIZE)]
-        ids = Ragged.of_lengths(*map(np.concatenate, zip(*((p.values, p.lengths) for p in parts))))
-        counts = np.zeros((2, _HASHED_IDS))
-        for row, label in zip(ids, labels):
-            counts[label, row.ravel()] += 1
-        clean, toxic = counts
-        rate = (labels.sum() + 1) / (len(labels) + 2)
-        # In training, a document sees the evidence of all others only, as a new one will.
-        from_others = np.stack([_levels(toxic, clean - 1, rate), _levels(toxic - 1, clean, rate)])
-        levels = from_others[ids.spread(labels.astype(np.uint8))[:, None], ids.values]
-        network.train(_with_evidence(ids, levels), labels, steps, embedding_rate=0.3, rng=rng)
-        return cls(network, _levels(toxic, clean, rate))
+        examples, evidence = _training_examples(texts, labels)
+        network.train(examples, labels, steps, embedding_rate=0.1, rng=rng)
+        return cls(network, evidence)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """How likely each UTF-8 text has label 1."""
         ids = _hashed_ids(texts)
-        return sigmoid(self.network.logits(_with_evidence(ids, self.evidence[ids.values])))
+        inputs = Ragged(_with_evidence(ids.values, self.evidence), ids.offsets)
+        return sigmoid(self.network.logits(inputs))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add the ``score`` of each whole ``text``, from 0 to 1. A null text counts as empty."""
@@ -79,13 +72,34 @@ class TextClassifier:
 
 
 def _hashed_ids(texts: pa.Array) -> Ragged:
-    """The embedding ids of each term and of its stem."""
+    """The embedding ids of each term and of its stems."""
     folded = fold(code_points(decoded(texts)))
     terms = split_terms(folded)
-    stem_ends = np.minimum(terms.ends, terms.starts + _STEM_LETTERS)
-    stems = slice_hashes(folded.values, terms.starts, stem_ends)
-    ids = [terms.hashes.values & (_TERM_IDS - 1), _TERM_IDS + (stems & (_STEM_IDS - 1))]
-    return Ragged(np.stack(ids, axis=1).astype(np.int32), terms.hashes.offsets)
+    views = [terms.hashes.values]
+    for letters in _STEM_LETTERS:
+        ends = np.minimum(terms.ends, terms.starts + letters)
+        views.append(slice_hashes(folded.values, terms.starts, ends) + letters)
+    ids = np.stack(views, axis=1) & (_HASHED_IDS - 1)
+    return Ragged(ids.astype(np.int32), terms.hashes.offsets)
+
+
+def _training_examples(texts: pa.Array, labels: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The network's inputs for labelled texts, and the evidence level of every id.
+
+    Each text is shown the evidence of the others only, as a new text will be.
+    """
+    sizes = pc.binary_length(texts).to_numpy()
+    rows = list(chain(*(_hashed_ids(texts[block]) for block in blocks(sizes, BLOCK_SIZE))))
+    counts = np.zeros((2, _HASHED_IDS))
+    for ids, label in zip(rows, labels):
+        counts[label, ids.ravel()] += 1
+    (clean, toxic), rate = counts, (labels.sum() + 1) / (len(labels) + 2)
+    from_others = _levels(toxic, clean - 1, rate), _levels(toxic - 1, clean, rate)
+    lengths = np.array([len(ids) for ids in rows])
+    examples = Ragged.of_lengths(np.empty((lengths.sum(), 2 * _VIEWS), np.int32), lengths)
+    for example, ids, label in zip(examples, rows, labels):
+        example[:] = _with_evidence(ids, from_others[label])
+    return examples, _levels(toxic, clean, rate)
 
 
 def _levels(toxic: np.ndarray, clean: np.ndarray, toxic_rate: float) -> np.ndarray:
@@ -94,14 +108,14 @@ def _levels(toxic: np.ndarray, clean: np.ndarray, toxic_rate: float) -> np.ndarr
     return np.clip(2 * np.log(ratio), 0, _EVIDENCE_LEVELS - 1).astype(np.uint8)
 
 
-def _with_evidence(ids: Ragged, levels: np.ndarray) -> Ragged:
-    first_ids = np.array([_HASHED_IDS, _HASHED_IDS + _EVIDENCE_LEVELS], np.int32)
-    return Ragged(np.hstack([ids.values, first_ids + levels]), ids.offsets)
+def _with_evidence(ids: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    first_ids = _HASHED_IDS + _EVIDENCE_LEVELS * np.arange(_VIEWS, dtype=np.int32)
+    return np.hstack([ids, first_ids + evidence[ids]])
 
 
 def _initial_embeddings(rng: np.random.Generator) -> np.ndarray:
     """Hashed ids start near zero; each kind of evidence starts as a ramp in its own dimension."""
-    ramps = np.kron(np.eye(2, _DIMENSIONS), np.arange(_EVIDENCE_LEVELS)[:, None] / 4)
+    ramps = np.kron(np.eye(_VIEWS, _DIMENSIONS), np.arange(_EVIDENCE_LEVELS)[:, None] / 4)
     return np.vstack([rng.normal(scale=0.01, size=(_HASHED_IDS, _DIMENSIONS)), ramps])
 
 
@@ -123,7 +137,7 @@ class ToxicityFilter:
         documents: DataFrame,
         labels: DataFrame,
         max_examples: int = 8000,
-        max_example_bytes: int = 32 << 20,
+        max_example_bytes: int = 24 << 20,
     ) -> Self:
         """Learn from ``labels`` (``doc_id``, ``toxic``). Null ones are ignored; of two, 1 wins.
 
