@@ -214,7 +214,8 @@ class Outline:
         for container in inner:
             only_links = container.link_characters >= 0.8 * container.characters
             is_menu = container.links >= 3 and only_links and container.tag != "p"
-            is_wrapper = container.has_headline and 2 * container.characters > root.characters
+            holds_page = container.has_headline and 2 * container.characters > root.characters
+            is_wrapper = holds_page and container.tag in _LAYOUT
             suspect = container.clutter or (is_menu and not container.has_headline)
             container.clutter = container.parent.clutter or (suspect and not is_wrapper)
 

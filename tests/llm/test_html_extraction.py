@@ -51,6 +51,7 @@ def test_references_are_decoded_once_and_blocks_are_separated():
 
 def test_a_page_of_clutter_has_no_text():
     assert extracted(f"<nav>{LINKS}</nav><article></article><footer>{ONE}</footer>") == ""
+    assert extracted("<header><h1>Site</h1></header><main></main>") == ""
 
 
 def test_huge_and_deep_pages_are_read_whole():
