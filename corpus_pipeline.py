@@ -4,6 +4,8 @@ A stage takes a session, the documents that its predecessor kept, and the data f
 last return the columns that they were given. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from degreewatch.llm.secret_examples import example_findings
 from degreewatch.llm.secret_scan import SecretScanner
 from degreewatch.llm.tables import read_corpus_table
 from degreewatch.llm.toxicity import ToxicityFilter, is_held_out
-from degreewatch.session import new_work_folder
+from degreewatch.session import get_session, new_work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="new folder for the table of each stage")
+    args = parser.parse_args()
+    run(get_session("corpus pipeline"), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
