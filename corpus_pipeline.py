@@ -64,8 +64,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the last one's result.
 
-    Each stage writes a Parquet table of its name in ``output``, which the next one reads. By default
-    that is a new folder in ``spark.checkpoint.dir``.
+    Each stage writes a Parquet table of its name in ``output``, which the next one reads. By
+    default that is a new folder in ``spark.checkpoint.dir``.
     """
     output = output or new_work_folder(spark, "corpus-pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")

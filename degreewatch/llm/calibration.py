@@ -1,4 +1,4 @@
-"""Turn a classifier's logits into probabilities and thresholds, from a histogram of labelled ones."""
+"""Turn logits into probabilities and thresholds, from a histogram of labelled ones."""
 
 import numpy as np
 
@@ -9,7 +9,9 @@ _Z = 1.645
 _NEWTON_STEPS = 50
 
 
-def platt_scaling(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def platt_scaling(
+    logits: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     """The slope and intercept that make logits well calibrated (Platt, 1999).
 
     Each logit and label occurs ``counts`` times. Without both labels, logits stay as they are.

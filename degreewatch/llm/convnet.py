@@ -57,7 +57,7 @@ class ConvNet:
         peaks: int,
         rng: np.random.Generator,
     ) -> Self:
-        """Random filters on top of these embeddings, each pooled to its ``peaks`` greatest values."""
+        """Random filters on these embeddings, each pooled to its ``peaks`` greatest values."""
         inputs = np.repeat(widths, filters_per_width)[:, None] * embeddings.shape[1]
         mask = np.arange(inputs.max()) < inputs
         filters = rng.normal(size=mask.shape) * mask / np.sqrt(inputs)
@@ -95,7 +95,7 @@ class ConvNet:
     def gradients(
         self, batch: Ragged, labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The mean log loss's gradients: of the dense weights, and of the positions with some ids."""
+        """The log loss's gradients of the dense weights, then rows of ids and their gradients."""
         done = self._forward(batch)
         errors = ((sigmoid(done.logits) - labels) / len(batch)).astype(np.float32)
         at_peaks = errors[:, None, None] * self.output * (done.pooled > 0)

@@ -54,7 +54,7 @@ class Decontaminator:
     lexicon: Lexicon = Lexicon()
 
     def leaks(self, documents: DataFrame) -> DataFrame:
-        """Per ``doc_id`` and leaked ``item_id``: its ``coverage``, and if it is ``reparameterised``."""
+        """Per ``doc_id`` and leaked ``item_id``: ``coverage`` and ``reparameterised``."""
         ids = documents.select(document_key().alias("key"), "doc_id").distinct()
         return ids.join(materialize(self._leaks(documents)), "key").drop("key")
 

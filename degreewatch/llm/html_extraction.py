@@ -44,7 +44,7 @@ class ConsensusExtractor:
         )
 
     def extract(self, pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
-        """Add or replace ``text``, the ``path`` that held it, and whether that won ``by_consensus``.
+        """Add or replace ``text``, the ``path`` that held it, and if that won ``by_consensus``.
 
         The text has no menus, headers, footers, sidebars, notices, adverts, forms, scripts or
         comments. Its blocks, and the words in them, are joined by single spaces. ``winners`` from

@@ -121,7 +121,7 @@ class Outline:
         self._mark_clutter()
 
     def best_path(self) -> str | None:
-        """The path of the container with the best score, the innermost of equals; None if no text."""
+        """The path of the best container, the innermost of equals; None if there is no text."""
         self._weigh()
         root, *inner = self._containers
         candidates = [container for container in reversed(inner) if container.tag in _LAYOUT]
@@ -201,7 +201,7 @@ class Outline:
             self._open_tags[self._stack.pop().tag] -= 1
 
     def _mark_clutter(self) -> None:
-        """Add lists of links to the clutter, acquit wrappers of the page, and pass the mark down."""
+        """Add lists of links to the clutter, acquit page wrappers, and pass the mark down."""
         root, *inner = self._containers
         for container, text, link_characters in self._blocks:
             container.characters += len(text)
@@ -268,7 +268,8 @@ def _describe(attributes: str) -> tuple[str, set[str], bool]:
 
 def _child(parent: Container, tag: str, label: str, words: set[str]) -> Container:
     named_content = tag in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS)
-    page_header = (tag == "header" or "header" in words) and not (parent.in_article or named_content)
+    is_header = tag == "header" or "header" in words
+    page_header = is_header and not (parent.in_article or named_content)
     named_clutter = tag not in _HEADINGS and not words.isdisjoint(_CLUTTER_WORDS)
     return Container(
         parent,

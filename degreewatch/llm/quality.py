@@ -168,8 +168,8 @@ def _identity(columns: tuple[str, ...]) -> Column:
 
 
 def _of_signal(setting: str) -> Column:
-    entries = (F.lit(part) for signal in SIGNALS for part in (signal.name, getattr(signal, setting)))
-    return F.create_map(*entries)[F.col("signal")]
+    names, values = zip(*((signal.name, getattr(signal, setting)) for signal in SIGNALS))
+    return F.map_from_arrays(F.lit(list(names)), F.lit(list(values)))[F.col("signal")]
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

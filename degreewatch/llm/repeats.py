@@ -54,7 +54,7 @@ WORDS = Unit(lambda texts: split_words(texts).hashes, bytes.split, b" ".join, b"
 
 @dataclass(frozen=True)
 class Segments:
-    """The ``distinct`` segments as texts with an ``anchor``, and the ``places`` where they stand."""
+    """The ``distinct`` segments as texts with an ``anchor``, and all their ``places``."""
 
     distinct: DataFrame
     places: DataFrame

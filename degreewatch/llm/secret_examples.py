@@ -106,8 +106,12 @@ def _look_alike(rng: Random) -> tuple[str, str]:
         f"{words[0].upper()}{number}-{words[1].upper()}-{rng.randrange(10**6)}",
     )
     placeholders = (
-        *(f"YOUR_{words[0].upper()}_KEY_HERE", f"<{words[0]}-password>", f"${{{words[0].upper()}}}"),
-        *(f"{words[0]}.get_{words[1]}()", rng.choice("x*X.") * rng.randint(6, 32), "[REDACTED]"),
+        f"YOUR_{words[0].upper()}_KEY_HERE",
+        f"<{words[0]}-password>",
+        f"${{{words[0].upper()}}}",
+        f"{words[0]}.get_{words[1]}()",
+        rng.choice("x*X.") * rng.randint(6, 32),
+        "[REDACTED]",
     )
     return rng.choice(
         (
@@ -122,7 +126,8 @@ def _look_alike(rng: Random) -> tuple[str, str]:
 
 def _opaque(rng: Random) -> str:
     """A random string, of which only the context tells whether it is a key or a digest."""
-    return _random(rng, rng.choice((_HEX, _HEX.upper(), _ALPHANUMERIC, _ALPHANUMERIC + "+/")), 16, 64)
+    alphabet = rng.choice((_HEX, _HEX.upper(), _ALPHANUMERIC, _ALPHANUMERIC + "+/"))
+    return _random(rng, alphabet, 16, 64)
 
 
 def _random(rng: Random, alphabet: str, shortest: int, longest: int) -> str:

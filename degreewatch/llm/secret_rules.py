@@ -46,7 +46,8 @@ BASE_RULES = (
 CANDIDATE_RULES = (
     Rule(
         "setting",
-        r"""(?i)(?:pass|pwd|secret|token|key|auth|credential)\w{0,20}["']? *[:=] *["']?([^\s"']+)""",
+        r"(?i)(?:pass|pwd|secret|token|key|auth|credential)\w{0,20}"
+        r"""["']? *[:=] *["']?([^\s"']+)""",
         6,
         "[:=]",
     ),
@@ -85,6 +86,6 @@ def find_candidates(texts: pa.Array) -> list[Candidate]:
                 if rule.kind in BASE_KINDS or not covered[start:end].all():
                     covered[start:end] = True
                     before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
-                    after = text[end : end + CONTEXT_CHARACTERS]
-                    found.append(Candidate(row, rule.kind, start, end, before, text[start:end], after))
+                    value, after = text[start:end], text[end : end + CONTEXT_CHARACTERS]
+                    found.append(Candidate(row, rule.kind, start, end, before, value, after))
     return sorted(found, key=lambda candidate: (candidate.row, candidate.start))

@@ -93,7 +93,8 @@ class SecretScanner:
         probabilities, thresholds = sigmoid(slope * logits + intercept), dict.fromkeys(kinds, 0.5)
         for name in set(cell_kinds[labels]) - {None}:
             own = labels & (cell_kinds == name)
-            thresholds[name] = min(0.5, recall_threshold(probabilities[own], counts[own], min_recall))
+            safe = recall_threshold(probabilities[own], counts[own], min_recall)
+            thresholds[name] = min(thresholds[name], safe)
         return cls(network, slope, intercept, thresholds)
 
     def scan(self, documents: DataFrame) -> DataFrame:

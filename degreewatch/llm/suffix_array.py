@@ -107,7 +107,7 @@ def _occurrences(block: pa.RecordBatch, window: int, nested: bool) -> Columns:
 
 
 def sort_suffixes(texts: Ragged, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort suffixes of short texts, given as positions. Also tell what each shares with the last."""
+    """Suffixes of short texts in order, and how many bytes each shares with the one before."""
     rows, width = texts.row_of(suffixes), texts.lengths.max() + 4
     lengths = texts.offsets[rows + 1] - suffixes
     spaced = np.zeros(len(texts.values) + len(texts) * width, np.uint8)

@@ -1,9 +1,9 @@
 """Score documents for toxicity with a convolutional classifier, and reject them by language.
 
 The network reads nothing but the text. A term's embedding is the sum of hashed embeddings of the
-term and of two stems, and of one for the *evidence* of each: how much more often the training sample
-has it in toxic documents. Max pooling passes gradients to a few positions only, and the evidence is
-what leads it to the few offending words of a long text.
+term and of two stems, and of one for the *evidence* of each: how much more often the training
+sample has it in toxic documents. Max pooling passes gradients to a few positions only, and the
+evidence is what leads it to the few offending words of a long text.
 """
 
 from dataclasses import dataclass

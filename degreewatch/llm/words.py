@@ -68,7 +68,7 @@ def fold(texts: Ragged) -> Ragged:
 
 
 def split_terms(folded: Ragged, breaks: np.ndarray | None = None) -> Tokens:
-    """The terms of folded texts: single ideographs, and runs of letters and digits up to a break."""
+    """The terms of folded texts: single ideographs, and unbroken runs of letters and digits."""
     codes = folded.values
     alone = np.flatnonzero((codes >= _UNSPACED_SCRIPTS.start) & (codes < _UNSPACED_SCRIPTS.stop))
     more = [] if breaks is None else [breaks]

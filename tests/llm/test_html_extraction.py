@@ -29,7 +29,7 @@ def extracted(page):
         f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{BODY}</main><footer>Us</footer>",
         f"<head><title>T</title><script>'</p><p>no'</script><style>p{{}}</style></head>{BODY}",
         f'<div class="x1">{LINKS}</div><div class="k">{BODY}</div><div class="z">All rights</div>',
-        f'<article>{BODY}<section id="comments"><article><p>{ONE * 9}</article></section></article>',
+        f'<article>{BODY}<div id="comments"><article><p>{ONE * 9}</article></div></article>',
         f"<article><header><h1>Title</h1></header><div><p>{ONE}</div><div><p>{TWO}</div></article>",
         f'<div><h1>Title</h1><p>{ONE}<div class="adSlot">Buy</div><p>{TWO}<aside>See</aside></div>',
         f"<article>{BODY}<form><p>Sign up</p><button>Go</button></form>{LINKS}</article>",

@@ -26,12 +26,14 @@ def linked(sets, percent):
 def corpus():
     """A family of near copies, a chain of shifted texts, borderline pairs and odd rows."""
     rng = Random(7)
-    original, road, edge, long = prose(rng, 120), words(rng, 200), words(rng, 24), prose(rng, 20_000)
+    original, long = prose(rng, 120), prose(rng, 20_000)
+    road, edge = words(rng, 200), words(rng, 24)
     texts = [edited(rng, original, rng.randint(1, 4)) for _ in range(40)]
     texts += [" ".join(road[start : start + 60]) for start in range(0, 100, 5)]
     texts += [" ".join(edge[:size]) for size in (24, 20, 16)]
     texts += [" ".join(rng.choices("ab", k=rng.randint(20, 70))) for _ in range(25)]
-    texts += ["Two\tWORDS ", "two words", "two", "É", "é", None, "", " ", long, edited(rng, long, 99)]
+    texts += ["Two\tWORDS ", "two words", "two", "É", "é", None, "", " "]
+    texts += [long, edited(rng, long, 99)]
     rng.shuffle(texts)
     return texts
 

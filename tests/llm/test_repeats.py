@@ -56,7 +56,7 @@ def maximal_repeats(sequences, window):
                 place = (doc_id, start, end - start)
                 places[own[start:end]].append((place, padded[start], padded[end + 1]))
     groups = (zip(*found) for found in places.values())
-    return sorted(sorted(own) for own, left, right in groups if min(len({*left}), len({*right})) > 1)
+    return sorted(sorted(own) for own, left, right in groups if len({*left}) > 1 < len({*right}))
 
 
 def crowded_corpus():

@@ -18,7 +18,7 @@ def judged(spark, urls, rules, **options):
 def test_worked_cases(spark):
     long = "/en/" + "x" * 200_000
     expected = {
-        "HTTP://WWW.Example.NET/en/A?q=/#f": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "HTTP://M.Example.NET/en/A?q=/#f": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.com/de": ("example.com", "/de", None, "allow"),
