@@ -238,7 +238,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--sensors", required=True, help="the device register")
 
     command = add(retain, _batch_options("the loggers' readings"), result, ruled=False)
-    command.add_argument("--cutoff", type=_instant, required=True, help="ISO time from which to keep")
+    command.add_argument("--cutoff", type=_instant, required=True, help="ISO time to keep from")
 
     command = add(query, result)
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")

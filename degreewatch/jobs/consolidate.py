@@ -33,7 +33,9 @@ class Consolidation:
             spark, f"{folder}/quarantine", f"source STRING, {schemas.QUARANTINE}"
         )
 
-    def run(self, feed: DataFrame, broker: DataFrame, history: DataFrame, sensors: DataFrame) -> None:
+    def run(
+        self, feed: DataFrame, broker: DataFrame, history: DataFrame, sensors: DataFrame
+    ) -> None:
         """Load two tables of text records and the loggers' history, with the register's sites."""
         records = _from("feed", feed).unionByName(_from("broker", broker))
         # Only a rejected payload is needed again.

@@ -61,10 +61,11 @@ class Intake:
             .selectExpr("count_if(again IS NULL) > 0", "count_if(again <> checksum) > 0")
             .first()
         )
-        return Offer(placed.where("is_new").select(*records.columns), omits, contradicts, taken, parts)
+        new = placed.where("is_new").select(*records.columns)
+        return Offer(new, omits, contradicts, taken, parts)
 
     def accept(self, offer: Offer, start_over: bool = False) -> None:
-        """Note that the next version of the totals adds the new records, or holds just the offer."""
+        """Note that the totals' next version adds the new records, or holds just the offer."""
         kept = offer.parts.where("NOT is_new") if start_over else offer.taken
         parts = kept.unionByName(offer.parts.where("is_new"), allowMissingColumns=True)
         pending = _combined(parts).selectExpr("*", f"{self._totals.next_version()}L AS version")

@@ -47,7 +47,8 @@ class StrictRun:
         marked = lookup_join(decoded, stops, ["partition_id"]).selectExpr(
             "*", "stop_offset IS NULL OR record_offset < stop_offset AS is_processed"
         )
-        readings = assign_windows(marked.where("is_processed AND record_key IS NOT NULL"), self.rules)
+        keyed = marked.where("is_processed AND record_key IS NOT NULL")
+        readings = assign_windows(keyed, self.rules)
         revised = revisions(readings, self.rules, measure_crowding(readings, self.rules))
         self.averages.replace(revised.withColumn("line", average_line()))
         alerts = self.averages.read().where("is_alert")

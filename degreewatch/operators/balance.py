@@ -34,7 +34,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """Eight bytes per field and per element of an array of numbers, plus the length of each text."""
+    """Eight bytes per field and per number in an array, plus the length of each text."""
     texts = [f"octet_length({name})" for name, kind in rows.dtypes if kind in ("string", "binary")]
     arrays = [f"8 * array_size({name})" for name, kind in rows.dtypes if kind.startswith("array")]
     parts = [str(8 * len(rows.columns)), *(f"coalesce({size}, 0)" for size in texts + arrays)]

@@ -24,7 +24,9 @@ BEFORE_ALL_OFFSETS = -(2**63)
 _PARTITION_AND_WINDOW = ("partition_id", "window_start")
 
 
-def closing_offsets(readings: DataFrame, window_seconds: int, graces: Mapping[str, int]) -> DataFrame:
+def closing_offsets(
+    readings: DataFrame, window_seconds: int, graces: Mapping[str, int]
+) -> DataFrame:
     """The offset at which each window of some readings closed in its partition, null if never.
 
     ``graces`` maps the name of each such column to its grace period in seconds, so that several

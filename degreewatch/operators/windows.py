@@ -58,7 +58,7 @@ def partial_totals(readings: DataFrame) -> DataFrame:
 
 
 def at_times_of(windows: DataFrame, rules: Rules) -> str:
-    """A condition on ``window_start`` that holds for these windows, and for as few others as can be.
+    """A condition on ``window_start`` that holds for these windows, and for few others.
 
     With it Parquet skips the stored windows of other times. It is a bounded number of ranges, which
     leave out the widest gaps. If the times are too many to list, it is simply true.
@@ -67,7 +67,7 @@ def at_times_of(windows: DataFrame, rules: Rules) -> str:
     starts = sorted(start for (start,) in times.take(_MAX_LISTED_WINDOWS + 1))
     if not 0 < len(starts) <= _MAX_LISTED_WINDOWS:
         return str(bool(starts))
-    gaps = [(last, first) for last, first in pairwise(starts) if first - last > rules.window_seconds]
+    gaps = [gap for gap in pairwise(starts) if gap[1] - gap[0] > rules.window_seconds]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_FILTERED_RANGES - 1]
     ends = sorted([starts[0], *chain(*widest), starts[-1]])
     return " OR ".join(

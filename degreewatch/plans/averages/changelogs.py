@@ -95,7 +95,8 @@ def merged_live_updates(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, flush_seconds: int = 30
 ) -> DataFrame:
     """What the running monitor publishes: per flush, one update for each window that changed."""
-    return merge_between_flushes(read_table(spark, data_dir, "sensor_records"), rules, flush_seconds)
+    records = read_table(spark, data_dir, "sensor_records")
+    return merge_between_flushes(records, rules, flush_seconds)
 
 
 def _stored_revisions(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:

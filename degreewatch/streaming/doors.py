@@ -30,9 +30,9 @@ class DoorAlerts(StreamJob):
     """Reads the wire records of two topics, and keeps ``alerts`` and ``quarantine``.
 
     An alert is a hot window with the distinct times at which its key's door was opened, in the
-    window or up to ``look_back_seconds`` before it. An opening is added to each window that it could
-    explain, in the same aggregate as the readings, so it does not matter which comes first and
-    nothing is too late. The quarantine has each invalid record once, with its ``deliveries``.
+    window or up to ``look_back_seconds`` before it. An opening is added to each window that it
+    could explain, in the same aggregate as the readings, so it does not matter which comes first
+    and nothing is too late. The quarantine has each invalid record once, with its ``deliveries``.
     """
 
     def __init__(
@@ -94,8 +94,8 @@ class DoorAlerts(StreamJob):
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as revised:
-            rejected = revised.where("reject IS NOT NULL")
-            self.quarantine.upsert(rejected.select("record_key", "reject.*", "deliveries"), batch_id)
+            rejected = revised.where("reject IS NOT NULL").select("*", "reject.*")
+            self.quarantine.upsert(rejected, batch_id)
             windows = finalize(revised.where("reading_count > 0"), self.rules)
             if not self.alerts.upsert(windows, batch_id, delete_where="NOT is_alert"):
                 commit_state(revised)

@@ -86,7 +86,8 @@ class SensorSilences(StreamJob):
             "record_key", F.col("last_ts").alias("silent_from"), resumed.alias("silent_until")
         )
         end = F.coalesce(F.unix_micros("silent_until"), F.lit(newest))
-        return gaps.where(end - F.unix_micros("silent_from") > self.quiet_seconds * MICROS_PER_SECOND)
+        quiet_for = end - F.unix_micros("silent_from")
+        return gaps.where(quiet_for > self.quiet_seconds * MICROS_PER_SECOND)
 
 
 class RejectRates(StreamJob):

@@ -146,7 +146,8 @@ CASES = {
         [("a", 0, 120, 2, 30.0), ("a", 180, 240, 1, 24.0), ("a", 300, 360, 1, 25.0)],
     ),
     "site_heat_incidents": Case(
-        feed((0, 24), (0, 24, "b"), (60, 26), (60, 24, "c"), (120, 40), (120, 23, "b")) | site(*"abc"),
+        feed((0, 24), (0, 24, "b"), (60, 26), (60, 24, "c"), (120, 40), (120, 23, "b"))
+        | site(*"abc"),
         "",
         [(1, 0, 120, 2, 3, 26.0)],
     ),
@@ -156,8 +157,8 @@ CASES = {
         list(enumerate("kabcdefghi", start=1)),
     ),
     "per_sensor_threshold_alerts": Case(
-        feed((0, 6), (60, 6), (120, 5), (180, 24))
-        | {"threshold_changes": [(1, "a", at(60), 9), (2, "a", at(60), 5), (3, "a", at(121), None)]},
+        feed((0, 6), (60, 6), (120, 23), (180, 24))
+        | {"threshold_changes": [(1, "a", at(60), 9), (2, "a", at(60), 5), (3, "a", at(61), None)]},
         "window_start threshold change_id",
         [(60, 5, 2), (180, 23, 3)],
     ),

@@ -37,7 +37,7 @@ def test_a_backfill_replaces_its_tables(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [IncrementalTotals, PayloadRepair, Takeover])
-@pytest.mark.parametrize("change", [{"window_seconds": 160}, {"threshold": -3}, {"exact_mean": True}])
+@pytest.mark.parametrize("change", [{"window_seconds": 7}, {"threshold": -3}, {"exact_mean": True}])
 def test_stored_windows_are_not_continued_by_other_rules(spark, tmp_path, job, change):
     job(spark, str(tmp_path))
     job(spark, str(tmp_path))
@@ -141,7 +141,7 @@ def test_a_takeover_adds_nothing_twice(spark, tmp_path):
     assert origins == [("a", "both"), ("b", "saved"), ("c", "new")]
 
 
-def test_a_takeover_continues_with_only_newer_records_and_refuses_a_partial_overlap(spark, tmp_path):
+def test_a_takeover_continues_with_newer_records_and_refuses_a_partial_overlap(spark, tmp_path):
     records = [record(0, 30, 28), record(1, 40, 25), record(2, 50, 1)]
     job = Takeover(spark, str(tmp_path))
     job.restore(frame(spark, [(1, "a", at(0), 47, 2)], SCHEMAS["saved_totals"]))
@@ -173,7 +173,7 @@ def test_an_interrupted_repair_counts_nothing_twice(spark, tmp_path):
 
 
 def test_consolidation_keeps_sources_apart_and_can_be_repeated(spark, tmp_path):
-    sent = frame(spark, [record(7, -1, 20), record(7, -1, 20), record(8, 0, "?"), record(8, 0, "?")])
+    sent = frame(spark, [record(7, -1, 20), record(8, 0, "?")] * 2)
     logged = frame(spark, [(7, None, at(0), None, None)] * 2, SCHEMAS["reading_history"])
     job = Consolidation(spark, str(tmp_path))
     for _ in range(2):

@@ -110,7 +110,7 @@ def test_live_updates_merge_revisions_without_losing_any(spark):
     assert updates.where("is_alert <> (message IS NOT NULL)").isEmpty()
 
 
-def test_live_updates_are_those_of_a_monitor_that_flushes_at_the_same_times(spark, feed, new_monitor):
+def test_live_updates_are_those_of_a_monitor_with_the_same_flushes(spark, feed, new_monitor):
     flushes = [
         [record(0, 10, 30), record(1, 40, 20)],
         [record(2, 80, 25, "b"), record(3, 20, 10)],

@@ -95,7 +95,8 @@ def test_stored_windows_of_other_minutes_are_skipped_by_the_scan(spark, tmp_path
     for start in (0, 60, 120):
         table.upsert(frame(spark, [("a", at(start))], schema))
 
-    nearby = table.read(keys_where=at_times_of(frame(spark, [("b", at(60))], schema), DEFAULT_RULES))
+    touched = frame(spark, [("b", at(60))], schema)
+    nearby = table.read(keys_where=at_times_of(touched, DEFAULT_RULES))
     plan = plan_of(nearby)
     assert rows_of(nearby) == [("a", 60)]
     assert plan.count("GreaterThanOrEqual(window_start") == plan.count("FileScan")
