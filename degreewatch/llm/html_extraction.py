@@ -1,7 +1,8 @@
 """Extract the main text of web pages, by the consensus of each host on where its articles stand.
 
 A single page can mislead, as when a long comment follows a short article. So each page only votes
-for the path of its best container. Every page is then read again at its host's winning paths.
+for the generalised path of its best container. Every page is then read again at its host's winning
+paths.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from degreewatch.llm.batches import Columns, utf8, with_computed
-from degreewatch.llm.html_outline import Outline
+from degreewatch.llm.html_outline import Outline, generalised
 from degreewatch.llm.tables import read_corpus_table
 from degreewatch.llm.urls import host_of
 from degreewatch.llm.words import decoded
@@ -32,10 +33,22 @@ class ConsensusExtractor:
     min_share: float = 0.2
 
     def winning_paths(self, pages: DataFrame) -> DataFrame:
-        """Each ``host``'s winners, at most ``1 / min_share`` of them: ``path`` and ``votes``."""
+        """Each ``host``'s winners, at most ``1 / min_share``: ``path``, ``votes`` and ``spelling``.
+
+        That is the path's commonest form, whose numbers may well belong to the template.
+        """
         hosted = pages.select(host_of("url").alias("host"), "html").where("host <> ''")
-        ballots = with_computed(hosted, [utf8("html")], _vote, "path STRING").dropna(subset="path")
-        tally = materialize(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
+        tally = materialize(
+            with_computed(hosted, [utf8("html")], _vote, "path STRING, spelling STRING")
+            .dropna(subset="path")
+            .groupBy("host", "path", "spelling")
+            .count()
+            .groupBy("host", "path")
+            .agg(
+                F.sum("count").alias("votes"),
+                F.max(F.struct("count", "spelling"))["spelling"].alias("spelling"),
+            )
+        )
         turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
         return (
             lookup_join(tally.where(F.col("votes") >= self.min_votes), turnout, ["host"])
@@ -51,7 +64,7 @@ class ConsensusExtractor:
         an earlier crawl save the vote.
         """
         winners = self.winning_paths(pages) if winners is None else winners
-        ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))["path"]
+        ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "spelling")))["spelling"]
         by_host = winners.groupBy("host").agg(F.array_join(ranked, "\n").alias("paths"))
         added = ["text", "path", "by_consensus"]
         rows = pages.drop(*added).select(F.struct("*").alias("row"), host_of("url").alias("host"))
@@ -62,14 +75,15 @@ class ConsensusExtractor:
 
 
 def _vote(block: pa.RecordBatch) -> Columns:
-    return {"path": [Outline(html).best_path() for html in decoded(block["html"])]}
+    best = [Outline(html).best_path() for html in decoded(block["html"])]
+    return {"path": [path and generalised(path) for path in best], "spelling": best}
 
 
 def _extract(block: pa.RecordBatch) -> Columns:
     columns = {"text": [], "path": [], "by_consensus": []}
     for html, winners in zip(decoded(block["html"]), decoded(block["paths"])):
         outline = Outline(html)
-        agreed = outline.first_with_text(winners.split("\n"))
+        agreed = outline.resolve(winners.split("\n"))
         path = agreed or outline.best_path()
         columns["text"].append(outline.text_at(path))
         columns["path"].append(path)

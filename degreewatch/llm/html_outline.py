@@ -1,7 +1,7 @@
 """Read a page, however malformed, as blocks of text in nested containers, and score these."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -18,6 +18,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # Classes that tell a page's state or topic, not an element's part in the template.
 _INCIDENTAL = re.compile("(?:has|is|no|with|tag|category|author)[-_]")
 _SERIAL = re.compile(r"\d\w*")
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+_TITLE = re.compile("<title[^<>]*>([^<]*)", re.IGNORECASE)
 
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE)
@@ -25,11 +27,11 @@ _RAW_TEXT_ENDS = {
 }
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_LAYOUT = frozenset("article center div form main section td".split())
+_LAYOUT = frozenset("article center div form main section td tr".split())
 _CLUTTER_TAGS = frozenset("aside dialog footer form menu nav".split())
 _BLOCKS = (_HEADINGS | _LAYOUT | _CLUTTER_TAGS).union(
     "address blockquote caption dd details dl dt fieldset figcaption figure header hgroup li ol p"
-    " pre summary table th tr ul".split()
+    " pre summary table th ul".split()
 )
 _NOT_PROSE = frozenset("audio button canvas label object select svg template video".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -55,9 +57,14 @@ _DECAY = 0.4
 _HINT_BONUS = 1.3
 
 
+def generalised(path: str) -> str:
+    """A path without serial numbers, as in ``post-417``, so that a template's pages share it."""
+    return _SERIAL.sub("", path)
+
+
 @dataclass(slots=True, eq=False)
 class Container:
-    """A block element. Its ``path`` of tags and classes is the same on all pages of a template.
+    """A block element, and the ``path`` of tags and classes that leads to it.
 
     The counts cover everything inside it; ``prose`` leaves out clutter, links and headings.
     """
@@ -69,6 +76,7 @@ class Container:
     named_content: bool = False
     in_article: bool = False
     has_headline: bool = False
+    under_title: bool = False
     characters: int = 0
     link_characters: int = 0
     links: int = 0
@@ -78,7 +86,7 @@ class Container:
     @property
     def score(self) -> float:
         """How much it looks like the container of the article."""
-        hints = self.named_content + self.has_headline + (self.tag == "article")
+        hints = self.named_content + self.has_headline + self.under_title + (self.tag == "article")
         return self.weight * _HINT_BONUS**hints
 
 
@@ -110,7 +118,7 @@ class Outline:
         self._pending_link_characters = 0
         for text, closing, tag, attributes in _tokens(html):
             if text:
-                self._add_text(unescape(text))
+                self._add_text(_unescape(text))
             if tag in _VOID:
                 self._separate(tag)
             elif closing:
@@ -119,37 +127,53 @@ class Outline:
                 self._open(tag, attributes)
         self._end_block()
         self._mark_clutter()
+        self._weigh()
+        if title := _TITLE.search(html):
+            self._mark_title(" ".join(_unescape(title[1]).split()))
 
     def best_path(self) -> str | None:
         """The path of the best container, the innermost of equals; None if there is no text."""
-        self._weigh()
-        root, *inner = self._containers
-        candidates = [container for container in reversed(inner) if container.tag in _LAYOUT]
-        best = max([*candidates, root], key=lambda container: container.score)
+        best = max(self._candidates(), key=lambda container: container.score)
         return best.path if best.weight else None
 
-    def first_with_text(self, paths: Sequence[str]) -> str | None:
-        """The first of these paths that holds text, else the first that the page has at all."""
-        present = {container.path for container in self._containers}
-        found = [path for path in paths if path in present]
-        return next((path for path in found if self.text_at(path)), found[0] if found else None)
+    def resolve(self, winners: Sequence[str]) -> str | None:
+        """This page's path for the first of other pages' paths that leads to text here.
+
+        A path stands for itself or, if the page lacks it, for the best that generalises alike. If
+        none leads to text, the result is the first that leads anywhere.
+        """
+        alike = defaultdict(list)
+        for container in self._candidates():
+            alike[generalised(container.path)].append(container)
+        found = [
+            max(containers, key=lambda container: (container.path == winner, container.score))
+            for winner in winners
+            if (containers := alike.get(generalised(winner)))
+        ]
+        return max(found, key=lambda container: container.weight > 0).path if found else None
 
     def text_at(self, path: str | None) -> str:
         """The blocks inside the containers with this path, without clutter, in page order.
 
-        A path cannot tell plain ``div`` or ``td`` elements apart, so of these the light ones go.
+        A path cannot tell plain ``div`` or ``td`` elements apart. Of these only the best counts if
+        it has the headline, and otherwise those that come close to it.
         """
-        chosen = {container for container in self._containers if container.path == path}
-        if len(chosen) > 1 and path.endswith(("/div", "/td")):
-            self._weigh()
-            heaviest = max(container.weight for container in chosen)
-            chosen = {container for container in chosen if container.weight >= _DECAY * heaviest}
-        inside = set()
+        chosen = [each for each in self._containers if each.path == path and not each.clutter]
+        if chosen and path.endswith(("/div", "/td")):
+            best = max(chosen, key=lambda container: container.score)
+            peers = [container for container in chosen if container.score >= _DECAY * best.score]
+            chosen = [best] if best.has_headline or best.under_title else peers
+        inside = set(chosen)
         for container in self._containers:
-            if not container.clutter and (container in chosen or container.parent in inside):
+            if container.parent in inside and not container.clutter:
                 inside.add(container)
         return " ".join(block.text for block in self._blocks if block.container in inside)
 
+    def _candidates(self) -> list[Container]:
+        """The containers that could hold an article, inner ones first."""
+        root, *inner = self._containers
+        return [*(container for container in reversed(inner) if container.tag in _LAYOUT), root]
+
     def _add_text(self, text: str) -> None:
         top = self._stack[-1]
         if not top.muted:
@@ -214,15 +238,13 @@ class Outline:
         for container in inner:
             only_links = container.link_characters >= 0.8 * container.characters
             is_menu = container.links >= 3 and only_links and container.tag != "p"
-            holds_page = container.has_headline and 2 * container.characters > root.characters
-            is_wrapper = holds_page and container.tag in _LAYOUT
+            holds_page = container.tag in _LAYOUT and 2 * container.characters > root.characters
+            is_wrapper = container.has_headline and (holds_page or container.tag == "article")
             suspect = container.clutter or (is_menu and not container.has_headline)
             container.clutter = container.parent.clutter or (suspect and not is_wrapper)
 
     def _weigh(self) -> None:
         """Give each container its own prose, and that of its children at a discount."""
-        for container in self._containers:
-            container.prose, container.weight = 0, 0.0
         for container, text, link_characters in self._blocks:
             if not container.clutter:
                 container.weight += max(len(text) - link_characters, 1)
@@ -236,6 +258,15 @@ class Outline:
             discount = _DECAY if container.tag in _LAYOUT and has_rivals else 1
             parent.weight += discount * container.weight
 
+    def _mark_title(self, title: str) -> None:
+        """Find the heading that makes up most of the title, and mark the prose nearest to it."""
+        for container, text, _ in self._blocks:
+            if container.tag in _HEADINGS and 2 * len(text) >= len(title) and text in title:
+                while container.parent and not (container.prose and container.tag in _LAYOUT):
+                    container = container.parent
+                container.under_title = True
+                return
+
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag with the text before it: text, whether it closes, name and attributes.
@@ -253,17 +284,22 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], False, "", ""
 
 
+def _unescape(text: str) -> str:
+    """Decode references. Eight digits are as invalid as the thousands that ``int`` refuses."""
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+
+
 def _describe(attributes: str) -> tuple[str, set[str], bool]:
     """An element's label in a path, the words of its class, id and role, and if it is hidden."""
     if not attributes:
         return "", set(), False
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _INCIDENTAL.match(name)]
-    identifier = values.get("id", "")
+    identifier = "".join(values.get("id", "").split())
     label = "".join(sorted(f".{name}" for name in classes)) or (identifier and f"#{identifier}")
     names = " ".join([*classes, identifier, values.get("role", "")])
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return _SERIAL.sub("", label), set(map(str.lower, _NAME_WORD.findall(names))), hidden
+    return label, set(map(str.lower, _NAME_WORD.findall(names))), hidden
 
 
 def _child(parent: Container, tag: str, label: str, words: set[str]) -> Container:

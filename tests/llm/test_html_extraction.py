@@ -38,6 +38,10 @@ def extracted(page):
         f"<DIV title='a>b'><H1>Ti<i>tle</i></H1><P><b>{ONE}<BR><P>\n {TWO} <svg/></span></DIV><a",
         f'<div><h1>Title</h1><div class="text"><p>{ONE}<p>{TWO}</div></div><div>Imprint</div>',
         f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint</table>",
+        f'<div class="c17">{BODY}</div><div class="c18"><p>{ONE}<p>{TWO}</div>',
+        f"<div>{BODY}</div><div><p>{ONE}<p>{TWO}</div>",
+        f"<title>Title | Us</title><div>{BODY.replace('h1', 'h2')}</div><div>{ONE * 2}</div>",
+        f'<article class="comments-open">{BODY}</article><footer>{ONE * 9}</footer>',
     ],
 )
 def test_a_page_by_itself(page):
@@ -47,6 +51,7 @@ def test_a_page_by_itself(page):
 def test_references_are_decoded_once_and_blocks_are_separated():
     page = "<p>a &amp;lt; b&nbsp;&#x263A; &lt;i&gt; 1 < 2<ul><li>x<li>y</ul><pre> p\n q</pre>"
     assert extracted(page) == "a &lt; b ☺ <i> 1 < 2 x y p q"
+    assert extracted(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
 
 
 def test_a_page_of_clutter_has_no_text():
@@ -59,6 +64,13 @@ def test_huge_and_deep_pages_are_read_whole():
     assert extracted(f"<p>{ONE}" * 20_000) == " ".join([ONE] * 20_000)
 
 
+def test_a_winner_keeps_its_numbers_where_the_page_has_them():
+    outline = Outline(f'<div class="c17"><p>{TWO}</div><div class="c18"><p>{ONE}</div><main>')
+    assert outline.resolve(["body/main", "body/div.c17"]) == "body/div.c17"
+    assert outline.resolve(["body/div.c99"]) == "body/div.c18"
+    assert outline.resolve(["body/article"]) is None
+
+
 def test_the_host_overrules_a_misleading_page(spark):
     def page(number, article, remark):
         return f'<div class="a n{number}"><p>{article}</div><div class="b"><p>{remark}</div>'
