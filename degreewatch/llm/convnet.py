@@ -18,6 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from degreewatch.llm.ragged import Ragged, ranges
 
 _BATCH_SEQUENCES = 32
+_CHUNK_POSITIONS = 1 << 16
 _ADAM_RATE, _ADAM_DECAYS = 0.01, (0.9, 0.999)
 
 
@@ -34,7 +35,6 @@ class _Pass:
     windows: np.ndarray
     peaks: np.ndarray
     pooled: np.ndarray
-    logits: np.ndarray
 
 
 @dataclass
@@ -67,7 +67,9 @@ class ConvNet:
 
     def logits(self, batch: Ragged) -> np.ndarray:
         """The log-odds of the positive class for each sequence, however long or empty."""
-        return self._forward(batch).logits.astype(np.float64)
+        if batch.lengths.max(initial=0) <= _CHUNK_POSITIONS:
+            return self._output(self._forward(batch).pooled)
+        return self._output(np.stack([self._pool_in_chunks(ids) for ids in batch]))
 
     def train(
         self,
@@ -97,7 +99,7 @@ class ConvNet:
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The log loss's gradients of the dense weights, then rows of ids and their gradients."""
         done = self._forward(batch)
-        errors = ((sigmoid(done.logits) - labels) / len(batch)).astype(np.float32)
+        errors = ((sigmoid(self._output(done.pooled)) - labels) / len(batch)).astype(np.float32)
         at_peaks = errors[:, None, None] * self.output * (done.pooled > 0)
         dense = [
             np.einsum("sfp,sfpi->fi", at_peaks, done.windows[done.peaks]) * self.mask,
@@ -116,7 +118,19 @@ class ConvNet:
     def _width(self) -> int:
         return self.filters.shape[1] // self.embeddings.shape[1]
 
-    def _forward(self, batch: Ragged) -> _Pass:
+    def _output(self, pooled: np.ndarray) -> np.ndarray:
+        return (pooled * self.output).sum(axis=(1, 2), dtype=np.float64) + self.output_bias
+
+    def _pool_in_chunks(self, ids: np.ndarray) -> np.ndarray:
+        """Pool a long sequence in bounded memory: its peaks are the greatest of its chunks'."""
+        pooled = []
+        for start in range(0, len(ids) + self.output.shape[1], _CHUNK_POSITIONS):
+            chunk = ids[start : start + _CHUNK_POSITIONS + self._width - 1]
+            done = self._forward(Ragged.of_lengths(chunk, [len(chunk)]), _CHUNK_POSITIONS)
+            pooled.append(done.pooled[0])
+        return np.sort(np.hstack(pooled))[:, ::-1][:, : self.output.shape[1]]
+
+    def _forward(self, batch: Ragged, max_windows: int | None = None) -> _Pass:
         # Zero vectors after each sequence keep windows apart and give even an empty one its peaks.
         (n_filters, n_peaks), dimensions = self.output.shape, self.embeddings.shape[1]
         starts = batch.offsets + np.arange(len(batch) + 1) * (n_peaks + self._width - 1)
@@ -129,15 +143,14 @@ class ConvNet:
         peaks = np.empty((len(batch), n_filters, n_peaks), np.int64)
         heights = np.empty(peaks.shape, np.float32)
         for row, (start, length) in enumerate(zip(starts.tolist(), batch.lengths.tolist())):
-            responses = self.filters @ windows[start : start + length + n_peaks].copy().T
+            own = windows[start : start + length + n_peaks][:max_windows]
+            responses = self.filters @ own.copy().T
             for rank in range(n_peaks):
                 best = responses.argmax(axis=1)
                 peaks[row, :, rank] = start + best
                 heights[row, :, rank] = responses[every_filter, best]
                 responses[every_filter, best] = -np.inf
-        pooled = np.maximum(heights + self.filter_bias, 0)
-        logits = (pooled * self.output).sum(axis=(1, 2)) + self.output_bias
-        return _Pass(slots, windows, peaks, pooled, logits)
+        return _Pass(slots, windows, peaks, np.maximum(heights + self.filter_bias, 0))
 
 
 def _adam_step(gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, step: int) -> np.ndarray:

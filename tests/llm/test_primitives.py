@@ -101,9 +101,11 @@ def test_network_gradients_match_finite_differences():
         array[index] -= 1e-3
 
 
-def test_a_sequence_scores_the_same_in_any_batch():
+def test_a_sequence_scores_the_same_in_any_batch_and_in_chunks(monkeypatch):
     rng = np.random.default_rng(2)
     network = ConvNet.untrained(rng.normal(size=(9, 4)), (2, 5), 3, peaks=2, rng=rng)
     batch = Ragged.of_lengths(rng.integers(9, size=(12, 1)), np.array([1, 0, 8, 3]))
     alone = [network.logits(batch.take(np.array([row])))[0] for row in range(4)]
     assert network.logits(batch).tolist() == alone
+    monkeypatch.setattr("degreewatch.llm.convnet._CHUNK_POSITIONS", 3)
+    assert network.logits(batch) == pytest.approx(alone, abs=1e-6)
