@@ -142,15 +142,17 @@ class ToxicityFilter:
         """Learn from ``labels`` (``doc_id``, ``toxic``). Null ones are ignored; of two, 1 wins.
 
         The network is trained on a sample of at most ``max_examples`` whole texts, of at most
-        ``max_example_bytes`` together. All other labelled documents calibrate the thresholds.
+        ``max_example_bytes`` together and a 32nd of that each. All other labelled documents
+        calibrate the thresholds.
         """
         known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
         verdicts = known.agg(F.expr("max(int(int(toxic) > 0)) AS toxic"))
-        texts = documents.select("doc_id", "text", _language())
+        texts = documents.select("doc_id", utf8("text"), _language()).selectExpr(
+            "*", "octet_length(text) AS size", "xxhash64(doc_id) AS lot"
+        )
         labelled = lookup_join(texts, verdicts, ["doc_id"]).where("toxic IS NOT NULL")
-        labelled = labelled.withColumn("lot", F.xxhash64("doc_id"))
         in_sample = _sample_condition(labelled, max_examples, max_example_bytes)
-        sample = labelled.where(in_sample).select("lot", utf8("text"), "toxic").toArrow()
+        sample = labelled.where(in_sample).select("lot", "text", "toxic").toArrow()
         sample = sample.sort_by([("lot", "ascending"), ("text", "ascending")])
         classifier = TextClassifier.train(
             sample["text"].combine_chunks(), sample["toxic"].to_numpy()
@@ -181,8 +183,8 @@ def _language() -> Column:
 
 def _sample_condition(labelled: DataFrame, max_examples: int, max_bytes: int) -> Column:
     """Selects the documents with the lowest lots that fit the bounds, a quarter of them toxic."""
-    eligible = (F.col("lot") % _CALIBRATION_FOLDS != 0) & (_size() <= max_bytes // 32)
-    lots = materialize(labelled.where(eligible).select("toxic", "lot", _size().alias("size")))
+    eligible = (F.col("lot") % _CALIBRATION_FOLDS != 0) & (F.col("size") <= max_bytes // 32)
+    lots = materialize(labelled.where(eligible).select("toxic", "lot", "size"))
     chosen = F.lit(False)
     for label, share in enumerate((0.75, 0.25)):
         of_class = F.col("toxic") == label
@@ -194,10 +196,6 @@ def _sample_condition(labelled: DataFrame, max_examples: int, max_bytes: int) ->
     return eligible & chosen
 
 
-def _size() -> Column:
-    return F.coalesce(F.octet_length("text"), F.lit(0))
-
-
 def calibrate(scored: DataFrame) -> DataFrame:
     """Per ``language``, the ``threshold`` on ``score`` that gets ``toxic`` wrong least often.
 
