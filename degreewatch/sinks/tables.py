@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from degreewatch.files import Folder
+from degreewatch.operators.balance import lookup_join
 from degreewatch.session import WRITE_DEFAULTS, defaults
 from degreewatch.sinks.fan_out import cached
 
@@ -218,12 +219,9 @@ class DistinctLog(BatchLog):
         )
         overlaps = self._index.read(before=batch_id).join(ranges, "series")
         feeders = overlaps.where("lowest <= end AND highest >= start").agg(F.collect_set("fed_by"))
-        return (
-            self.read_batches(*feeders.first()[0])
-            .select("*", self._series)
-            .join(ranges, "series")
-            .where(self._position.between(F.col("start"), F.col("end")))
-        )
+        earlier = self.read_batches(*feeders.first()[0]).select("*", self._series)
+        in_range = self._position.between(F.col("start"), F.col("end"))
+        return lookup_join(earlier, ranges, ["series"]).where(in_range)
 
 
 def _number(name: str) -> int:

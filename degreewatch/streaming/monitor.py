@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from degreewatch.functions.messages import alert_message, alert_trace, average_line
 from degreewatch.operators.decoding import add_details, keyed_readings, rejects, validate
-from degreewatch.operators.windows import PARTITION_WINDOW, TOTALS, WINDOW, assign_windows, finalize
+from degreewatch.operators.windows import TOTALS, WINDOW, assign_windows, finalize
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.session import new_work_folder
 from degreewatch.sinks import schemas
