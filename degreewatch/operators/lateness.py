@@ -21,7 +21,7 @@ from degreewatch.rules import Rules
 
 BEFORE_ALL_OFFSETS = -(2**63)
 
-_PARTITION_AND_WINDOW = ("partition_id", "window_start")
+PARTITION_AND_WINDOW = ("partition_id", "window_start")
 
 
 def closing_offsets(
@@ -30,12 +30,15 @@ def closing_offsets(
     """The offset at which each window of some readings closed in its partition, null if never.
 
     ``graces`` maps the name of each such column to its grace period in seconds, so that several
-    periods can be compared in one pass.
+    periods can be compared in one pass. ``count`` is the window's number of readings.
     """
     remainders = sorted({0} | {grace % window_seconds for grace in graces.values()})
-    firsts = readings.groupBy(*_PARTITION_AND_WINDOW).agg(*map(_first_offset_from, remainders))
+    firsts = readings.groupBy(*PARTITION_AND_WINDOW).agg(
+        F.count("*").alias("count"), *map(_first_offset_from, remainders)
+    )
     return firsts.select(
-        *_PARTITION_AND_WINDOW,
+        *PARTITION_AND_WINDOW,
+        "count",
         *(_closing_offset(window_seconds, grace).alias(name) for name, grace in graces.items()),
     )
 
@@ -44,8 +47,8 @@ def with_closing_offsets(
     readings: DataFrame, window_seconds: int, graces: Mapping[str, int]
 ) -> DataFrame:
     """Add the :func:`closing_offsets` of each windowed reading's window."""
-    closings = closing_offsets(readings, window_seconds, graces)
-    return lookup_join(readings, closings, _PARTITION_AND_WINDOW)
+    closings = closing_offsets(readings, window_seconds, graces).drop("count")
+    return lookup_join(readings, closings, PARTITION_AND_WINDOW)
 
 
 def arrived_after(closing_offset: str) -> Column:

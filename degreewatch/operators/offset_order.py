@@ -34,16 +34,23 @@ class Crowding(Enum):
     FLOOD_OF_COPIES = auto()
 
 
-def measure_crowding(records: DataFrame, rules: Rules) -> Crowding:
-    """Look for a window, and then a block, that is too large to sort. No payload is read."""
+def measure_crowding(
+    records: DataFrame, rules: Rules, windows: DataFrame | None = None
+) -> Crowding:
+    """Look for a window, and then a block, that is too large to sort. No payload is read.
 
-    def overfills(group: Column) -> bool:
-        sizes = records.groupBy("partition_id", group).count()
-        return not sizes.where(F.col("count") > MAX_SORTED_ROWS).isEmpty()
+    If the ``count`` of each partition's ``windows`` is known, the records usually need no scan.
+    """
+
+    def sizes(group: Column) -> DataFrame:
+        return records.groupBy("partition_id", group).count()
+
+    def overfull(groups: DataFrame) -> bool:
+        return not groups.where(F.col("count") > MAX_SORTED_ROWS).isEmpty()
 
-    if not overfills(period_start("ts", rules.window_seconds)):
+    if not overfull(windows or sizes(period_start("ts", rules.window_seconds))):
         return Crowding.NONE
-    return Crowding.FLOOD_OF_COPIES if overfills(_block()) else Crowding.BUSY_WINDOW
+    return Crowding.FLOOD_OF_COPIES if overfull(sizes(_block())) else Crowding.BUSY_WINDOW
 
 
 def with_stream_time(readings: DataFrame, crowding: Crowding) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from degreewatch.functions.times import add_seconds, period_start
 from degreewatch.operators.balance import lookup_join, use_all_cores
 from degreewatch.operators.decoding import decode, readings_of
-from degreewatch.operators.lateness import arrived_after, closing_offsets
+from degreewatch.operators.lateness import PARTITION_AND_WINDOW, arrived_after, closing_offsets
 from degreewatch.operators.offset_order import unfold_copies
 from degreewatch.operators.windows import (
     PARTITION_WINDOW,
@@ -68,7 +68,7 @@ class Tally:
         graces = {"closing_offset": self._rules.grace_seconds}
         closings = closing_offsets(self._keyed, self._rules.window_seconds, graces)
         windowed = assign_windows(self._records, self._rules)
-        placed = lookup_join(windowed, closings, ["partition_id", "window_start"])
+        placed = lookup_join(windowed, closings, PARTITION_AND_WINDOW)
         late = placed.where(arrived_after("closing_offset"))
         return assign_windows(readings_of(late), self._rules)
 

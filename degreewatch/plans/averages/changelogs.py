@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from degreewatch.functions.averages import is_alert
 from degreewatch.functions.messages import alert_message, average_line
 from degreewatch.functions.times import add_seconds, period_start
-from degreewatch.operators.changelog import revisions
-from degreewatch.operators.offset_order import measure_crowding
+from degreewatch.operators.balance import lookup_join
+from degreewatch.operators.lateness import PARTITION_AND_WINDOW, arrived_after, closing_offsets
+from degreewatch.operators.offset_order import measure_crowding, running_totals
 from degreewatch.operators.windows import PARTITION_WINDOW, TOTALS, finalize, window_totals
 from degreewatch.plans.feed.lateness import timed_readings
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.rules import DEFAULT_RULES, Rules
+from degreewatch.session import materialize
 from degreewatch.sources.tables import read_table
 
 
@@ -102,4 +104,8 @@ def merged_live_updates(
 def _stored_revisions(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     records = read_table(spark, data_dir, "sensor_records")
     readings = windowed_readings(records, rules)
-    return revisions(readings, rules, measure_crowding(records, rules))
+    graces = {"closing_offset": rules.grace_seconds}
+    windows = materialize(closing_offsets(readings, rules.window_seconds, graces))
+    placed = lookup_join(readings, windows, PARTITION_AND_WINDOW)
+    counted = placed.where(~arrived_after("closing_offset"))
+    return finalize(running_totals(counted, measure_crowding(records, rules, windows)), rules)

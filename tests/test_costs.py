@@ -14,7 +14,7 @@ from degreewatch.jobs.incremental import IncrementalTotals
 from degreewatch.jobs.repair import PayloadRepair
 from degreewatch.sources.tables import RECORD_SCHEMA, SCHEMAS, read_files, read_table
 from degreewatch.streaming import averages, exactly_once, health
-from tests.builders import add_file, frame, record, rows_of
+from tests.builders import add_file, at, frame, record, rows_of
 from tests.feeding import Feed, in_any_order
 
 
@@ -92,6 +92,14 @@ def test_a_load_reads_no_rows_of_old_files(spark, tmp_path, by_files):
     assert rows_of(job.totals.read(), "reading_count") == [(9,)]
 
 
+def test_the_scan_skips_the_files_of_other_topics(spark, tmp_path):
+    wire = tmp_path / "wire_records.parquet"
+    hot = (0, 0, b"a", b'{"temperature":30}', at(0))
+    spoil_rows(add_file(wire, [("audit", *hot)], SCHEMAS["wire_records"]))
+    add_file(wire, [("temperatures", *hot)], SCHEMAS["wire_records"])
+    assert QUERIES["temperature_monitor_from_broker"](spark, str(tmp_path)).count() == 1
+
+
 def site_averages(spark, folder):
     return averages.SiteAverages(spark, folder, frame(spark, [], SCHEMAS["sensors"]))
 
