@@ -178,7 +178,8 @@ class JaccardJoin:
     def _postings(self, segments: DataFrame, store: Store) -> DataFrame:
         """The shingles that could be the first which their set shares with a similar one.
 
-        The ``leader`` of a shingle is the set in which it has the greatest reach.
+        The ``leader`` of a shingle is the set in which it has the greatest reach. At first, each
+        set is the ``root`` of a component of its own.
         """
         needed = f"({self.percent} * size + 99) DIV 100"
         prefix = f"slice(ranks, 1, int(greatest(remaining - {needed} + 1, 0)))"

@@ -118,7 +118,7 @@ def _recurs_nearby(fingerprints: np.ndarray, anchors: np.ndarray, most: int) ->
 
     A segment can hold the same window twice only if such a window lies before its last.
     """
-    leading = np.flatnonzero(fingerprints[: -most or None] == anchors[:-1])
+    leading = np.flatnonzero(fingerprints[:-most] == anchors[:-1])
     return leading[anchors[leading] == anchors[leading + 1]]
 
 
@@ -130,7 +130,7 @@ def excerpts(texts: DataFrame, spans: DataFrame, unit: Unit, store: Store) -> Da
     details = spans.drop("key")
     wanted = spans.groupBy("key").agg(F.collect_set(F.struct(*details.columns)).alias("spans"))
     schema = (
-        f"key BINARY, {details.schema.toDDL().replace(' NOT NULL', '')}, copies BIGINT,"
+        f"key BINARY, {details.schema.toNullable().toDDL()}, copies BIGINT,"
         " text BINARY, digest BINARY, before BINARY, after BINARY"
     )
     sources = texts.select("key", "text", "copies").join(store(wanted), "key")

@@ -68,9 +68,9 @@ def test_the_network_judges_by_value_and_context(spark, scanner):
 def test_recall_and_precision_on_findings_that_it_has_not_seen(background, scanner):
     unseen = example_findings(background, examples=2000, seed=99)
     wider = unseen.where(~unseen.kind.isin(*BASE_KINDS))
-    scanned = scanner.scan(wider.selectExpr("is_secret", "before || value || after AS text"))
+    scanned = scanner.scan(wider.selectExpr("*", "before || value || after AS text"))
     outcomes = [
-        (row.is_secret, any(own.kind not in BASE_KINDS for own in row.secrets))
+        (row.is_secret, any(own.start == len(row.before) for own in row.secrets))
         for row in scanned.collect()
     ]
     assert np.mean([found for is_secret, found in outcomes if is_secret]) >= 0.98
