@@ -12,15 +12,14 @@ from degreewatch.sinks.provenance import check_rules, pin_rules, pinned_rules
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.replay import Replay
 
-# State lives on disk rather than on the heap, a busy key's sessions are merged before the shuffle,
-# and a micro-batch is cached too briefly to be worth compressing. The session's own values win.
+# State lives on disk rather than on the heap, and a micro-batch is cached too briefly to be worth
+# compressing. The session's own values win.
 STREAM_DEFAULTS = {
     **WRITE_DEFAULTS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
