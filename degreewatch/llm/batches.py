@@ -64,12 +64,17 @@ def with_computed(
 
 
 def map_groups(
-    rows: DataFrame, group: str, kernel: Kernel, schema: str, rows_per_block: int
+    rows: DataFrame,
+    group: str,
+    kernel: Kernel,
+    schema: str,
+    rows_per_block: int = 1,
+    n_groups: int | None = None,
 ) -> DataFrame:
     """The rows that a kernel makes of blocks of whole groups, which a numeric column names.
 
     Small groups share a block, in which each group's rows are adjacent. The caller has to see to it
-    that no group is too large for a task.
+    that no group is too large for a task. Groups that are numbered up to ``n_groups`` get one each.
     """
     output = _arrow_schema(schema)
 
@@ -77,7 +82,8 @@ def map_groups(
         for block in _whole_groups(batches, group, rows_per_block):
             yield pa.RecordBatch.from_pydict(kernel(block), output)
 
-    return rows.repartition(group).sortWithinPartitions(group).mapInArrow(run, schema)
+    dealt = rows.repartitionById(n_groups, F.col(group)) if n_groups else rows.repartition(group)
+    return dealt.sortWithinPartitions(group).mapInArrow(run, schema)
 
 
 def _whole_groups(

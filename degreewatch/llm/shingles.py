@@ -5,7 +5,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from degreewatch.llm.batches import Columns, map_blocks, map_groups, utf8, with_computed
 from degreewatch.llm.hashing import slice_hashes, window_hashes
@@ -13,7 +12,7 @@ from degreewatch.llm.ragged import Ragged, first_of_runs, ranges
 from degreewatch.llm.words import lower_ascii, split_words
 
 _SHINGLES_PER_BUCKET = 1 << 20
-_PACKING_BLOCK_BYTES = 1 << 22
+_PACKING_BLOCK_BYTES = 1 << 21
 _SEVERAL_OWNERS = 0
 
 
@@ -62,38 +61,52 @@ def with_shingles(documents: DataFrame, width: int) -> DataFrame:
 def private_shingles(documents: DataFrame, width: int, share: float, total: int) -> DataFrame:
     """Per ``set_id``, ``n_private``: at least so many of its shingles are in no other set.
 
-    The bound looks at one ``share`` of the range of fingerprints, in all documents. These travel
-    packed and cut to 32 bits, in as many buckets as the ``total`` of all set sizes calls for. Both
-    savings can only lower the bound. A shingle leaves each block once, however common it is.
+    The bound looks at one ``share`` of the range of fingerprints, in all documents, and cuts them
+    to 32 bits per bucket. Both savings can only lower it. A shingle leaves each block once, however
+    common it is. Shingles travel out, and their owners back, as packed arrays rather than as rows,
+    in as many buckets as the ``total`` of all set sizes calls for.
     """
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, int(total * share) // _SHINGLES_PER_BUCKET)
-    pack = partial(_pack, width=width, buckets=buckets, step=int(2**63 * share) // buckets)
-    schema = "bucket BIGINT, shingles BINARY, owners BINARY"
-    packed = map_blocks(documents.select(utf8("text")), pack, schema, _PACKING_BLOCK_BYTES)
-    counts = map_groups(packed, "bucket", _count_private, "set_id BIGINT, n BIGINT", 1)
-    return counts.groupBy("set_id").agg(F.sum("n").alias("n_private"))
+    offer = partial(_offer, width=width, buckets=buckets, step=int(2**63 * share) // buckets)
+    schema = "bucket INT, owners BINARY"
+    texts = documents.select(utf8("text"))
+    offered = map_blocks(texts, offer, f"{schema}, shingles BINARY", _PACKING_BLOCK_BYTES)
+    find = partial(_find_private, buckets=buckets)
+    private = map_groups(offered, "bucket", find, schema, n_groups=buckets)
+    counts = "set_id BIGINT, n_private BIGINT"
+    return map_groups(private, "bucket", _count_owners, counts, n_groups=buckets)
 
 
-def _pack(block: pa.RecordBatch, width: int, buckets: int, step: int) -> Columns:
+def _offer(block: pa.RecordBatch, width: int, buckets: int, step: int) -> Columns:
     sets = shingle_sets(block["text"], width)
     chosen = sets.where(sets.values >> 1 < buckets * step)
     shingles, owners = _sole_owners(chosen.values >> 1, chosen.spread(_set_ids(sets)))
-    bucket = shingles // step
-    firsts = np.flatnonzero(first_of_runs(bucket))
-    offsets = np.append(firsts, len(bucket))
-    return {
-        "bucket": bucket[firsts],
-        "shingles": Ragged(shingles.astype(np.uint32), offsets).to_binary(),
-        "owners": Ragged(owners, offsets).to_binary(),
-    }
-
-
-def _count_private(bucket: pa.RecordBatch) -> Columns:
-    shingles = Ragged.of_binary(bucket["shingles"]).values.view(np.uint32)
-    _, owners = _sole_owners(shingles, Ragged.of_binary(bucket["owners"]).values.view(np.int64))
-    set_ids, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
-    return {"set_id": set_ids, "n": counts}
+    return _packed(shingles // step, shingles=shingles.astype(np.uint32), owners=owners)
+
+
+def _find_private(bucket: pa.RecordBatch, buckets: int) -> Columns:
+    shingles = _unpacked(bucket["shingles"], np.uint32)
+    _, owners = _sole_owners(shingles, _unpacked(bucket["owners"], np.int64))
+    owners = np.sort(owners[owners != _SEVERAL_OWNERS].view(np.uint64))
+    return _packed((owners >> 32) * buckets >> 32, owners=owners)
+
+
+def _count_owners(bucket: pa.RecordBatch) -> Columns:
+    set_ids, counts = np.unique(_unpacked(bucket["owners"], np.int64), return_counts=True)
+    return {"set_id": set_ids, "n_private": counts}
+
+
+def _packed(buckets: np.ndarray, **arrays: np.ndarray) -> Columns:
+    """One row for each run of equal buckets, with its part of every array as bytes."""
+    firsts = np.flatnonzero(first_of_runs(buckets))
+    offsets = np.append(firsts, len(buckets))
+    parts = {name: Ragged(values, offsets).to_binary() for name, values in arrays.items()}
+    return {"bucket": buckets[firsts], **parts}
+
+
+def _unpacked(parts: pa.Array, dtype: type) -> np.ndarray:
+    return Ragged.of_binary(parts).values.view(dtype)
 
 
 def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
