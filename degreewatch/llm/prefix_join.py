@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from degreewatch.llm.tables import lowest_lots
 from degreewatch.session import materialize
 
 _RANGES_PER_PARTITION = 4
@@ -54,7 +55,7 @@ def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _range_bounds(events: DataFrame) -> list[bytes]:
     partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     samples = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES) * _SAMPLES_PER_RANGE
-    drawn = events.orderBy(F.xxhash64("key")).limit(samples)
+    drawn = lowest_lots(events.select("key", F.xxhash64("key").alias("lot")), samples)
     keys = drawn.select(F.substring(F.col("key").cast("binary"), 1, _MAX_BOUND_BYTES))
     return sorted(keys.toArrow()[0].to_pylist())[::_SAMPLES_PER_RANGE]
 

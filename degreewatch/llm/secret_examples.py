@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from degreewatch.llm.batches import utf8
 from degreewatch.llm.secret_rules import CONTEXT_CHARACTERS, find_candidates
+from degreewatch.llm.tables import lowest_lots
 from degreewatch.llm.words import decoded
 
 FINDING_SCHEMA = "kind STRING, before STRING, value STRING, after STRING, is_secret BOOLEAN"
@@ -63,7 +64,7 @@ def example_findings(documents: DataFrame, examples: int = 8000, seed: int = 0)
 def _harmless_prose(documents: DataFrame, count: int) -> list[str]:
     """The openings of at most so many documents, without any that have a candidate of their own."""
     openings = documents.select(F.substring(F.col("text").cast("string"), 1, 200).alias("text"))
-    drawn = openings.orderBy(F.xxhash64("text")).limit(count).select(utf8("text"))
+    drawn = lowest_lots(openings.withColumn("lot", F.xxhash64("text")), count).select(utf8("text"))
     texts = drawn.toArrow()["text"].combine_chunks()
     suspect = {found.row for found in find_candidates(texts)}
     return [text for row, text in enumerate(decoded(texts)) if row not in suspect]

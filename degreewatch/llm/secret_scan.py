@@ -21,7 +21,7 @@ from degreewatch.llm.convnet import ConvNet, sigmoid
 from degreewatch.llm.ragged import Ragged
 from degreewatch.llm.secret_examples import example_findings
 from degreewatch.llm.secret_rules import BASE_KINDS, CANDIDATE_RULES, find_candidates
-from degreewatch.llm.tables import read_corpus_table
+from degreewatch.llm.tables import lowest_lots, read_corpus_table
 from degreewatch.llm.words import code_points, decoded
 
 SECRETS_TYPE = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, probability: DOUBLE>>"
@@ -67,10 +67,11 @@ class SecretScanner:
         ``max_example_length``. All others, a third at least, calibrate it. Each kind's threshold is
         one half, or as much lower as ``min_recall`` needs. Findings without a label are ignored.
         """
-        labelled = findings.where("is_secret IS NOT NULL").withColumn("lot", F.xxhash64(*_ZONES))
+        lot = F.xxhash64(*_ZONES, "is_secret")
+        labelled = findings.where("is_secret IS NOT NULL").withColumn("lot", lot)
         short = F.length(F.concat_ws("", *_ZONES)) <= max_example_length
         eligible = short & (F.col("lot") % _CALIBRATION_FOLDS != 0)
-        lowest = labelled.where(eligible).orderBy("lot", "is_secret").limit(max_examples)
+        lowest = lowest_lots(labelled.where(eligible), max_examples)
         sample = lowest.select("lot", "is_secret", *map(utf8, _ZONES)).toArrow()
         if not sample.num_rows:
             raise ValueError("there are no labelled findings to learn from")

@@ -40,6 +40,16 @@ def rows_with_keys(documents: DataFrame, keys: DataFrame, *, once: bool = False)
     return (chosen.dropDuplicates(["key"]) if once else chosen).select("row.*")
 
 
+def lowest_lots(rows: DataFrame, size: int) -> DataFrame:
+    """A reproducible sample: at most so many rows, those whose 64-bit hash ``lot`` is lowest.
+
+    A filter first leaves a few times as many, or every task would send in a full sample of its own.
+    """
+    share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
+    likely = rows.where(F.col("lot") <= int(share * 2**64) - 2**63 - 1)
+    return likely.orderBy("lot").limit(size)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Offer a function that writes rows to a table in the shared folder and reads them back.

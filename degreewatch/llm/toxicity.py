@@ -20,7 +20,7 @@ from degreewatch.llm.batches import BLOCK_SIZE, Columns, utf8, with_computed
 from degreewatch.llm.convnet import ConvNet, sigmoid
 from degreewatch.llm.hashing import slice_hashes
 from degreewatch.llm.ragged import Ragged, blocks
-from degreewatch.llm.tables import read_corpus_table
+from degreewatch.llm.tables import lowest_lots, read_corpus_table
 from degreewatch.llm.words import code_points, decoded, fold, split_terms
 from degreewatch.operators.balance import lookup_join
 from degreewatch.session import materialize
@@ -152,8 +152,8 @@ class ToxicityFilter:
         )
         labelled = lookup_join(texts, verdicts, ["doc_id"]).where("toxic IS NOT NULL")
         in_sample = _sample_condition(labelled, max_examples, max_example_bytes)
-        sample = labelled.where(in_sample).select("lot", "text", "toxic").toArrow()
-        sample = sample.sort_by([("lot", "ascending"), ("text", "ascending")])
+        once = labelled.where(in_sample).groupBy("lot", "toxic").agg(F.min("text").alias("text"))
+        sample = once.toArrow().sort_by("lot")
         classifier = TextClassifier.train(
             sample["text"].combine_chunks(), sample["toxic"].to_numpy()
         )
@@ -184,15 +184,15 @@ def _language() -> Column:
 def _sample_condition(labelled: DataFrame, max_examples: int, max_bytes: int) -> Column:
     """Selects the documents with the lowest lots that fit the bounds, a quarter of them toxic."""
     eligible = (F.col("lot") % _CALIBRATION_FOLDS != 0) & (F.col("size") <= max_bytes // 32)
-    lots = materialize(labelled.where(eligible).select("toxic", "lot", "size"))
+    sizes = labelled.where(eligible).groupBy("toxic", "lot").agg(F.max("size").alias("size"))
+    lots = materialize(sizes)
     chosen = F.lit(False)
     for label, share in enumerate((0.75, 0.25)):
         of_class = F.col("toxic") == label
-        lowest = lots.where(of_class).orderBy("lot").limit(int(share * max_examples) + 1).toArrow()
-        too_large = np.cumsum(lowest["size"].to_numpy()) > share * max_bytes
-        too_many = np.arange(len(lowest)) >= int(share * max_examples)
-        excluded = lowest["lot"].filter(pa.array(too_large | too_many)).to_pylist()
-        chosen |= of_class & (F.col("lot") < excluded[0]) if excluded else of_class
+        lowest = lowest_lots(lots.where(of_class), int(share * max_examples)).toArrow()
+        fitting = lowest["lot"].to_numpy()[np.cumsum(lowest["size"]) <= share * max_bytes]
+        if len(fitting):
+            chosen |= of_class & (F.col("lot") <= int(fitting[-1]))
     return eligible & chosen
 
 
