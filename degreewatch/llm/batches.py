@@ -1,6 +1,10 @@
 """Run NumPy code on a DataFrame in Arrow blocks of bounded size.
 
 A *kernel* takes a block of rows and returns its output columns by name.
+
+Unless the session says otherwise, Spark's Arrow batches are limited to 8 MB from the first use on.
+The JVM and Python each hold several copies of a batch outside the heap. Plans run after these
+functions have returned, so the setting cannot be taken back.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -22,6 +26,7 @@ Kernel = Callable[[pa.RecordBatch], Columns]
 
 BLOCK_SIZE = 1 << 20
 _ROW_OVERHEAD = 16
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def utf8(name: str) -> Column:
@@ -33,7 +38,7 @@ def map_blocks(
     rows: DataFrame, kernel: Kernel, schema: str, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The rows that a kernel makes of blocks of about ``block_size`` bytes or list elements."""
-    output = _arrow_schema(schema)
+    output = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,7 +55,7 @@ def with_computed(
 
     Only ``inputs`` travel to Python; the other columns stay in the JVM.
     """
-    output = _arrow_schema(schema)
+    output = _prepare(rows, schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def computed(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -76,7 +81,7 @@ def map_groups(
     Small groups share a block, in which each group's rows are adjacent. The caller has to see to it
     that no group is too large for a task. Groups that are numbered up to ``n_groups`` get one each.
     """
-    output = _arrow_schema(schema)
+    output = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _whole_groups(batches, group, rows_per_block):
@@ -110,5 +115,8 @@ def _row_sizes(batch: pa.RecordBatch) -> np.ndarray:
     return sizes
 
 
-def _arrow_schema(schema: str) -> pa.Schema:
+def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
+    """Limit the session's Arrow batches, and return the schema in Arrow's terms."""
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_LIMIT[0], settings.get(*_BATCH_LIMIT))
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -14,9 +14,8 @@ from degreewatch.llm.batches import map_groups, utf8, with_computed
 from degreewatch.llm.convnet import ConvNet
 from degreewatch.llm.hashing import window_hashes, window_minima
 from degreewatch.llm.ragged import Ragged, blocks
-from degreewatch.llm.tables import scratch_tables
+from degreewatch.llm.tables import lowest_lots, scratch_tables
 from degreewatch.llm.words import code_points, fold, split_terms, split_words
-from degreewatch.session import defaults
 
 examples = settings(deadline=None, database=None, derandomize=True)
 
@@ -57,9 +56,10 @@ def test_groups_stay_whole_across_arrow_batches(spark):
     def sizes(block):
         return dict(zip(["g", "n"], np.unique(block["g"].to_numpy(), return_counts=True)))
 
-    rows = spark.range(400, numPartitions=2).selectExpr("bigint(sqrt(id)) AS g")
-    with defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64"}):
-        counted = map_groups(rows, "g", sizes, "g BIGINT, n BIGINT", 5).collect()
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64")
+    rows = session.range(400, numPartitions=2).selectExpr("bigint(sqrt(id)) AS g")
+    counted = map_groups(rows, "g", sizes, "g BIGINT, n BIGINT", 5).collect()
     assert sorted(counted) == [(group, 2 * group + 1) for group in range(20)]
 
 
@@ -70,6 +70,11 @@ def test_a_filter_on_a_computed_column_does_not_compute_it_again(spark):
     assert len(re.findall("ArrowEvalPython", plan)) == 1
 
 
+def test_a_sample_is_the_rows_with_the_lowest_lots(spark):
+    rows = spark.range(5000).withColumn("lot", F.xxhash64("id"))
+    assert lowest_lots(rows, 30).collect() == rows.orderBy("lot").take(30)
+
+
 def test_scratch_tables_are_removed_even_after_an_error(spark):
     with pytest.raises(KeyError), scratch_tables(spark, "test") as store:
         path = store(spark.range(3)).inputFiles()[0].removeprefix("file://")
