@@ -87,7 +87,7 @@ class SuffixTreeDedup:
         return segments.locate(store(pieces if nested else repeats.merged(pieces)))
 
     def _opening_suffixes(self, segments: DataFrame, store: Store) -> DataFrame:
-        """The suffixes that may begin a maximal repeat; ``crowd`` of them share the first window."""
+        """The suffixes that may begin a maximal repeat; a ``crowd`` share their first window."""
         schema = f"{repeats.SPAN_SCHEMA}, copies BIGINT, opening BIGINT, previous BIGINT"
         with scratch_tables(segments.sparkSession, "suffixes") as keep:
             suffixes = keep(map_blocks(segments, partial(_suffixes, window=self.min_words), schema))
@@ -107,7 +107,7 @@ class SuffixTreeDedup:
             return store(found.drop("digest", "after"))
 
     def _partition(self, suffixes: DataFrame, store: Store) -> DataFrame:
-        """Add the prefix lengths to try (``depths``), of which the first ``n_crowded`` are too short.
+        """Add the prefix lengths to try (``depths``). The first ``n_crowded`` are too short.
 
         Above the depth of a window the trunk holds no repeats, so prefixes can grow by doubling.
         From there on they grow word by word, so that every node of the trunk is among them.
@@ -218,4 +218,5 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 35-word passages that occur more than once."""
     documents = read_corpus_table(spark, data_dir, "documents")
     cleaned = SuffixTreeDedup().remove_repeats(documents)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
