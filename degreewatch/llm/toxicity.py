@@ -59,7 +59,7 @@ class TextClassifier:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """How likely each UTF-8 text has label 1."""
         ids = _hashed_ids(texts)
-        inputs = Ragged(_with_evidence(ids.values, self.evidence), ids.offsets)
+        inputs = Ragged(_with_evidence(ids.values, self.evidence[ids.values]), ids.offsets)
         return sigmoid(self.network.logits(inputs))
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -90,27 +90,33 @@ def _training_examples(texts: pa.Array, labels: np.ndarray) -> tuple[Ragged, np.
     """
     sizes = pc.binary_length(texts).to_numpy()
     rows = list(chain(*(_hashed_ids(texts[block]) for block in blocks(sizes, BLOCK_SIZE))))
-    counts = np.zeros((2, _HASHED_IDS))
+    counts, rate = np.zeros((2, _HASHED_IDS)), (labels.sum() + 1) / (len(labels) + 2)
     for ids, label in zip(rows, labels):
-        counts[label, ids.ravel()] += 1
-    (clean, toxic), rate = counts, (labels.sum() + 1) / (len(labels) + 2)
-    from_others = _levels(toxic, clean - 1, rate), _levels(toxic - 1, clean, rate)
+        np.add.at(counts[label], _distinct_terms(ids), 1.0)
     lengths = np.array([len(ids) for ids in rows])
     examples = Ragged.of_lengths(np.empty((lengths.sum(), 2 * _VIEWS), np.int32), lengths)
     for example, ids, label in zip(examples, rows, labels):
-        example[:] = _with_evidence(ids, from_others[label])
-    return examples, _levels(toxic, clean, rate)
+        own = _distinct_terms(ids)
+        np.subtract.at(counts[label], own, 1.0)
+        example[:] = _with_evidence(ids, _levels(counts[:, ids], rate))
+        np.add.at(counts[label], own, 1.0)
+    return examples, _levels(counts, rate)
 
 
-def _levels(toxic: np.ndarray, clean: np.ndarray, toxic_rate: float) -> np.ndarray:
-    """Smoothed log ratios of document frequencies, in steps of a half; none is below zero."""
-    ratio = (np.maximum(toxic, 0) / toxic_rate + 4) / (np.maximum(clean, 0) / (1 - toxic_rate) + 4)
+def _distinct_terms(ids: np.ndarray) -> np.ndarray:
+    """The ids of a text's terms, each term once. A stem counts once for each of its forms."""
+    return ids[np.unique(ids[:, 0], return_index=True)[1]].ravel()
+
+
+def _levels(counts: np.ndarray, toxic_rate: float) -> np.ndarray:
+    """Smoothed log ratios of toxic to clean counts, in steps of a half; none is below zero."""
+    ratio = (counts[1] / toxic_rate + 4) / (counts[0] / (1 - toxic_rate) + 4)
     return np.clip(2 * np.log(ratio), 0, _EVIDENCE_LEVELS - 1).astype(np.uint8)
 
 
-def _with_evidence(ids: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+def _with_evidence(ids: np.ndarray, levels: np.ndarray) -> np.ndarray:
     first_ids = _HASHED_IDS + _EVIDENCE_LEVELS * np.arange(_VIEWS, dtype=np.int32)
-    return np.hstack([ids, first_ids + evidence[ids]])
+    return np.hstack([ids, first_ids + levels])
 
 
 def _initial_embeddings(rng: np.random.Generator) -> np.ndarray:
