@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from degreewatch.llm.forests import roots_of
 from degreewatch.llm.shingles import private_shingles, with_set_id, with_shingles
 from degreewatch.llm.tables import (
     Store,
@@ -28,7 +29,6 @@ from degreewatch.llm.tables import (
     scratch_tables,
 )
 from degreewatch.operators.balance import lookup_join
-from degreewatch.operators.components import component_roots
 from degreewatch.session import materialize
 
 # A shingle's place in the global order: the magnitude of its frequency, then its fingerprint.
@@ -115,14 +115,13 @@ class JaccardJoin:
         """
         postings = self._postings(segments, store)
         with_leaders = store(_pairs(postings.where("set_id = leader"), postings))
-        edges = self._links(with_leaders, segments).selectExpr("set_id AS node", "other_id AS peer")
-        roots = component_roots(store(edges))
+        roots = roots_of(store(self._links(with_leaders, segments).select("set_id", "other_id")))
         placed = _with_root(postings.drop("root"), roots)
         placed = store(_with_root(placed, roots, of="leader", name="leader_root"))
         remaining = _pairs(placed.where("root <> leader_root"), placed)
         untested = remaining.join(with_leaders, with_leaders.columns, "anti")
         more = self._links(store(untested), segments).select("set_id", "other_id")
-        return component_roots(roots.toDF("node", "peer").union(more))
+        return roots_of(store(more).union(roots))
 
     def _segments(self, documents: DataFrame, members: DataFrame, store: Store) -> DataFrame:
         """Per ``set_id`` and ``fragment``, the ordered ``ranks`` of the shingles that it shares.

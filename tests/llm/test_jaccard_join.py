@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from degreewatch.llm.forests import roots_of
 from degreewatch.llm.jaccard_join import JaccardJoin, ngram_jaccard_join
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, prose, sql_result, with_clashing_columns, words
@@ -85,3 +86,9 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_on_the_sample(spark, sample_dir):
     expected = sql_result("ngram_jaccard_join", sample_dir)
     assert_same_rows(ngram_jaccard_join(spark, sample_dir), expected)
+
+
+def test_a_chain_that_spans_several_tasks_has_one_root(spark, monkeypatch):
+    monkeypatch.setattr("degreewatch.llm.forests.LINKS_PER_TASK", 4)
+    chain = spark.range(-3, 6).selectExpr("id + 1", "id")
+    assert sorted(roots_of(chain).collect()) == [(node, -3) for node in range(-2, 7)]
