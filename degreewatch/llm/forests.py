@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from degreewatch.operators.components import component_roots
+from degreewatch.session import materialize
 
 LINKS_PER_TASK = 1_000_000
 
@@ -14,12 +15,13 @@ LINKS_PER_TASK = 1_000_000
 def roots_of(links: DataFrame) -> DataFrame:
     """Map each ``node`` of stored links to the least that it reaches, unless it is that ``root``.
 
-    Each task first replaces its bounded share of the links by stars, which leaves the distributed
-    passes less to do.
+    The links are counted and dealt into even shares of up to ``LINKS_PER_TASK``, and each task
+    replaces its share by stars. Distributed passes then unite the stars of different shares, if
+    there is more than one.
     """
     tasks = 1 + links.count() // LINKS_PER_TASK
-    shares = links.toDF("node", "peer").repartition(tasks, "node", "peer")
-    return component_roots(shares.mapInArrow(_stars, "node BIGINT, peer BIGINT"))
+    stars = links.repartition(tasks).mapInArrow(_stars, "node BIGINT, peer BIGINT")
+    return component_roots(stars) if tasks > 1 else materialize(stars.toDF("node", "root"))
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,4 +33,4 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (root != root[root]).any():
             root = root[root]
         ends = root[ends]
-    yield pa.record_batch({"node": nodes, "peer": nodes[root]})
+    yield pa.record_batch({"node": nodes, "peer": nodes[root]}).filter(nodes != nodes[root])

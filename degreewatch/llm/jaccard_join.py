@@ -83,12 +83,12 @@ class JaccardJoin:
         That id is null only if all ids of the component are.
         """
         return self._with_first(documents).selectExpr(
-            "doc_id", "n_shingles", "first.doc_id AS component_id"
+            "doc_id", "n_shingles", "first_id AS component_id"
         )
 
     def drop_near_duplicates(self, documents: DataFrame) -> DataFrame:
         """Keep one row of each component, that with the least id, with all its columns."""
-        firsts = self._with_first(documents).where("key = first.key").select("key")
+        firsts = self._with_first(documents).where("key = first_key").select("key")
         return rows_with_keys(documents, firsts, once=True)
 
     def _members(self, documents: DataFrame) -> DataFrame:
@@ -96,15 +96,29 @@ class JaccardJoin:
         return materialize(with_set_id(keyed, self.shingle_words).drop("text"))
 
     def _with_first(self, documents: DataFrame) -> DataFrame:
-        """The members, each with the ``doc_id`` and ``key`` of the ``first`` of its component."""
+        """The members, each with the ``first_id`` and ``first_key`` of its component.
+
+        Most documents are alone, so only components of several have a row to look up.
+        """
         members = self._members(documents)
         with scratch_tables(documents.sparkSession, "jaccard") as store:
             roots = self._roots(self._segments(documents, members, store), store)
-        members = members.withColumn("own", F.expr("struct(isnull(doc_id) AS last, doc_id, key)"))
-        rooted = _with_root(members.where("n_shingles > 0"), roots)
-        firsts = materialize(rooted.groupBy("root").agg(F.min("own").alias("first")))
-        empty = members.where("n_shingles = 0").withColumnRenamed("own", "first")
-        return rooted.join(firsts, "root").select(*empty.columns).unionByName(empty)
+            rooted = _with_root(members, roots)
+            firsts = store(
+                rooted.where("n_shingles > 0")
+                .groupBy("root")
+                .agg(
+                    F.expr("min(struct(isnull(doc_id) AS last, doc_id, key)) AS first"),
+                    F.expr("count(*) AS n_members"),
+                )
+                .where("n_members > 1")
+                .selectExpr("root", "first.doc_id AS first_id", "first.key AS first_key")
+            )
+            return (
+                lookup_join(rooted, firsts, ["root"])
+                .withColumn("first_id", F.coalesce("first_id", "doc_id"))
+                .withColumn("first_key", F.coalesce("first_key", "key"))
+            )
 
     def _roots(self, segments: DataFrame, store: Store) -> DataFrame:
         """The components of the sets, found without counting pairs that are known to be connected.
@@ -119,8 +133,10 @@ class JaccardJoin:
         placed = _with_root(postings.drop("root"), roots)
         placed = store(_with_root(placed, roots, of="leader", name="leader_root"))
         remaining = _pairs(placed.where("root <> leader_root"), placed)
-        untested = remaining.join(with_leaders, with_leaders.columns, "anti")
-        more = self._links(store(untested), segments).select("set_id", "other_id")
+        untested = store(remaining.join(with_leaders, with_leaders.columns, "anti"))
+        if untested.isEmpty():
+            return roots
+        more = self._links(untested, segments).select("set_id", "other_id")
         return roots_of(store(more).union(roots))
 
     def _segments(self, documents: DataFrame, members: DataFrame, store: Store) -> DataFrame:
@@ -233,7 +249,7 @@ def _with_root(
     rows: DataFrame, roots: DataFrame, of: str = "set_id", name: str = "root"
 ) -> DataFrame:
     """Add the root of the component of the set that a column names."""
-    return rows.join(roots.toDF(of, name), of, "left").withColumn(name, F.coalesce(name, of))
+    return lookup_join(rows, roots.toDF(of, name), [of]).withColumn(name, F.coalesce(name, of))
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

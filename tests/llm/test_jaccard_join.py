@@ -39,16 +39,28 @@ def corpus():
     return texts
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(3, 55, fragments=3)], ids=str)
-def test_components_match_brute_force(spark, join):
-    texts = corpus()
+def brute_force_components(texts, join):
     sets = [shingles(text, join.shingle_words) for text in texts]
     least = list(range(len(texts)))
     for a, b in linked(sets, join.percent):
         low, high = sorted((least[a], least[b]))
         least = [low if root == high else root for root in least]
+    return [(n, len(sets[n]), least[n]) for n in range(len(texts))]
+
+
+@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(3, 55, fragments=3)], ids=str)
+def test_components_match_brute_force(spark, join):
+    texts = corpus()
     components = join.components(with_clashing_columns(documents(spark, texts))).collect()
-    assert sorted(components) == [(n, len(sets[n]), least[n]) for n in range(len(texts))]
+    assert sorted(components) == brute_force_components(texts, join)
+
+
+def test_components_are_the_same_when_links_fit_no_task_and_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("degreewatch.llm.forests.LINKS_PER_TASK", 30)
+    monkeypatch.setattr("degreewatch.operators.balance.MAX_BROADCAST_BYTES", 0)
+    texts, join = corpus(), JaccardJoin()
+    components = join.components(documents(spark, texts)).collect()
+    assert sorted(components) == brute_force_components(texts, join)
 
 
 def test_the_join_has_every_link_between_different_sets_with_its_overlap(spark):
