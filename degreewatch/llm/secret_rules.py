@@ -25,12 +25,12 @@ class Rule:
     min_length: int
     hint: str
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """Start and exclusive end of each find, in code points."""
+    def spans(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """Start and exclusive end of each find, and where its match starts, in code points."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(match.re.groups)
             if end - start >= self.min_length and re.search(self.hint, match[0]):
-                yield start, end
+                yield start, end, match.start()
 
 
 BASE_RULES = (
@@ -67,6 +67,7 @@ class Candidate(NamedTuple):
     before: str
     value: str
     after: str
+    match_start: int
 
 
 def find_candidates(texts: pa.Array) -> list[Candidate]:
@@ -82,10 +83,12 @@ def find_candidates(texts: pa.Array) -> list[Candidate]:
         text = texts[row].as_py().decode(errors="replace")
         covered = np.zeros(len(text), bool)
         for rule in (rules[index] for index in np.flatnonzero(applies[row])):
-            for start, end in rule.spans(text):
+            for start, end, match_start in rule.spans(text):
                 if rule.kind in BASE_KINDS or not covered[start:end].all():
                     covered[start:end] = True
                     before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
                     value, after = text[start:end], text[end : end + CONTEXT_CHARACTERS]
-                    found.append(Candidate(row, rule.kind, start, end, before, value, after))
+                    found.append(
+                        Candidate(row, rule.kind, start, end, before, value, after, match_start)
+                    )
     return sorted(found, key=lambda candidate: (candidate.row, candidate.start))

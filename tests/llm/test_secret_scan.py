@@ -22,8 +22,8 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 RANDOM = "Zk3Qp9Lm2Xv7Rt5Bn8Wc4Hy6Jd1Fs0Ga"
 
 
-def base_spans(text):
-    assigned = [match.span(2) for match in re.finditer(ASSIGNMENT, text, re.I | re.A)]
+def base_spans(text, group=2):
+    assigned = [match.span(group) for match in re.finditer(ASSIGNMENT, text, re.I | re.A)]
     access = [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text)]
     hexadecimal = [match.span() for match in re.finditer("[0-9a-f]+", text)]
     kinds = zip(BASE_KINDS, (assigned, access, hexadecimal), (6, 20, 24))
@@ -116,8 +116,27 @@ def test_the_query_on_the_sample(spark, sample_dir):
     assert len(rows) == len(texts)
     assert any(row.n_assign for row in rows)
     for row in rows:
-        spans = base_spans(texts[row.doc_id])
+        spans = base_spans(texts[row.doc_id], group=0)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert list(row[1:4]) == [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_query_lists_the_whole_matches_of_the_base_rules(spark, tmp_path):
+    expected = {
+        '😀 Token = "' + "0a" * 12 + '"': "assign:2:35,hex:11:35",
+        "passwd=short, 'API_KEY':'AKIA" + "Q7" * 8: "assign:15:45,access:25:45",
+        "AKIA" + "Q7" * 8 + "SECRET=abcdef": "access:0:26,assign:20:33",
+        "": "",
+        None: "",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_findings(spark, str(tmp_path)).collect())
+    for row, listed in zip(rows, expected.values(), strict=True):
+        assert row.base_sha256 == sha256(listed.encode()).hexdigest()
+        assert list(row[1:4]) == [listed.count(kind) for kind in BASE_KINDS]
+        spans = row.spans.split(",")
+        assert ",".join(span for span in spans if span.startswith(BASE_KINDS)) == listed
+        starts = [int(span.split(":")[1]) for span in spans if span]
+        assert starts == sorted(starts)
