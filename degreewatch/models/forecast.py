@@ -11,11 +11,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from degreewatch.functions.times import DAY, HOUR, period_start, utc_hour
+from degreewatch.functions.times import DAY, HOUR, utc_hour
+from degreewatch.operators.balance import tasks_for
 from degreewatch.operators.quantiles import count_values, histogram_medians
-from degreewatch.plans.inputs import logged_temperatures
+from degreewatch.plans.inputs import SLICE, logged_temperatures, with_slices
 from degreewatch.session import new_work_folder
 from degreewatch.sinks.tables import VersionedTable
+from degreewatch.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -30,20 +32,24 @@ FORECASTS = (
 ERRORS = "scored_hours BIGINT, model_error DOUBLE, baseline_error DOUBLE"
 
 
-def forecast_day(readings: DataFrame, cutoff: datetime) -> DataFrame:
+def forecast_day(readings: DataFrame, cutoff: datetime, tasks: int | None = None) -> DataFrame:
     """For each key with enough history and each hour of the day from ``cutoff``, the ``forecast``.
 
     ``baseline`` is the key's overall median, and ``actual`` the median measured in that hour, if
-    any. Only readings before the cutoff enter the first two.
+    any. Only readings before the cutoff enter the first two. The keys are shared among so many
+    ``tasks``; by default the readings are counted to choose that number.
     """
     start = int(cutoff.timestamp())
     if cutoff.tzinfo is None or cutoff.timestamp() % HOUR:
         raise ValueError(f"cutoff must be a whole UTC hour with a time zone, got {cutoff}")
-    by_hour = readings.where(f"ts < timestamp_seconds({start + DAY})").withColumn(
-        "hour_start", period_start("ts", HOUR)
-    )
+    by_hour = with_slices(readings).where(f"ts < timestamp_seconds({start + DAY})")
     # A key's hourly histograms are small however busy it is, and all the rest is done per key.
-    histogram = count_values(by_hour, KEY_HOUR, "temperature").repartition("record_key")
+    histogram = (
+        count_values(by_hour, SLICE, "temperature")
+        .repartition(tasks or tasks_for(readings), "record_key")
+        .groupBy(*KEY_HOUR, "temperature")
+        .agg(F.sum("occurrences").alias("occurrences"))
+    )
 
     in_past = F.expr(f"sum(IF(hour_start < timestamp_seconds({start}), occurrences, 0))")
     past = histogram.groupBy("record_key", "temperature").agg(in_past.alias("occurrences"))
@@ -79,7 +85,8 @@ def next_day_forecast(
     folder = output or new_work_folder(spark, "forecast")
     forecasts = VersionedTable(spark, f"{folder}/forecasts", FORECASTS)
     errors = VersionedTable(spark, f"{folder}/errors", ERRORS)
-    forecasts.replace(forecast_day(logged_temperatures(spark, data_dir), cutoff))
+    tasks = tasks_for(read_table(spark, data_dir, "reading_history"))
+    forecasts.replace(forecast_day(logged_temperatures(spark, data_dir), cutoff, tasks))
     errors.replace(held_out_errors(forecasts.read()))
     logger.info("mean absolute errors on the held-out day: %s", errors.read().first().asDict())
     return forecasts.read().drop("baseline")

@@ -1,6 +1,7 @@
 """Keep work evenly spread over the cluster."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 
@@ -8,6 +9,7 @@ from degreewatch.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SPREAD_TASKS = 16
+ROWS_PER_TASK = 400_000
 
 
 def use_all_cores(scan: DataFrame, *by: Column | str, like: DataFrame | None = None) -> DataFrame:
@@ -21,6 +23,16 @@ def use_all_cores(scan: DataFrame, *by: Column | str, like: DataFrame | None = N
     return scan.repartition(tasks, *by) if 2 * splits <= tasks else scan
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """How many tasks should share these rows, which are counted at once. No core is left idle.
+
+    Left to choose, Spark goes by compressed bytes, and gives one task millions of narrow rows that
+    take many times that room in its sorts and hash tables.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(rows.count() / rows_per_task))
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join a flat lookup that is expected to be small, such as one row per topic partition.
 

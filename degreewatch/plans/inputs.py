@@ -1,14 +1,18 @@
 """The starting points that most reports share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from degreewatch.functions.times import MINUTE, period_start
-from degreewatch.operators.balance import use_all_cores
+from degreewatch.functions.times import HOUR, MINUTE, period_start
+from degreewatch.operators.balance import tasks_for, use_all_cores
 from degreewatch.operators.decoding import readings_of
 from degreewatch.operators.windows import assign_windows, finalize, window_totals
 from degreewatch.rules import Rules
 from degreewatch.sources.tables import read_table, stream_table
 
+SLICE = ("record_key", "hour_start", "hour_slice")
+SLICES_PER_HOUR = 32
+
 
 def spread_by_window(records: DataFrame, rules: Rules) -> DataFrame:
     """Spread a small table of records so that totalling its windows needs no second shuffle."""
@@ -37,10 +41,30 @@ def stream_for_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(stream, "record_key", period_start("ts", MINUTE), like=table)
 
 
+def with_slices(readings: DataFrame) -> DataFrame:
+    """Add ``hour_start`` and ``hour_slice``, unless the readings have them.
+
+    Slices let several tasks share a busy key's hour. Equal rows lie in the same one.
+    """
+    if set(SLICE) <= set(readings.columns):
+        return readings
+    hour_slice = F.pmod(F.xxhash64("*"), F.lit(SLICES_PER_HOUR))
+    return readings.withColumns({"hour_start": period_start("ts", HOUR), "hour_slice": hour_slice})
+
+
+def distinct_readings(history: DataFrame, tasks: int) -> DataFrame:
+    """Each row once, with its ``SLICE``, and spread so that totals per slice need no shuffle.
+
+    The rows are dealt out before they are compared, or a scan would hold its whole file split.
+    """
+    return with_slices(history).repartition(tasks, *SLICE).distinct()
+
+
 def distinct_temperatures(history: DataFrame) -> DataFrame:
-    """The logged readings that have a key and a temperature, each once."""
+    """The logged readings that have a key and a temperature, each once and with its slice."""
     usable = history.where("record_key IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL")
-    return usable.select("reading_id", "record_key", "ts", "temperature").distinct()
+    temperatures = usable.select("reading_id", "record_key", "ts", "temperature")
+    return distinct_readings(temperatures, tasks_for(history))
 
 
 def logged_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

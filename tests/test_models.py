@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from degreewatch import DEFAULT_RULES
 from degreewatch.models import daily_profiles, early_warning, forecast
 from degreewatch.plans.averages.final import window_averages
-from degreewatch.plans.inputs import logged_temperatures, stored_readings
+from degreewatch.plans.inputs import distinct_temperatures, logged_temperatures, stored_readings
 from degreewatch.sinks.tables import VersionedTable
 from tests.builders import at, data_folder, record, rows_of
 from tests.comparison import assert_same_rows, sql_result
+from tests.shuffles import fixed_task_counts, large_history, scan_holds_rows
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +83,25 @@ def test_later_readings_never_change_a_forecast(spark, awkward_dir):
     assert_same_rows(with_future, without)
 
 
+@pytest.mark.parametrize("rows", [20_000_000, 100_000_000])
+def test_a_larger_history_gives_a_forecast_more_tasks_and_not_larger_ones(spark, rows):
+    readings = distinct_temperatures(large_history(spark, rows))
+    assert not scan_holds_rows(readings)
+    (tasks,) = fixed_task_counts(readings)
+    assert tasks * 400_000 >= rows
+    forecasts = forecast.forecast_day(readings, forecast.DEFAULT_CUTOFF, tasks)
+    assert fixed_task_counts(forecasts)[:2] == [tasks, tasks]
+
+
+def test_a_busy_hour_is_shared_out_and_its_copies_count_once_in_a_forecast(spark):
+    busy = large_history(spark, 3000).withColumns({"record_key": F.lit("hub"), "ts": F.lit(at(0))})
+    readings = distinct_temperatures(busy.union(busy.where("temperature > 20")))
+    assert readings.select(F.spark_partition_id()).distinct().count() > 1
+    for given in (readings, readings.select("record_key", "ts", "temperature")):
+        forecasts = forecast.forecast_day(given, at(3600))
+        assert rows_of(forecasts, "forecast", "baseline") == [(14.5, 14.5)] * 24
+
+
 def test_coming_alerts_rank_high_and_the_saved_model_agrees(spark, sample_dir, tmp_path):
     risks = early_warning.alert_early_warning(spark, sample_dir, output=str(tmp_path))
     rows = rows_of(risks)
