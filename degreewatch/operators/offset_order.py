@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from degreewatch.functions.times import period_start
+from degreewatch.operators.balance import tasks_for
 from degreewatch.operators.windows import PARTITION_WINDOW, TOTALS, summed_totals
 from degreewatch.rules import Rules
 
@@ -21,6 +22,7 @@ BLOCK_BITS = 17
 MAX_SORTED_ROWS = 2 << BLOCK_BITS
 COPIES_PER_CHUNK = 65_536
 NEIGHBOURHOOD_BITS = 17
+RECORDS_PER_TASK = 1 << BLOCK_BITS
 
 # The time comes first because a sort compares it faster than a key.
 _WINDOW = ("window_start", "record_key", "partition_id")
@@ -53,12 +55,28 @@ def measure_crowding(
     return Crowding.FLOOD_OF_COPIES if overfull(sizes(_block())) else Crowding.BUSY_WINDOW
 
 
-def with_stream_time(readings: DataFrame, crowding: Crowding) -> DataFrame:
-    """Add ``stream_time``: the greatest ``ts`` at lower offsets of the partition, null at first."""
+def tasks_for_blocks(records: DataFrame) -> int | None:
+    """A task for each full block's worth of records, or the session's number if that is more.
+
+    Up to a block's worth per core there is no number, and Spark may merge tasks as it likes.
+    """
+    spark, needed = records.sparkSession, tasks_for(records, RECORDS_PER_TASK)
+    if needed <= spark.sparkContext.defaultParallelism:
+        return None
+    return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def with_stream_time(
+    readings: DataFrame, crowding: Crowding, tasks: int | None = None, *, once: bool = False
+) -> DataFrame:
+    """Add ``stream_time``: the greatest ``ts`` at lower offsets of the partition, null at first.
+
+    So many ``tasks`` share the blocks. With ``once``, one row stands for all copies of a reading.
+    """
     flooded = crowding is Crowding.FLOOD_OF_COPIES
     block = ("partition_id", "block")
     rows = _fold_copies(readings) if flooded else readings
-    rows = rows.withColumn("block", _block()).repartition(*block)
+    rows = _deal(rows.withColumn("block", _block()), block, tasks)
 
     # A branch that names every column is not pruned, so it reads the same shuffle as the other
     # one instead of computing the readings again.
@@ -68,7 +86,7 @@ def with_stream_time(readings: DataFrame, crowding: Crowding) -> DataFrame:
         rows.groupBy(*block)
         .agg(F.when(names_every_column, F.max("ts")).alias("ts"))
         .withColumn("ts", F.max("ts").over(earlier_blocks))
-        .repartition(*block)
+        .transform(_deal, block, tasks)
     )
 
     position = F.expr(f"coalesce(pmod(record_offset, {1 << BLOCK_BITS}), -1)")
@@ -80,15 +98,21 @@ def with_stream_time(readings: DataFrame, crowding: Crowding) -> DataFrame:
         .withColumn("stream_time", F.max("ts").over(lower_offsets))
         .where("record_offset IS NOT NULL")
     )
-    return (unfold_copies(timed) if flooded else timed).select(*readings.columns, "stream_time")
+    if flooded and not once:
+        timed = unfold_copies(timed)
+    elif once and not flooded:
+        # While the rows still name their block, this needs no shuffle.
+        timed = timed.distinct()
+    return timed.select(*readings.columns, "stream_time")
 
 
-def with_nearby_time(readings: DataFrame, votes: int = 7) -> DataFrame:
+def with_nearby_time(readings: DataFrame, votes: int = 7, tasks: int | None = None) -> DataFrame:
     """Add ``nearby_time`` to distinct readings: their ``ts``, moved in between their neighbours'.
 
     Each run of consecutive readings from one key has one vote, its last ``ts``, so that a backlog
     cannot outvote the others. A run arrived after the median of the ``votes`` before it, and before
     that of those after it. A side with fewer votes in its block of offsets sets no bound.
+    So many ``tasks`` share these blocks.
     """
     block = ("partition_id", "neighbourhood")
     in_order = Window.partitionBy(*block).orderBy("record_offset")
@@ -104,6 +128,7 @@ def with_nearby_time(readings: DataFrame, votes: int = 7) -> DataFrame:
     between = "least(greatest(ts, bounds.earliest), bounds.latest) AS nearby_time"
     return (
         readings.withColumn("neighbourhood", F.shiftright("record_offset", NEIGHBOURHOOD_BITS))
+        .transform(_deal, block, tasks)
         .withColumn("ends_run", ~next_key.eqNullSafe(F.col("record_key")))
         .withColumn("bounds", F.when(F.col("ends_run"), bounds))
         .withColumn("bounds", F.last("bounds", ignorenulls=True).over(backwards))
@@ -172,6 +197,10 @@ def _block() -> Column:
     return F.shiftright("record_offset", BLOCK_BITS)
 
 
+def _deal(rows: DataFrame, by: tuple[str, ...], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *by) if tasks else rows.repartition(*by)
+
+
 def _rows_before(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 

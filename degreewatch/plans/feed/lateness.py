@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from degreewatch.functions.times import MICROS_PER_SECOND, add_seconds, micros_between
 from degreewatch.operators.decoding import POSITION
-from degreewatch.operators.offset_order import measure_crowding, with_nearby_time, with_stream_time
+from degreewatch.operators.offset_order import (
+    measure_crowding,
+    tasks_for_blocks,
+    with_nearby_time,
+    with_stream_time,
+)
 from degreewatch.operators.quantiles import accumulate, count_values, median
 from degreewatch.operators.windows import assign_windows
 from degreewatch.plans.inputs import windowed_readings
@@ -15,10 +20,16 @@ from degreewatch.sources.tables import read_table
 _LAG_MICROS = "greatest(unix_micros(stream_time) - unix_micros(ts), 0)"
 
 
-def timed_readings(records: DataFrame, rules: Rules, *columns: str) -> DataFrame:
-    """The readings' positions, times and these columns, their window, clock and ``is_late``."""
+def timed_readings(
+    records: DataFrame, rules: Rules, *columns: str, once: bool = False
+) -> DataFrame:
+    """The readings' positions, times and these columns, their window, clock and ``is_late``.
+
+    With ``once``, a redelivered record gives one row.
+    """
     readings = windowed_readings(records, rules).select(*POSITION, "ts", *columns)
-    timed = with_stream_time(readings, measure_crowding(records, rules))
+    crowding = measure_crowding(records, rules)
+    timed = with_stream_time(readings, crowding, tasks_for_blocks(records), once=once)
     deadline = add_seconds("window_end", rules.grace_seconds)
     return (
         assign_windows(timed, rules)
@@ -96,9 +107,10 @@ def diagnose_lags(
     ``backlog``, or had a ``clock leap`` ahead. A ``punctual`` one can still lose readings, to the
     clock of another. Lags are whole seconds, negative if ahead. A redelivered record counts once.
     """
-    distinct = timed_readings(records, rules, "record_key").drop("stream_time").distinct()
+    distinct = timed_readings(records, rules, "record_key", once=True).drop("stream_time")
     lag = F.expr(f"(unix_micros(nearby_time) - unix_micros(ts)) DIV {MICROS_PER_SECOND}")
-    readings = with_nearby_time(distinct).withColumn("lag_seconds", lag)
+    placed = with_nearby_time(distinct, tasks=tasks_for_blocks(records))
+    readings = placed.withColumn("lag_seconds", lag)
     late = F.count_if("is_late").alias("late")
     histogram = count_values(readings, ["record_key"], "lag_seconds", late)
     diagnosis = (

@@ -6,13 +6,14 @@ from degreewatch import Rules
 from degreewatch.operators.changelog import revisions
 from degreewatch.operators.offset_order import Crowding, measure_crowding
 from degreewatch.plans.averages.changelogs import average_changelog
-from degreewatch.plans.feed.lateness import clock_jumps, late_readings
+from degreewatch.plans.feed.lateness import clock_jumps, diagnose_lags, late_readings
 from degreewatch.plans.inputs import windowed_readings
 from degreewatch.streaming.open_windows import OpenWindows
 from tests.awkward import awkward_records
 from tests.builders import data_folder, frame, record, rows_of
 from tests.feeding import in_offset_order
 from tests.sequential import Revision, revisions_one_by_one
+from tests.shuffles import fixed_task_counts
 
 
 def test_a_window_closes_exactly_when_its_grace_runs_out(spark, tmp_path):
@@ -68,3 +69,19 @@ def test_precautions_against_crowding_change_no_result(spark, tmp_path, monkeypa
 def test_crowding_is_measured(spark, monkeypatch, records, expected):
     monkeypatch.setattr("degreewatch.operators.offset_order.MAX_SORTED_ROWS", 16)
     assert measure_crowding(frame(spark, records), Rules()) is expected
+
+
+@pytest.mark.parametrize("rows_per_core", [250_000, 750_000])
+def test_more_records_give_a_lag_diagnosis_more_tasks_and_not_larger_ones(spark, rows_per_core):
+    rows = rows_per_core * spark.sparkContext.defaultParallelism
+    records = spark.range(rows).selectExpr(
+        "string(id % 1000) AS record_key",
+        "'{}' AS payload",
+        "timestamp_millis(id) AS ts",
+        "0L AS partition_id",
+        "id AS record_offset",
+    )
+    *of_readings, _histogram, _per_key = fixed_task_counts(diagnose_lags(records, Rules()))
+    # Only the shuffle that has one row per block is left to Spark.
+    _per_block, fewest, *_ = sorted(of_readings)
+    assert fewest * 131_072 >= rows
