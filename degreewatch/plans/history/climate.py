@@ -15,9 +15,10 @@ from degreewatch.functions.times import (
     utc_date,
     utc_hour,
 )
+from degreewatch.operators.balance import tasks_for
 from degreewatch.operators.quantiles import accumulate, count_values, median, quantile
 from degreewatch.operators.time_order import time_held, with_time_blocks
-from degreewatch.plans.inputs import logged_temperatures
+from degreewatch.plans.inputs import SLICE, distinct_readings, logged_temperatures
 from degreewatch.rules import DEFAULT_RULES, Rules
 from degreewatch.sources.tables import read_table
 
@@ -33,11 +34,8 @@ ACTIVATION_KELVIN = 10_000
 def summarize_days(history: DataFrame, rules: Rules) -> DataFrame:
     """Each sensor's temperature and humidity per UTC day. Missing values are skipped."""
     day = ("record_key", "reading_date")
-    readings = (
-        history.where("record_key IS NOT NULL")
-        .distinct()
-        .withColumns({"reading_date": utc_date("ts"), "hour_of_day": utc_hour("ts")})
-    )
+    keyed = distinct_readings(history.where("record_key IS NOT NULL"), tasks_for(history))
+    readings = keyed.withColumns({"reading_date": utc_date("ts"), "hour_of_day": utc_hour("ts")})
     histogram = count_values(
         readings,
         day,
@@ -95,16 +93,23 @@ def kinetic_means(history: DataFrame, error_codes: Sequence[int] = ERROR_CODES)
     kelvin = measured + ZERO_CELSIUS_IN_KELVIN
     decay_rate = F.when(kelvin <= 0, 0.0).otherwise(F.exp(-ACTIVATION_KELVIN / kelvin))
     kinetic = -ACTIVATION_KELVIN / F.ln(F.avg("decay_rate")) - ZERO_CELSIUS_IN_KELVIN
+    keyed, tasks = history.where("record_key IS NOT NULL"), tasks_for(history)
     return (
-        history.where("record_key IS NOT NULL")
-        .select("reading_id", "record_key", "ts", "temperature")
-        .distinct()
-        .groupBy("record_key", period_start("ts", HOUR))
+        distinct_readings(keyed.select("reading_id", "record_key", "ts", "temperature"), tasks)
+        .groupBy(*SLICE)
         .agg(
-            F.avg(measured).alias("hour_mean"),
-            F.avg(decay_rate).alias("decay_rate"),
+            F.count(measured).alias("readings"),
+            F.sum(measured).alias("temperature_sum"),
+            F.sum(decay_rate).alias("decay_sum"),
             F.count_if(is_error).alias("errors"),
         )
+        .repartition(tasks, "record_key")
+        .groupBy("record_key", "hour_start")
+        .agg(
+            mean("sum(temperature_sum)", "sum(readings)").alias("hour_mean"),
+            mean("sum(decay_sum)", "sum(readings)").alias("decay_rate"),
+            F.sum("errors").alias("errors"),
+        )
         .groupBy("record_key")
         .agg(
             F.count("hour_mean").alias("covered_hours"),

@@ -19,9 +19,11 @@ from degreewatch.operators.offset_order import (
 )
 from degreewatch.operators.time_order import with_time_blocks
 from degreewatch.operators.windows import WINDOW, assign_windows, at_times_of, window_totals
+from degreewatch.plans.history.climate import kinetic_means, summarize_days
 from degreewatch.sinks.tables import VersionedTable
 from degreewatch.sources.tables import read_table
 from tests.builders import at, frame, rows_of
+from tests.shuffles import fixed_task_counts, large_history, scan_holds_rows
 
 BUSY_ROWS = 1_000_000
 
@@ -129,3 +131,12 @@ def test_a_busy_window_or_a_flood_of_copies_is_shared_out(one_busy_window, opera
 def test_a_busy_key_gets_short_time_blocks(one_busy_window):
     rows = one_busy_window.withColumn("ts", F.expr("timestamp_micros(unix_micros(ts) * 3600)"))
     assert largest_share(with_time_blocks(rows, rows, HOUR), "block") == pytest.approx(0.01)
+
+
+@pytest.mark.parametrize("rows", [20_000_000, 100_000_000])
+def test_a_larger_history_gives_climate_reports_more_tasks_and_not_larger_ones(spark, rows):
+    history = large_history(spark, rows)
+    kinetic, days = kinetic_means(history), summarize_days(history, DEFAULT_RULES)
+    assert not scan_holds_rows(kinetic)
+    assert not scan_holds_rows(days)
+    assert min(*fixed_task_counts(kinetic), fixed_task_counts(days)[0]) * 400_000 >= rows
