consolidate_readings: drop copies in tasks of bounded size

Symptom: Tasks held more rows as the sources grew, so large loads spilled to disk.
Evidence: On 0.11 GB, each scan kept its whole file split in a hash table (134 MB) to drop 2% of the rows, and the tasks that sort the output held 135 MB.
Fix: Count the rows, deal them to one task per 131,072 and drop copies there. Scans still fold a flood of copies, and the records' shuffle files are released once they are decoded.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1446 -> 1416 s, shuffle 3.51 -> 3.48 GB, spill 1.20 -> 0.00 GB, read 3.36 -> 3.52 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 705 -> 159 MB; at 6 GB of input CPU 7225 -> 6051 s, shuffle 21.50 -> 21.05 GB, spill 7.43 -> 0.00 GB, read 21.44 -> 22.04 GB, longest task 34 -> 5 s, peak JVM execution memory of a task 738 -> 319 MB; with hot keys, at 1 GB of input CPU 1239 -> 1279 s, shuffle 3.41 -> 3.36 GB, spill 1.21 -> 0.00 GB, read 3.31 -> 3.40 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 780 -> 159 MB.

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from degreewatch.functions.times import utc_date
 from degreewatch.operators.balance import lookup_join
+from degreewatch.operators.copies import drop_copies
 from degreewatch.operators.decoding import decode
-from degreewatch.session import materialize, new_work_folder
+from degreewatch.session import defaults, materialize, new_work_folder
 from degreewatch.sinks import schemas
 from degreewatch.sinks.fan_out import run_together
 from degreewatch.sinks.tables import VersionedTable
@@ -18,6 +19,9 @@ READINGS = (
     " ts TIMESTAMP, reading_date DATE, temperature INT, humidity INT"
 )
 
+# Spark otherwise keeps the shuffle files behind a checkpoint until it happens to collect garbage.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Consolidation:
     """Keeps ``readings`` and ``quarantine`` in a folder. Each run replaces them.
@@ -38,13 +42,14 @@ class Consolidation:
     ) -> None:
         """Load two tables of text records and the loggers' history, with the register's sites."""
         records = _from("feed", feed).unionByName(_from("broker", broker))
+        distinct = drop_copies(records, "record_offset", ("source", "partition_id"))
         # Only a rejected payload is needed again.
-        decoded = materialize(
-            decode(records.distinct()).withColumn("payload", F.expr("IF(is_valid, NULL, payload)"))
-        )
+        payload = F.expr("IF(is_valid, NULL, payload)")
+        with defaults(feed.sparkSession, _DROP_SHUFFLE_FILES):
+            decoded = materialize(decode(distinct).drop("is_blank").withColumn("payload", payload))
         sent = decoded.where("is_valid").withColumnRenamed("record_offset", "source_id")
-        logged = _from("logger", history.distinct()).withColumnRenamed("reading_id", "source_id")
-        readings = sent.unionByName(logged, allowMissingColumns=True)
+        logged = drop_copies(history, "reading_id").withColumnRenamed("reading_id", "source_id")
+        readings = sent.unionByName(_from("logger", logged), allowMissingColumns=True)
         sited = lookup_join(readings, sensors.select("record_key", "site_id"), ["record_key"])
         # In time order, a query for some days can skip most of each file.
         dated = sited.withColumn("reading_date", utc_date("ts")).sortWithinPartitions("ts")
