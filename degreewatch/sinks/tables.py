@@ -8,7 +8,7 @@ writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +112,12 @@ class VersionedTable(_NumberedOutput):
         upserted = changes.where("NOT is_deleted").select(*self.columns)
         return full.join(changed, same_key, "left_anti").unionByName(upserted)
 
+    def read_version(self, version: int) -> DataFrame:
+        """The rows that one version holds: those it upserted or, if it is full, the whole table."""
+        names = [name for name in self._current_names(version + 1) if _number(name) == version]
+        rows = self._read(names, f"{self._schema}, is_deleted BOOLEAN")
+        return rows.where("is_deleted IS NOT TRUE").select(*self.columns)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
         """Make ``rows`` the whole table. Returns false, writing nothing, if the version exists."""
         number = self._claim(version)
@@ -183,6 +189,10 @@ class DistinctLog(BatchLog):
     Each row has a ``position`` in a ``series``, such as an offset in a partition; both are SQL for
     whole numbers. An index notes the range of positions that each batch covered, so a new batch is
     compared only with the earlier ones that it overlaps, and not with the whole log.
+
+    A ``scan_filter`` gives a condition on the identity that all rows of a batch meet. Batches are
+    then stored in the order of the identity's first column, so that Parquet can skip most of an
+    earlier batch that overlaps only a little.
     """
 
     _INDEX = "series BIGINT, fed_by BIGINT, lowest BIGINT, highest BIGINT"
@@ -195,33 +205,45 @@ class DistinctLog(BatchLog):
         identity: Sequence[str],
         series: str,
         position: str,
+        scan_filter: Callable[[int], str] | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
         self._identity = list(identity)
         self._series = F.expr(f"CAST({series} AS BIGINT) AS series")
         self._position = F.expr(f"CAST({position} AS BIGINT)")
+        self._scan_filter = scan_filter
         self._index = VersionedTable(spark, f"{path}_index", self._INDEX, ("series", "fed_by"))
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add those of a batch's rows that are new, unless that batch is already in the log."""
-        with cached(rows.select(*self.columns).distinct()) as new:
+        others = (name for name in self.columns if name not in self._identity)
+        with cached(rows.select(*self._identity, *others).distinct()) as new:
             ranges = new.groupBy(self._series).agg(
                 F.min(self._position).alias("lowest"), F.max(self._position).alias("highest")
             )
             self._index.upsert(ranges.selectExpr("*", f"{batch_id}L AS fed_by"), batch_id)
             unseen = new.join(self._possible_repeats(batch_id), self._identity, "left_anti")
+            if self._scan_filter:
+                unseen = unseen.sortWithinPartitions(self._identity[0])
             return super().append(unseen, batch_id)
 
+    def ranges(self, batch_id: int) -> DataFrame:
+        """The ``lowest`` and ``highest`` position that a batch offered in each ``series``."""
+        return self._index.read_version(batch_id).where(f"fed_by = {batch_id}").drop("fed_by")
+
     def _possible_repeats(self, batch_id: int) -> DataFrame:
         """The rows of earlier batches that lie within this batch's ranges."""
-        ranges = self._index.read(keys_where=f"fed_by = {batch_id}").selectExpr(
-            "series", "lowest AS start", "highest AS end"
-        )
+        ranges = self.ranges(batch_id).selectExpr("series", "lowest AS start", "highest AS end")
         overlaps = self._index.read(before=batch_id).join(ranges, "series")
         feeders = overlaps.where("lowest <= end AND highest >= start").agg(F.collect_set("fed_by"))
-        earlier = self.read_batches(*feeders.first()[0]).select("*", self._series)
+        batch_ids = feeders.first()[0]
+        earlier = self.read_batches(*batch_ids)
+        if not batch_ids:
+            return earlier
+        if self._scan_filter:
+            earlier = earlier.where(self._scan_filter(batch_id))
         in_range = self._position.between(F.col("start"), F.col("end"))
-        return lookup_join(earlier, ranges, ["series"]).where(in_range)
+        return lookup_join(earlier.select("*", self._series), ranges, ["series"]).where(in_range)
 
 
 def _number(name: str) -> int:

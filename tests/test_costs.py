@@ -1,6 +1,7 @@
 """Jobs do only the work that their new rows call for, counted over all their Spark jobs."""
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,10 +13,12 @@ from degreewatch.catalog import QUERIES
 from degreewatch.functions import payloads
 from degreewatch.jobs.incremental import IncrementalTotals
 from degreewatch.jobs.repair import PayloadRepair
+from degreewatch.session import defaults
 from degreewatch.sources.tables import RECORD_SCHEMA, SCHEMAS, read_files, read_table
 from degreewatch.streaming import averages, exactly_once, health
 from tests.builders import add_file, at, frame, record, rows_of
 from tests.feeding import Feed, in_any_order
+from tests.shuffles import planned
 
 
 @pytest.fixture
@@ -46,6 +49,23 @@ def stored_rows(folder):
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
 
 
+@pytest.fixture
+def watch(monkeypatch):
+    """Lists what ``note`` makes of the arguments, just before each call of a function."""
+
+    def watching(owner, name, note):
+        notes, function = [], getattr(owner, name)
+
+        def noting(*args):
+            notes.append(note(*args))
+            return function(*args)
+
+        monkeypatch.setattr(owner, name, noting)
+        return notes
+
+    return watching
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -128,3 +148,38 @@ def test_ten_batches_write_alike_and_read_no_earlier_output(spark, tmp_path, new
     finally:
         running.stop()
     assert 0 < min(written) <= max(written) == written[0]
+
+
+def test_deduplication_decodes_a_batch_before_its_writes_begin(
+    spark, tmp_path, decoded_rows, watch
+):
+    decoded_by_then = watch(exactly_once, "run_together", lambda *_: decoded_rows.value)
+    job = exactly_once.DeduplicatedAverages(spark, str(tmp_path / "app"))
+    Feed(spark, tmp_path).run(job, record(0, 0, 1), record(1, 1, 1))
+    assert decoded_by_then == [decoded_rows.value] == [2]
+
+
+def test_deduplication_lists_the_windows_of_a_batch_from_its_index_alone(spark, tmp_path, watch):
+    def folders(windows, _rules):
+        return {"/".join(Path(file).parts[-3:-1]) for file in windows.inputFiles()}
+
+    read = watch(exactly_once, "at_times_of", folders)
+    feed, job = Feed(spark, tmp_path), exactly_once.DeduplicatedAverages(spark, f"{tmp_path}/app")
+    for offset in range(2):
+        feed.run(job, record(offset, offset, 1))
+    assert read == [{"counted_index/0000000000-full"}, {"counted_index/0000000001-changes"}]
+
+
+def test_deduplication_shuffles_a_batch_once_and_lets_scans_skip_by_time(spark, tmp_path, watch):
+    feed, job = Feed(spark, tmp_path), exactly_once.DeduplicatedAverages(spark, f"{tmp_path}/app")
+    plans = watch(job.counted, "_publish", lambda rows, _name: planned(rows))
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        feed.run(job, *(record(offset, 99 - offset, 1) for offset in range(100)))
+        result = feed.run(job, record(100, 99, 1), record(101, 100, 1))
+    assert rows_of(result, "window_start", "reading_count") == [(0, 60), (60, 41)]
+
+    assert "Exchange" not in plans[1].partition("InMemoryTableScan")[0]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(window_start", plans[1])
+    for file in Path(job.folder, "counted").rglob("*.parquet"):
+        times = pq.read_table(file)["ts"].to_pylist()
+        assert times == sorted(times)

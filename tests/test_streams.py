@@ -63,6 +63,26 @@ def test_the_archive_holds_each_record_once(spark, tmp_path, new_job):
     assert_same_rows(archive, frame(spark, list(set(awkward_records()))))
 
 
+def test_deduplication_of_odd_records_and_of_batches_without_readings(spark, tmp_path):
+    # The invalid payloads are made up for the test.
+    unusable = [record(0, 999, 1, key=None), record(1, 999, None), record(2, 999, "")]
+    batches = [
+        unusable,
+        [record(3, -1, 10), record(3, -1, 10), record(3, -1, 20), record(4, 600, 5, key="")],
+        [record(5, -1, 99)],
+        [record(0, -1, 10, partition=1), record(1, -2, 30, partition=1), record(6, 600, 5, key="")],
+        [record(7, 0, 7)._replace(ts=None)] * 2,
+    ]
+    feed, job = Feed(spark, tmp_path), exactly_once.DeduplicatedAverages(spark, f"{tmp_path}/app")
+    for batch in batches:
+        result = feed.run(job, *batch)
+    assert rows_of(result) == [
+        ("", 600, 1, 5.0, False),
+        ("a", None, 1, 7.0, False),
+        ("a", -60, 3, 20.0, False),
+    ]
+
+
 def test_the_watermark_forgets_closed_windows(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     job = averages.WatermarkedAverages(spark, str(tmp_path / "app"))

@@ -51,6 +51,15 @@ def test_a_version_is_written_once_and_its_predecessor_stays_readable(spark, tmp
     assert rows_of(table.read(before=1)) == [("a", 1)]
 
 
+@pytest.mark.parametrize(("max_changes", "held"), [(100, [("c", 2)]), (0, [("a", 1), ("c", 2)])])
+def test_one_version_can_be_read_alone(spark, tmp_path, rows, max_changes, held):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["name"], max_changes)
+    table.upsert(rows(("a", 1), ("b", 1)))
+    table.upsert(rows(("b", 0), ("c", 2)), delete_where="value = 0")
+    versions = [rows_of(table.read_version(number)) for number in range(3)]
+    assert versions == [[("a", 1), ("b", 1)], held, []]
+
+
 def test_a_table_removes_only_versions_that_it_wrote_itself(spark, tmp_path, rows):
     (tmp_path / "notes.txt").write_text("not the table's")
     VersionedTable(spark, str(tmp_path), SCHEMA).replace(rows())
