@@ -1,6 +1,7 @@
 """The live temperature monitor: decode, average per key and window, and alert."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,26 +86,33 @@ class TemperatureMonitor(StreamJob):
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as validated:
             decoded = add_details(validated)
-            rejected = rejects(decoded)
-            if invalid := rejected.count():
-                problem = f"batch {batch_id} has {invalid} invalid payloads"
-                if self.fail_on_invalid:
-                    example = rejected.select("partition_id", "record_offset", "reason").first()
-                    raise InvalidPayloadError(f"{problem}, such as {example.asDict()}")
-                logger.info("%s; they go to the quarantine", problem)
-
-            writes = [
-                lambda: self._revise_windows(decoded, batch_id),
-                lambda: self.quarantine.append(rejected, batch_id),
-            ]
+            # This fills the cache. Writes that began before it would each decode the batch.
+            self._set_aside(rejects(decoded), batch_id)
+
+            writes = [lambda: self._revise_windows(decoded, batch_id)]
             if self.trace:
                 writes.append(lambda: self.raw_log.append(raw_lines(decoded), batch_id))
                 writes.append(lambda: self.reading_log.append(reading_lines(decoded), batch_id))
             run_together(self.spark, *writes)
 
+    def _set_aside(self, rejected: DataFrame, batch_id: int) -> None:
+        def problem(invalid: int) -> str:
+            return f"batch {batch_id} has {invalid} invalid payloads"
+
+        if self.fail_on_invalid and (invalid := rejected.count()):
+            example = rejected.select("partition_id", "record_offset", "reason").first()
+            raise InvalidPayloadError(f"{problem(invalid)}, such as {example.asDict()}")
+
+        self.quarantine.append(rejected, batch_id)
+        stored = self.quarantine.read_batches(batch_id)
+        if logger.isEnabledFor(logging.INFO) and (invalid := stored.count()):
+            logger.info("%s; they go to the quarantine", problem(invalid))
+
     def _revise_windows(self, decoded: DataFrame, batch_id: int) -> None:
         readings = assign_windows(keyed_readings(decoded), self.rules)
-        windows = self.open_windows.advance(readings, batch_id)
+        self.open_windows.advance(readings, batch_id, partial(self._publish, batch_id=batch_id))
+
+    def _publish(self, windows: DataFrame, batch_id: int) -> None:
         averages = finalize(windows.where("added_count > 0"), self.rules).withColumn(
             "line", average_line()
         )

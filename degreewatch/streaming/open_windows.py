@@ -6,12 +6,17 @@ windows that the one before left open, by the same operators as a batch run. The
 for any cut, and no partition or key has to pass through a single task.
 """
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from degreewatch.operators.lateness import BEFORE_ALL_OFFSETS, mark_late
 from degreewatch.operators.windows import PARTITION_WINDOW, TOTALS, summed_totals
 from degreewatch.rules import Rules
+from degreewatch.session import defaults
+from degreewatch.sinks.fan_out import cached
 from degreewatch.sinks.tables import VersionedTable
 
 STATE = (
@@ -20,6 +25,9 @@ STATE = (
     " is_open BOOLEAN"
 )
 
+# A cached aggregate otherwise keeps every shuffle partition, and each output gets as many files.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class OpenWindows:
     """The open windows of each partition, stored as one table version per micro-batch.
@@ -37,11 +45,13 @@ class OpenWindows:
         previous = self._table.read(before=batch_id)
         return previous.where("is_open").select(*PARTITION_WINDOW, "ts", *TOTALS)
 
-    def advance(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's windowed readings, except the late ones, and store the outcome.
+    def advance(
+        self, readings: DataFrame, batch_id: int, publish: Callable[[DataFrame], Any] | None = None
+    ) -> None:
+        """Add a batch's windowed readings, except the late ones, and store the windows left open.
 
-        Returns every window that was open at some point of the batch. ``added_sum`` and
-        ``added_count`` say what the batch contributed. A window without ``is_open`` has just
+        ``publish`` then gets every window that was open at some point of the batch. ``added_sum``
+        and ``added_count`` say what the batch contributed. A window without ``is_open`` has just
         closed and will not be seen again.
         """
         carried = self.before(batch_id).withColumn("record_offset", F.lit(BEFORE_ALL_OFFSETS))
@@ -58,5 +68,9 @@ class OpenWindows:
                 F.expr("bool_and(closing_offset IS NULL) AS is_open"),
             )
         )
-        self._table.replace(windows, batch_id)
-        return self._table.read(before=batch_id + 1)
+        if publish is None:
+            self._table.replace(windows.where("is_open"), batch_id)
+            return
+        with defaults(windows.sparkSession, _MERGE_SMALL_PARTITIONS), cached(windows):
+            self._table.replace(windows.where("is_open"), batch_id)
+            publish(windows)

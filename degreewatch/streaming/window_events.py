@@ -41,9 +41,11 @@ class ClosedWindows(StreamJob):
         return self.closed.read().drop("batch_id")
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        def publish(windows: DataFrame) -> None:
+            self.closed.append(finalize(windows.where("NOT is_open"), self.rules), batch_id)
+
         with cached(batch) as readings:
-            windows = self.open_windows.advance(readings, batch_id)
-        self.closed.append(finalize(windows.where("NOT is_open"), self.rules), batch_id)
+            self.open_windows.advance(readings, batch_id, publish)
 
 
 class AlertNotifications(StreamJob):

@@ -16,6 +16,7 @@ from degreewatch.jobs.repair import PayloadRepair
 from degreewatch.session import defaults
 from degreewatch.sources.tables import RECORD_SCHEMA, SCHEMAS, read_files, read_table
 from degreewatch.streaming import averages, exactly_once, health
+from degreewatch.streaming.monitor import TemperatureMonitor
 from tests.builders import add_file, at, frame, record, rows_of
 from tests.feeding import Feed, in_any_order
 from tests.shuffles import planned
@@ -183,3 +184,14 @@ def test_deduplication_shuffles_a_batch_once_and_lets_scans_skip_by_time(spark,
     for file in Path(job.folder, "counted").rglob("*.parquet"):
         times = pq.read_table(file)["ts"].to_pylist()
         assert times == sorted(times)
+
+
+def test_the_monitor_stores_only_open_windows_and_does_not_read_them_back(spark, tmp_path, watch):
+    monitor = TemperatureMonitor(spark, str(tmp_path / "app"), trace=False)
+    state, logs = Path(monitor.folder, "open_windows"), (monitor.averages, monitor.alerts)
+    read = [watch(log, "append", lambda rows, _: rows.inputFiles()) for log in logs]
+    Feed(spark, tmp_path).run(monitor, *(record(minute, 60 * minute, 30) for minute in range(50)))
+
+    assert (stored_rows(state), *(log.read().count() for log in logs)) == (2, 50, 50)
+    assert read == [[[]], [[]]]
+    assert len(monitor.averages.read().inputFiles()) == 1

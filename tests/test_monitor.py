@@ -74,6 +74,34 @@ def test_a_batch_that_failed_halfway_is_completed_and_not_doubled(feed, new_moni
     assert (monitor.raw_log.read().count(), monitor.quarantine.read().count()) == (3, 1)
 
 
+def test_windows_that_closed_in_a_failed_batch_are_still_published(feed, new_monitor):
+    def fail(rows, batch_id):
+        raise OSError("disk full")
+
+    feed.run(new_monitor(trace=False), record(0, 10, 30))
+    failing = new_monitor(trace=False)
+    failing.averages.append = fail
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        feed.run(failing, record(1, 20, 40), record(2, 600, 1), record(3, 30, 99))
+
+    result = feed.run(new_monitor(trace=False))
+    assert rows_of(result, *TOTALS) == [("a", 0, 70, 2), ("a", 600, 1, 1)]
+
+
+def test_odd_records_and_a_batch_without_readings(feed, new_monitor, caplog):
+    caplog.set_level("INFO", "degreewatch")
+    monitor = new_monitor(trace=False)
+    # The invalid payloads are made up for the test.
+    feed.run(monitor, record(0, 999, 1, key=None), record(1, 999, None), record(2, 999, ""))
+    repeated = [record(3, -1, 10), record(3, -1, 10), record(3, -1, 20)]
+    result = feed.run(monitor, *repeated, record(4, 0, 5, ""), record(5, 0, 7)._replace(ts=None))
+
+    assert rows_of(result, *TOTALS) == [("", 0, 5, 1), ("a", None, 7, 1), ("a", -60, 40, 3)]
+    assert rows_of(monitor.quarantine.read(), "payload") == [(None,), ("",)]
+    reports = [message for message in caplog.messages if "invalid" in message]
+    assert reports == ["batch 0 has 2 invalid payloads; they go to the quarantine"]
+
+
 def test_other_rules_and_cuts_match_a_sequential_run(feed, new_monitor):
     rules, records = Rules(window_seconds=45, grace_seconds=20), awkward_records(seed=2)
     for batch in in_offset_order(records, 4):
