consolidate_readings: scan the sources in small file splits

Symptom: With Spark's default 128 MB file splits, the scans of a large load still spilled.
Evidence: Above 200 tasks, Spark's shuffle writer buffers a scan's whole split. On 1 GB of input, all remaining spill came from the two scans that deal out rows.
Fix: The job reads in 16 MB splits while it runs, unless the session sets its own size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1446 -> 1416 s, shuffle 3.51 -> 3.48 GB, spill 1.20 -> 0.00 GB, read 3.36 -> 3.52 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 705 -> 159 MB; at 6 GB of input CPU 7225 -> 6051 s, shuffle 21.50 -> 21.05 GB, spill 7.43 -> 0.00 GB, read 21.44 -> 22.04 GB, longest task 34 -> 5 s, peak JVM execution memory of a task 738 -> 319 MB; with hot keys, at 1 GB of input CPU 1239 -> 1279 s, shuffle 3.41 -> 3.36 GB, spill 1.21 -> 0.00 GB, read 3.31 -> 3.40 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 780 -> 159 MB.

@@ -22,6 +22,10 @@ READINGS = (
 # Spark otherwise keeps the shuffle files behind a checkpoint until it happens to collect garbage.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A scan that deals its rows to many tasks buffers its file split, at many times the stored size.
+# The session's own value wins.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 class Consolidation:
     """Keeps ``readings`` and ``quarantine`` in a folder. Each run replaces them.
@@ -41,6 +45,12 @@ class Consolidation:
         self, feed: DataFrame, broker: DataFrame, history: DataFrame, sensors: DataFrame
     ) -> None:
         """Load two tables of text records and the loggers' history, with the register's sites."""
+        with defaults(feed.sparkSession, _SMALL_SPLITS):
+            self._load(feed, broker, history, sensors)
+
+    def _load(
+        self, feed: DataFrame, broker: DataFrame, history: DataFrame, sensors: DataFrame
+    ) -> None:
         records = _from("feed", feed).unionByName(_from("broker", broker))
         distinct = drop_copies(records, "record_offset", ("source", "partition_id"))
         # Only a rejected payload is needed again.

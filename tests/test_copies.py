@@ -9,7 +9,7 @@ from degreewatch.jobs import consolidate
 from degreewatch.operators.balance import lookup_join
 from degreewatch.operators.copies import drop_copies
 from degreewatch.operators.offset_order import RECORDS_PER_TASK
-from degreewatch.session import materialize
+from degreewatch.session import defaults, materialize
 from degreewatch.sources.tables import SCHEMAS
 from tests.builders import at, frame, record, rows_of
 from tests.shuffles import fixed_task_counts, large_history, scan_holds_rows
@@ -35,6 +35,17 @@ def test_consolidation_holds_no_rows_in_its_scans(spark, tmp_path, monkeypatch):
     assert plans == [(False, [spark.sparkContext.defaultParallelism])] * 2
 
 
+@pytest.mark.parametrize(("own", "expected"), [(None, "16m"), ("1m", "1m")])
+def test_consolidation_scans_in_small_splits_by_default(spark, tmp_path, own, expected):
+    setting, in_force = "spark.sql.files.maxPartitionBytes", []
+    job = consolidate.Consolidation(spark, str(tmp_path))
+    job.readings.replace = lambda _: in_force.append(spark.conf.get(setting))
+    tables = ("sensor_records", "sensor_records", "reading_history", "sensors")
+    with defaults(spark, {setting: own} if own else {}):
+        job.run(*(frame(spark, [], SCHEMAS[name]) for name in tables))
+        assert (in_force, spark.conf.get(setting, None)) == ([expected], own)
+
+
 @pytest.mark.parametrize("tasks_per_core", [2, 6])
 def test_more_rows_get_more_tasks_and_not_larger_ones(spark, tasks_per_core):
     tasks = tasks_per_core * spark.sparkContext.defaultParallelism
